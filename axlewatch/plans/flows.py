@@ -64,6 +64,9 @@ def checked(
     """
     counter = Observation()
     yield enforce(rows.observe(counter, verdicts(rules).alias("verdicts")), rules)
+    counted = counter.get["verdicts"]
+    if not any(verdict.passed or verdict.failed for verdict in counted):
+        return
     entries = [
         F.struct(
             F.lit(verdict.rule).alias("rule"),
@@ -71,7 +74,7 @@ def checked(
             F.lit(verdict.passed).cast("long").alias("passed"),
             F.lit(verdict.failed).cast("long").alias("failed"),
         )
-        for verdict in counter.get["verdicts"]
+        for verdict in counted
     ]
     log = warehouse.spark.range(1, numPartitions=1).select(
         F.lit(warehouse.run_id).alias("run_id"),

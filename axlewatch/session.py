@@ -9,6 +9,9 @@ COMMON_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default encoding, this one has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Every stream runs in a copy of the session. These let the copies share their generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -20,16 +23,23 @@ CLUSTER_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On one machine the data is small, and the fixed cost of each task and checkpoint file dominates.
+LOCAL_SETTINGS = {
+    "spark.ui.showConsoleProgress": "false",
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session on the cluster named by ``spark-submit``, or on ``local_cores`` of this machine."""
     if local_cores is None:
         placement = CLUSTER_SETTINGS
     else:
-        placement = {
-            "spark.master": f"local[{local_cores}]",
-            "spark.sql.shuffle.partitions": str(local_cores),
-            "spark.ui.showConsoleProgress": "false",
-        }
+        cores = {"spark.master": f"local[{local_cores}]", "spark.sql.shuffle.partitions": str(local_cores)}
+        placement = LOCAL_SETTINGS | cores
     chosen = {**COMMON_SETTINGS, **placement, **(settings or {})}
     return SparkSession.builder.appName("axlewatch").config(map=chosen).getOrCreate()

@@ -218,6 +218,7 @@ class AppendTable(GrowingTable):
             draft.remove()
             return 0
         draft.move_to(target)
+        self.spark.catalog.refreshTable(self.catalog_name)
         return counter.get["rows"]
 
     def append_batches(
@@ -275,12 +276,9 @@ class DatedTable(Table):
         Files are sorted by the ``order`` columns.
         """
         emptied = set(dates) - self._insert(rows, order, overwrite=True)
-        columns = ", ".join(f"`{name}`" for name in self.read().columns if name != "date")
         for day in sorted(emptied & self.dates()):
-            self.spark.sql(
-                f"INSERT OVERWRITE {self.catalog_name} PARTITION (date = '{day}') "
-                f"SELECT {columns} FROM {self.catalog_name} WHERE false"
-            )
+            no_values = ", ".join("NULL" for name in self.read().columns if name != "date")
+            self.spark.sql(f"INSERT OVERWRITE {self.catalog_name} PARTITION (date = '{day}') SELECT {no_values} LIMIT 0")
 
     def dates(self) -> set[date]:
         """The dates that have a folder."""

@@ -1,8 +1,10 @@
 """Helpers for building small inputs and for comparing results."""
 
+import json
 import math
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime, timedelta
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -13,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from axlewatch.functions.geo import EARTH_RADIUS_KM
+from axlewatch.sources.messages import MESSAGE_SCHEMA, MessageFolder
 from axlewatch.sources.recording import SCHEMAS
 from axlewatch.specs import complete, spec_path
 
@@ -101,3 +104,37 @@ def great_circle_km(one: SimpleNamespace, other: SimpleNamespace) -> float:
     narrowing = math.cos(math.radians(one.latitude)) * math.cos(math.radians(other.latitude))
     share = math.sin(north / 2) ** 2 + narrowing * math.sin(east / 2) ** 2
     return 2 * EARTH_RADIUS_KM * math.asin(math.sqrt(min(share, 1)))
+
+
+READING_SCHEMA = (
+    "device_id string, ts timestamp, speed double, engine_temp double, fuel_pct double, "
+    "latitude double, longitude double"
+)
+_USUAL_READING = {"speed": 50.0, "engine_temp": 90.0, "fuel_pct": 60.0, "latitude": 10.0, "longitude": 20.0}
+
+
+def reading(device_id: str | None, ts: datetime | str | None, **values: object) -> dict:
+    """A made-up reading that is valid unless ``values`` say otherwise."""
+    return {"device_id": device_id, "ts": ts, **_USUAL_READING, **values}
+
+
+def readings_frame(spark: SparkSession, readings: Iterable[dict]) -> DataFrame:
+    return frame(spark, readings, READING_SCHEMA)
+
+
+def vehicles_frame(spark: SparkSession, *lines: dict) -> DataFrame:
+    """Made-up vehicle lines, by default with a limit of 110 and uploaded long before ``NOON``."""
+    usual = {"max_safe_temp": 110, "depot": "Quay", "landed_at": datetime(2025, 1, 1)}
+    return frame(spark, [{"row_id": number, **usual, **line} for number, line in enumerate(lines)], SCHEMAS["vehicles"])
+
+
+class Broker:
+    """Sends made-up readings to a message folder, in order and with consecutive offsets."""
+
+    def __init__(self, spark: SparkSession, path: Path):
+        self.spark, self.folder, self._offsets = spark, MessageFolder(str(path)), count()
+
+    def send(self, *readings: dict, broker_ts: datetime = NOON) -> None:
+        payloads = [json.dumps(each, default=datetime.isoformat).encode() for each in readings]
+        messages = [(next(self._offsets), 0, broker_ts, payload) for payload in payloads]
+        self.folder.deliver(frame(self.spark, messages, MESSAGE_SCHEMA))
