@@ -10,7 +10,8 @@ from axlewatch.fleet.readings import device_timeline, engine_kept_running
 from axlewatch.fleet.rules import TOP_SPEED_KMH, has_fuel_level
 from axlewatch.functions.clock import at_most_apart, elapsed, micros_between, utc_date
 from axlewatch.functions.geo import distance_km, implied_kmh, is_located
-from axlewatch.operators.sequences import Legs, find_runs, with_previous
+from axlewatch.operators.runs import Legs, find_runs
+from axlewatch.operators.sequences import with_previous
 from axlewatch.operators.totals import count_of, max_of
 from axlewatch.sources.recording import Recording
 
@@ -32,12 +33,12 @@ def summarize_trips(readings: DataFrame) -> DataFrame:
         ["ts"],
         engine_kept_running,
         totals={"readings": count_of("ts"), "max_speed": max_of("speed"), "max_engine_temp": max_of("engine_temp")},
-        legs=Legs(F.when(is_located(), F.struct("ts", "latitude", "longitude")), driven_km),
+        legs=Legs(["ts", "latitude", "longitude"], is_located(), driven_km),
     )
     return trips.select(
         "device_id",
-        F.col("first.ts").alias("start_ts"),
-        F.col("last.ts").alias("end_ts"),
+        F.col("first_ts").alias("start_ts"),
+        F.col("last_ts").alias("end_ts"),
         "readings",
         F.col("length").alias("distance_km"),
         "max_speed",
@@ -64,37 +65,34 @@ def measure_usage(readings: DataFrame) -> DataFrame:
 
 def find_idling(readings: DataFrame, shortest: timedelta = SHORTEST_IDLE) -> DataFrame:
     """Periods of at least ``shortest`` in which a vehicle stood still with its engine running."""
-
-    def continues(reading: Column, next_reading: Column) -> Column:
-        return (reading["stands"] == next_reading["stands"]) & engine_kept_running(reading, next_reading)
-
-    seconds = elapsed("first.ts", "last.ts")
+    seconds = elapsed("first_ts", "last_ts")
     periods = find_runs(
-        readings.withColumn("stands", F.col("speed") == 0),
+        readings,
         device_timeline(),
-        ["ts", "stands", "latitude", "longitude"],
-        continues,
+        ["ts", "latitude", "longitude"],
+        engine_kept_running,
         totals={"readings": count_of("ts")},
-        keep=F.col("first.stands") & (seconds >= shortest.total_seconds()),
+        member=F.col("speed") == 0,
+        keep=seconds >= shortest.total_seconds(),
     )
     return periods.select(
         "device_id",
-        F.col("first.ts").alias("start_ts"),
-        F.col("last.ts").alias("end_ts"),
+        F.col("first_ts").alias("start_ts"),
+        F.col("last_ts").alias("end_ts"),
         seconds.alias("idle_seconds"),
         "readings",
-        "first.latitude",
-        "first.longitude",
+        F.col("first_latitude").alias("latitude"),
+        F.col("first_longitude").alias("longitude"),
     )
 
 
 def score_drivers(readings: DataFrame, vehicles: DataFrame, drivers: DataFrame) -> DataFrame:
     """Speeding, hard braking and overheating in the vehicles that are now assigned to each driver."""
-    assigned = with_vehicle(readings, vehicles, "driver_id", "max_safe_temp").where(F.col("driver_id").isNotNull())
     slowed_by = F.round(F.col("previous.speed") - F.col("speed"), 2)
     braked_hard = at_most_apart("previous.ts", "ts", HARD_BRAKE_WITHIN) & (slowed_by >= HARD_BRAKE_KMH)
-    linked = with_previous(assigned, device_timeline(), ["ts", "speed"])
-    scores = linked.groupBy("driver_id").agg(
+    linked = with_previous(readings, device_timeline(), ["ts", "speed"])
+    assigned = with_vehicle(linked, vehicles, "driver_id", "max_safe_temp").where(F.col("driver_id").isNotNull())
+    scores = assigned.groupBy("driver_id").agg(
         F.count_distinct("device_id").alias("devices"),
         F.count("*").alias("readings"),
         F.count_if(F.col("speed") > SPEED_LIMIT_KMH).alias("speeding"),

@@ -8,7 +8,8 @@ from axlewatch.fleet.readings import device_timeline, engine_kept_running
 from axlewatch.functions.clock import elapsed
 from axlewatch.functions.geo import cell_index, is_located
 from axlewatch.operators.grid_graph import connected_components, node_coordinates, node_id, shortest_paths
-from axlewatch.operators.sequences import find_runs, with_previous
+from axlewatch.operators.runs import find_runs
+from axlewatch.operators.sequences import with_previous
 from axlewatch.operators.totals import count_of
 from axlewatch.sources.recording import Recording
 from axlewatch.storage.scratch import materialize
@@ -70,9 +71,9 @@ def map_travel_times(readings: DataFrame, vehicles: DataFrame) -> DataFrame:
     def cells_apart(one: Column, other: Column) -> Column:
         return F.greatest(*[F.abs(one[axis] - other[axis]) for axis in CELL])
 
-    housed = with_vehicle(on_map(readings), vehicles, "depot").where(F.col("depot").isNotNull())
-    runs = find_runs(housed, device_timeline(), ["ts", "depot", *CELL], same_cell, {"readings": count_of("ts")})
-    visits = materialize(runs.select("device_id", "readings", *[f"last.{name}" for name in ("ts", "depot", *CELL)]))
+    runs = find_runs(on_map(readings), device_timeline(), ["ts", *CELL], same_cell, {"readings": count_of("ts")})
+    visits = runs.select("device_id", "readings", *[F.col(f"last_{name}").alias(name) for name in ("ts", *CELL)])
+    visits = materialize(with_vehicle(visits, vehicles, "depot").where(F.col("depot").isNotNull()))
 
     traffic = visits.groupBy("depot", node_id(*CELL).alias("node")).agg(F.sum("readings").alias("readings"))
     homes = traffic.groupBy("depot").agg(F.min_by("node", F.struct(-F.col("readings"), "node")).alias("node"))

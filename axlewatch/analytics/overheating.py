@@ -1,12 +1,13 @@
 """Overheating in the archive: when it happened, for how long, and to which vehicles and models."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from axlewatch.fleet.dimensions import UPLOAD_ORDER, current_vehicles, is_overheating, with_vehicle
 from axlewatch.fleet.readings import device_timeline, engine_kept_running
 from axlewatch.operators.joins import as_of_join, enrich
-from axlewatch.operators.sequences import Series, find_runs, with_running
+from axlewatch.operators.runs import find_runs
+from axlewatch.operators.sequences import Series, with_running
 from axlewatch.operators.totals import count_of, min_of, sum_of
 from axlewatch.sources.recording import Recording
 from axlewatch.storage.scratch import materialize
@@ -25,28 +26,24 @@ def alerts_on_record(readings: DataFrame, vehicles: DataFrame, drivers: DataFram
 
 def find_episodes(readings: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Runs of consecutive alerts. A reading within the limit, or switching the engine off, ends one."""
-
-    def continues(reading: Column, next_reading: Column) -> Column:
-        return (reading["is_hot"] == next_reading["is_hot"]) & engine_kept_running(reading, next_reading)
-
     limited = with_vehicle(readings, vehicles, "max_safe_temp").where(F.col("max_safe_temp").isNotNull())
     hottest_first = F.struct((-F.col("engine_temp")).alias("coolness"), "ts")
     episodes = find_runs(
-        limited.withColumn("is_hot", is_overheating()),
+        limited,
         device_timeline(),
-        ["ts", "is_hot", "max_safe_temp"],
-        continues,
+        ["ts", "max_safe_temp"],
+        engine_kept_running,
         totals={"alerts": count_of("ts"), "peak": min_of(hottest_first)},
-        keep=F.col("first.is_hot"),
+        member=is_overheating(),
     )
     return episodes.select(
         "device_id",
-        F.col("first.ts").alias("start_ts"),
-        F.col("last.ts").alias("end_ts"),
+        F.col("first_ts").alias("start_ts"),
+        F.col("last_ts").alias("end_ts"),
         "alerts",
         (-F.col("peak.coolness")).alias("peak_temp"),
         F.col("peak.ts").alias("peak_ts"),
-        "first.max_safe_temp",
+        F.col("first_max_safe_temp").alias("max_safe_temp"),
     )
 
 

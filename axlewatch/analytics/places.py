@@ -12,7 +12,7 @@ from axlewatch.functions.geo import is_located
 from axlewatch.operators.dedup import first_per_key
 from axlewatch.operators.density import density_clusters
 from axlewatch.operators.nearest import nearest_other
-from axlewatch.operators.sequences import find_runs
+from axlewatch.operators.runs import find_runs
 from axlewatch.sources.recording import Recording
 from axlewatch.storage.scratch import materialize
 
@@ -27,8 +27,8 @@ _FIX = ("reading_id", "ts", "latitude", "longitude")
 def cluster_stops(readings: DataFrame, radius_km: float = PLACE_RADIUS_KM, stops: int = STOPS_PER_PLACE) -> DataFrame:
     """The last located reading of each trip, with the place that it belongs to, if stops are dense there."""
     trips = find_runs(readings.where(is_located()), device_timeline(), _FIX, engine_kept_running)
-    ends = trips.select("device_id", *[f"last.{name}" for name in _FIX]).withColumnRenamed("reading_id", "id")
-    return density_clusters(ends, radius_km, stops).select(
+    ends = trips.select("device_id", *[F.col(f"last_{name}").alias(name) for name in _FIX])
+    return density_clusters(ends.withColumnRenamed("reading_id", "id"), radius_km, stops).select(
         F.col("id").alias("reading_id"), "device_id", "ts", "kind", F.col("cluster").alias("place_id")
     )
 

@@ -13,7 +13,8 @@ from axlewatch.fleet.readings import device_timeline, engine_kept_running
 from axlewatch.fleet.rules import TOP_SPEED_KMH
 from axlewatch.functions.geo import cell_index, distance_km, implied_kmh, is_located
 from axlewatch.operators.grid_graph import node_coordinates, node_id
-from axlewatch.operators.sequences import find_runs, with_previous
+from axlewatch.operators.runs import find_runs
+from axlewatch.operators.sequences import with_previous
 from axlewatch.operators.totals import max_of, min_of, union_of
 from axlewatch.sources.recording import Recording
 from axlewatch.storage.scratch import materialize
@@ -60,8 +61,8 @@ def trace_trips(readings: DataFrame) -> DataFrame:
     totals = {"cells": union_of("leg"), "origin": min_of(leg_end(1)), "destination": max_of(leg_end(-1))}
     trips = find_runs(legs, device_timeline(), ["ts"], engine_kept_running, totals).select(
         "device_id",
-        F.col("first.ts").alias("start_ts"),
-        F.col("last.ts").alias("end_ts"),
+        F.col("first_ts").alias("start_ts"),
+        F.col("last_ts").alias("end_ts"),
         *[F.col(f"{name}.cell").alias(name) for name in _LANE],
         "cells",
     )

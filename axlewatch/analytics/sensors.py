@@ -9,7 +9,8 @@ from axlewatch.fleet.readings import device_timeline, engine_kept_running
 from axlewatch.fleet.rules import TOP_SPEED_KMH, has_fuel_level
 from axlewatch.functions.clock import MINUTE, floor_div, micros, micros_between
 from axlewatch.functions.geo import distance_km, implied_kmh, is_located
-from axlewatch.operators.sequences import find_runs, with_previous
+from axlewatch.operators.runs import find_runs
+from axlewatch.operators.sequences import with_previous
 from axlewatch.operators.totals import count_of, max_of, sum_of
 from axlewatch.operators.trailing import with_trailing
 from axlewatch.sources.recording import Recording
@@ -62,14 +63,14 @@ def find_stuck_temperatures(readings: DataFrame) -> DataFrame:
         ["ts", "engine_temp"],
         lambda reading, next_reading: reading["engine_temp"] == next_reading["engine_temp"],
         totals={"readings": count_of("ts")},
-        keep=(F.col("readings") >= STUCK_READINGS) & (micros_between("first.ts", "last.ts") >= micros(STUCK_FOR)),
+        keep=(F.col("readings") >= STUCK_READINGS) & (micros_between("first_ts", "last_ts") >= micros(STUCK_FOR)),
     )
     return runs.select(
         "device_id",
-        F.col("first.ts").alias("start_ts"),
-        F.col("last.ts").alias("end_ts"),
+        F.col("first_ts").alias("start_ts"),
+        F.col("last_ts").alias("end_ts"),
         "readings",
-        "first.engine_temp",
+        F.col("first_engine_temp").alias("engine_temp"),
     )
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from axlewatch.functions.clock import at_most_apart
 from axlewatch.functions.geo import is_located
-from axlewatch.operators.expectations import Expectation, all_of, first_broken
+from axlewatch.functions.logic import all_of, first_broken
+from axlewatch.operators.expectations import Expectation
 
 TOP_SPEED_KMH = 220
 MAX_CLOCK_LEAD = timedelta(minutes=5)

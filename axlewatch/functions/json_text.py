@@ -25,7 +25,7 @@ def sole_object(enclosed: Column) -> Column:
 
 
 def parse_untyped(text: Column) -> Column:
-    """Like ``parse_enclosed``, but without a schema, for ``field_types``.
+    """Like ``parse_enclosed``, but without a schema, for ``field_name`` and ``field_type``.
 
     Read as a map of text, ``"5"`` and ``5`` would look alike, so every string is marked first.
     """
@@ -33,21 +33,25 @@ def parse_untyped(text: Column) -> Column:
     return parse_enclosed(marked, "map<string,string>")
 
 
-def field_types(untyped_object: Column) -> Column:
-    """The top-level fields of an object from ``parse_untyped``, as structs of ``name`` and ``type``.
-
-    Of a repeated name only the last value is listed.
-    """
-    types = F.create_map(*[F.lit(part) for pair in _TYPE_BY_FIRST_CHARACTER.items() for part in pair])
-    names, entries = F.map_keys(untyped_object), F.map_entries(untyped_object)
+def last_entries(untyped_object: Column) -> Column:
+    """The ``key`` and ``value`` of each top-level field. Of a repeated name only the last value is listed."""
+    keys, entries = F.map_keys(untyped_object), F.map_entries(untyped_object)
 
     def is_last(entry: Column, index: Column) -> Column:
-        return ~F.array_contains(F.slice(names, index + 2, F.size(names)), entry["key"])
+        return ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), entry["key"])
+
+    has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
+    return F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries)
+
+
+def field_name(key: Column) -> Column:
+    """The name that a key from ``parse_untyped`` had in the text."""
+    return F.substr(key, F.lit(len(_STRING_MARK) + 1))
 
-    def describe(entry: Column) -> Column:
-        known = F.try_element_at(types, F.substring(entry["value"], 1, 1))
-        json_type = F.when(entry["value"].isNull(), "null").otherwise(F.coalesce(known, F.lit("number")))
-        return F.struct(F.substr(entry["key"], F.lit(2)).alias("name"), json_type.alias("type"))
 
-    has_repeats = F.size(F.array_distinct(names)) < F.size(names)
-    return F.transform(F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries), describe)
+def field_type(value: Column) -> Column:
+    """The JSON type of a value from ``parse_untyped``."""
+    json_type = F.when(value.isNull(), "null")
+    for first_character, name in _TYPE_BY_FIRST_CHARACTER.items():
+        json_type = json_type.when(value.startswith(first_character), name)
+    return json_type.otherwise("number")

@@ -1,14 +1,14 @@
 """Named quality rules that are counted, and that either drop the rows that fail or only warn of them."""
 
-import operator
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from axlewatch.functions.logic import all_of
+
 
 @dataclass(frozen=True)
 class Expectation:
@@ -19,15 +19,6 @@ class Expectation:
     action: Literal["drop", "warn"]
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions, F.lit(True))
-
-
-def first_broken(checks: Mapping[str, Column]) -> Column:
-    """The name of the first check that is false; null if none is. A null check is not broken."""
-    return F.coalesce(*[F.when(~condition, name) for name, condition in checks.items()])
-
-
 def enforce(rows: DataFrame, expectations: Sequence[Expectation]) -> DataFrame:
     """The rows that pass every expectation whose action is ``drop``."""
     return rows.where(all_of(rule.condition for rule in expectations if rule.action == "drop"))

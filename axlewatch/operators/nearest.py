@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from axlewatch.functions.clock import floor_div, micros
 from axlewatch.functions.geo import cartesian, distance_km
+from axlewatch.functions.logic import all_of
 from axlewatch.operators import boxes
-from axlewatch.operators.expectations import all_of
 from axlewatch.storage.scratch import materialize, materialize_counting
 
 SMALL_BOX = 256

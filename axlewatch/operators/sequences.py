@@ -5,15 +5,15 @@ rows are cut into *slices* of its order. Slices are worked on independently, and
 two rows per slice, meet in a second window per key. Results do not depend on how rows are sliced.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from axlewatch.functions.clock import period_number
-from axlewatch.operators.totals import Total, max_of, min_of, sum_of
+from axlewatch.operators.totals import Total
 from axlewatch.storage.scratch import materialize
 
 SLICE_WIDTH = timedelta(minutes=10)
@@ -40,8 +40,13 @@ class Series:
         return Series(self.keys, -self.position, -self.slice_of)
 
     def placed(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their ``_position`` and ``_slice``."""
         return rows.withColumns({"_position": self.position, "_slice": self.slice_of})
 
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """``placed``, and shuffled so that each slice of a key is in one task."""
+        return self.placed(rows).repartition("_slice", *self.keys)
+
 
 def in_total_order(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, Series]:
     """All ``rows`` as one sequence by ``order``, in slices of even size wherever its values crowd.
@@ -57,18 +62,22 @@ def with_previous(rows: DataFrame, series: Series, columns: Sequence[str]) -> Da
 
     Positions must be unique within a key.
     """
+
+    def previous(window: WindowSpec, prefix: str = "") -> Column:
+        values = [F.lag(prefix + name).over(window).alias(name) for name in columns]
+        return F.when(F.lag("_position").over(window).isNotNull(), F.struct(*values))
+
+    # Both branches need the same columns of the same shuffle, so Spark computes ``rows`` only once.
+    sliced = series.sliced(rows)
     in_slice = Window.partitionBy("_slice", *series.keys).orderBy("_position")
-    in_key = Window.partitionBy(*series.keys).orderBy("_position")
-    linked = series.placed(rows).withColumns(
-        {
-            "previous": F.lag(F.struct(*columns)).over(in_slice),
-            "_opens": F.lag("_position").over(in_slice).isNull(),
-            "_closes": F.lead("_position").over(in_slice).isNull(),
-        }
+    followers = sliced.withColumn("previous", previous(in_slice)).where(F.col("previous").isNotNull())
+    edges = sliced.groupBy("_slice", *series.keys).agg(
+        F.min("_position").alias("_position"),
+        *[F.min_by(name, "_position").alias(name) for name in rows.columns if name not in series.keys],
+        *[F.max_by(name, "_position").alias(f"_last_{name}") for name in columns],
     )
-    edges = linked.where(F.col("_opens") | F.col("_closes"))
-    openers = edges.withColumn("previous", F.lag(F.struct(*columns)).over(in_key)).where("_opens")
-    return linked.where(~F.col("_opens")).unionByName(openers).select(*rows.columns, "previous")
+    openers = edges.withColumn("previous", previous(Window.partitionBy(*series.keys).orderBy("_slice"), "_last_"))
+    return followers.select(*rows.columns, "previous").union(openers.select(*rows.columns, "previous"))
 
 
 def with_running(
@@ -96,65 +105,3 @@ def with_running(
         .where(F.col("_position").isNotNull())
         .drop("_position", "_slice")
     )
-
-
-@dataclass(frozen=True)
-class Legs:
-    """A length along a run: the sum of ``length(from, to)`` over its consecutive non-null ``point``s."""
-
-    point: Column
-    length: Callable[[Column, Column], Column]
-
-
-def find_runs(
-    rows: DataFrame,
-    series: Series,
-    columns: Sequence[str],
-    continues: Callable[[Column, Column], Column],
-    totals: Mapping[str, Total] | None = None,
-    keep: Column | None = None,
-    legs: Legs | None = None,
-) -> DataFrame:
-    """One row per longest run of consecutive rows in which ``continues(row, next_row)`` holds throughout.
-
-    ``continues`` gets two structs with ``columns``. The result has the keys, the structs ``first`` and
-    ``last``, the ``totals``, and ``length`` if ``legs`` is given. ``keep`` selects among these results; it
-    is applied before the second shuffle to runs that are already known to be complete. Positions must be
-    unique within a key.
-    """
-    keep = F.lit(True) if keep is None else keep
-    ends = F.struct("_position", *columns)
-    totals = {**(totals or {}), "first": min_of(ends), "last": max_of(ends)}
-    if legs:
-        point = F.when(legs.point.isNotNull(), F.struct("_position", legs.point.alias("point")))
-        totals |= {"length": sum_of(F.lit(0.0)), "_first_point": min_of(point), "_last_point": max_of(point)}
-
-    def merge(pieces: DataFrame, group: str, across_slices: bool) -> DataFrame:
-        ordered = Window.partitionBy(group, *series.keys).orderBy("_position")
-        joins = continues(F.lag("last").over(ordered), F.col("first"))
-        if across_slices:
-            joins &= F.lag("_slice").over(ordered) != F.col("_slice")
-        opens = F.lag("_position").over(ordered).isNull()
-        marked = pieces.withColumns(
-            {
-                "_start": F.when(opens | ~F.coalesce(joins, F.lit(False)), F.col("_position")),
-                "_on_edge": opens | F.lead("_position").over(ordered).isNull(),
-            }
-        ).withColumn("_start", F.max("_start").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
-        if legs:
-            origin = F.last("_last_point", True).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
-            in_same_run = origin["_position"] >= F.col("_start")
-            leg = F.when(in_same_run, legs.length(origin["point"], F.col("_first_point.point")))
-            marked = marked.withColumn("length", F.col("length") + F.coalesce(leg, F.lit(0.0)))
-        merged = [total.aggregate(name).alias(name) for name, total in totals.items()]
-        grouped = marked.groupBy(group, *series.keys, F.col("_start").alias("_position"))
-        return grouped.agg(F.max("_on_edge").alias("_on_edge"), *merged)
-
-    single_rows = series.placed(rows).select(
-        *series.keys, "_position", "_slice", *[total.value.alias(name) for name, total in totals.items()]
-    )
-    pieces = merge(single_rows, "_slice", across_slices=False).where(F.col("_on_edge") | keep)
-    # Only a slice's first and last piece can go on in another slice. The others stay with their slice.
-    pieces = pieces.withColumn("_group", F.when(~F.col("_on_edge"), F.col("_slice")))
-    whole = merge(pieces, "_group", across_slices=True).where(keep)
-    return whole.select(*series.keys, *[name for name in totals if not name.startswith("_")])

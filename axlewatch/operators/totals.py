@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Total:
-    """An aggregate of ``value`` that may be computed in pieces. Nulls are skipped."""
+    """An aggregate of ``value`` that may be computed in pieces. Nulls are skipped.
+
+    ``combine`` merges two partial results within a row. Only sliding totals need it.
+    """
 
     value: Column
     aggregate: Callable[[Column | str], Column]
-    combine: Callable[[Column, Column], Column]
+    combine: Callable[[Column, Column], Column] | None = None
 
 
 def _column(value: Column | str) -> Column:
@@ -43,4 +46,4 @@ def union_of(arrays: Column | str) -> Total:
     def aggregate(column: Column | str) -> Column:
         return F.sort_array(F.array_distinct(F.flatten(F.collect_set(column))))
 
-    return Total(_column(arrays), aggregate, lambda left, right: F.sort_array(F.array_union(left, right)))
+    return Total(_column(arrays), aggregate)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from axlewatch.functions.clock import floor_div, micros
+from axlewatch.functions.logic import all_of
 from axlewatch.operators.totals import Total
 
 
@@ -45,20 +46,19 @@ def _slide(
     totals: Mapping[str, Total],
     include_current: bool,
 ) -> DataFrame:
-    doubled = rows.withColumn("_is_echo", F.explode(F.array(F.lit(False), F.lit(True))))
-    is_echo = F.col("_is_echo")
+    valued = rows.withColumns({name: total.value for name, total in totals.items()})
     # A row is at home in its block and echoed into the next, where it stands for one span earlier.
-    placed = doubled.withColumns(
+    adds_nothing = all_of(F.col(name).isNull() for name in totals)
+    roles = F.when(adds_nothing, F.lit([False])).otherwise(F.lit([False, True]))
+    is_echo = F.col("_is_echo")
+    placed = valued.withColumn("_is_echo", F.explode(roles)).withColumns(
         {"_block": floor_div(position, width) + is_echo.cast("long"), "_offset": F.pmod(position, F.lit(width))}
     )
     block = Window.partitionBy("_block", *keys)
-    head = block.orderBy("_offset").rangeBetween(Window.unboundedPreceding, 0 if include_current else -1)
     tail = block.orderBy(F.desc("_offset")).rangeBetween(Window.unboundedPreceding, -1 if include_current else 0)
-
-    def over_frame(total: Total) -> Column:
-        at_home = total.aggregate(F.when(~is_echo, total.value)).over(head)
-        echoed = total.aggregate(F.when(is_echo, total.value)).over(tail)
-        return total.combine(at_home, echoed)
-
-    framed = placed.withColumns({name: over_frame(total) for name, total in totals.items()})
-    return framed.where(~is_echo).drop("_is_echo", "_block", "_offset")
+    head = block.orderBy("_offset").rangeBetween(Window.unboundedPreceding, 0 if include_current else -1)
+    tails = {f"_tail_{name}": total.aggregate(F.when(is_echo, F.col(name))).over(tail) for name, total in totals.items()}
+    frames = {
+        name: total.combine(total.aggregate(name).over(head), F.col(f"_tail_{name}")) for name, total in totals.items()
+    }
+    return placed.withColumns(tails).where(~is_echo).withColumns(frames).select(*rows.columns, *totals)

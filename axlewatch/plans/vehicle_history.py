@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from axlewatch.fleet.dimensions import UPLOAD_ORDER, VEHICLES
 from axlewatch.operators.dedup import last_per_key
-from axlewatch.operators.sequences import Series, find_runs, with_previous, with_running
+from axlewatch.operators.runs import find_runs
+from axlewatch.operators.sequences import Series, with_previous, with_running
 from axlewatch.operators.totals import count_of
 from axlewatch.plans.flows import checked
 from axlewatch.plans.warehouse import FleetWarehouse
@@ -47,7 +48,7 @@ def versions_of(lines: DataFrame) -> DataFrame:
         ["landed_at", "attributes"],
         lambda line, next_line: line["attributes"] == next_line["attributes"],
     )
-    starts = materialize(runs.select("device_id", "first.attributes.*", F.col("first.landed_at").alias("valid_from")))
+    starts = materialize(runs.select("device_id", "first_attributes.*", F.col("first_landed_at").alias("valid_from")))
     history = Series.in_time(["device_id"], "valid_from")
     numbered = with_running(starts, history, {"version_no": count_of("valid_from")})
     return with_previous(numbered, history.reversed(), ["valid_from"]).select(

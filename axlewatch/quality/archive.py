@@ -7,35 +7,32 @@ from axlewatch.fleet.readings import MEASUREMENTS, READING_KEY, RESEND_DELAY, ha
 from axlewatch.fleet.rules import DEFAULT_BOUNDS, Bounds
 from axlewatch.functions.clock import at_most_apart, utc_date
 from axlewatch.functions.geo import is_located
+from axlewatch.functions.logic import is_true
 from axlewatch.functions.means import is_finite
+from axlewatch.operators.joins import enrich
 from axlewatch.sources.recording import Recording
-
-
-def _is_true(condition: Column) -> Column:
-    return condition.eqNullSafe(True)
+from axlewatch.storage.scratch import materialize
 
 
 def score_devices(archive: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> DataFrame:
     """Per device: readings received, and how many were invalid, resent, delayed or without a position."""
     flaws = {
-        "invalid": ~_is_true(bounds.is_valid()),
-        "delayed": _is_true(~at_most_apart("ts", "ingested_at", RESEND_DELAY)),
-        "unlocated": ~_is_true(is_located()),
+        "invalid": ~is_true(bounds.is_valid()),
+        "delayed": is_true(~at_most_apart("ts", "ingested_at", RESEND_DELAY)),
+        "unlocated": ~is_true(is_located()),
     }
     judged = archive.where(F.col("device_id").isNotNull()).withColumns(flaws)
-    # Counting ids per instant removes rows that were loaded twice and finds resends in the same step.
-    instants = judged.groupBy(*READING_KEY, *flaws).agg(F.count_distinct("reading_id").alias("copies"))
-
-    def copies(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("copies")).otherwise(0))
-
+    readings = judged.select("reading_id", *READING_KEY, *flaws).distinct()
+    instants = readings.groupBy(*READING_KEY).agg(
+        F.count("*").alias("copies"), *[F.count_if(name).alias(name) for name in flaws]
+    )
     return instants.groupBy("device_id").agg(
         F.sum("copies").alias("received"),
-        copies(F.col("invalid")).alias("invalid"),
-        (copies(F.col("ts").isNotNull()) - F.count_distinct("ts")).alias("resent"),
-        copies(F.col("delayed")).alias("delayed"),
-        copies(F.col("unlocated")).alias("unlocated"),
-        (copies(F.col("invalid")) / F.sum("copies")).alias("invalid_share"),
+        F.sum("invalid").alias("invalid"),
+        F.sum(F.when(F.col("ts").isNotNull(), F.col("copies") - 1).otherwise(0)).alias("resent"),
+        F.sum("delayed").alias("delayed"),
+        F.sum("unlocated").alias("unlocated"),
+        (F.sum("invalid") / F.sum("copies")).alias("invalid_share"),
     )
 
 
@@ -43,11 +40,11 @@ def find_conflicts(archive: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> DataF
     """Readings whose copies differ, and whether keeping the first copy loses the only valid ones."""
     keyed = archive.where(has_key())
     ids = keyed.groupBy(*READING_KEY).agg((F.min("reading_id") < F.max("reading_id")).alias("was_resent"))
-    resent = keyed.join(ids.where("was_resent"), list(READING_KEY), "left_semi")
+    resent = enrich(keyed, materialize(ids.where("was_resent")), READING_KEY, "reading_id")
     variants = resent.groupBy(*READING_KEY, *MEASUREMENTS).agg(
         F.count_distinct("reading_id").alias("copies"), F.min("reading_id").alias("reading_id")
     )
-    is_valid = _is_true(bounds.is_valid())
+    is_valid = is_true(bounds.is_valid())
     readings = variants.groupBy(*READING_KEY).agg(
         F.sum("copies").alias("copies"),
         F.count("*").alias("variants"),

@@ -9,9 +9,10 @@ from axlewatch.fleet.dimensions import DRIVERS, VEHICLES
 from axlewatch.fleet.readings import BROKER_ORDER, MEASUREMENTS, READING_COLUMNS, READING_KEY
 from axlewatch.fleet.rules import DEFAULT_BOUNDS, Bounds, has_measurements
 from axlewatch.functions.clock import utc_date
-from axlewatch.functions.json_text import field_types, parse_untyped, sole_object
+from axlewatch.functions.json_text import field_name, field_type, last_entries, parse_untyped, sole_object
+from axlewatch.functions.logic import first_broken
 from axlewatch.operators.dedup import first_per_key, mark_first
-from axlewatch.operators.expectations import count_verdicts, first_broken
+from axlewatch.operators.expectations import count_verdicts
 from axlewatch.quality.broker import offset_block
 from axlewatch.sources.recording import Recording
 
@@ -55,9 +56,10 @@ def count_rejects(parsed: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> DataFra
 def profile_fields(messages: DataFrame) -> DataFrame:
     """Each top-level field name and JSON type in the payloads, and whether the reading schema expects it."""
     parsed = messages.select("broker_ts", parse_untyped(F.col("payload").cast("string")).alias("enclosed"))
-    fields = parsed.select(
-        "broker_ts", F.inline(field_types(sole_object(F.col("enclosed")))).alias("field_name", "json_type")
-    )
+    objects = parsed.select("broker_ts", F.explode(F.array(sole_object(F.col("enclosed")))).alias("object"))
+    entries = objects.select("broker_ts", last_entries(F.col("object")).alias("entries"))
+    fields = entries.select("broker_ts", F.inline_outer("entries")).where(F.col("key").isNotNull())
+    fields = fields.withColumns({"field_name": field_name(F.col("key")), "json_type": field_type(F.col("value"))})
     name, json_type = F.col("field_name"), F.col("json_type")
     is_text_field = name.isin(*READING_KEY) & json_type.isin("string", "null")
     is_number_field = name.isin(*MEASUREMENTS) & json_type.isin("number", "null")

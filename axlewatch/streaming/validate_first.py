@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from axlewatch.fleet.readings import BROKER_ORDER, READING_COLUMNS, READING_KEY, RESEND_DELAY, parse_messages
 from axlewatch.fleet.rules import DEFAULT_BOUNDS, Bounds
-from axlewatch.operators.expectations import first_broken
+from axlewatch.functions.logic import first_broken
 from axlewatch.operators.watermarked import first_arrivals
 from axlewatch.plans.warehouse import FleetWarehouse
 from axlewatch.sources.recording import Recording

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from axlewatch.operators.dedup import first_per_key, last_per_key, mark_first
 from axlewatch.operators.joins import as_of_join, enrich, fits_broadcast
-from axlewatch.operators.sequences import Legs, Series, find_runs, with_previous, with_running
+from axlewatch.operators.runs import Legs, find_runs
+from axlewatch.operators.sequences import Series, with_previous, with_running
 from axlewatch.operators.throttle import throttle
 from axlewatch.operators.totals import count_of, max_of, sum_of
 from axlewatch.operators.trailing import with_trailing, with_upcoming
@@ -72,7 +73,7 @@ def test_runs_with_legs(rows, width):
         lambda row, next_row: row["is_high"] == next_row["is_high"],
         totals={"rows": count_of("ts")},
         keep=F.col("rows") > 1,
-        legs=Legs(F.col("value"), lambda origin, destination: F.abs(destination - origin)),
+        legs=Legs(["value"], F.col("value").isNotNull(), lambda start, end: F.abs(end["value"] - start["value"])),
     )
     expected = []
     for _, members in groupby(ROWS, lambda row: (row[0], row[2] == 8)):
@@ -80,7 +81,16 @@ def test_runs_with_legs(rows, width):
         length = sum(abs(b - a) for a, b in pairwise(value for value in values if value is not None))
         if len(keys) > 1:
             expected.append((keys[0], times[0], times[-1], len(keys), float(length)))
-    assert_rows(found.select("key", "first.ts", F.col("last.ts").alias("end"), "rows", "length"), expected)
+    assert_rows(found.select("key", "first_ts", "last_ts", "rows", "length"), expected)
+
+
+@pytest.mark.parametrize("width", WIDTHS)
+def test_a_row_that_is_no_member_ends_a_run(rows, width):
+    series, always = Series.in_time(["key"], "ts", width), lambda *_: F.lit(True)
+    found = find_runs(rows, series, ["ts"], always, {"sum": sum_of("value")}, member=F.col("value") > 1)
+    runs = groupby(ROWS, lambda row: (row[0], (row[2] or 0) > 1))
+    members = [list(zip(*run)) for (_, is_member), run in runs if is_member]
+    assert_rows(found, [(keys[0], sum(values), times[0], times[-1]) for keys, times, values in members])
 
 
 @pytest.mark.parametrize(
