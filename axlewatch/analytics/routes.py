@@ -28,19 +28,30 @@ _TRACE_STEP_KM = 0.5
 _LANE = ["origin", "destination"]
 
 
-def _cells_along(start: Column, end: Column) -> Column:
-    """The cells under the straight line between two positions, so that a lost reading leaves no hole."""
-    steps = F.floor(distance_km(start, end) / _TRACE_STEP_KM) + 1
+def _wrapped(longitude: Column) -> Column:
+    return longitude - 360 * F.rint(longitude / 360)
 
-    def wrapped(longitude: Column) -> Column:
-        return longitude - 360 * F.rint(longitude / 360)
+
+def _with_legs(fixes: DataFrame) -> DataFrame:
+    """Each fix's ``leg``: the cells under the line from the fix before, so that a lost reading leaves no hole.
+
+    It is null at the start of a trip, and for a move that no vehicle could have made.
+    """
+    fix = ["ts", "latitude", "longitude"]
+    start, end = F.col("previous"), F.struct(*fix)
+    was_driven = engine_kept_running(start, end) & (implied_kmh(start, end) <= TOP_SPEED_KMH)
+    lines = with_previous(fixes, device_timeline(), fix).withColumn(
+        "steps", F.when(was_driven, F.floor(distance_km(start, end) / _TRACE_STEP_KM) + 1)
+    )
 
     def cell_at(step: Column) -> Column:
-        latitude = start["latitude"] + (end["latitude"] - start["latitude"]) * step / steps
-        longitude = wrapped(start["longitude"] + wrapped(end["longitude"] - start["longitude"]) * step / steps)
+        done = step / F.col("steps")
+        latitude = start["latitude"] + (F.col("latitude") - start["latitude"]) * done
+        longitude = _wrapped(start["longitude"] + _wrapped(F.col("longitude") - start["longitude"]) * done)
         return node_id(cell_index(latitude), cell_index(longitude))
 
-    return F.transform(F.sequence(F.lit(0), steps), cell_at)
+    cells = F.array_distinct(F.transform(F.sequence(F.lit(0), "steps"), cell_at))
+    return lines.select("device_id", "ts", cells.alias("leg"))
 
 
 def _overlap(cells: Column | str, other_cells: Column | str) -> Column:
@@ -49,11 +60,7 @@ def _overlap(cells: Column | str, other_cells: Column | str) -> Column:
 
 def trace_trips(readings: DataFrame) -> DataFrame:
     """Each trip that goes somewhere, with its lane, its ``cells`` and a ``path_id``. Stray fixes are skipped."""
-    fix = ["ts", "latitude", "longitude"]
-    start, end = F.col("previous"), F.struct(*fix)
-    was_driven = engine_kept_running(start, end) & (implied_kmh(start, end) <= TOP_SPEED_KMH)
-    linked = with_previous(readings.where(is_located()), device_timeline(), fix)
-    legs = linked.select("device_id", "ts", F.when(was_driven, _cells_along(start, end)).alias("leg"))
+    legs = _with_legs(readings.where(is_located()))
 
     def leg_end(index: int) -> Column:
         return F.when(F.col("leg").isNotNull(), F.struct("ts", F.element_at("leg", index).alias("cell")))

@@ -3,15 +3,18 @@
 import argparse
 import os
 import signal
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import suppress
-from datetime import timedelta
+from dataclasses import replace
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from axlewatch.fleet.dimensions import DRIVERS, VEHICLES
 from axlewatch.fleet.rules import DEFAULT_BOUNDS, Bounds
-from axlewatch.jobs import all_jobs
+from axlewatch.jobs import all_jobs, with_times
+from axlewatch.plans.backfill import merge_archive, recover_from_raw
 from axlewatch.plans.refresh import RefreshSettings, rebuild, refresh
 from axlewatch.plans.warehouse import FleetWarehouse
 from axlewatch.quality.drills import FAULT_SEED, publish, with_faults
@@ -19,87 +22,160 @@ from axlewatch.session import build_session
 from axlewatch.sources.landing import LandingArea
 from axlewatch.sources.messages import MessageFolder, MessageLog, Topic
 from axlewatch.sources.recording import Recording
+from axlewatch.storage.streams import QueryGroup
+from axlewatch.streaming.monitors import MONITORS, watch
 
+Arguments = argparse.Namespace
 
-def _message_log(args: argparse.Namespace) -> MessageLog:
-    log = MessageFolder(args.messages) if args.messages else Topic.from_environment(os.environ)
-    if log is None:
+
+def _message_log(args: Arguments) -> MessageLog:
+    if args.messages:
+        return MessageFolder(args.messages)
+    topic = Topic.from_environment(os.environ)
+    if topic is None:
         raise SystemExit("give --messages, or name a topic in the AXLEWATCH_BROKER_ environment variables")
-    return log
+    return replace(topic, min_partitions=args.min_partitions, max_per_batch=args.max_per_batch)
 
 
-def _bounds(args: argparse.Namespace) -> Bounds:
+def _bounds(args: Arguments) -> Bounds:
     return Bounds(tuple(args.speed), tuple(args.engine_temp))
 
 
-def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+def _warehouse(spark: SparkSession, args: Arguments) -> FleetWarehouse:
+    warehouse = FleetWarehouse(spark, args.target, args.schema_prefix)
+    if not warehouse.raw.exists():
+        raise SystemExit(f"{args.target} holds no tables yet; run the refresh command first")
+    return warehouse
+
+
+def _wait(run: QueryGroup, continuous: bool) -> None:
+    """Wait for the queries to end or, if they never would, for SIGINT or SIGTERM."""
+    if not continuous:
+        run.wait()
+        return
+    for request in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(request, signal.default_int_handler)
+    with suppress(KeyboardInterrupt):
+        run.wait()
+
+
+def _refresh(spark: SparkSession, args: Arguments) -> None:
+    """Update all eight tables from new messages and CSV files."""
     settings = RefreshSettings(
         _message_log(args),
         args.landing,
         args.target,
         args.schema_prefix,
-        _bounds(args),
-        args.continuous,
-        timedelta(seconds=args.interval),
+        bounds=_bounds(args),
+        continuous=args.continuous,
+        interval=args.interval,
+        summary_interval=args.summary_interval,
     )
-    with refresh(spark, settings) as run:
-        if args.continuous:
-            for request in (signal.SIGINT, signal.SIGTERM):
-                signal.signal(request, signal.default_int_handler)
-            with suppress(KeyboardInterrupt):
-                run.wait()
+    run = refresh(spark, settings)
+    _wait(run, args.continuous)
+    run.warehouse.rule_totals().where(F.col("run_id") == run.warehouse.run_id).show(truncate=False)
     run.warehouse.inventory().show(truncate=False)
 
 
-def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
-    rebuild(FleetWarehouse(spark, args.target, args.schema_prefix), _bounds(args))
+def _watch(spark: SparkSession, args: Arguments) -> None:
+    """Update the live monitors from the tables."""
+    every = args.interval if args.continuous else None
+    _wait(watch(_warehouse(spark, args), LandingArea(spark, args.landing), args.only, every), args.continuous)
+
+
+def _rebuild(spark: SparkSession, args: Arguments) -> None:
+    """Derive the tables anew from the raw table."""
+    rebuild(_warehouse(spark, args), _bounds(args))
+
+
+def _recover(spark: SparkSession, args: Arguments) -> None:
+    """Add the readings that were late or had an unreadable time to the clean table."""
+    for cause, readings in recover_from_raw(_warehouse(spark, args), _bounds(args), args.since).items():
+        print(f"{cause}: {readings} readings recovered")
+
+
+def _backfill(spark: SparkSession, args: Arguments) -> None:
+    """Add a recording's archived readings to the clean table."""
+    readings = Recording(spark, args.recording).clean_archive(_bounds(args))
+    print(f"{merge_archive(_warehouse(spark, args), readings)} readings added")
 
 
-def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+def _publish(spark: SparkSession, args: Arguments) -> None:
+    """Send a recording's archived readings as messages."""
     publish(with_faults(Recording(spark, args.recording).archive(), args.fault_ratio, args.seed), _message_log(args))
 
 
-def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+def _export(spark: SparkSession, args: Arguments) -> None:
+    """Write a recording's vehicle and driver lists as CSV files."""
     for dimension in (VEHICLES, DRIVERS):
         LandingArea(spark, args.landing).export(dimension, Recording(spark, args.recording).table(dimension.name))
 
 
-def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = all_jobs()[args.job](spark, args.recording)
+def _run(spark: SparkSession, args: Arguments) -> None:
+    """Run a job over a recording."""
+    result = with_times(all_jobs()[args.job], args.at)(spark, args.recording)
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show(truncate=False)
 
 
+def _instant(text: str) -> datetime:
+    parsed = datetime.fromisoformat(text)
+    return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
+
+
+def _seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
+
+
 def _parser() -> argparse.ArgumentParser:
-    recording, messages, landing, target = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    recording, messages, landing, target, bounds, pace = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     recording.add_argument("--recording", required=True, help="folder with the raw inputs as Parquet")
     messages.add_argument("--messages", help="message folder; without it, the topic that the environment names")
+    messages.add_argument("--min-partitions", type=int, help="least number of tasks that read a topic")
+    messages.add_argument("--max-per-batch", type=int, help="most messages of a topic in one micro-batch")
     landing.add_argument("--landing", required=True, help="folder above the vehicles/ and drivers/ CSV folders")
     target.add_argument("--target", required=True, help="folder for the tables and their progress")
     target.add_argument("--schema-prefix", default="", help="text to put before each schema's name")
     for option, default in (("--speed", DEFAULT_BOUNDS.speed), ("--engine-temp", DEFAULT_BOUNDS.engine_temp)):
-        target.add_argument(option, nargs=2, type=float, default=default, metavar=("LOW", "HIGH"), help="valid range")
+        bounds.add_argument(option, nargs=2, type=float, default=default, metavar=("LOW", "HIGH"), help="valid range")
+    pace.add_argument("--continuous", action="store_true", help="keep running until interrupted")
+    pace.add_argument("--interval", type=_seconds, default=RefreshSettings.interval, help="seconds between batches")
 
     parser = argparse.ArgumentParser(prog="axlewatch", description="Vehicle telemetry on Apache Spark.")
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of a cluster")
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="show the jobs")
-    commands.add_parser("rebuild", parents=[target], help="derive the tables anew from the raw table")
-    commands.add_parser("export", parents=[recording, landing], help="write both lists as CSV files")
-
-    command = commands.add_parser("refresh", parents=[messages, landing, target], help="update all eight tables")
-    command.add_argument("--continuous", action="store_true", help="keep running until interrupted")
-    command.add_argument("--interval", type=float, default=10, help="seconds between continuous micro-batches")
+    commands.add_parser("list", help="Show the jobs.")
 
-    command = commands.add_parser("publish", parents=[recording, messages], help="send archived readings as messages")
-    command.add_argument("--fault-ratio", type=float, default=0, help="share of readings to corrupt")
-    command.add_argument("--seed", type=int, default=FAULT_SEED, help="decides which readings are corrupted")
+    def command(name: str, action: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, parents=parents, help=action.__doc__, description=action.__doc__)
+        added.set_defaults(action=action)
+        return added
 
-    command = commands.add_parser("run", parents=[recording], help="run a job over a recording")
-    command.add_argument("job", choices=all_jobs(), metavar="JOB", help="a name that the list command shows")
-    command.add_argument("--output", help="new folder for the result; without it, the first rows are shown")
+    command("refresh", _refresh, messages, landing, target, bounds, pace).add_argument(
+        "--summary-interval", type=_seconds, default=RefreshSettings.summary_interval, help="seconds between summaries"
+    )
+    command("watch", _watch, landing, target, pace).add_argument(
+        "--only", nargs="+", choices=MONITORS, default=MONITORS, help="the monitors to run; by default all"
+    )
+    command("rebuild", _rebuild, target, bounds)
+    command("recover", _recover, target, bounds).add_argument(
+        "--since", type=_instant, help="look only at messages that the broker took from this time on"
+    )
+    command("backfill", _backfill, recording, target, bounds)
+    command("export", _export, recording, landing)
+
+    publishing = command("publish", _publish, recording, messages)
+    publishing.add_argument("--fault-ratio", type=float, default=0, help="share of readings to corrupt")
+    publishing.add_argument("--seed", type=int, default=FAULT_SEED, help="decides which readings are corrupted")
+
+    running = command("run", _run, recording)
+    running.add_argument("job", choices=all_jobs(), metavar="JOB", help="a name that the list command shows")
+    running.add_argument("--output", help="new folder for the result; without it, the first rows are shown")
+    running.add_argument(
+        "--at", type=_instant, nargs="+", default=[], help="the job's report time, end of training, or load cuts"
+    )
     return parser
 
 
@@ -109,6 +185,5 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     if args.command == "list":
         for name, job in all_jobs().items():
             print(f"{name:30}{job.__doc__.splitlines()[0]}")
-        return
-    actions = {"refresh": _refresh, "rebuild": _rebuild, "publish": _publish, "export": _export, "run": _run}
-    actions[args.command](spark or build_session(args.local), args)
+    else:
+        args.action(spark or build_session(args.local), args)

@@ -39,6 +39,11 @@ def period_number(instant: Column | str, width: timedelta) -> Column:
     return floor_div(F.unix_micros(instant), micros(width))
 
 
+def period_start(instant: Column | str, width: timedelta) -> Column:
+    """The start of the epoch-aligned period of length ``width`` that holds ``instant``."""
+    return F.timestamp_micros(period_number(instant, width) * micros(width))
+
+
 def utc_date(instant: Column | str) -> Column:
     """The calendar date of ``instant`` in UTC."""
     return F.date_from_unix_date(period_number(instant, DAY).cast("int"))

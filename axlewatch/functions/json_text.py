@@ -1,5 +1,7 @@
 """Strict reading of JSON objects from text that may be anything at all."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +26,15 @@ def sole_object(enclosed: Column) -> Column:
     return F.when((F.size(enclosed) == 2) & F.get(enclosed, 1).isNull(), F.get(enclosed, 0))
 
 
+def json_shape(text: Column) -> Column:
+    """Text that is equal only for JSON values with the same field names and types. Null if it is unknown.
+
+    The value is followed by a field that no sender can guess, so that trailing garbage changes the shape.
+    """
+    enclosed = F.concat(F.lit('{"value":'), text, F.lit(f',"end_{uuid4().hex[:8]}":0}}'))
+    return F.schema_of_variant(F.try_parse_json(enclosed))
+
+
 def parse_untyped(text: Column) -> Column:
     """Like ``parse_enclosed``, but without a schema, for ``field_name`` and ``field_type``.
 

@@ -3,7 +3,9 @@
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,3 +23,15 @@ def all_jobs() -> dict[str, Job]:
                 if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
                     jobs[name] = function
     return jobs
+
+
+def with_times(job: Job, times: Sequence[datetime]) -> Job:
+    """``job`` with ``times`` in place of its default report time, end of training or load cuts."""
+    if not times:
+        return job
+    for name, parameter in inspect.signature(job).parameters.items():
+        if parameter.annotation == Sequence[datetime]:
+            return partial(job, **{name: times})
+        if parameter.annotation is datetime and len(times) == 1:
+            return partial(job, **{name: times[0]})
+    raise ValueError(f"{job.__name__} does not take {len(times)} time(s)")

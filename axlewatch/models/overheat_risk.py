@@ -48,8 +48,8 @@ def build_examples(readings: DataFrame, vehicles: DataFrame) -> DataFrame:
     margins = limited.select(
         "device_id", "ts", "speed", (F.col("engine_temp") - F.col("max_safe_temp")).alias("margin")
     )
-    ahead = with_upcoming(margins, ["device_id"], "ts", HORIZON, {"worst_ahead": max_of("margin")})
-    labelled = ahead.withColumn("label", F.when(F.col("worst_ahead") > 0, 1).otherwise(0)).drop("worst_ahead")
+    alerts_ahead = {"label": max_of(F.when(F.col("margin") > 0, 1))}
+    labelled = with_upcoming(margins, ["device_id"], "ts", HORIZON, alerts_ahead).fillna(0, ["label"])
     past = {
         "recent": count_of("margin"),
         "margin_sum": sum_of("margin"),

@@ -46,19 +46,18 @@ def _slide(
     totals: Mapping[str, Total],
     include_current: bool,
 ) -> DataFrame:
-    valued = rows.withColumns({name: total.value for name, total in totals.items()})
     # A row is at home in its block and echoed into the next, where it stands for one span earlier.
-    adds_nothing = all_of(F.col(name).isNull() for name in totals)
+    adds_nothing = all_of(total.value.isNull() for total in totals.values())
     roles = F.when(adds_nothing, F.lit([False])).otherwise(F.lit([False, True]))
     is_echo = F.col("_is_echo")
-    placed = valued.withColumn("_is_echo", F.explode(roles)).withColumns(
+    placed = rows.withColumn("_is_echo", F.explode(roles)).withColumns(
         {"_block": floor_div(position, width) + is_echo.cast("long"), "_offset": F.pmod(position, F.lit(width))}
     )
     block = Window.partitionBy("_block", *keys)
     tail = block.orderBy(F.desc("_offset")).rangeBetween(Window.unboundedPreceding, -1 if include_current else 0)
     head = block.orderBy("_offset").rangeBetween(Window.unboundedPreceding, 0 if include_current else -1)
-    tails = {f"_tail_{name}": total.aggregate(F.when(is_echo, F.col(name))).over(tail) for name, total in totals.items()}
-    frames = {
-        name: total.combine(total.aggregate(name).over(head), F.col(f"_tail_{name}")) for name, total in totals.items()
-    }
+    tails, frames = {}, {}
+    for name, total in totals.items():
+        tails[f"_tail_{name}"] = total.aggregate(F.when(is_echo, total.value)).over(tail)
+        frames[name] = total.combine(total.aggregate(total.value).over(head), F.col(f"_tail_{name}"))
     return placed.withColumns(tails).where(~is_echo).withColumns(frames).select(*rows.columns, *totals)

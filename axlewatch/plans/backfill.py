@@ -1,17 +1,21 @@
 """Batch jobs that add to the clean table what the stream did not deliver."""
 
+from datetime import datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from axlewatch.fleet.readings import BROKER_ORDER, READING_COLUMNS, READING_KEY
+from axlewatch.fleet.readings import BROKER_ORDER, READING_COLUMNS, READING_KEY, clean, parse_messages
 from axlewatch.fleet.rules import DEFAULT_BOUNDS, Bounds
+from axlewatch.functions.clock import MINUTE, elapsed
 from axlewatch.operators.dedup import first_per_key
-from axlewatch.plans.flows import CLEAN_COLUMNS, stamped
+from axlewatch.plans.daily_runs import cleaned_daily
+from axlewatch.plans.flows import CLEAN_COLUMNS, as_messages, parsed_raw_stream, stamped, start_cleaning
 from axlewatch.plans.warehouse import FleetWarehouse
 from axlewatch.sources.recording import Recording
 from axlewatch.storage.scratch import materialize
+from axlewatch.storage.streams import finish
 
 
 def not_yet_stored(warehouse: FleetWarehouse, readings: DataFrame) -> DataFrame:
@@ -40,14 +44,44 @@ def repair_times(parsed: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> DataFram
     return first_per_key(sent_once, READING_KEY, BROKER_ORDER)
 
 
+def _insert_missing(warehouse: FleetWarehouse, readings: DataFrame, origin: str) -> DataFrame:
+    inserted = materialize(not_yet_stored(warehouse, readings))
+    warehouse.clean.append(inserted.select(*CLEAN_COLUMNS), f"{origin}-{uuid4().hex}")
+    return inserted
+
+
 def replay_bad_times(warehouse: FleetWarehouse, parsed: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> DataFrame:
     """Insert the missing readings that ``repair_times`` recovers, and return them.
 
     ``parsed`` comes from the raw table, as the quarantine table has neither payloads nor broker times.
     """
-    inserted = materialize(not_yet_stored(warehouse, repair_times(parsed, bounds)))
-    warehouse.clean.append(inserted.select(*CLEAN_COLUMNS), f"repair-{uuid4().hex}")
-    return inserted
+    return _insert_missing(warehouse, repair_times(parsed, bounds), "repair")
+
+
+def recover_late(warehouse: FleetWarehouse, parsed: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> DataFrame:
+    """Insert the clean readings that the cleaning stream dropped as late, and return them.
+
+    The stream must have seen all of the ``parsed`` messages, or it would add some of these readings again.
+    Alerts and the daily summary take the readings up at the next refresh; closed health windows stay closed.
+    """
+    return _insert_missing(warehouse, clean(parsed.select(*CLEAN_COLUMNS, *BROKER_ORDER), BROKER_ORDER, bounds), "late")
+
+
+def recover_from_raw(
+    warehouse: FleetWarehouse, bounds: Bounds = DEFAULT_BOUNDS, since: datetime | None = None
+) -> dict[str, int]:
+    """Run both recoveries over the raw table, and return the number of readings that each inserted.
+
+    No refresh may be running. With ``since``, messages that the broker took earlier are not looked at, not
+    even as earlier copies of later ones.
+    """
+    finish(start_cleaning(warehouse, parsed_raw_stream(warehouse), bounds))
+    messages = as_messages(warehouse.raw.read())
+    parsed = parse_messages(messages.where(F.col("broker_ts") >= since) if since else messages)
+    return {
+        "late": recover_late(warehouse, parsed, bounds).count(),
+        "bad_timestamp": replay_bad_times(warehouse, parsed, bounds).count(),
+    }
 
 
 def _with_clean_table(recording: Recording) -> FleetWarehouse:
@@ -70,3 +104,10 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     recording = Recording(spark, data_dir)
     inserted = replay_bad_times(_with_clean_table(recording), stamped(recording.parsed_messages()))
     return inserted.select(*READING_COLUMNS, "msg_partition", "msg_offset")
+
+
+def late_readings_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings that daily runs drop as late and that are then recovered from the log, with their delay."""
+    recording = Recording(spark, data_dir)
+    inserted = recover_late(cleaned_daily(recording), stamped(recording.parsed_messages()))
+    return inserted.select(*READING_COLUMNS, elapsed("ts", "broker_ts", MINUTE).alias("delay_minutes"))

@@ -20,6 +20,24 @@ _ALERT_COLUMNS = (
 )
 
 
+def cleaned_daily(recording: Recording) -> FleetWarehouse:
+    """A new warehouse after one run of the cleaning stream per broker date. Each run's id is its date."""
+    warehouse = FleetWarehouse.for_recording(recording)
+    replay = DailyReplay(recording.messages(), "broker_ts")
+    parsed = parse_messages(flows.stamped(replay.stream))
+    for day in replay.days():
+        finish(flows.start_cleaning(warehouse.next_run(day.isoformat()), parsed))
+    if not warehouse.clean.exists():
+        finish(flows.start_cleaning(warehouse, parsed))
+    return warehouse
+
+
+def rule_log_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the cleaning stream logged for each of its rules, run by run, when it runs once a day."""
+    log = cleaned_daily(Recording(spark, data_dir)).rule_totals()
+    return log.select(F.col("run_id").cast("date").alias("run_date"), "rule", "action", "passed", "failed")
+
+
 def late_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleaning stream once per broker date, and report what each run received, dropped and wrote.
 

@@ -1,11 +1,12 @@
 """The vehicle list without repeated keys: as it is now, and as it has been over time."""
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from axlewatch.fleet.dimensions import UPLOAD_ORDER, VEHICLES
 from axlewatch.operators.dedup import last_per_key
@@ -14,6 +15,7 @@ from axlewatch.operators.sequences import Series, with_previous, with_running
 from axlewatch.operators.totals import count_of
 from axlewatch.plans.flows import checked
 from axlewatch.plans.warehouse import FleetWarehouse
+from axlewatch.sources.landing import LandingArea
 from axlewatch.sources.recording import Recording
 from axlewatch.sources.replay import cut_into_loads
 from axlewatch.storage.scratch import materialize
@@ -79,6 +81,28 @@ class VehicleHistory:
         self.table.replace(versions)
 
 
+class VehicleUploads:
+    """Follows the vehicles' landing folder, and keeps their ``history`` and ``current`` tables up to date."""
+
+    def __init__(self, warehouse: FleetWarehouse):
+        self.warehouse = warehouse
+        self.history = VehicleHistory(warehouse)
+        self.current = CurrentVehicles(warehouse)
+
+    def start(self, landing: LandingArea, every: timedelta | None = None) -> StreamingQuery:
+        """Apply each new file. Lines are ordered by when their file was written, and then by their place in it."""
+
+        def apply(batch: DataFrame, _label: str) -> None:
+            lines = materialize(batch.withColumn("row_id", F.monotonically_increasing_id()))
+            self.history.apply(lines)
+            self.current.apply(lines)
+
+        records = landing.read_stream(VEHICLES, self.warehouse.vehicles.read().schema)
+        dated = records.select(*VEHICLES.columns, F.col("_metadata.file_modification_time").alias("landed_at"))
+        self.history.lines.create(dated.withColumn("row_id", F.lit(0).cast("long")).schema)
+        return self.history.lines.follow(dated, apply, every)
+
+
 def vehicles_upsert(spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = UPLOAD_CUTS) -> DataFrame:
     """One current row per device, after the uploads have arrived in loads, which ``cuts`` separate."""
     current = CurrentVehicles(FleetWarehouse.fresh(spark))

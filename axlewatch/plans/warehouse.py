@@ -6,12 +6,21 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from axlewatch.fleet.dimensions import DRIVERS, VEHICLES, Dimension
 from axlewatch.sources.recording import Recording
+from axlewatch.storage.streams import STATE_ON_HEAP
 from axlewatch.storage.tables import AppendTable, SnapshotTable, StreamTable, Table, Warehouse
 
-_BYTES_PER_STATE_STORE = 16 * 2**20
+RULE_LOG_COLUMNS = (
+    "run_id string, logged_at timestamp, table_name string, batch_label string, "
+    "rule string, action string, passed bigint, failed bigint"
+)
+
+# Both are sizes of the compressed log. Its state takes about ten times as much on the heap.
+_LOG_BYTES_PER_STATE_STORE = 32 * 2**20
+_LOG_BYTES_ON_HEAP = 16 * 2**20
 
 
 class FleetWarehouse(Warehouse):
@@ -49,19 +58,28 @@ class FleetWarehouse(Warehouse):
     def for_recording(cls, recording: Recording) -> Self:
         """A ``fresh`` warehouse for streaming a recording's messages.
 
-        A stream keeps the number of state stores it starts with, so that is set by the size of the log.
+        A stream keeps the number and kind of state stores it starts with, so the size of the log sets them.
         """
-        needed = recording.size("telemetry_messages") // _BYTES_PER_STATE_STORE
-        stores = max(needed, recording.spark.sparkContext.defaultParallelism)
-        return cls.fresh(recording.spark, {"spark.sql.shuffle.partitions": str(stores)})
+        size = recording.size("telemetry_messages")
+        stores = max(size // _LOG_BYTES_PER_STATE_STORE, recording.spark.sparkContext.defaultParallelism)
+        placement = STATE_ON_HEAP if size <= _LOG_BYTES_ON_HEAP else {}
+        return cls.fresh(recording.spark, {"spark.sql.shuffle.partitions": str(stores), **placement})
 
     def dimension(self, dimension: Dimension) -> AppendTable:
+        """The table of a list."""
         return {VEHICLES.name: self.vehicles, DRIVERS.name: self.drivers}[dimension.name]
 
     def tables(self) -> list[Table]:
+        """The eight tables, each after those that it reads."""
         silver = [self.clean, self.quarantine, self.vehicles, self.drivers]
         return [self.raw, *silver, self.health, self.alerts, self.summary]
 
+    def rule_totals(self) -> DataFrame:
+        """The rows that ``passed`` and ``failed`` each rule of each table, per ``run_id``."""
+        self.rule_log.create(StructType.fromDDL(RULE_LOG_COLUMNS))
+        rules = self.rule_log.read().groupBy("run_id", "table_name", "rule", "action")
+        return rules.agg(F.sum("passed").alias("passed"), F.sum("failed").alias("failed"))
+
     def inventory(self) -> DataFrame:
         """Each table's name and row count, with the quality and comment that the catalog holds for it."""
 

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from axlewatch.fleet.readings import BROKER_ORDER
-from axlewatch.functions.clock import MINUTE, floor_div, micros, micros_between, utc_date
+from axlewatch.fleet.readings import BROKER_ORDER, RESEND_DELAY, has_key
+from axlewatch.functions.clock import HOUR, MINUTE, SECOND, floor_div, micros, micros_between, period_start, utc_date
 from axlewatch.operators.sequences import Series, in_total_order, with_previous, with_running
 from axlewatch.operators.totals import max_of
 from axlewatch.sources.recording import Recording
@@ -74,6 +74,40 @@ def find_chatty_devices(parsed: DataFrame, share: float = CHATTY_SHARE) -> DataF
     return listed.where(F.col("messages") >= cutoff * F.col("day_messages"))
 
 
+def measure_load(messages: DataFrame) -> DataFrame:
+    """Per hour and partition: messages and payload bytes in total, in the busiest second, and the largest payload."""
+    size = F.coalesce(F.octet_length("payload"), F.lit(0))
+    seconds = messages.groupBy(period_start("broker_ts", SECOND).alias("second"), "msg_partition").agg(
+        F.count("*").alias("messages"), F.sum(size).alias("bytes"), F.max(size).alias("largest")
+    )
+    return seconds.groupBy(period_start("second", HOUR).alias("hour_start"), "msg_partition").agg(
+        F.sum("messages").alias("messages"),
+        F.sum("bytes").alias("payload_bytes"),
+        F.max("messages").alias("peak_messages_per_second"),
+        F.max("bytes").alias("peak_bytes_per_second"),
+        F.max("largest").alias("largest_payload_bytes"),
+    )
+
+
+def find_fast_clocks(parsed: DataFrame) -> DataFrame:
+    """The devices with a message, valid or not, that is dated later than the broker took it.
+
+    A message that leads by the watermark's delay or more is ``disruptive``: after it, the cleaning stream
+    drops other devices' punctual readings as late.
+    """
+    lead = micros_between("broker_ts", "ts")
+    ahead_at = F.when(lead > 0, F.col("broker_ts"))
+    devices = parsed.where(has_key()).groupBy("device_id").agg(
+        F.count("*").alias("messages"),
+        F.count(ahead_at).alias("ahead"),
+        F.count_if(lead >= micros(RESEND_DELAY)).alias("disruptive"),
+        (F.max(lead) / micros(SECOND)).alias("max_lead_seconds"),
+        F.min(ahead_at).alias("first_seen"),
+        F.max(ahead_at).alias("last_seen"),
+    )
+    return devices.where(F.col("ahead") > 0)
+
+
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages that were lost unnoticed, as the ingest does not stop at expired offsets."""
     return find_offset_gaps(Recording(spark, data_dir).table("telemetry_messages"))
@@ -87,3 +121,13 @@ def watermark_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_chatty_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The devices that flood the broker, day by day."""
     return find_chatty_devices(Recording(spark, data_dir).parsed_messages())
+
+
+def broker_load_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each partition's hourly traffic and its peaks, for choosing the broker's capacity and partition count."""
+    return measure_load(Recording(spark, data_dir).table("telemetry_messages"))
+
+
+def device_clock_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The devices whose clocks run ahead, and so push the watermark past everyone else's readings."""
+    return find_fast_clocks(Recording(spark, data_dir).parsed_messages())

@@ -9,8 +9,10 @@ from axlewatch.fleet.dimensions import DRIVERS, VEHICLES
 from axlewatch.fleet.readings import BROKER_ORDER, MEASUREMENTS, READING_COLUMNS, READING_KEY
 from axlewatch.fleet.rules import DEFAULT_BOUNDS, Bounds, has_measurements
 from axlewatch.functions.clock import utc_date
-from axlewatch.functions.json_text import field_name, field_type, last_entries, parse_untyped, sole_object
-from axlewatch.functions.logic import first_broken
+from axlewatch.functions.geo import is_located
+from axlewatch.functions.json_text import field_name, field_type, json_shape, last_entries, parse_untyped, sole_object
+from axlewatch.functions.logic import first_broken, is_true
+from axlewatch.functions.means import is_finite
 from axlewatch.operators.dedup import first_per_key, mark_first
 from axlewatch.operators.expectations import count_verdicts
 from axlewatch.quality.broker import offset_block
@@ -53,20 +55,42 @@ def count_rejects(parsed: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> DataFra
     return counts.withColumn("share", F.col("rejected") / traffic).where(is_rejected)
 
 
+def find_unlocated(readings: DataFrame) -> DataFrame:
+    """The ``readings`` that fail the location rule, with their ``problem``: missing, not_finite or off_the_globe."""
+    latitude, longitude = F.col("latitude"), F.col("longitude")
+    problem = first_broken(
+        {
+            "missing": latitude.isNotNull() & longitude.isNotNull(),
+            "not_finite": is_finite(latitude) & is_finite(longitude),
+            "off_the_globe": is_located(),
+        }
+    )
+    return readings.where(~is_true(is_located())).select(*READING_KEY, latitude, longitude, problem.alias("problem"))
+
+
 def profile_fields(messages: DataFrame) -> DataFrame:
-    """Each top-level field name and JSON type in the payloads, and whether the reading schema expects it."""
-    parsed = messages.select("broker_ts", parse_untyped(F.col("payload").cast("string")).alias("enclosed"))
-    objects = parsed.select("broker_ts", F.explode(F.array(sole_object(F.col("enclosed")))).alias("object"))
-    entries = objects.select("broker_ts", last_entries(F.col("object")).alias("entries"))
-    fields = entries.select("broker_ts", F.inline_outer("entries")).where(F.col("key").isNotNull())
-    fields = fields.withColumns({"field_name": field_name(F.col("key")), "json_type": field_type(F.col("value"))})
+    """Each top-level field name and JSON type in the payloads, and whether the reading schema expects it.
+
+    Nearly all payloads have one of a few shapes, so only one payload of each shape is taken apart.
+    """
+    texts = messages.select("broker_ts", F.col("payload").cast("string").alias("text"))
+    shaped = texts.withColumn("shape", json_shape(F.col("text")))
+    shapes = shaped.groupBy(F.hash("shape"), "shape", F.when(F.col("shape").isNull(), F.col("text"))).agg(
+        F.count("*").alias("messages"),
+        F.min("broker_ts").alias("first_seen"),
+        F.max("broker_ts").alias("last_seen"),
+        parse_untyped(F.any_value("text")).alias("enclosed"),
+    )
+    objects = shapes.withColumn("object", F.explode(F.array(sole_object(F.col("enclosed")))))
+    entries = objects.select("*", F.inline(last_entries(F.col("object"))))
+    fields = entries.withColumns({"field_name": field_name(F.col("key")), "json_type": field_type(F.col("value"))})
     name, json_type = F.col("field_name"), F.col("json_type")
     is_text_field = name.isin(*READING_KEY) & json_type.isin("string", "null")
     is_number_field = name.isin(*MEASUREMENTS) & json_type.isin("number", "null")
     return fields.groupBy(name, json_type).agg(
-        F.count("*").alias("messages"),
-        F.min("broker_ts").alias("first_seen"),
-        F.max("broker_ts").alias("last_seen"),
+        F.sum("messages").alias("messages"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
         (is_text_field | is_number_field).alias("expected"),
     )
 
@@ -87,6 +111,11 @@ def reject_reasons_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_rejects(Recording(spark, data_dir).parsed_messages())
 
 
+def location_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings that the clean table keeps although their position is implausible."""
+    return find_unlocated(Recording(spark, data_dir).clean_messages())
+
+
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """New, renamed and mistyped fields, which would otherwise be ignored without a trace."""
     return profile_fields(Recording(spark, data_dir).messages())

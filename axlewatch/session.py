@@ -12,34 +12,18 @@ COMMON_SETTINGS = {
     # Every stream runs in a copy of the session. These let the copies share their generated code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Ten minutes of a large fleet's readings do not fit on the heap, so stream state lives in RocksDB.
-CLUSTER_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-# On one machine the data is small, and the fixed cost of each task and checkpoint file dominates.
-LOCAL_SETTINGS = {
-    "spark.ui.showConsoleProgress": "false",
-    "spark.buffer.pageSize": "2m",
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-}
+# On one machine the data is small, and allocating large memory pages would dominate each task.
+LOCAL_SETTINGS = {"spark.ui.showConsoleProgress": "false", "spark.buffer.pageSize": "2m"}
 
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session on the cluster named by ``spark-submit``, or on ``local_cores`` of this machine."""
-    if local_cores is None:
-        placement = CLUSTER_SETTINGS
-    else:
+    chosen = dict(COMMON_SETTINGS)
+    if local_cores is not None:
         cores = {"spark.master": f"local[{local_cores}]", "spark.sql.shuffle.partitions": str(local_cores)}
-        placement = LOCAL_SETTINGS | cores
-    chosen = {**COMMON_SETTINGS, **placement, **(settings or {})}
-    return SparkSession.builder.appName("axlewatch").config(map=chosen).getOrCreate()
+        chosen |= LOCAL_SETTINGS | cores
+    return SparkSession.builder.appName("axlewatch").config(map={**chosen, **(settings or {})}).getOrCreate()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from axlewatch.fleet.dimensions import DRIVERS, VEHICLES, Dimension
 from axlewatch.fleet.readings import ARCHIVE_ORDER, BROKER_ORDER, clean, parse_messages
+from axlewatch.fleet.rules import DEFAULT_BOUNDS, Bounds
 from axlewatch.sources.messages import MESSAGE_SCHEMA
 from axlewatch.storage.files import Location
 
@@ -32,6 +33,8 @@ SCHEMAS = {
 
 @dataclass(frozen=True)
 class Recording:
+    """Reads the inputs in ``folder``. Each has the columns that ``SCHEMAS`` gives for its name."""
+
     spark: SparkSession
     folder: str
 
@@ -40,6 +43,7 @@ class Recording:
         return Location(self.spark, f"{self.folder}/{name}.parquet").size()
 
     def table(self, name: str) -> DataFrame:
+        """An input as it is stored."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def stream(self, name: str) -> DataFrame:
@@ -52,9 +56,11 @@ class Recording:
         return self._for_parsing(self.table("telemetry_messages"))
 
     def message_stream(self) -> DataFrame:
+        """The broker's log as a ``stream``."""
         return self._for_parsing(self.stream("telemetry_messages"))
 
     def parsed_messages(self) -> DataFrame:
+        """Every message with the reading in its payload."""
         return parse_messages(self.messages())
 
     def clean_messages(self) -> DataFrame:
@@ -65,8 +71,9 @@ class Recording:
         """The archived readings: typed, but neither validated nor deduplicated."""
         return self.table("sensor_readings")
 
-    def clean_archive(self) -> DataFrame:
-        return clean(self.archive(), ARCHIVE_ORDER)
+    def clean_archive(self, bounds: Bounds = DEFAULT_BOUNDS) -> DataFrame:
+        """The first archived copy of each reading, if it is within ``bounds``."""
+        return clean(self.archive(), ARCHIVE_ORDER, bounds)
 
     def vehicles(self) -> DataFrame:
         """Every line ever uploaded to the vehicle list."""

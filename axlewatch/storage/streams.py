@@ -1,4 +1,4 @@
-"""Starting and awaiting streaming queries."""
+"""Configuring, starting and awaiting streaming queries."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -9,6 +9,37 @@ from pyspark.sql.streaming import StreamingQuery
 
 _POLL_SECONDS = 1
 
+_SPARK_STREAMING = "org.apache.spark.sql.execution.streaming"
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
+# For streams whose input is known to be small.
+STATE_ON_HEAP = {_STATE_PROVIDER: f"{_SPARK_STREAMING}.state.HDFSBackedStateStoreProvider"}
+
+_DEFAULTS = {
+    # The keys of a backlog do not fit on the heap, so state lives in RocksDB and only its changes are uploaded.
+    _STATE_PROVIDER: f"{_SPARK_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Sessions are merged before the shuffle, so the readings of a hot device do not meet in one task.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # Unlike the default encoding, this one has min/max statistics, so time filters skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+# On a mounted disk Hadoop checksums every file itself, and Spark's default manager starts several
+# shell processes for each checkpoint file.
+_MOUNTED_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_SPARK_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
+
+def default_stream_settings(spark: SparkSession, uri: str) -> dict[str, str]:
+    """The SQL settings for streams that write below ``uri``, wherever the session has not chosen its own."""
+    defaults = _DEFAULTS | (_MOUNTED_DISK_DEFAULTS if uri.startswith("file:") else {})
+    return {key: spark.conf.get(key, value) for key, value in defaults.items()}
+
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
@@ -39,6 +70,7 @@ class QueryGroup:
         self.stop()
 
     def add(self, query: StreamingQuery) -> StreamingQuery:
+        """Make a started query part of the group, and return it."""
         self.queries.append(query)
         return query
 

@@ -20,14 +20,12 @@ from pyspark.sql.types import StructType
 from axlewatch.functions.clock import interval_text
 from axlewatch.storage.files import Location, OwnFolder
 from axlewatch.storage.scratch import fresh_folder, scratch_scope
-from axlewatch.storage.streams import session_settings
+from axlewatch.storage.streams import default_stream_settings, session_settings
 
 ROWS_PER_FILE = 5_000_000
 
 _COLUMN_LIST = "columns.ddl"
 _HOME_PROPERTY = "axlewatch.home"
-# Sessions are merged before the shuffle, so the readings of a hot device do not meet in one task.
-_STREAM_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 BatchWriter = Callable[[DataFrame, str], object]
 
@@ -53,7 +51,7 @@ class Warehouse:
         self.spark = spark
         self.root = Location(spark, root).uri()
         self.schema_prefix = schema_prefix
-        self.stream_settings = {**_STREAM_SETTINGS, **(stream_settings or {})}
+        self.stream_settings = {**default_stream_settings(spark, self.root), **(stream_settings or {})}
         self.run_id = uuid4().hex
 
     @classmethod
@@ -62,6 +60,12 @@ class Warehouse:
         root = fresh_folder(spark, "warehouse")
         return cls(spark, str(root), root.name.replace("-", "_") + "_", stream_settings)
 
+    def next_run(self, run_id: str) -> Self:
+        """The same tables, as a later run with a name of the caller's choice finds them."""
+        later = type(self)(self.spark, self.root, self.schema_prefix, self.stream_settings)
+        later.run_id = run_id
+        return later
+
 
 class Table:
     """A table named ``schema.table``, with a comment and an optional ``quality`` property."""
@@ -85,6 +89,7 @@ class Table:
         return next((name for name in newest_first if (self._home / f"{name}/{_COLUMN_LIST}").exists()), None)
 
     def exists(self) -> bool:
+        """Whether any run has created the table."""
         return self.version() is not None
 
     def create(self, schema: StructType) -> None:

@@ -1,5 +1,7 @@
 """Overheat alerts that depend on what went before. Their memory is a stored table, so it survives restarts."""
 
+from abc import ABC, abstractmethod
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +26,7 @@ NOTIFICATION_WAIT = timedelta(minutes=10)
 LEAD_UP = timedelta(minutes=5)
 
 
-class _AlertFollower:
+class _AlertFollower(ABC):
     """Appends to ``table`` what ``process`` makes of the alerts in each new batch of clean readings."""
 
     table: AppendTable
@@ -33,13 +35,15 @@ class _AlertFollower:
     def __init__(self, warehouse: FleetWarehouse):
         self.warehouse = warehouse
 
+    @abstractmethod
     def process(self, alerts: DataFrame, earliest: int, latest: int) -> DataFrame:
         """``earliest`` and ``latest`` bound the alerts' times, in microseconds, for skipping old files."""
-        raise NotImplementedError
 
-    def start(self, vehicles: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+    def start(self, vehicles: Callable[[], DataFrame], every: timedelta | None = None) -> StreamingQuery:
+        """Start from where the last run stopped. ``vehicles`` gives the uploaded lines, anew for each batch."""
+
         def write(readings: DataFrame, label: str) -> None:
-            hot = with_vehicle(readings, vehicles, "max_safe_temp", "depot").where(is_overheating())
+            hot = with_vehicle(readings, vehicles(), "max_safe_temp", "depot").where(is_overheating())
             alerts, span = materialize_observing(
                 hot.select("device_id", "ts", "engine_temp", "max_safe_temp", "depot"),
                 earliest=F.min(F.unix_micros("ts")),
@@ -63,6 +67,7 @@ class Notifications(_AlertFollower):
         self.table = AppendTable(warehouse, "gold.notifications", "Overheat alerts that were sent out.", "gold")
 
     def process(self, alerts: DataFrame, earliest: int, latest: int) -> DataFrame:
+        """The alerts that are due, given the notifications that are already stored."""
         wait = micros(self.wait)
         recent = self.table.read().where(F.col("ts") > F.timestamp_micros(F.lit(earliest - wait)))
         last_sent = recent.groupBy("device_id").agg(F.max("ts").alias("last_sent"))
@@ -85,6 +90,7 @@ class LeadUps(_AlertFollower):
         self.table = AppendTable(warehouse, "gold.alert_lead_ups", "What preceded each overheat alert.", "gold")
 
     def process(self, alerts: DataFrame, earliest: int, latest: int) -> DataFrame:
+        """The alerts with their lead-ups, which come from the clean table and so reach into earlier runs."""
         start, end = F.timestamp_micros(F.lit(earliest - micros(self.span))), F.timestamp_micros(F.lit(latest))
         recent = self.warehouse.clean.read().where(F.col("ts").between(start, end))
         history = recent.select("device_id", "ts", "speed", F.col("engine_temp").alias("prior_temp"))
@@ -105,7 +111,7 @@ def stream_alert_throttle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overheat notifications for the recorded messages: at most one per vehicle every 10 minutes."""
     recording = Recording(spark, data_dir)
     notifications = Notifications(cleaned_warehouse(recording))
-    finish(notifications.start(recording.vehicles()))
+    finish(notifications.start(recording.vehicles))
     return notifications.table.read()
 
 
@@ -113,5 +119,5 @@ def stream_alert_lead_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each alert with the five minutes before it, which tell hard driving from a failing cooling system."""
     recording = Recording(spark, data_dir)
     lead_ups = LeadUps(cleaned_warehouse(recording))
-    finish(lead_ups.start(recording.vehicles()))
+    finish(lead_ups.start(recording.vehicles))
     return lead_ups.table.read()

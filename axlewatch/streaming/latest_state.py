@@ -43,6 +43,7 @@ class LatestState:
         return self.table.follow(states, lambda batch, _: self.table.merge(batch, newest), every)
 
     def read(self) -> DataFrame:
+        """One flat row per device."""
         return self.table.read().select(
             "device_id",
             F.col("engine.ts").alias("last_ts"),

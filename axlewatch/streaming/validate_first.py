@@ -21,6 +21,8 @@ from axlewatch.storage.tables import AppendTable, StreamTable, Warehouse
 
 
 class StrictCleaning:
+    """A clean table and a quarantine table that between them account for every message but late and repeated ones."""
+
     def __init__(self, warehouse: Warehouse, bounds: Bounds = DEFAULT_BOUNDS):
         self.bounds = bounds
         self.clean = AppendTable(

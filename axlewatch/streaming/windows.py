@@ -1,9 +1,12 @@
 """Monitors that append a row when a window of event time closes. Open windows live in the checkpoint."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from axlewatch.fleet.dimensions import current_vehicles, is_overheating
 from axlewatch.fleet.readings import ENGINE_OFF_GAP, parse_messages
@@ -77,36 +80,55 @@ def failure_windows(messages: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> Dat
     return closed_windows(parsed, [], "broker_ts", fixed_windows(HEALTH_WINDOW), figures, WINDOW_DELAY)
 
 
-def _run_into(warehouse: Warehouse, name: str, comment: str, stream: DataFrame) -> DataFrame:
-    table = StreamTable(warehouse, name, comment, "gold")
-    finish(table.append_stream(stream))
-    return table.read()
+@dataclass(frozen=True)
+class WindowMonitor:
+    """A gold table that holds the closed windows which ``compute`` makes of its input streams and lists."""
+
+    table_name: str
+    comment: str
+    compute: Callable[..., DataFrame]
+
+    def table(self, warehouse: Warehouse) -> StreamTable:
+        """The monitor's table in ``warehouse``."""
+        return StreamTable(warehouse, self.table_name, self.comment, "gold")
+
+    def start(self, warehouse: Warehouse, *inputs: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+        """Start appending, from where the last run stopped."""
+        return self.table(warehouse).append_stream(self.compute(*inputs), every)
+
+    def run(self, warehouse: Warehouse, *inputs: DataFrame) -> DataFrame:
+        """Process what has arrived, and return all that the table then holds."""
+        table = self.table(warehouse)
+        finish(table.append_stream(self.compute(*inputs)))
+        return table.read()
+
+
+DEPOT_HEALTH = WindowMonitor("gold.depot_health", "Each depot's last half hour, every 10 minutes.", depot_health)
+TRIPS = WindowMonitor("gold.trips", "Finished trips.", finished_trips)
+OFFLINE_EVENTS = WindowMonitor("gold.offline_events", "Devices that fell silent.", offline_events)
+MESSAGE_QUALITY = WindowMonitor("gold.message_quality", "Invalid messages per 10 minutes.", failure_windows)
 
 
 def stream_sliding_depot_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the recorded messages through ``depot_health`` into a table, and return it."""
+    """Each depot's load and overheating over the last half hour, every 10 minutes."""
     recording = Recording(spark, data_dir)
     warehouse = cleaned_warehouse(recording)
-    windows = depot_health(warehouse.clean.read_stream(), recording.vehicles())
-    return _run_into(warehouse, "gold.depot_health", "Each depot's last half hour, every 10 minutes.", windows)
+    return DEPOT_HEALTH.run(warehouse, warehouse.clean.read_stream(), recording.vehicles())
 
 
 def stream_trip_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the recorded messages through ``finished_trips`` into a table, and return it."""
+    """The trips that the stream of recorded messages has seen to their end."""
     warehouse = cleaned_warehouse(Recording(spark, data_dir))
-    return _run_into(warehouse, "gold.trips", "Finished trips.", finished_trips(warehouse.clean.read_stream()))
+    return TRIPS.run(warehouse, warehouse.clean.read_stream())
 
 
 def stream_offline_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the recorded messages through ``offline_events`` into a table, and return it."""
+    """An event for each time that a device sent no usable reading for 30 minutes."""
     warehouse = cleaned_warehouse(Recording(spark, data_dir))
-    events = offline_events(warehouse.clean.read_stream())
-    return _run_into(warehouse, "gold.offline_events", "Devices that fell silent.", events)
+    return OFFLINE_EVENTS.run(warehouse, warehouse.clean.read_stream())
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the recorded messages through ``failure_windows`` into a table, and return it."""
+    """The share of invalid messages per 10 minutes, with an alarm at twice the usual share."""
     recording = Recording(spark, data_dir)
-    warehouse = FleetWarehouse.for_recording(recording)
-    windows = failure_windows(recording.message_stream())
-    return _run_into(warehouse, "gold.message_quality", "Invalid messages per 10 minutes.", windows)
+    return MESSAGE_QUALITY.run(FleetWarehouse.for_recording(recording), recording.message_stream())

@@ -1,8 +1,27 @@
+"""The commands, each run as an operator would run it."""
+
 import pytest
 
 from axlewatch.cli import main
 from axlewatch.jobs import all_jobs
-from tests.support import query
+from tests.awkward import write_recording
+from tests.support import NOON, Broker, assert_rows, at, query, reading
+
+VEHICLE_HEADER = "device_id,make,model,vehicle_class,year,depot,driver_id,max_safe_temp"
+
+
+@pytest.fixture
+def options(warehouse, tmp_path):
+    return {
+        "messages": ["--messages", str(tmp_path / "messages")],
+        "landing": ["--landing", str(tmp_path / "landing")],
+        "target": ["--target", warehouse.root, "--schema-prefix", warehouse.schema_prefix],
+    }
+
+
+@pytest.fixture
+def refresh(spark, options):
+    return lambda: main(["refresh", *options["messages"], *options["landing"], *options["target"]], spark)
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -10,17 +29,55 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_jobs())
 
 
-def test_published_readings_and_exported_lists_reach_the_tables(spark, warehouse, sample_dir, tmp_path, capsys):
-    recording, messages = ["--recording", sample_dir], ["--messages", str(tmp_path / "messages")]
-    landing = ["--landing", str(tmp_path / "landing")]
-    main(["publish", *recording, *messages, "--fault-ratio", "0.05"], spark)
-    main(["export", *recording, *landing], spark)
-    main(["refresh", *messages, *landing, "--target", warehouse.root, "--schema-prefix", warehouse.schema_prefix], spark)
-    assert "gold.overheat_alerts" in capsys.readouterr().out
+def test_published_readings_and_exported_lists_reach_the_tables(spark, warehouse, sample_dir, options, refresh, capsys):
+    main(["publish", "--recording", sample_dir, *options["messages"], "--fault-ratio", "0.05"], spark)
+    main(["export", "--recording", sample_dir, *options["landing"]], spark)
+    refresh()
+    shown = capsys.readouterr().out
+    assert "gold.overheat_alerts" in shown and "plausible_location" in shown
     assert warehouse.raw.read().count() == query(sample_dir, "FROM sensor_readings").num_rows
     assert not warehouse.alerts.read().isEmpty()
 
 
+def test_monitors_follow_the_refreshed_tables_and_the_newest_vehicle_line(spark, warehouse, options, refresh, tmp_path):
+    def stored(name):
+        return spark.table(warehouse.schema_prefix + name)
+
+    broker, uploads = Broker(spark, tmp_path / "messages"), tmp_path / "landing" / "vehicles"
+    uploads.mkdir(parents=True)
+    for hour, lines in enumerate(["a,,,,,Hill,,130\na,,,,,Quay,,110", "a,,,,,Quay,,125"]):
+        (uploads / f"{hour}.csv").write_text(f"{VEHICLE_HEADER}\n{lines}\n")
+        broker.send(reading("a", at(60 * hour), engine_temp=120.0), broker_ts=at(60 * hour))
+        refresh()
+        main(["watch", *options["landing"], *options["target"]], spark)
+
+    assert not spark.streams.active
+    assert_rows(stored("silver.vehicle_versions").select("version_no", "max_safe_temp"), [(1, 110), (2, 125)])
+    assert_rows(stored("silver.vehicles_current").select("max_safe_temp"), [(125,)])
+    for name in ("gold.notifications", "gold.alert_lead_ups"):
+        assert_rows(stored(name).select("ts"), [(NOON,)])
+    assert_rows(stored("gold.latest_state").select("engine.ts"), [(at(60),)])
+    expected = {"trips": 1, "offline_events": 1, "depot_health": 3, "message_quality": 1}
+    assert {name: stored(f"gold.{name}").count() for name in expected} == expected
+    assert stored("silver.telemetry_strict").count() == 2
+
+
+def test_lost_and_archived_readings_are_added_once(spark, warehouse, options, refresh, tmp_path, capsys):
+    broker = Broker(spark, tmp_path / "messages")
+    for batch in ([reading("a", at(60))], [reading("a", at(1)), reading("a", "no fix")]):
+        broker.send(*batch)
+        refresh()
+    archive = write_recording(tmp_path, sensor_readings=[reading("a", at(n), reading_id=n) for n in (1, 2)])
+    capsys.readouterr()
+    main(["recover", *options["target"], "--since", at(1).isoformat()], spark)
+    for _ in range(2):
+        main(["recover", *options["target"]], spark)
+        main(["backfill", "--recording", archive, *options["target"]], spark)
+    counts = [int(word) for word in capsys.readouterr().out.split() if word.isdigit()]
+    assert counts == [0, 0, 1, 1, 1, 0, 0, 0]
+    assert_rows(warehouse.clean.read().select("ts"), [(at(minute),) for minute in (0, 1, 2, 60)])
+
+
 def test_a_job_writes_to_a_new_folder_only(spark, sample_dir, tmp_path):
     command = ["run", "offset_gaps", "--recording", sample_dir, "--output", str(tmp_path / "gaps")]
     main(command, spark)
@@ -29,7 +86,19 @@ def test_a_job_writes_to_a_new_folder_only(spark, sample_dir, tmp_path):
         main(command, spark)
 
 
-def test_a_refresh_needs_a_message_source(spark, tmp_path, monkeypatch):
+def test_a_job_runs_at_the_given_time(spark, sample_dir, tmp_path):
+    main(["run", "silent_vehicles", "--recording", sample_dir, "--at", "1999-01-01", "--output", f"{tmp_path}/x"], spark)
+    assert spark.read.parquet(f"{tmp_path}/x").count() == query(sample_dir, "FROM current_vehicles").num_rows
+    with pytest.raises(ValueError, match="does not take"):
+        main(["run", "offset_gaps", "--recording", sample_dir, "--at", "1999-01-01"], spark)
+
+
+def test_a_refresh_needs_a_message_source(spark, options, monkeypatch):
     monkeypatch.delenv("AXLEWATCH_BROKER_SERVERS", raising=False)
     with pytest.raises(SystemExit, match="--messages"):
-        main(["refresh", "--landing", str(tmp_path), "--target", str(tmp_path)], spark)
+        main(["refresh", *options["landing"], *options["target"]], spark)
+
+
+def test_upkeep_needs_a_refreshed_target(spark, options):
+    with pytest.raises(SystemExit, match="refresh command first"):
+        main(["rebuild", *options["target"]], spark)

@@ -100,6 +100,13 @@ def test_fields_after_a_very_long_string_are_still_profiled(spark):
     assert_rows(profile.select("field_name", "json_type"), [("dump", "string"), ("speed", "string")])
 
 
+def test_a_malformed_payload_is_not_profiled_with_its_lookalikes(spark):
+    # These payloads are made up. The first three are corrupted on purpose.
+    payloads = [b'{"a": 1} x', b'{"a": 1}}', b'{"a": 1},"b": 2', b'{"a": 1}', b'{"a": 2}', b'{"a": 1, "a": "x"}']
+    profile = profile_fields(frame(spark, [(NOON, each) for each in payloads], "broker_ts timestamp, payload binary"))
+    assert_rows(profile.select("field_name", "json_type", "messages"), [("a", "number", 2), ("a", "string", 1)])
+
+
 @pytest.mark.parametrize(
     ("values", "is_valid", "reason"),
     [

@@ -84,7 +84,7 @@ def test_the_wait_between_notifications_survives_a_restart(spark, warehouse, arr
     ):
         arrive(*batch)
         notifications = Notifications(warehouse)
-        finish(notifications.start(vehicles))
+        finish(notifications.start(lambda: vehicles))
     assert_rows(notifications.table.read().select("device_id", "ts"), [("a", at(0)), ("a", at(10)), ("b", at(3))])
 
 
@@ -93,7 +93,7 @@ def test_a_lead_up_reaches_back_before_the_restart(spark, warehouse, arrive):
     for batch in ([_hot("a", at(0, micros=-1)), reading("a", at(0), speed=10.0)], [reading("a", at(4)), _hot("a", at(5))]):
         arrive(*batch)
         lead_ups = LeadUps(warehouse)
-        finish(lead_ups.start(vehicles))
+        finish(lead_ups.start(lambda: vehicles))
     assert_rows(lead_ups.table.read(), [("a", at(0, micros=-1), 120.0, 0, None, None), ("a", at(5), 120.0, 2, 30.0, 90.0)])
 
 

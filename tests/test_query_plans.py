@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a job still works on a thousand times the data."""
 
 import re
+from itertools import takewhile
 
 import pytest
 
@@ -8,7 +9,9 @@ from axlewatch.jobs import all_jobs
 from axlewatch.storage.streams import session_settings
 
 JOBS = all_jobs()
-SEQUENCE_JOBS = ["trip_summaries", "overheat_episodes", "driver_scorecard", "fuel_level_jumps", "rolling_temp_stats"]
+LOOKING_BACK = ["driver_scorecard", "fuel_level_jumps", "position_jumps", "resample_to_minutes", "vehicle_daily_usage"]
+SEQUENCE_JOBS = [*LOOKING_BACK, "trip_summaries", "overheat_episodes", "idle_periods", "rolling_temp_stats"]
+PARSING_JOBS = ["expectation_metrics", "message_outcomes", "approx_chatty_devices", "payload_field_drift"]
 
 
 @pytest.fixture
@@ -21,18 +24,40 @@ def plan_of(spark, sample_dir, capsys):
     return explain
 
 
+def _subtrees(plan, operator):
+    """The text of each ``operator`` in a plan, together with everything below it."""
+    nodes = [(len(line) - len(line.lstrip(" :+-")), line.lstrip(" :+-")) for line in plan.splitlines()]
+    for index, (depth, text) in enumerate(nodes):
+        if text.startswith(operator):
+            below = takewhile(lambda node, depth=depth: node[0] > depth, nodes[index + 1 :])
+            yield "\n".join([text, *[line for _, line in below]])
+
+
 @pytest.mark.parametrize("name", SEQUENCE_JOBS)
 def test_readings_are_sliced_before_any_window_even_after_a_shuffled_join(spark, plan_of, name):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = plan_of(name)
-    below_first_window = plan[plan.rindex("Window [") :]
-    assert re.search(r"Exchange hashpartitioning\((\w+)", below_first_window)[1] in ("_slice", "_block")
+    windows = list(_subtrees(plan, "Window ["))
+    assert windows
+    for window in windows:
+        _, feeding_stage, *_ = window.split("Exchange hashpartitioning(")
+        is_sliced = feeding_stage.startswith(("_slice", "_block"))
+        assert is_sliced or re.search(r"Aggregate\(keys?=\[_slice", feeding_stage)
     assert not re.search("Broadcast|Cartesian|SinglePartition|Python", plan)
 
 
-@pytest.mark.parametrize("name", ["expectation_metrics", "message_outcomes", "approx_chatty_devices", "payload_field_drift"])
+@pytest.mark.parametrize("name", LOOKING_BACK)
+def test_looking_back_slices_the_readings_only_once(spark, sample_dir, capsys, name):
+    result = JOBS[name](spark, sample_dir)
+    result.collect()
+    result.explain()
+    executed = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"- Exchange hashpartitioning\(_slice", executed)) == 1
+
+
+@pytest.mark.parametrize("name", PARSING_JOBS)
 def test_a_payload_is_parsed_once(plan_of, name):
-    assert plan_of(name).count("from_json(") == 1
+    assert len(re.findall(r"from_json\(|parseJson\(", plan_of(name))) == 1
 
 
 @pytest.mark.parametrize("name", ["top_overheating_vehicles", "sample_readings_per_device"])
