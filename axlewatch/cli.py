@@ -23,7 +23,7 @@ from axlewatch.sources.landing import LandingArea
 from axlewatch.sources.messages import MessageFolder, MessageLog, Topic
 from axlewatch.sources.recording import Recording
 from axlewatch.storage.streams import QueryGroup
-from axlewatch.streaming.monitors import MONITORS, watch
+from axlewatch.streaming.monitors import MONITORS, reset_monitors, watch
 
 Arguments = argparse.Namespace
 
@@ -59,6 +59,12 @@ def _wait(run: QueryGroup, continuous: bool) -> None:
         run.wait()
 
 
+def _print_progress(run: QueryGroup) -> None:
+    for table, input_rows, late_rows, watermark in run.progress():
+        lateness = f", {late_rows} late, watermark at {watermark.isoformat()}" if watermark else ""
+        print(f"{table}: {input_rows} rows read{lateness}")
+
+
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Update all eight tables from new messages and CSV files."""
     settings = RefreshSettings(
@@ -67,12 +73,14 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
         args.target,
         args.schema_prefix,
         bounds=_bounds(args),
+        hand_edited=args.hand_edited,
         continuous=args.continuous,
         interval=args.interval,
         summary_interval=args.summary_interval,
     )
     run = refresh(spark, settings)
     _wait(run, args.continuous)
+    _print_progress(run)
     run.warehouse.rule_totals().where(F.col("run_id") == run.warehouse.run_id).show(truncate=False)
     run.warehouse.inventory().show(truncate=False)
 
@@ -80,12 +88,17 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
 def _watch(spark: SparkSession, args: Arguments) -> None:
     """Update the live monitors from the tables."""
     every = args.interval if args.continuous else None
-    _wait(watch(_warehouse(spark, args), LandingArea(spark, args.landing), args.only, every), args.continuous)
+    landing = LandingArea(spark, args.landing, args.hand_edited)
+    run = watch(_warehouse(spark, args), landing, args.only, _bounds(args), every)
+    _wait(run, args.continuous)
+    _print_progress(run)
 
 
 def _rebuild(spark: SparkSession, args: Arguments) -> None:
-    """Derive the tables anew from the raw table."""
-    rebuild(_warehouse(spark, args), _bounds(args))
+    """Derive the tables anew from the raw table, and let the monitors start over."""
+    warehouse = _warehouse(spark, args)
+    reset_monitors(warehouse)
+    rebuild(warehouse, _bounds(args))
 
 
 def _recover(spark: SparkSession, args: Arguments) -> None:
@@ -136,6 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     messages.add_argument("--min-partitions", type=int, help="least number of tasks that read a topic")
     messages.add_argument("--max-per-batch", type=int, help="most messages of a topic in one micro-batch")
     landing.add_argument("--landing", required=True, help="folder above the vehicles/ and drivers/ CSV folders")
+    landing.add_argument("--hand-edited", action="store_true", help="match each CSV file's columns by name")
     target.add_argument("--target", required=True, help="folder for the tables and their progress")
     target.add_argument("--schema-prefix", default="", help="text to put before each schema's name")
     for option, default in (("--speed", DEFAULT_BOUNDS.speed), ("--engine-temp", DEFAULT_BOUNDS.engine_temp)):
@@ -156,7 +170,7 @@ def _parser() -> argparse.ArgumentParser:
     command("refresh", _refresh, messages, landing, target, bounds, pace).add_argument(
         "--summary-interval", type=_seconds, default=RefreshSettings.summary_interval, help="seconds between summaries"
     )
-    command("watch", _watch, landing, target, pace).add_argument(
+    command("watch", _watch, landing, target, bounds, pace).add_argument(
         "--only", nargs="+", choices=MONITORS, default=MONITORS, help="the monitors to run; by default all"
     )
     command("rebuild", _rebuild, target, bounds)

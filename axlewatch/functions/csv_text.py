@@ -34,11 +34,12 @@ def split_fields(record: Column) -> Column:
         quoted = field.startswith('"') & field.rlike(rf"^{_QUOTED}\z")
         return F.when(quoted, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1), unquote)
+    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return F.when(record.contains('"'), F.transform(written, unquote)).otherwise(F.split(record, ","))
 
 
 def typed_value(field: Column, type_name: str) -> Column:
     """``field`` as a value of ``type_name``; null if it is empty or not written as one."""
-    if type_name == "string":
-        return F.when(field != "", field)
+    if type_name not in TYPE_PATTERNS:
+        return F.when(field != "", field.try_cast(type_name))
     return F.when(field.rlike(rf"^{TYPE_PATTERNS[type_name]}\z"), field.try_cast(type_name))

@@ -5,6 +5,7 @@ rows are cut into *slices* of its order. Slices are worked on independently, and
 two rows per slice, meet in a second window per key. Results do not depend on how rows are sliced.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -12,9 +13,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from axlewatch.functions.clock import period_number
+from axlewatch.functions.clock import floor_div, period_number
 from axlewatch.operators.totals import Total
-from axlewatch.storage.scratch import materialize
+from axlewatch.storage.scratch import materialize_counting
 
 SLICE_WIDTH = timedelta(minutes=10)
 
@@ -51,10 +52,12 @@ class Series:
 def in_total_order(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, Series]:
     """All ``rows`` as one sequence by ``order``, in slices of even size wherever its values crowd.
 
-    The slice borders come from a sample, so the sliced rows are stored for every reader to see alike.
+    Rows are numbered by a distributed sort, whose ranges come from a sample, so the numbered rows are stored
+    for every reader to see alike. There are about as many slices as a slice has rows.
     """
-    sliced = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    return sliced, Series([], F.struct(*order), F.col("_range"))
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    numbered, count = materialize_counting(ordered.withColumn("_number", F.monotonically_increasing_id()))
+    return numbered, Series([], F.col("_number"), floor_div(F.col("_number"), math.isqrt(count) + 1))
 
 
 def with_previous(rows: DataFrame, series: Series, columns: Sequence[str]) -> DataFrame:

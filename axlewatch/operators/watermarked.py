@@ -1,13 +1,12 @@
 """Stateful operators on streams, with their state bounded by an event-time watermark."""
 
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from axlewatch.functions.clock import EPOCH, interval_text, micros
+from axlewatch.functions.clock import interval_text, micros
 
 # Spark starts every watermark at 1970, and so would drop as late, even in the first batch, the readings of
 # a device whose clock was never set. Such times are lifted past 1970 by whole multiples of this span.
@@ -87,10 +86,3 @@ def silences(
     ticks = clocked.select(*stream.columns, "_lift", nudged.alias("_tick", metadata=clocked.schema["_clock"].metadata))
     grouped = ticks.groupBy(sessions(gap)("_tick"), "_lift", *keys)
     return grouped.agg(F.max(F.struct(time, *columns)).alias("last")).select(*keys, "last.*")
-
-
-def last_watermark(query: StreamingQuery) -> datetime | None:
-    """The watermark at which a finished query left off; None if no event time has moved it yet."""
-    text = query.lastProgress and query.lastProgress.eventTime.get("watermark")
-    watermark = datetime.fromisoformat(text) if text else EPOCH
-    return watermark if watermark > EPOCH else None

@@ -2,13 +2,14 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from axlewatch.fleet.dimensions import DRIVERS, VEHICLES, Dimension
-from axlewatch.functions.csv_text import TYPE_PATTERNS, split_fields, split_records, typed_value
+from axlewatch.operators.csv_records import file_records, infer_column_types, read_by_header
 from axlewatch.operators.dedup import first_per_key
+from axlewatch.operators.expectations import enforce
 from axlewatch.sources.landing import LandingArea
 from axlewatch.sources.recording import Recording
 from axlewatch.storage.scratch import fresh_folder
@@ -16,63 +17,6 @@ from axlewatch.storage.streams import finish
 from axlewatch.storage.tables import AppendTable, Warehouse
 
 
-def file_records(files: DataFrame, *columns: str) -> DataFrame:
-    """A row per ``record`` of each file's ``csv_text``, with the file's ``columns`` and its ``header``.
-
-    ``names`` holds the header's fields. The header is a record too, the one with ``record_no`` 0.
-    """
-    split = files.select(*columns, split_records(F.col("csv_text")).alias("records"))
-    headed = split.withColumn("header", F.get("records", 0)).withColumn("names", split_fields(F.col("header")))
-    return headed.select(*columns, "header", "names", F.posexplode_outer("records").alias("record_no", "record"))
-
-
-def infer_column_types(files: DataFrame) -> DataFrame:
-    """Per ``folder`` and header name, the narrowest type that fits all of its values in all files."""
-    records = file_records(files, "folder").withColumn("fields", split_fields(F.col("record")))
-    cells = records.select("*", F.posexplode("names").alias("index", "column_name"))
-    is_first_of_name = F.array_position("names", F.col("column_name")) == F.col("index") + 1
-    cells = cells.where((F.col("column_name") != "") & is_first_of_name).select(
-        "folder",
-        "column_name",
-        "record_no",
-        F.when(F.col("record_no") > 0, typed_value(F.get("fields", "index"), "string")).alias("value"),
-    )
-    values = F.count("value")
-    fitting = [F.when(F.count(typed_value(F.col("value"), name)) == values, name) for name in TYPE_PATTERNS]
-    return cells.groupBy("folder", "column_name").agg(
-        F.coalesce(F.when(values == 0, "string"), *fitting, F.lit("string")).alias("inferred_type"),
-        F.count_if(F.col("record_no") == 0).alias("file_count"),
-        values.alias("value_count"),
-    )
-
-
-def read_by_header(files: DataFrame, dimension: Dimension) -> DataFrame:
-    """The records of ``files`` that have a key, with each file's columns matched to the list's by name.
-
-    Nothing is thrown away: a value that lies beyond the header, is in an unknown or repeated column, or
-    does not have its column's type goes into ``rescued_values``, with its position and column name.
-    """
-
-    def index_of(name: str) -> Column:
-        return F.array_position("names", name).cast("int") - 1
-
-    def describe(value: Column, index: Column) -> Column:
-        return F.struct(index.alias("position"), F.get("names", index).alias("column"), value.alias("value"))
-
-    records = file_records(files, "file_name").where(F.col("record_no") > 0)
-    split = records.select("file_name", "names", F.explode(F.array(split_fields(F.col("record")))).alias("fields"))
-    typed = split.withColumns(
-        {name: typed_value(F.get("fields", index_of(name)), kind) for name, kind in dimension.types.items()}
-    )
-    used = F.array(*[F.when(F.col(name).isNotNull(), index_of(name)).otherwise(-1) for name in dimension.columns])
-    unplaced = F.filter(
-        F.transform("fields", describe),
-        lambda field: (field["value"] != "") & ~F.array_contains(used, field["position"]),
-    )
-    keyed = typed.where(F.col(dimension.key).isNotNull())
-    return keyed.select("file_name", *dimension.columns, unplaced.alias("rescued_values"))
-
-
 class HandEditedList:
     """A table that takes each hand-edited file of a list once, whatever state its columns are in."""
 
@@ -90,13 +34,16 @@ class HandEditedList:
             if self.loaded.exists():
                 files = files.join(self.loaded.read(), "file_name", "left_anti")
             # Records go first. If the job breaks off in between, the repeated batch finds the same files new.
-            self.table.append(read_by_header(files, self.dimension), label)
+            self.table.append(self._records(files), label)
             self.loaded.append(files.select("file_name", *order), label)
 
         own = uploads.where(F.col("folder") == self.dimension.name).select("file_name", *order, "csv_text")
-        self.table.create(read_by_header(own, self.dimension).schema)
+        self.table.create(self._records(own).schema)
         return self.table.follow(own, load)
 
+    def _records(self, files: DataFrame) -> DataFrame:
+        return enforce(read_by_header(files, self.dimension.types, "file_name"), self.dimension.expectations())
+
 
 def export_dimensions_csv(spark: SparkSession, data_dir: str, exports: int = 2) -> DataFrame:
     """Export both lists to a landing area, and return every record then found there with its header.
@@ -114,7 +61,7 @@ def export_dimensions_csv(spark: SparkSession, data_dir: str, exports: int = 2)
 
 def csv_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns and types of each landing folder, inferred from all of its uploads."""
-    return infer_column_types(Recording(spark, data_dir).table("landing_files"))
+    return infer_column_types(Recording(spark, data_dir).uploads())
 
 
 def csv_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:

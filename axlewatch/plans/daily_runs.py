@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from axlewatch.fleet.dimensions import DRIVERS, VEHICLES
 from axlewatch.fleet.readings import parse_messages
 from axlewatch.functions.clock import utc_date
-from axlewatch.operators.watermarked import last_watermark
 from axlewatch.plans import flows
 from axlewatch.plans.warehouse import FleetWarehouse
 from axlewatch.sources.recording import Recording
 from axlewatch.sources.replay import DailyReplay
-from axlewatch.storage.streams import QueryGroup, finish
+from axlewatch.storage.streams import Progress, QueryGroup, finish
 
 _RUN_COLUMNS = "run_date date, watermark timestamp, received bigint, late bigint, written bigint"
 _ALERT_COLUMNS = (
@@ -58,7 +57,7 @@ def late_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
         received, late = map(sum, zip(*arrivals))
         written = warehouse.clean.read().count() - stored
         runs.append((day, watermark, received, late, written))
-        watermark, stored = last_watermark(query), stored + written
+        watermark, stored = Progress.of(query).watermark, stored + written
     return spark.createDataFrame(runs, _RUN_COLUMNS)
 
 

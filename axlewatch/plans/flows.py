@@ -7,6 +7,7 @@ for new input at that interval.
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -86,19 +87,11 @@ def checked(
     warehouse.rule_log.append(log, f"{table.name}-{table.version()}-{label}")
 
 
-def _start_checked(
-    warehouse: FleetWarehouse,
-    table: AppendTable,
-    stream: DataFrame,
-    rules: Sequence[Expectation],
-    every: timedelta | None,
-) -> StreamingQuery:
-    def write(batch: DataFrame, label: str) -> None:
-        with checked(warehouse, table, batch, rules, label) as passed:
-            table.append(passed, label)
-
-    table.create(stream.schema)
-    return table.follow(stream, write, every, mode="update")
+def _append_checked(
+    warehouse: FleetWarehouse, table: AppendTable, rules: Sequence[Expectation], rows: DataFrame, label: str
+) -> None:
+    with checked(warehouse, table, rows, rules, label) as passed:
+        table.append(passed, label)
 
 
 def start_cleaning(
@@ -107,7 +100,9 @@ def start_cleaning(
     """Deduplicate a stream of ``parsed`` messages, then let the valid ones into the clean table."""
     copies = parsed.select(*CLEAN_COLUMNS, *BROKER_ORDER)
     firsts = first_arrivals(copies, READING_KEY, "ts", BROKER_ORDER, RESEND_DELAY).select(*CLEAN_COLUMNS)
-    return _start_checked(warehouse, warehouse.clean, firsts, bounds.expectations(), every)
+    warehouse.clean.create(firsts.schema)
+    write = partial(_append_checked, warehouse, warehouse.clean, bounds.expectations())
+    return warehouse.clean.follow(firsts, write, every, mode="update")
 
 
 def start_quarantine(
@@ -123,14 +118,21 @@ def start_dimension(
     """Append the new CSV files of a list. Its types are inferred by the first run and kept from then on."""
     table = warehouse.dimension(dimension)
     schema = table.read().schema if table.exists() else landing.infer_schema(dimension)
-    return _start_checked(warehouse, table, landing.read_stream(dimension, schema), dimension.expectations(), every)
+
+    def write(records: DataFrame, label: str) -> None:
+        _append_checked(warehouse, table, dimension.expectations(), records.to(schema), label)
+        if landing.hand_edited:
+            source = F.lit(table.name).alias("table_name"), "file_name", F.col(dimension.key).alias("id")
+            warehouse.rescued.append(records.select(*source, F.inline("rescued_values")), f"{table.name}-{label}")
+
+    table.create(schema)
+    return table.follow(landing.read_stream(dimension, schema), write, every)
 
 
 def append_dimension(warehouse: FleetWarehouse, dimension: Dimension, lines: DataFrame, label: str) -> None:
     """Append uploaded ``lines`` that are already in a table, exactly as loading their files would."""
     table = warehouse.dimension(dimension)
-    with checked(warehouse, table, dimension.as_loaded(lines), dimension.expectations(), label) as passed:
-        table.append(passed, label)
+    _append_checked(warehouse, table, dimension.expectations(), dimension.as_loaded(lines), label)
 
 
 def start_health(warehouse: FleetWarehouse, every: timedelta | None = None) -> StreamingQuery:

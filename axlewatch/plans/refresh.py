@@ -26,6 +26,7 @@ class MessageSource(Protocol):
 class RefreshSettings:
     """What a refresh reads, where it writes, and whether it keeps running.
 
+    ``hand_edited`` lets each CSV file have a header of its own; see ``LandingArea``.
     ``interval`` and ``summary_interval`` apply to continuous running. The summary has its own because
     it reads the whole clean table each time. ``stream_settings`` are SQL settings for the streams alone.
     """
@@ -35,6 +36,7 @@ class RefreshSettings:
     target: str
     schema_prefix: str = ""
     bounds: Bounds = DEFAULT_BOUNDS
+    hand_edited: bool = False
     continuous: bool = False
     interval: timedelta = timedelta(seconds=10)
     summary_interval: timedelta = timedelta(minutes=10)
@@ -57,7 +59,7 @@ def refresh(spark: SparkSession, settings: RefreshSettings) -> Refresh:
     stored with the tables, so a refresh that broke off anywhere can simply be run again.
     """
     warehouse = FleetWarehouse(spark, settings.target, settings.schema_prefix, settings.stream_settings)
-    landing = LandingArea(spark, settings.landing)
+    landing = LandingArea(spark, settings.landing, settings.hand_edited)
     every = settings.interval if settings.continuous else None
 
     def complete(*queries: StreamingQuery) -> None:
@@ -94,7 +96,7 @@ def rebuild(warehouse: FleetWarehouse, bounds: Bounds) -> None:
     The raw table and the lists stay as they are, and no refresh may be running. Health and alerts, where
     they exist, are rebuilt too, since they would otherwise take every reading for a new one. They are
     reset first, so that a rebuild which breaks off cannot double their rows. Readings that were merged
-    in from an archive or from quarantine have to be merged again.
+    in from an archive or from quarantine have to be merged again, and monitors have to be reset first.
     """
     followers = {warehouse.health: flows.start_health, warehouse.alerts: flows.start_alerts}
     for table in (*followers, warehouse.quarantine, warehouse.clean):

@@ -98,7 +98,7 @@ class VehicleUploads:
             self.current.apply(lines)
 
         records = landing.read_stream(VEHICLES, self.warehouse.vehicles.read().schema)
-        dated = records.select(*VEHICLES.columns, F.col("_metadata.file_modification_time").alias("landed_at"))
+        dated = records.select(*VEHICLES.columns, "landed_at")
         self.history.lines.create(dated.withColumn("row_id", F.lit(0).cast("long")).schema)
         return self.history.lines.follow(dated, apply, every)
 

@@ -24,7 +24,7 @@ _LOG_BYTES_ON_HEAP = 16 * 2**20
 
 
 class FleetWarehouse(Warehouse):
-    """The eight tables that a refresh maintains, and the log of their quality rules."""
+    """The eight tables that a refresh maintains, and the logs that it keeps beside them."""
 
     def __init__(
         self,
@@ -53,6 +53,7 @@ class FleetWarehouse(Warehouse):
             self, "gold.fleet_daily_summary", "Reading counts and means by date and depot.", "gold"
         )
         self.rule_log = AppendTable(self, "ops.rule_log", "Rows that passed and failed each rule, run by run.")
+        self.rescued = AppendTable(self, "ops.rescued_values", "Values of hand-edited files that fit no column.")
 
     @classmethod
     def for_recording(cls, recording: Recording) -> Self:

@@ -14,7 +14,7 @@ from axlewatch.sources.recording import Recording
 CANDIDATE_DELAY_MINUTES = (1, 5, 10, 15, 60, 1440)
 CHATTY_SHARE = 0.01
 
-_OFFSETS_PER_BLOCK = 2**16
+_OFFSETS_PER_BLOCK = 2**14
 # A frequent-items sketch of this size miscounts by less than 0.04% of the day's messages.
 _TRACKED_DEVICES = 10_000
 

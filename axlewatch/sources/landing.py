@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from axlewatch.fleet.dimensions import Dimension
+from axlewatch.operators.csv_records import read_by_header
 from axlewatch.storage.files import Location
 
 # A file with quoted line breaks cannot be split between tasks, so exported files are kept small.
@@ -28,15 +29,24 @@ _WRITE_OPTIONS = {
 
 @dataclass(frozen=True)
 class LandingArea:
+    """The folders below ``root``.
+
+    Spark's CSV reader needs all files of a folder to have the same header. With ``hand_edited`` each file
+    may have its own, at the price of slower parsing and of holding a whole file in a task's memory.
+    """
+
     spark: SparkSession
     root: str
+    hand_edited: bool = False
 
     def folder(self, dimension: Dimension) -> Location:
+        """The list's folder, which is made if it is missing."""
         folder = Location(self.spark, self.root) / dimension.name
         folder.make_folder()
         return folder
 
     def file_names(self, dimension: Dimension) -> list[str]:
+        """The names of the list's files, without those that Spark takes for hidden."""
         return [name for name in self.folder(dimension).names() if not name.startswith(("_", "."))]
 
     def upload(self, dimension: Dimension, rows: DataFrame) -> None:
@@ -55,10 +65,11 @@ class LandingArea:
 
         The list's declared types settle what values cannot: a text column stays text even if it holds
         only digits so far (model ``007``), and a number or date column stays one while it has no value.
+        Hand-edited files cannot be trusted for either columns or types, and get the declared ones.
         """
         declared = {name: DataType.fromDDL(type_name) for name, type_name in dimension.types.items()}
         inferred = {}
-        if self.file_names(dimension):
+        if self.file_names(dimension) and not self.hand_edited:
             files = self.spark.read.csv(str(self.folder(dimension)), inferSchema=True, **_READ_OPTIONS)
             inferred = {column.name: column.dataType for column in files.schema}
 
@@ -69,8 +80,17 @@ class LandingArea:
         return StructType([StructField(name, settle(name, found)) for name, found in (inferred or declared).items()])
 
     def read_stream(self, dimension: Dimension, schema: StructType) -> DataFrame:
-        """A stream of the records of each file that its reader has not seen before."""
-        return self.spark.readStream.csv(str(self.folder(dimension)), schema, **_READ_OPTIONS)
+        """A stream of the records of each file that its reader has not seen before.
+
+        Beside the columns of ``schema`` it has the ``file_name`` and the time at which the file ``landed_at``.
+        Hand-edited records also have their ``rescued_values``; see ``read_by_header``.
+        """
+        folder = str(self.folder(dimension))
+        origin = {"file_name": F.col("_metadata.file_name"), "landed_at": F.col("_metadata.file_modification_time")}
+        if not self.hand_edited:
+            return self.spark.readStream.csv(folder, schema, **_READ_OPTIONS).withColumns(origin)
+        files = self.spark.readStream.text(folder, wholetext=True).withColumns(origin | {"csv_text": F.col("value")})
+        return read_by_header(files, {column.name: column.dataType.simpleString() for column in schema}, *origin)
 
     def read_texts(self, dimension: Dimension) -> DataFrame:
         """One row per file, with its ``folder`` and its whole ``csv_text``."""

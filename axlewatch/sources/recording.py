@@ -1,5 +1,6 @@
 """A recording: a folder with a fleet's raw inputs, each as a Parquet file or folder ``<name>.parquet``."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,11 +54,11 @@ class Recording:
 
     def messages(self) -> DataFrame:
         """The broker's log."""
-        return self._for_parsing(self.table("telemetry_messages"))
+        return self._for_parsing(self.table, "telemetry_messages")
 
     def message_stream(self) -> DataFrame:
         """The broker's log as a ``stream``."""
-        return self._for_parsing(self.stream("telemetry_messages"))
+        return self._for_parsing(self.stream, "telemetry_messages")
 
     def parsed_messages(self) -> DataFrame:
         """Every message with the reading in its payload."""
@@ -83,8 +84,12 @@ class Recording:
         """Every line ever uploaded to the driver list."""
         return self.table(DRIVERS.name)
 
-    def _for_parsing(self, messages: DataFrame) -> DataFrame:
-        """Parsing costs far more than moving a message, so a log too small to occupy every core is spread."""
-        cores = self.spark.sparkContext.defaultParallelism
-        is_small = self.size("telemetry_messages") < cores * _SMALLEST_SPLIT_BYTES
-        return messages.repartition(cores, "msg_offset") if is_small else messages
+    def uploads(self) -> DataFrame:
+        """The hand-edited CSV files, one per row."""
+        return self._for_parsing(self.table, "landing_files")
+
+    def _for_parsing(self, read: Callable[[str], DataFrame], name: str) -> DataFrame:
+        """Parsing text costs far more than moving it, so an input too small to occupy every core is spread."""
+        rows, cores = read(name), self.spark.sparkContext.defaultParallelism
+        is_small = self.size(name) < cores * _SMALLEST_SPLIT_BYTES
+        return rows.repartition(cores, rows.columns[0]) if is_small else rows

@@ -2,11 +2,14 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from typing import Self
+from datetime import datetime
+from typing import NamedTuple, Self
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from axlewatch.functions.clock import EPOCH
+
 _POLL_SECONDS = 1
 
 _SPARK_STREAMING = "org.apache.spark.sql.execution.streaming"
@@ -57,6 +60,31 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+class Progress(NamedTuple):
+    """What a query did in the micro-batches that Spark remembers, by default the last hundred.
+
+    ``late_rows`` is counted after copies have been merged. ``watermark`` is None until an event time moves it.
+    """
+
+    table: str
+    input_rows: int
+    late_rows: int
+    watermark: datetime | None
+
+    @classmethod
+    def of(cls, query: StreamingQuery) -> Self:
+        """The progress of a query that is running or has ended."""
+        batches = query.recentProgress
+        text = batches and batches[-1].eventTime.get("watermark")
+        watermark = datetime.fromisoformat(text) if text else EPOCH
+        return cls(
+            query.name,
+            sum(batch.numInputRows for batch in batches),
+            sum(state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators),
+            watermark if watermark > EPOCH else None,
+        )
+
+
 class QueryGroup:
     """Streaming queries that succeed or fail together. Leaving a ``with`` block stops them all."""
 
@@ -86,6 +114,10 @@ class QueryGroup:
         for query in self.queries:
             query.processAllAvailable()
 
+    def progress(self) -> list[Progress]:
+        """The ``Progress`` of each query."""
+        return list(map(Progress.of, self.queries))
+
     def stop(self) -> None:
         """Stop every query. A batch that is cut off is repeated at the next start."""
         for query in self.queries:

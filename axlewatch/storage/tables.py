@@ -26,6 +26,8 @@ ROWS_PER_FILE = 5_000_000
 
 _COLUMN_LIST = "columns.ddl"
 _HOME_PROPERTY = "axlewatch.home"
+# A stream takes its settings from the session as it starts, so two threads must not start streams at once.
+_starting = RLock()
 
 BatchWriter = Callable[[DataFrame, str], object]
 
@@ -51,7 +53,8 @@ class Warehouse:
         self.spark = spark
         self.root = Location(spark, root).uri()
         self.schema_prefix = schema_prefix
-        self.stream_settings = {**default_stream_settings(spark, self.root), **(stream_settings or {})}
+        with _starting:
+            self.stream_settings = {**default_stream_settings(spark, self.root), **(stream_settings or {})}
         self.run_id = uuid4().hex
 
     @classmethod
@@ -105,6 +108,11 @@ class Table:
         self.spark.catalog.refreshTable(self.catalog_name)
         return self.spark.table(self.catalog_name)
 
+    def start_over(self) -> None:
+        """Switch to an empty version. The old version's files stay on disk."""
+        if self.exists():
+            self._publish(self._new_version(), self.read().schema)
+
     def stored_property(self, key: str) -> str | None:
         """A table property as the catalog has it."""
         properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.catalog_name}").collect()
@@ -176,7 +184,7 @@ class Table:
             with scratch_scope():
                 write(batch, f"stream-{number:010d}")
 
-        with session_settings(self.spark, self.warehouse.stream_settings):
+        with _starting, session_settings(self.spark, self.warehouse.stream_settings):
             return self._stream_writer(stream, every).outputMode(mode).foreachBatch(write_batch).start()
 
 
@@ -188,11 +196,6 @@ class GrowingTable(Table):
         self._register()
         return self.spark.readStream.table(self.catalog_name)
 
-    def start_over(self) -> None:
-        """Switch to an empty version with no stream progress. The old version's files stay on disk."""
-        if self.exists():
-            self._publish(self._new_version(), self.read().schema)
-
 
 class StreamTable(GrowingTable):
     """A table that one streaming query appends to through Spark's exactly-once file sink."""
@@ -200,7 +203,7 @@ class StreamTable(GrowingTable):
     def append_stream(self, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Start appending ``stream``, from where the last run stopped. For ``every`` see ``follow``."""
         self.create(stream.schema)
-        with session_settings(self.spark, self.warehouse.stream_settings):
+        with _starting, session_settings(self.spark, self.warehouse.stream_settings):
             return self._stream_writer(stream, every).format("parquet").toTable(self.catalog_name)
 
 
@@ -269,7 +272,9 @@ class SnapshotTable(Table):
 class DatedTable(Table):
     """A table with one folder per value of its ``date`` column, so a day's query reads a day's files."""
 
-    _storage_clause = "OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (date)"
+    _storage_clause = (
+        f"OPTIONS (partitionOverwriteMode 'dynamic', maxRecordsPerFile '{ROWS_PER_FILE}') PARTITIONED BY (date)"
+    )
 
     def append(self, rows: DataFrame) -> set[date]:
         """Add ``rows`` to the folders of their dates, and return those dates."""
@@ -296,8 +301,7 @@ class DatedTable(Table):
         # Rebalancing gives a small date one file and splits a large date over as many tasks as it needs.
         balanced = rows.select(self.read().columns).hint("rebalance", "date")
         observed = balanced.observe(written, F.collect_set("date").alias("dates"))
-        with session_settings(rows.sparkSession, {"spark.sql.files.maxRecordsPerFile": str(ROWS_PER_FILE)}):
-            observed.sortWithinPartitions("date", *order).write.insertInto(self.catalog_name, overwrite)
+        observed.sortWithinPartitions("date", *order).write.insertInto(self.catalog_name, overwrite)
         return set(written.get["dates"])
 
     def _declare(self, columns: str, data: str) -> None:

@@ -4,6 +4,7 @@ from collections.abc import Collection
 from contextlib import ExitStack
 from datetime import timedelta
 
+from axlewatch.fleet.rules import DEFAULT_BOUNDS, Bounds
 from axlewatch.plans.flows import as_messages
 from axlewatch.plans.vehicle_history import VehicleUploads
 from axlewatch.plans.warehouse import FleetWarehouse
@@ -27,7 +28,11 @@ MONITORS = (
 
 
 def watch(
-    warehouse: FleetWarehouse, landing: LandingArea, names: Collection[str] = MONITORS, every: timedelta | None = None
+    warehouse: FleetWarehouse,
+    landing: LandingArea,
+    names: Collection[str] = MONITORS,
+    bounds: Bounds = DEFAULT_BOUNDS,
+    every: timedelta | None = None,
 ) -> QueryGroup:
     """Bring the vehicle history up to date, and start the monitors in ``names`` from where they last stopped.
 
@@ -43,11 +48,11 @@ def watch(
         "trips": lambda: [windows.TRIPS.start(warehouse, readings, every=every)],
         "offline_events": lambda: [windows.OFFLINE_EVENTS.start(warehouse, readings, every=every)],
         "depot_health": lambda: [windows.DEPOT_HEALTH.start(warehouse, readings, vehicles(), every=every)],
-        "message_quality": lambda: [windows.MESSAGE_QUALITY.start(warehouse, messages, every=every)],
+        "message_quality": lambda: [windows.MESSAGE_QUALITY.start(warehouse, messages, bounds, every=every)],
         "latest_state": lambda: [LatestState(warehouse).start(readings, every)],
         "notifications": lambda: [Notifications(warehouse).start(vehicles, every)],
         "alert_lead_ups": lambda: [LeadUps(warehouse).start(vehicles, every)],
-        "strict_cleaning": lambda: StrictCleaning(warehouse).start(messages, every).queries,
+        "strict_cleaning": lambda: StrictCleaning(warehouse, bounds).start(messages, every).queries,
     }
     with ExitStack() as on_failure:
         run = on_failure.enter_context(QueryGroup(uploads.start(landing, every)))
@@ -56,3 +61,13 @@ def watch(
             run.queries += starters[name]()
         on_failure.pop_all()
     return run
+
+
+def reset_monitors(warehouse: FleetWarehouse) -> None:
+    """Empty the monitors' tables. Do this before a ``rebuild``, after which every reading is new to them."""
+    windowed = (windows.TRIPS, windows.OFFLINE_EVENTS, windows.DEPOT_HEALTH, windows.MESSAGE_QUALITY)
+    strict = StrictCleaning(warehouse)
+    tables = [monitor.table(warehouse) for monitor in windowed]
+    tables += [monitor(warehouse).table for monitor in (LatestState, Notifications, LeadUps)]
+    for table in (*tables, strict.clean, strict.quarantine):
+        table.start_over()

@@ -82,7 +82,7 @@ def failure_windows(messages: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> Dat
 
 @dataclass(frozen=True)
 class WindowMonitor:
-    """A gold table that holds the closed windows which ``compute`` makes of its input streams and lists."""
+    """A gold table that holds the closed windows which ``compute`` makes of its ``inputs``."""
 
     table_name: str
     comment: str
@@ -92,11 +92,11 @@ class WindowMonitor:
         """The monitor's table in ``warehouse``."""
         return StreamTable(warehouse, self.table_name, self.comment, "gold")
 
-    def start(self, warehouse: Warehouse, *inputs: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+    def start(self, warehouse: Warehouse, *inputs: object, every: timedelta | None = None) -> StreamingQuery:
         """Start appending, from where the last run stopped."""
         return self.table(warehouse).append_stream(self.compute(*inputs), every)
 
-    def run(self, warehouse: Warehouse, *inputs: DataFrame) -> DataFrame:
+    def run(self, warehouse: Warehouse, *inputs: object) -> DataFrame:
         """Process what has arrived, and return all that the table then holds."""
         table = self.table(warehouse)
         finish(table.append_stream(self.compute(*inputs)))

@@ -5,8 +5,15 @@ import pytest
 
 from axlewatch.plans.warehouse import FleetWarehouse
 from axlewatch.session import build_session
+from axlewatch.storage.streams import STATE_ON_HEAP
 from tests.awkward import write_awkward_recording
 
+SHORT_RUN_JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,7 +24,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "catalog"),
         "spark.driver.memory": "3g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(SHORT_RUN_JVM_OPTIONS),
     }
     session = build_session(local_cores=3, settings=settings)
     session.sparkContext.setLogLevel("OFF")
@@ -43,4 +50,4 @@ def data_dir(request):
 
 @pytest.fixture
 def warehouse(spark):
-    return FleetWarehouse.fresh(spark)
+    return FleetWarehouse.fresh(spark, STATE_ON_HEAP)

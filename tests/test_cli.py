@@ -3,9 +3,14 @@
 import pytest
 
 from axlewatch.cli import main
+from axlewatch.fleet.dimensions import VEHICLES
 from axlewatch.jobs import all_jobs
+from axlewatch.sources.landing import LandingArea
+from axlewatch.streaming.alerts import LeadUps
+from axlewatch.streaming.latest_state import LatestState
+from axlewatch.streaming.windows import TRIPS
 from tests.awkward import write_recording
-from tests.support import NOON, Broker, assert_rows, at, query, reading
+from tests.support import NOON, Broker, assert_rows, at, query, reading, vehicles_frame
 
 VEHICLE_HEADER = "device_id,make,model,vehicle_class,year,depot,driver_id,max_safe_temp"
 
@@ -62,6 +67,20 @@ def test_monitors_follow_the_refreshed_tables_and_the_newest_vehicle_line(spark,
     assert stored("silver.telemetry_strict").count() == 2
 
 
+def test_monitors_start_over_after_a_rebuild(spark, warehouse, options, refresh, tmp_path):
+    readings = [reading("a", at(0), engine_temp=120.0), reading("a", at(1), engine_temp=150.0), reading("b", at(60))]
+    Broker(spark, tmp_path / "messages").send(*readings)
+    LandingArea(spark, str(tmp_path / "landing")).upload(VEHICLES, vehicles_frame(spark, {"device_id": "a"}))
+    watch = ["watch", *options["landing"], *options["target"], "--only", "trips", "latest_state", "alert_lead_ups"]
+    refresh()
+    main(watch, spark)
+    main(["rebuild", *options["target"], "--engine-temp", "60", "130"], spark)
+    main(watch, spark)
+    assert_rows(TRIPS.table(warehouse).read().select("end_ts"), [(at(0),)])
+    assert_rows(LatestState(warehouse).read().select("last_ts"), [(at(0),), (at(60),)])
+    assert_rows(LeadUps(warehouse).table.read().select("ts"), [(at(0),)])
+
+
 def test_lost_and_archived_readings_are_added_once(spark, warehouse, options, refresh, tmp_path, capsys):
     broker = Broker(spark, tmp_path / "messages")
     for batch in ([reading("a", at(60))], [reading("a", at(1)), reading("a", "no fix")]):

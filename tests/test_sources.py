@@ -92,6 +92,24 @@ def test_columns_and_types_come_from_the_first_files_and_then_stay(spark, wareho
         finish(start_dimension(warehouse, DRIVERS, landing))
 
 
+def test_a_file_that_failed_the_load_is_taken_once_it_counts_as_hand_edited(spark, warehouse, tmp_path):
+    folder = tmp_path / "drivers"
+    folder.mkdir()
+    (folder / "a.csv").write_text("driver_id,hired_date\nd1,2021-02-26\n")
+    finish(start_dimension(warehouse, DRIVERS, LandingArea(spark, str(tmp_path))))
+    (folder / "b.csv").write_text("hired_date,shift,driver_id\n2022-01-01,night,d2\nsoon,,d3\n2023-01-01,,\n")
+    with pytest.raises(Exception, match="b.csv"):
+        finish(start_dimension(warehouse, DRIVERS, LandingArea(spark, str(tmp_path))))
+    for _ in range(2):
+        finish(start_dimension(warehouse, DRIVERS, LandingArea(spark, str(tmp_path), hand_edited=True)))
+    assert_rows(warehouse.drivers.read(), [("d1", date(2021, 2, 26)), ("d2", date(2022, 1, 1)), ("d3", None)])
+    assert_rows(
+        warehouse.rescued.read().select("file_name", "id", "column", "value"),
+        [("b.csv", "d2", "shift", "night"), ("b.csv", "d3", "hired_date", "soon")],
+    )
+    assert_rows(warehouse.rule_totals().select("passed", "failed"), [(3, 1)])
+
+
 def test_an_export_leaves_other_peoples_files_alone(spark, tmp_path):
     (tmp_path / "vehicles").mkdir()
     (tmp_path / "vehicles" / "by_hand.csv").write_text("device_id\n")

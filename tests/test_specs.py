@@ -1,5 +1,7 @@
 """Every job whose result can be stated in SQL is compared with that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from axlewatch.jobs import all_jobs
@@ -7,7 +9,7 @@ from axlewatch.specs import spec_path
 from tests.support import assert_meets_spec
 
 SPECIFIED = {name: job for name, job in all_jobs().items() if spec_path(job).exists()}
-UNSTATED_COLUMNS = {
+UNSTATED = {
     "bronze_telemetry_raw": ["ingested_at"],
     "silver_telemetry": ["ingested_at"],
     "silver_quarantine": ["ingested_at"],
@@ -15,6 +17,19 @@ UNSTATED_COLUMNS = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, running side by side: on small data a job keeps barely one core busy."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    inputs = [(case["name"], request.getfixturevalue(case["data_dir"])) for case in cases]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {
+            (name, folder): pool.submit(assert_meets_spec, spark, SPECIFIED[name], folder, UNSTATED.get(name, ()))
+            for name, folder in inputs
+        }
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_job_meets_its_sql(spark, name, data_dir):
-    assert_meets_spec(spark, SPECIFIED[name], data_dir, UNSTATED_COLUMNS.get(name, ()))
+def test_job_meets_its_sql(comparisons, name, data_dir):
+    comparisons[name, data_dir].result()

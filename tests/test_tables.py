@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from axlewatch.storage.scratch import materialize, scratch_scope, shared_folder
-from axlewatch.storage.streams import session_settings
+from axlewatch.storage.streams import STATE_ON_HEAP, default_stream_settings, session_settings
 from axlewatch.storage.tables import AppendTable, DatedTable, SnapshotTable, Warehouse
 from tests.support import assert_rows, frame
 
@@ -99,3 +99,11 @@ def test_session_settings_are_put_back(spark):
     with session_settings(spark, {"spark.sql.shuffle.partitions": "99", "spark.sql.files.maxRecordsPerFile": "5"}):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "99"
     assert spark.conf.getAll == before
+
+
+def test_a_stream_setting_of_the_session_beats_the_default(spark, tmp_path):
+    (provider,) = STATE_ON_HEAP
+    assert "RocksDB" in Warehouse(spark, tmp_path).stream_settings[provider]
+    with session_settings(spark, STATE_ON_HEAP):
+        assert Warehouse(spark, tmp_path).stream_settings[provider] == STATE_ON_HEAP[provider]
+    assert not any("checkpointFileManager" in key for key in default_stream_settings(spark, "hdfs://cluster/tables"))
