@@ -1,6 +1,6 @@
 """Time arithmetic in whole microseconds and in UTC, whatever the session's time zone is."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -49,6 +49,11 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(period_number(instant, DAY).cast("int"))
 
 
+def date_literal(day: date) -> Column:
+    """``day`` as a column. ``lit`` would pass it through Java's old calendar, which fails for ancient dates."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def micros_between(earlier: Column | str, later: Column | str) -> Column:
     """Microseconds from ``earlier`` to ``later``."""
     return F.unix_micros(later) - F.unix_micros(earlier)

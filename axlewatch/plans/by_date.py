@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from axlewatch.fleet.dimensions import current_vehicles
 from axlewatch.fleet.readings import ARCHIVE_ORDER, clean, has_key
 from axlewatch.fleet.summaries import daily_summary, device_health
-from axlewatch.functions.clock import utc_date
+from axlewatch.functions.clock import date_literal, utc_date
 from axlewatch.sources.recording import Recording
 from axlewatch.sources.replay import cut_into_loads
 from axlewatch.storage.tables import DatedTable, Warehouse
@@ -33,7 +33,8 @@ class IncrementalSummary:
         displace an earlier one. For the same reason a load that is applied twice counts once.
         """
         touched = self.loaded.append(load.where(has_key()).withColumn("date", utc_date("ts")))
-        readings = clean(self.loaded.read().where(F.col("date").isin(sorted(touched))), ARCHIVE_ORDER)
+        copies = self.loaded.read().where(F.col("date").isin([date_literal(day) for day in sorted(touched)]))
+        readings = clean(copies, ARCHIVE_ORDER)
         self.summary.replace_dates(daily_summary(readings, current_vehicles(vehicles, "depot")), touched)
         return touched
 

@@ -300,9 +300,9 @@ class DatedTable(Table):
         written = Observation()
         # Rebalancing gives a small date one file and splits a large date over as many tasks as it needs.
         balanced = rows.select(self.read().columns).hint("rebalance", "date")
-        observed = balanced.observe(written, F.collect_set("date").alias("dates"))
+        observed = balanced.observe(written, F.collect_set("date").cast("array<string>").alias("dates"))
         observed.sortWithinPartitions("date", *order).write.insertInto(self.catalog_name, overwrite)
-        return set(written.get["dates"])
+        return set(map(date.fromisoformat, written.get["dates"]))
 
     def _declare(self, columns: str, data: str) -> None:
         super()._declare(columns, data)

@@ -47,6 +47,14 @@ def test_a_load_recomputes_only_its_dates_and_may_empty_one(spark, warehouse):
     assert kept_files and kept_files <= set(days.summary.read().inputFiles())
 
 
+def test_a_load_may_touch_dates_before_the_gregorian_calendar(spark, warehouse):
+    times = [datetime(1, 1, 1), datetime(1582, 10, 10)]
+    load = frame(spark, [reading("a", ts, reading_id=ts.year) for ts in times], SCHEMAS["sensor_readings"])
+    days = IncrementalSummary(warehouse)
+    assert days.apply(load, vehicles_frame(spark, {"device_id": "a"})) == {ts.date() for ts in times}
+    assert_rows(days.summary.read().select("date"), [(ts.date(),) for ts in times])
+
+
 def test_rewrites_replace_their_own_dates_only(spark, warehouse):
     for batch in ([reading("a", NOON), reading("a", NEXT_DAY)], [reading("b", NOON)]):
         tables = [rewrite(warehouse, readings_frame(spark, batch)) for rewrite in (backfill_health, compact_readings)]
