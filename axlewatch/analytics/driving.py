@@ -54,7 +54,8 @@ def measure_usage(readings: DataFrame) -> DataFrame:
     linked = with_previous(readings, device_timeline(), ["ts", "speed", "fuel_pct"])
     intervals = linked.where(engine_kept_running(F.col("previous"), F.struct("ts")))
     length, speed = micros_between("previous.ts", "ts"), F.col("previous.speed")
-    fall = F.when(has_fuel_level("previous.fuel_pct") & has_fuel_level(), F.col("previous.fuel_pct") - F.col("fuel_pct"))
+    has_both_levels = has_fuel_level("previous.fuel_pct") & has_fuel_level()
+    fall = F.when(has_both_levels, F.col("previous.fuel_pct") - F.col("fuel_pct"))
     return intervals.groupBy("device_id", utc_date("previous.ts").alias("date")).agg(
         (F.sum(length) / 1e6).alias("engine_seconds"),
         (F.sum(F.when(speed == 0, length).otherwise(0)) / 1e6).alias("idle_seconds"),

@@ -4,9 +4,9 @@ import argparse
 import os
 import signal
 from collections.abc import Callable, Sequence
-from contextlib import suppress
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
+from threading import Event
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +38,7 @@ def _message_log(args: Arguments) -> MessageLog:
 
 
 def _bounds(args: Arguments) -> Bounds:
-    return Bounds(tuple(args.speed), tuple(args.engine_temp))
+    return Bounds(tuple(args.speed), tuple(args.engine_temp), args.validate_first)
 
 
 def _warehouse(spark: SparkSession, args: Arguments) -> FleetWarehouse:
@@ -50,13 +50,11 @@ def _warehouse(spark: SparkSession, args: Arguments) -> FleetWarehouse:
 
 def _wait(run: QueryGroup, continuous: bool) -> None:
     """Wait for the queries to end or, if they never would, for SIGINT or SIGTERM."""
-    if not continuous:
-        run.wait()
-        return
-    for request in (signal.SIGINT, signal.SIGTERM):
-        signal.signal(request, signal.default_int_handler)
-    with suppress(KeyboardInterrupt):
-        run.wait()
+    stop_request = Event()
+    if continuous:
+        for number in (signal.SIGINT, signal.SIGTERM):
+            signal.signal(number, lambda *_: stop_request.set())
+    run.wait(stop_request)
 
 
 def _print_progress(run: QueryGroup) -> None:
@@ -154,6 +152,7 @@ def _parser() -> argparse.ArgumentParser:
     target.add_argument("--schema-prefix", default="", help="text to put before each schema's name")
     for option, default in (("--speed", DEFAULT_BOUNDS.speed), ("--engine-temp", DEFAULT_BOUNDS.engine_temp)):
         bounds.add_argument(option, nargs=2, type=float, default=default, metavar=("LOW", "HIGH"), help="valid range")
+    bounds.add_argument("--validate-first", action="store_true", help="validate strictly, and before deduplicating")
     pace.add_argument("--continuous", action="store_true", help="keep running until interrupted")
     pace.add_argument("--interval", type=_seconds, default=RefreshSettings.interval, help="seconds between batches")
 

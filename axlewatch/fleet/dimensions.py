@@ -23,13 +23,16 @@ class Dimension:
 
     @property
     def columns(self) -> list[str]:
+        """All columns, in file order."""
         return list(self.types)
 
     @property
     def attributes(self) -> list[str]:
+        """The columns other than the key."""
         return [name for name in self.types if name != self.key]
 
     def expectations(self) -> list[Expectation]:
+        """The list's one rule: a line without a key is dropped."""
         return [Expectation(f"has_{self.key}", F.col(self.key).isNotNull(), "drop")]
 
     def as_loaded(self, lines: DataFrame) -> DataFrame:

@@ -59,6 +59,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
 
 def has_key() -> Column:
+    """Whether a row has both parts of a reading's identity."""
     return F.col("device_id").isNotNull() & F.col("ts").isNotNull()
 
 

@@ -17,10 +17,16 @@ MAX_CLOCK_LEAD = timedelta(minutes=5)
 
 @dataclass(frozen=True)
 class Bounds:
-    """The inclusive ranges of a valid reading: speed in km/h and engine temperature in degrees Celsius."""
+    """The inclusive ranges of a valid reading: speed in km/h and engine temperature in degrees Celsius.
+
+    With ``validate_first`` a message must meet the ``strict_checks`` before it is deduplicated. An invalid
+    copy then suppresses no valid one, a wild clock does not move the watermark, and every invalid message
+    is quarantined.
+    """
 
     speed: tuple[float, float] = (0, TOP_SPEED_KMH)
     engine_temp: tuple[float, float] = (40, 200)
+    validate_first: bool = False
 
     def checks(self) -> dict[str, Column]:
         """What a reading must meet, in order of precedence, by the reason given when it does not."""
@@ -43,22 +49,29 @@ class Bounds:
         """True if every check holds. A missing measurement makes it null, unless a check is broken."""
         return all_of(self.checks().values())
 
+    def admits(self) -> Column:
+        """Whether a message takes part in deduplication, and so may move the watermark."""
+        return all_of(self.strict_checks().values() if self.validate_first else ())
+
     def reject_reason(self) -> Column:
-        """The first broken check. A reading that only lacks a measurement is invalid but has no reason."""
-        return first_broken(self.checks())
+        """The first broken check. Without ``validate_first``, a reading that only lacks a measurement has none."""
+        return first_broken(self.strict_checks() if self.validate_first else self.checks())
 
     def expectations(self) -> list[Expectation]:
-        """The named rules of the clean table."""
-        return [
-            Expectation("valid_record", self.is_valid(), "drop"),
-            Expectation("plausible_location", is_located(), "warn"),
-        ]
+        """The named rules that judge the deduplicated readings, none of which is invalid with ``validate_first``."""
+        gate = [] if self.validate_first else [Expectation("valid_record", self.is_valid(), "drop")]
+        return [*gate, Expectation("plausible_location", is_located(), "warn")]
+
+    def __str__(self) -> str:
+        ranges = [f"{name} in {[float(end) for end in getattr(self, name)]}" for name in ("speed", "engine_temp")]
+        return ", ".join([*ranges, "validating first" if self.validate_first else "deduplicating first"])
 
 
 DEFAULT_BOUNDS = Bounds()
 
 
 def has_measurements() -> Column:
+    """Whether both measurements that have bounds are there."""
     return F.col("speed").isNotNull() & F.col("engine_temp").isNotNull()
 
 

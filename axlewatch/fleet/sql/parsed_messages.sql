@@ -17,7 +17,8 @@ WITH objects AS (
 )
 SELECT msg_offset, msg_partition, broker_ts::TIMESTAMP AS broker_ts, payload, object,
     object ->> 'device_id' AS device_id,
-    CASE WHEN regexp_matches(time_text, '^\d{4}-\d\d-\d\d') THEN try_cast(time_text AS TIMESTAMPTZ)::TIMESTAMP END AS ts,
+    CASE WHEN regexp_matches(time_text, '^\d{4}-\d\d-\d\d')
+        THEN try_cast(time_text AS TIMESTAMPTZ)::TIMESTAMP END AS ts,
     numbers[1] AS speed, numbers[2] AS engine_temp, numbers[3] AS fuel_pct,
     numbers[4] AS latitude, numbers[5] AS longitude,
     coalesce(speed BETWEEN 0 AND 220 AND engine_temp BETWEEN 40 AND 200, false)

@@ -24,6 +24,7 @@ def _column(value: Column | str) -> Column:
 
 
 def sum_of(value: Column | str) -> Total:
+    """The sum of ``value``."""
     return Total(_column(value), F.sum, lambda left, right: F.coalesce(left + right, left, right))
 
 
@@ -33,10 +34,12 @@ def count_of(value: Column | str) -> Total:
 
 
 def min_of(value: Column | str) -> Total:
+    """The least ``value``."""
     return Total(_column(value), F.min, F.least)
 
 
 def max_of(value: Column | str) -> Total:
+    """The greatest ``value``."""
     return Total(_column(value), F.max, F.greatest)
 
 

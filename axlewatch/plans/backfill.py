@@ -64,7 +64,8 @@ def recover_late(warehouse: FleetWarehouse, parsed: DataFrame, bounds: Bounds =
     The stream must have seen all of the ``parsed`` messages, or it would add some of these readings again.
     Alerts and the daily summary take the readings up at the next refresh; closed health windows stay closed.
     """
-    return _insert_missing(warehouse, clean(parsed.select(*CLEAN_COLUMNS, *BROKER_ORDER), BROKER_ORDER, bounds), "late")
+    copies = parsed.where(bounds.admits()).select(*CLEAN_COLUMNS, *BROKER_ORDER)
+    return _insert_missing(warehouse, clean(copies, BROKER_ORDER, bounds), "late")
 
 
 def recover_from_raw(

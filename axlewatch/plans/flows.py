@@ -98,9 +98,10 @@ def start_cleaning(
     warehouse: FleetWarehouse, parsed: DataFrame, bounds: Bounds = DEFAULT_BOUNDS, every: timedelta | None = None
 ) -> StreamingQuery:
     """Deduplicate a stream of ``parsed`` messages, then let the valid ones into the clean table."""
-    copies = parsed.select(*CLEAN_COLUMNS, *BROKER_ORDER)
+    copies = parsed.where(bounds.admits()).select(*CLEAN_COLUMNS, *BROKER_ORDER)
     firsts = first_arrivals(copies, READING_KEY, "ts", BROKER_ORDER, RESEND_DELAY).select(*CLEAN_COLUMNS)
     warehouse.clean.create(firsts.schema)
+    warehouse.clean.pin("bounds", str(bounds))
     write = partial(_append_checked, warehouse, warehouse.clean, bounds.expectations())
     return warehouse.clean.follow(firsts, write, every, mode="update")
 
@@ -109,7 +110,10 @@ def start_quarantine(
     warehouse: FleetWarehouse, parsed: DataFrame, bounds: Bounds = DEFAULT_BOUNDS, every: timedelta | None = None
 ) -> StreamingQuery:
     """Keep each of the ``parsed`` messages that breaks a check. This needs no state and no shuffle."""
-    return warehouse.quarantine.append_stream(rejected(parsed, bounds).select(*CLEAN_COLUMNS, "reject_reason"), every)
+    rejects = rejected(parsed, bounds).select(*CLEAN_COLUMNS, "reject_reason")
+    warehouse.quarantine.create(rejects.schema)
+    warehouse.quarantine.pin("bounds", str(bounds))
+    return warehouse.quarantine.append_stream(rejects, every)
 
 
 def start_dimension(

@@ -18,6 +18,8 @@ from axlewatch.storage.streams import QueryGroup, finish
 
 
 class MessageSource(Protocol):
+    """Where messages come from, such as a ``Topic`` or a ``MessageFolder``."""
+
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """A stream of ``payload``, ``broker_ts``, ``msg_partition`` and ``msg_offset``."""
 

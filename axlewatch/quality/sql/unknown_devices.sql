@@ -6,5 +6,6 @@ WITH spellings AS (
     SELECT spelling, min(device_id) AS likely_device_id FROM spellings SEMI JOIN vehicles USING (device_id) GROUP BY 1
 )
 SELECT device_id, count(*) AS readings, min(ts) AS first_ts, max(ts) AS last_ts, likely_device_id
-FROM clean_archive ANTI JOIN vehicles USING (device_id) JOIN spellings USING (device_id) LEFT JOIN listed USING (spelling)
+FROM clean_archive ANTI JOIN vehicles USING (device_id)
+JOIN spellings USING (device_id) LEFT JOIN listed USING (spelling)
 GROUP BY ALL

@@ -52,6 +52,7 @@ class Topic:
         return cls(*[environment[f"AXLEWATCH_BROKER_{part}"] for part in ("SERVERS", "TOPIC", "USERNAME", "PASSWORD")])
 
     def client_options(self) -> dict[str, str]:
+        """The connection and login, as options of Spark's Kafka source and sink."""
         login = f"username={_login_text(self.username)} password={_login_text(self.password)}"
         client = {
             "bootstrap.servers": self.servers,
@@ -75,6 +76,7 @@ class Topic:
         return self.client_options() | {key: str(value) for key, value in consumer.items() if value is not None}
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
+        """A stream of all messages from the earliest on, with the columns of ``MESSAGE_SCHEMA``."""
         records = spark.readStream.load(format="kafka", **self.read_options())
         return records.select(*_KAFKA_COLUMNS).withColumnsRenamed(_KAFKA_COLUMNS)
 
@@ -91,10 +93,12 @@ class MessageFolder:
     path: str
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The messages that are in the folder now."""
         Location(spark, self.path).make_folder()
         return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
+        """A stream of all messages from the earliest on, with the columns of ``MESSAGE_SCHEMA``."""
         Location(spark, self.path).make_folder()
         return spark.readStream.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True)
 

@@ -25,6 +25,7 @@ class Location:
         return self._system.makeQualified(self._path).toString()
 
     def exists(self) -> bool:
+        """Whether there is a file or folder here."""
         return self._system.exists(self._path)
 
     def names(self) -> list[str]:
@@ -38,6 +39,7 @@ class Location:
         return self._system.getContentSummary(self._path).getLength()
 
     def make_folder(self) -> None:
+        """Make this folder and its parents, where they are missing."""
         self._system.mkdirs(self._path)
 
     def move_to(self, target: "Location") -> None:
@@ -46,6 +48,7 @@ class Location:
             raise OSError(f"cannot move {self} to {target}")
 
     def read_text(self) -> str:
+        """The content of a small file."""
         stream = self._system.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -72,7 +75,9 @@ class OwnFolder(Location):
         self.make_folder()
 
     def remove(self) -> None:
+        """Delete the folder with all that is in it."""
         self._system.delete(self._path, True)
 
     def remove_at_exit(self) -> None:
+        """Delete the folder when the application ends."""
         self._system.deleteOnExit(self._path)

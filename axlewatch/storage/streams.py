@@ -1,8 +1,10 @@
 """Configuring, starting and awaiting streaming queries."""
 
+from collections import deque
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
+from threading import Event
 from typing import NamedTuple, Self
 
 from pyspark.sql import SparkSession
@@ -102,12 +104,17 @@ class QueryGroup:
         self.queries.append(query)
         return query
 
-    def wait(self) -> None:
-        """Block until every query has ended. If one fails, stop the others and raise its error."""
+    def wait(self, stop_request: Event | None = None) -> None:
+        """Block until every query has ended, or stop them all once ``stop_request`` is set.
+
+        If one query fails, the others are stopped and its error is raised.
+        """
         with self:
-            running = self.queries
-            while running:
-                running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+            running = deque(self.queries)
+            while running and not (stop_request and stop_request.is_set()):
+                query = running.popleft()
+                if not query.awaitTermination(_POLL_SECONDS):
+                    running.append(query)
 
     def catch_up(self) -> None:
         """Block until each query, in the order of adding, has processed all that has reached it."""

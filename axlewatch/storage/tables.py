@@ -108,6 +108,14 @@ class Table:
         self.spark.catalog.refreshTable(self.catalog_name)
         return self.spark.table(self.catalog_name)
 
+    def pin(self, setting: str, value: str) -> None:
+        """Note a ``setting`` that the table's rows depend on, and refuse any other value until it starts over."""
+        note = self._current(f"{setting}.txt")
+        if not note.exists():
+            note.write_text(value)
+        elif (pinned := note.read_text()) != value:
+            raise ValueError(f"{self.name} has the {setting} '{pinned}'; rebuild it to change them to '{value}'")
+
     def start_over(self) -> None:
         """Switch to an empty version. The old version's files stay on disk."""
         if self.exists():
@@ -288,7 +296,8 @@ class DatedTable(Table):
         emptied = set(dates) - self._insert(rows, order, overwrite=True)
         for day in sorted(emptied & self.dates()):
             no_values = ", ".join("NULL" for name in self.read().columns if name != "date")
-            self.spark.sql(f"INSERT OVERWRITE {self.catalog_name} PARTITION (date = '{day}') SELECT {no_values} LIMIT 0")
+            partition = f"{self.catalog_name} PARTITION (date = '{day}')"
+            self.spark.sql(f"INSERT OVERWRITE {partition} SELECT {no_values} LIMIT 0")
 
     def dates(self) -> set[date]:
         """The dates that have a folder."""

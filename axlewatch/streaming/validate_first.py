@@ -1,8 +1,8 @@
 """A cleaning stream that loses nothing in silence.
 
-The standard flow deduplicates first and validates second. There an invalid copy can suppress a valid
-one, one wild clock can push the watermark decades ahead, and a reading without a measurement reaches
-neither table. This flow validates first, so that every message is either a candidate or quarantined.
+By default the refresh deduplicates first and validates second. This flow runs beside it under the strict
+rules of ``Bounds.validate_first``, and keeps each row's broker position and each rejected payload, so that
+every difference between the two can be traced to its message.
 """
 
 from datetime import timedelta

@@ -29,7 +29,8 @@ HOMES = {
     "unlisted": (89.996, -160.004),
 }
 USUAL_GAPS = [3 * SECOND, 27 * SECOND, 30 * SECOND, 30 * SECOND, MINUTE, MINUTE]
-EDGE_GAPS = [span + extra for span in (3 * SECOND, 5 * MINUTE, 10 * MINUTE, 30 * MINUTE) for extra in (-TICK, 0 * TICK, TICK)]
+THRESHOLDS = [3 * SECOND, 5 * MINUTE, 10 * MINUTE, 30 * MINUTE]
+EDGE_GAPS = [span + extra for span in THRESHOLDS for extra in (-TICK, 0 * TICK, TICK)]
 ODD_VALUES = {
     "device_id": [None],
     "ts": [None, datetime(1970, 1, 1), datetime(1969, 12, 30, 23, 59, 59, 999999), datetime(2005, 7, 1, 0, 0, 1)],
@@ -89,7 +90,8 @@ def _traffic(rng: random.Random, *starts: datetime) -> list[dict]:
 
 
 def _payload(rng: random.Random, reading: dict) -> str | None:
-    fields = {name: json.dumps(value) if value in (NAN, INFINITY, -INFINITY) else value for name, value in reading.items()}
+    quoted = (NAN, INFINITY, -INFINITY)
+    fields = {name: json.dumps(value) if value in quoted else value for name, value in reading.items()}
     del fields["sent"]
     if reading["ts"] is None:
         fields["ts"] = rng.choice([None, "", "no fix"])
@@ -104,7 +106,8 @@ def _payload(rng: random.Random, reading: dict) -> str | None:
 
 def _messages(rng: random.Random) -> Iterator[tuple]:
     offsets = [0, 2**16 - 200, 2**40]
-    for reading in _traffic(rng, datetime(2025, 3, 9, 23, 30), datetime(2025, 3, 10, 23, 20), datetime(2025, 3, 11, 11, 30)):
+    starts = datetime(2025, 3, 9, 23, 30), datetime(2025, 3, 10, 23, 20), datetime(2025, 3, 11, 11, 30)
+    for reading in _traffic(rng, *starts):
         partition = rng.randrange(len(offsets))
         offsets[partition] += rng.choice([2, 200_000]) if rng.random() < 0.01 else 1
         text = _payload(rng, reading)
@@ -119,6 +122,10 @@ def _archive(rng: random.Random) -> list[dict]:
     return rows + rng.sample(rows, 50)
 
 
+def _numbered(lines: list[tuple]) -> list[tuple]:
+    return [(number, *line) for number, line in enumerate(lines)]
+
+
 def _lists(rng: random.Random) -> tuple[list[tuple], list[tuple]]:
     first, last = datetime(2025, 3, 1), datetime(2025, 3, 11, 12, 1)
     times = [datetime(2025, 3, 3), datetime(2025, 3, 8), datetime(2025, 3, 8, 0, 5), datetime(2025, 3, 11), last]
@@ -144,7 +151,7 @@ def _lists(rng: random.Random) -> tuple[list[tuple], list[tuple]]:
         for name in TEXTS
         for landed_at in [rng.choice([first, *times])]
     ]
-    return [(number, *row) for number, row in enumerate(vehicles)], [(number, *row) for number, row in enumerate(drivers)]
+    return _numbered(vehicles), _numbered(drivers)
 
 
 def _uploads(rng: random.Random) -> Iterator[tuple]:

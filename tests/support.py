@@ -30,7 +30,8 @@ def at(minutes: float = 0, seconds: float = 0, micros: int = 0) -> datetime:
 def arrow_table(rows: Iterable[Sequence | dict], schema: str) -> pa.Table:
     """A table of tuples, or of dicts whose missing columns are null."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
 
 
 def frame(spark: SparkSession, rows: Iterable[Sequence | dict], schema: str) -> DataFrame:

@@ -106,8 +106,9 @@ def test_a_job_writes_to_a_new_folder_only(spark, sample_dir, tmp_path):
 
 
 def test_a_job_runs_at_the_given_time(spark, sample_dir, tmp_path):
-    main(["run", "silent_vehicles", "--recording", sample_dir, "--at", "1999-01-01", "--output", f"{tmp_path}/x"], spark)
-    assert spark.read.parquet(f"{tmp_path}/x").count() == query(sample_dir, "FROM current_vehicles").num_rows
+    output = str(tmp_path / "silent")
+    main(["run", "silent_vehicles", "--recording", sample_dir, "--at", "1999-01-01", "--output", output], spark)
+    assert spark.read.parquet(output).count() == query(sample_dir, "FROM current_vehicles").num_rows
     with pytest.raises(ValueError, match="does not take"):
         main(["run", "offset_gaps", "--recording", sample_dir, "--at", "1999-01-01"], spark)
 

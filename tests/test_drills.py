@@ -9,7 +9,9 @@ from axlewatch.quality.drills import fault_drill, fault_rate, inject_faults, pub
 from axlewatch.sources.recording import Recording
 from tests.support import assert_rows, query, records, tuples
 
-WIRE_COLUMNS = "device_id, strftime(ts, '%Y-%m-%dT%H:%M:%S.%f+00:00') AS ts, speed, engine_temp, fuel_pct, latitude, longitude"
+WIRE_COLUMNS = (
+    "device_id, strftime(ts, '%Y-%m-%dT%H:%M:%S.%f+00:00') AS ts, speed, engine_temp, fuel_pct, latitude, longitude"
+)
 
 
 def _is_about_a_hundredth(count, total):

@@ -35,7 +35,9 @@ def test_temperature_by_class(spark, data_dir):
     for name, rows in query(data_dir, examples).to_pandas().groupby("vehicle_class"):
         train, test = rows[rows.trains], rows[~rows.trains]
         fit = _least_squares(train, "speed", "age")
-        error = None if None in fit else float(np.mean((_design(test, "speed", "age") @ fit - test.engine_temp) ** 2) ** 0.5)
+        error = None
+        if None not in fit:
+            error = float(np.mean((_design(test, "speed", "age") @ fit - test.engine_temp) ** 2) ** 0.5)
         expected.append((name, *fit, len(train), len(test), error))
     assert_rows(engine_temp_model(spark, data_dir), expected)
 
@@ -59,7 +61,8 @@ def test_a_drift_that_cannot_be_told_from_speed_has_no_fit(spark):
 
 def test_health_scores(spark, data_dir):
     vectors = """SELECT device_id, time_bucket(INTERVAL 10 MINUTE, ts) AS start,
-        [avg(engine_temp), max(engine_temp), avg(speed)] AS figures FROM clean_archive GROUP BY ALL HAVING count(*) >= 5"""
+        [avg(engine_temp), max(engine_temp), avg(speed)] AS figures
+        FROM clean_archive GROUP BY ALL HAVING count(*) >= 5"""
     windows = records(query(data_dir, vectors))
     centred = np.array([window.figures for window in windows])
     centred -= centred.mean(axis=0)
@@ -75,7 +78,8 @@ def test_windows_that_span_only_a_plane_have_no_score(spark, figures):
 
 
 def test_risk_ranks_later_readings_better_than_the_margin_alone(spark, sample_dir):
-    examples = """SELECT device_id, ts, engine_temp - max_safe_temp AS margin, bool_or(is_alert) OVER ahead::INT AS label
+    examples = """SELECT device_id, ts, engine_temp - max_safe_temp AS margin,
+            bool_or(is_alert) OVER ahead::INT AS label
         FROM listed_archive WHERE max_safe_temp IS NOT NULL AND ts >= '2025-03-08'
         WINDOW ahead AS (PARTITION BY device_id ORDER BY ts RANGE BETWEEN CURRENT ROW AND INTERVAL 5 MINUTE FOLLOWING)
         QUALIFY NOT is_alert"""

@@ -90,11 +90,16 @@ def test_the_wait_between_notifications_survives_a_restart(spark, warehouse, arr
 
 def test_a_lead_up_reaches_back_before_the_restart(spark, warehouse, arrive):
     vehicles = vehicles_frame(spark, {"device_id": "a"})
-    for batch in ([_hot("a", at(0, micros=-1)), reading("a", at(0), speed=10.0)], [reading("a", at(4)), _hot("a", at(5))]):
+    for batch in (
+        [_hot("a", at(0, micros=-1)), reading("a", at(0), speed=10.0)],
+        [reading("a", at(4)), _hot("a", at(5))],
+    ):
         arrive(*batch)
         lead_ups = LeadUps(warehouse)
         finish(lead_ups.start(lambda: vehicles))
-    assert_rows(lead_ups.table.read(), [("a", at(0, micros=-1), 120.0, 0, None, None), ("a", at(5), 120.0, 2, 30.0, 90.0)])
+    assert_rows(
+        lead_ups.table.read(), [("a", at(0, micros=-1), 120.0, 0, None, None), ("a", at(5), 120.0, 2, 30.0, 90.0)]
+    )
 
 
 def test_an_older_reading_fills_gaps_in_the_state_but_overwrites_nothing(warehouse, arrive):

@@ -1,7 +1,8 @@
 """The whole refresh over a few made-up readings: triggered, restarted, failing, continuous and rebuilt."""
 
 from dataclasses import replace
-from datetime import UTC, timedelta
+from datetime import UTC, datetime, timedelta
+from threading import Event, Timer
 
 import pytest
 
@@ -70,7 +71,8 @@ def test_a_restart_keeps_duplicate_memory_watermarks_and_open_windows(spark, set
     )
     assert_rows(second.alerts.read().select("device_id", "ts", "driver_name"), [("a", at(30), "Made Up")])
     assert_rows(second.summary.read(), [(NOON.date(), "Quay", 5, 50.0, 102.0, 60.0)])
-    assert set(tuples(second.clean.read().select("ingested_at"))) == set(tuples(second.raw.read().select("ingested_at")))
+    carried, stamped = (set(tuples(table.read().select("ingested_at"))) for table in (second.clean, second.raw))
+    assert carried == stamped
 
     before = tuples(second.inventory())
     assert_rows(refresh(spark, restarted).warehouse.inventory(), before)
@@ -116,7 +118,10 @@ def test_a_continuous_refresh_follows_new_messages_and_files(spark, settings, br
         run.catch_up()
         assert all(_counts(run.warehouse).values())
         assert_rows(run.warehouse.summary.read().select("readings"), [(2,)])
-    assert not spark.streams.active
+        stop_request = Event()
+        Timer(0.1, stop_request.set).start()
+        run.wait(stop_request)
+        assert not spark.streams.active
 
     broker.send(reading("a", at(30)), reading("a", at(31)))
     assert_rows(refresh(spark, settings).warehouse.clean.read().select("ts"), [(at(0),), (at(30),), (at(31),)])
@@ -132,8 +137,25 @@ def test_a_rebuild_applies_new_bounds_to_everything_below_the_raw_table(spark, s
     assert warehouse.raw.read().inputFiles() == raw_files
 
     broker.send(reading("a", at(40)), reading("a", at(41)))
+    with pytest.raises(ValueError, match="rebuild it"):
+        refresh(spark, settings)
     refresh(spark, replace(settings, bounds=tighter))
     assert_rows(warehouse.clean.read().select("ts"), [(at(0),), (at(40),), (at(41),)])
     assert_rows(warehouse.quarantine.read().select("ts", "reject_reason"), [(at(1), "temp_out_of_range")])
     assert_rows(warehouse.alerts.read().select("ts"), [(at(0),)])
     assert_rows(warehouse.health.read().select("max_engine_temp"), [(120.0,)])
+
+
+def test_validating_first_revives_a_table_that_a_wild_clock_has_stalled(spark, settings, broker):
+    broker.send(reading("a", datetime(2079, 1, 1)), reading("a", at(0), speed=None))
+    refresh(spark, settings)
+    broker.send(reading("a", at(0), engine_temp=120.0))
+    warehouse = refresh(spark, settings).warehouse
+    assert warehouse.alerts.read().isEmpty()
+
+    strict = Bounds(validate_first=True)
+    rebuild(warehouse, strict)
+    broker.send(reading("a", at(1), engine_temp=120.0))
+    refresh(spark, replace(settings, bounds=strict))
+    assert_rows(warehouse.alerts.read().select("ts"), [(at(0),), (at(1),)])
+    assert_rows(warehouse.quarantine.read().select("reject_reason"), [("future_timestamp",), ("missing_measurement",)])

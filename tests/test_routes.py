@@ -26,7 +26,9 @@ def _drive(rng, device, corners):
     milestones = np.concatenate([[0], np.cumsum(np.abs(np.diff(rows)) + np.abs(np.diff(columns)))])
     done = 0.0
     while done < milestones[-1] + 1:
-        latitude, longitude = ((np.interp(done, milestones, axis) + rng.gauss(0.5, 0.01)) / 100 for axis in (rows, columns))
+        latitude, longitude = (
+            (np.interp(done, milestones, axis) + rng.gauss(0.5, 0.01)) / 100 for axis in (rows, columns)
+        )
         place = {"latitude": latitude, "longitude": (longitude + 180) % 360 - 180}
         if 2 < done < milestones[-1] - 2 and rng.random() < 0.06:
             place = rng.choice([{"latitude": None}, {"latitude": -40.0, "longitude": rng.uniform(-90, 90)}])

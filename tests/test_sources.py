@@ -74,7 +74,8 @@ def test_text_survives_the_way_through_csv_files(spark, warehouse, awkward_dir,
         finish(start_dimension(warehouse, dimension, landing))
     loaded = warehouse.dimension(dimension).read()
     assert loaded.dtypes == list(dimension.types.items())
-    assert_rows(loaded, tuples(query(awkward_dir, f"SELECT * EXCLUDE (row_id, landed_at) FROM loaded_{dimension.name}")))
+    lines = query(awkward_dir, f"SELECT * EXCLUDE (row_id, landed_at) FROM loaded_{dimension.name}")
+    assert_rows(loaded, tuples(lines))
 
 
 def test_columns_and_types_come_from_the_first_files_and_then_stay(spark, warehouse, tmp_path):

@@ -70,7 +70,8 @@ def test_density_clusters_with_piles_and_near_misses(spark):
         across = gap_km / 111.195 / math.sqrt(2)
         positions += [(i * 2e-5 + side, base + i * 2e-5 - side) for i in range(60) for side in (0, across)]
     rng.shuffle(positions)
-    points = frame(spark, [(i, *place) for i, place in enumerate(positions)], "id long, latitude double, longitude double")
+    numbered = [(number, *place) for number, place in enumerate(positions)]
+    points = frame(spark, numbered, "id long, latitude double, longitude double")
     expected = density_labels(records(points), 0.1, 5)
     assert {kind for _, kind, _ in expected} == {"core", "border", "noise"}
     assert_rows(density_clusters(points, 0.1, 5).select("id", "kind", "cluster"), expected)
@@ -104,7 +105,8 @@ def test_stop_places(spark, data_dir):
         QUALIFY coalesce(lead(ts) OVER (PARTITION BY device_id ORDER BY ts) > ts + INTERVAL 10 MINUTE, true)""",
     )
     labels = zip(records(stops), density_labels(records(stops), 0.1, 5))
-    assert_rows(stop_places(spark, data_dir), [(stop.id, stop.device_id, stop.ts, *label[1:]) for stop, label in labels])
+    expected = [(stop.id, stop.device_id, stop.ts, *label[1:]) for stop, label in labels]
+    assert_rows(stop_places(spark, data_dir), expected)
 
 
 def test_depot_travel_times(spark, data_dir):
