@@ -10,7 +10,7 @@ from axlewatch.fleet.readings import BROKER_ORDER, READING_COLUMNS, READING_KEY,
 from axlewatch.fleet.rules import DEFAULT_BOUNDS, Bounds
 from axlewatch.functions.clock import MINUTE, elapsed
 from axlewatch.operators.dedup import first_per_key
-from axlewatch.plans.daily_runs import cleaned_daily
+from axlewatch.plans.daily_runs import clean_daily
 from axlewatch.plans.flows import CLEAN_COLUMNS, as_messages, parsed_raw_stream, stamped, start_cleaning
 from axlewatch.plans.warehouse import FleetWarehouse
 from axlewatch.sources.recording import Recording
@@ -110,5 +110,7 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_readings_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that daily runs drop as late and that are then recovered from the log, with their delay."""
     recording = Recording(spark, data_dir)
-    inserted = recover_late(cleaned_daily(recording), stamped(recording.parsed_messages()))
+    warehouse = FleetWarehouse.for_recording(recording)
+    clean_daily(warehouse, recording.messages())
+    inserted = recover_late(warehouse, stamped(recording.parsed_messages()))
     return inserted.select(*READING_COLUMNS, elapsed("ts", "broker_ts", MINUTE).alias("delay_minutes"))

@@ -1,64 +1,71 @@
 """What a once-a-day schedule makes of a recorded log: the readings it loses, and the alerts it writes."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from axlewatch.fleet.dimensions import DRIVERS, VEHICLES
 from axlewatch.fleet.readings import parse_messages
 from axlewatch.functions.clock import utc_date
+from axlewatch.operators.joins import enrich
 from axlewatch.plans import flows
 from axlewatch.plans.warehouse import FleetWarehouse
 from axlewatch.sources.recording import Recording
 from axlewatch.sources.replay import DailyReplay
 from axlewatch.storage.streams import Progress, QueryGroup, finish
 
-_RUN_COLUMNS = "run_date date, watermark timestamp, received bigint, late bigint, written bigint"
+_RUN_SCHEMA = pa.schema({"run_date": pa.date32(), "watermark": pa.timestamp("us", "UTC")})
 _ALERT_COLUMNS = (
     "run_date date, device_id string, ts timestamp, engine_temp double, max_safe_temp int, "
     "depot string, driver_id string, driver_name string"
 )
 
 
-def cleaned_daily(recording: Recording) -> FleetWarehouse:
-    """A new warehouse after one run of the cleaning stream per broker date. Each run's id is its date."""
-    warehouse = FleetWarehouse.for_recording(recording)
-    replay = DailyReplay(recording.messages(), "broker_ts")
+def clean_daily(warehouse: FleetWarehouse, messages: DataFrame) -> DataFrame:
+    """Run the cleaning stream once per broker date of ``messages``, with that date as the run's id.
+
+    Return each ``run_date`` with the ``watermark`` that it took over from the runs before.
+    """
+    replay = DailyReplay(messages, "broker_ts")
     parsed = parse_messages(flows.stamped(replay.stream))
+    warehouse.clean.create(parsed.select(*flows.CLEAN_COLUMNS).schema)
+    runs, watermark = [], None
     for day in replay.days():
-        finish(flows.start_cleaning(warehouse.next_run(day.isoformat()), parsed))
-    if not warehouse.clean.exists():
-        finish(flows.start_cleaning(warehouse, parsed))
-    return warehouse
+        runs.append({"run_date": day, "watermark": watermark})
+        cleaning = flows.start_cleaning(warehouse.next_run(day.isoformat()), parsed)
+        finish(cleaning)
+        watermark = Progress.of(cleaning).watermark
+    return warehouse.spark.createDataFrame(pa.Table.from_pylist(runs, _RUN_SCHEMA))
+
+
+def _daily_rule_log(warehouse: FleetWarehouse) -> DataFrame:
+    run_date = F.col("run_id").cast("date").alias("run_date")
+    return warehouse.rule_totals().select(run_date, "rule", "action", "passed", "failed")
 
 
 def rule_log_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the cleaning stream logged for each of its rules, run by run, when it runs once a day."""
-    log = cleaned_daily(Recording(spark, data_dir)).rule_totals()
-    return log.select(F.col("run_id").cast("date").alias("run_date"), "rule", "action", "passed", "failed")
+    recording = Recording(spark, data_dir)
+    warehouse = FleetWarehouse.for_recording(recording)
+    clean_daily(warehouse, recording.messages())
+    return _daily_rule_log(warehouse)
 
 
 def late_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleaning stream once per broker date, and report what each run received, dropped and wrote.
 
-    Late messages are counted as they pass. Spark's own count of dropped rows is taken after copies have
-    been merged, and so is too low.
+    Late messages are counted in the log, against each run's real watermark. The stream's own metrics would
+    not do: they count copies as one, and count twice whatever is recomputed after an executor is lost.
     """
     recording = Recording(spark, data_dir)
     warehouse = FleetWarehouse.for_recording(recording)
-    replay = DailyReplay(recording.messages(), "broker_ts")
-    parsed = parse_messages(flows.stamped(replay.stream))
-    runs, watermark, stored = [], None, 0
-    for day in replay.days():
-        is_late = F.col("ts") <= F.lit(watermark).cast("timestamp")
-        watched = parsed.observe("arrivals", F.count("*").alias("received"), F.count_if(is_late).alias("late"))
-        query = flows.start_cleaning(warehouse, watched)
-        finish(query)
-        arrivals = [batch.observedMetrics["arrivals"] for batch in query.recentProgress if batch.numInputRows]
-        received, late = map(sum, zip(*arrivals))
-        written = warehouse.clean.read().count() - stored
-        runs.append((day, watermark, received, late, written))
-        watermark, stored = Progress.of(query).watermark, stored + written
-    return spark.createDataFrame(runs, _RUN_COLUMNS)
+    runs = clean_daily(warehouse, recording.messages())
+    arrivals = recording.parsed_messages().select(utc_date("broker_ts").alias("run_date"), "ts")
+    counts = enrich(arrivals, runs, ["run_date"], "ts").groupBy(runs.columns).agg(
+        F.count("*").alias("received"), F.count_if(F.col("ts") <= F.col("watermark")).alias("late")
+    )
+    kept = _daily_rule_log(warehouse).where(F.col("action") == "drop")
+    return counts.join(kept.select("run_date", F.col("passed").alias("written")), "run_date", "left").fillna(0)
 
 
 def alerts_changing_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:

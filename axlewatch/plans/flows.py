@@ -61,7 +61,8 @@ def checked(
 ) -> Iterator[DataFrame]:
     """Give the block the ``rows`` that ``rules`` let through, to write to ``table``; then log the verdicts.
 
-    They are counted during that write, and so cost no pass of their own.
+    They are counted during the block's first write, and so cost no pass of their own. That write must not
+    shuffle them: a stage before a shuffle runs, and counts, a second time if an executor is lost.
     """
     counter = Observation()
     yield enforce(rows.observe(counter, verdicts(rules).alias("verdicts")), rules)

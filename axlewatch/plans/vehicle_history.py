@@ -35,7 +35,7 @@ class CurrentVehicles:
         """Merge uploaded ``lines`` in. Loads may come twice or in any order, since the newest line wins."""
         lines = lines.select(*VEHICLES.columns, *UPLOAD_ORDER)
         with checked(self.warehouse, self.table, lines, VEHICLES.expectations(), f"load-{uuid4().hex}") as keyed:
-            self.table.merge(keyed, VEHICLES.current)
+            self.table.merge(materialize(keyed), VEHICLES.current)
 
 
 def versions_of(lines: DataFrame) -> DataFrame:

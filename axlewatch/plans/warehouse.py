@@ -19,8 +19,9 @@ RULE_LOG_COLUMNS = (
 )
 
 # Both are sizes of the compressed log. Its state takes about ten times as much on the heap.
-_LOG_BYTES_PER_STATE_STORE = 32 * 2**20
+_LOG_BYTES_PER_STATE_STORE = 4 * 2**20
 _LOG_BYTES_ON_HEAP = 16 * 2**20
+_MOST_STORES_PER_CORE = 4
 
 
 class FleetWarehouse(Warehouse):
@@ -61,8 +62,8 @@ class FleetWarehouse(Warehouse):
 
         A stream keeps the number and kind of state stores it starts with, so the size of the log sets them.
         """
-        size = recording.size("telemetry_messages")
-        stores = max(size // _LOG_BYTES_PER_STATE_STORE, recording.spark.sparkContext.defaultParallelism)
+        size, cores = recording.size("telemetry_messages"), recording.spark.sparkContext.defaultParallelism
+        stores = cores * min(size // (cores * _LOG_BYTES_PER_STATE_STORE) + 1, _MOST_STORES_PER_CORE)
         placement = STATE_ON_HEAP if size <= _LOG_BYTES_ON_HEAP else {}
         return cls.fresh(recording.spark, {"spark.sql.shuffle.partitions": str(stores), **placement})
 

@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "catalog"),
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.driver.memory": "3g",
         "spark.driver.extraJavaOptions": " ".join(SHORT_RUN_JVM_OPTIONS),
     }
