@@ -3,7 +3,8 @@
 A trip's *path* is the set of map cells that it crosses, and its *lane* is its first and last cell. Within
 a lane, paths that mostly overlap make one *route*. Trips are never compared with each other: identical
 paths are merged first, and a path is then compared only with the most travelled path through each of its
-cells. The work is therefore linear even in a lane that carries a third of all trips.
+cells. The work is therefore linear even in a lane that carries a third of all trips. A path grows with
+the distance driven, which the top speed bounds, and not with the number of readings on the way.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

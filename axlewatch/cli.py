@@ -3,6 +3,7 @@
 import argparse
 import os
 import signal
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
@@ -15,6 +16,7 @@ from axlewatch.fleet.dimensions import DRIVERS, VEHICLES
 from axlewatch.fleet.rules import DEFAULT_BOUNDS, Bounds
 from axlewatch.jobs import all_jobs, with_times
 from axlewatch.plans.backfill import merge_archive, recover_from_raw
+from axlewatch.plans.recorder import record
 from axlewatch.plans.refresh import RefreshSettings, rebuild, refresh
 from axlewatch.plans.warehouse import FleetWarehouse
 from axlewatch.quality.drills import FAULT_SEED, publish, with_faults
@@ -111,6 +113,11 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
     print(f"{merge_archive(_warehouse(spark, args), readings)} readings added")
 
 
+def _record(spark: SparkSession, args: Arguments) -> None:
+    """Write a new recording of the raw table and the landed files, for jobs to run on."""
+    record(_warehouse(spark, args), LandingArea(spark, args.landing), args.recording, args.since)
+
+
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Send a recording's archived readings as messages."""
     publish(with_faults(Recording(spark, args.recording).archive(), args.fault_ratio, args.seed), _message_log(args))
@@ -140,50 +147,59 @@ def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
-def _parser() -> argparse.ArgumentParser:
-    recording, messages, landing, target, bounds, pace = (argparse.ArgumentParser(add_help=False) for _ in range(6))
-    recording.add_argument("--recording", required=True, help="folder with the raw inputs as Parquet")
-    messages.add_argument("--messages", help="message folder; without it, the topic that the environment names")
-    messages.add_argument("--min-partitions", type=int, help="least number of tasks that read a topic")
-    messages.add_argument("--max-per-batch", type=int, help="most messages of a topic in one micro-batch")
-    landing.add_argument("--landing", required=True, help="folder above the vehicles/ and drivers/ CSV folders")
-    landing.add_argument("--hand-edited", action="store_true", help="match each CSV file's columns by name")
-    target.add_argument("--target", required=True, help="folder for the tables and their progress")
-    target.add_argument("--schema-prefix", default="", help="text to put before each schema's name")
-    for option, default in (("--speed", DEFAULT_BOUNDS.speed), ("--engine-temp", DEFAULT_BOUNDS.engine_temp)):
-        bounds.add_argument(option, nargs=2, type=float, default=default, metavar=("LOW", "HIGH"), help="valid range")
-    bounds.add_argument("--validate-first", action="store_true", help="validate strictly, and before deduplicating")
-    pace.add_argument("--continuous", action="store_true", help="keep running until interrupted")
-    pace.add_argument("--interval", type=_seconds, default=RefreshSettings.interval, help="seconds between batches")
+def _option_groups() -> dict[str, argparse.ArgumentParser]:
+    """The options that several commands share."""
+    groups = defaultdict(lambda: argparse.ArgumentParser(add_help=False))
+
+    def option(group: str, name: str, purpose: str, **details: object) -> None:
+        groups[group].add_argument(name, help=purpose, **details)
+
+    option("recording", "--recording", "folder with the raw inputs as Parquet", required=True)
+    option("messages", "--messages", "message folder; without it, the topic that the environment names")
+    option("messages", "--min-partitions", "least number of tasks that read a topic", type=int)
+    option("messages", "--max-per-batch", "most messages of a topic in one micro-batch", type=int)
+    option("landing", "--landing", "folder above the vehicles/ and drivers/ CSV folders", required=True)
+    option("target", "--target", "folder for the tables and their progress", required=True)
+    option("target", "--schema-prefix", "text to put before each schema's name", default="")
+    for name, default in (("--speed", DEFAULT_BOUNDS.speed), ("--engine-temp", DEFAULT_BOUNDS.engine_temp)):
+        option("bounds", name, "valid range", nargs=2, type=float, default=default, metavar=("LOW", "HIGH"))
+    option("bounds", "--validate-first", "validate strictly, and before deduplicating", action="store_true")
+    option("streams", "--hand-edited", "match each CSV file's columns by name", action="store_true")
+    option("streams", "--continuous", "keep running until interrupted", action="store_true")
+    option("streams", "--interval", "seconds between micro-batches", type=_seconds, default=RefreshSettings.interval)
+    option("since", "--since", "use only the messages that the broker took from this time on", type=_instant)
+    return dict(groups)
 
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="axlewatch", description="Vehicle telemetry on Apache Spark.")
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of a cluster")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="Show the jobs.")
+    commands, groups = parser.add_subparsers(dest="command", required=True), _option_groups()
 
-    def command(name: str, action: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable, *group_names: str) -> argparse.ArgumentParser:
+        parents = [groups[group] for group in group_names]
         added = commands.add_parser(name, parents=parents, help=action.__doc__, description=action.__doc__)
         added.set_defaults(action=action)
         return added
 
-    command("refresh", _refresh, messages, landing, target, bounds, pace).add_argument(
+    command("refresh", _refresh, "messages", "landing", "target", "bounds", "streams").add_argument(
         "--summary-interval", type=_seconds, default=RefreshSettings.summary_interval, help="seconds between summaries"
     )
-    command("watch", _watch, landing, target, bounds, pace).add_argument(
+    command("watch", _watch, "landing", "target", "bounds", "streams").add_argument(
         "--only", nargs="+", choices=MONITORS, default=MONITORS, help="the monitors to run; by default all"
     )
-    command("rebuild", _rebuild, target, bounds)
-    command("recover", _recover, target, bounds).add_argument(
-        "--since", type=_instant, help="look only at messages that the broker took from this time on"
-    )
-    command("backfill", _backfill, recording, target, bounds)
-    command("export", _export, recording, landing)
+    command("rebuild", _rebuild, "target", "bounds")
+    command("recover", _recover, "target", "bounds", "since")
+    command("backfill", _backfill, "recording", "target", "bounds")
+    command("record", _record, "landing", "target", "recording", "since")
+    command("export", _export, "recording", "landing")
 
-    publishing = command("publish", _publish, recording, messages)
+    publishing = command("publish", _publish, "recording", "messages")
     publishing.add_argument("--fault-ratio", type=float, default=0, help="share of readings to corrupt")
     publishing.add_argument("--seed", type=int, default=FAULT_SEED, help="decides which readings are corrupted")
 
-    running = command("run", _run, recording)
+    commands.add_parser("list", help="Show the jobs.")
+    running = command("run", _run, "recording")
     running.add_argument("job", choices=all_jobs(), metavar="JOB", help="a name that the list command shows")
     running.add_argument("--output", help="new folder for the result; without it, the first rows are shown")
     running.add_argument(

@@ -60,36 +60,55 @@ def find_runs(
             working |= _ends("_leg_first_", "_leg_last_", name, F.when(legs.where, F.col(name)), skip_nulls=True)
     figures = results | working
 
-    def merge(pieces: DataFrame, group: str, may_join: Callable[[WindowSpec], Column]) -> DataFrame:
-        ordered = Window.partitionBy(group, *series.keys).orderBy("_position")
-        before = F.struct(*[F.lag(f"last_{name}").over(ordered).alias(name) for name in columns])
-        joins = may_join(ordered) & F.lag("_is_member").over(ordered) & F.col("_is_member")
-        joins &= continues(before, _prefixed("first_", columns))
-        marks = {
-            "_start": F.when(~is_true(joins), F.col("_position")),
-            "_on_edge": F.lag("_position").over(ordered).isNull() | F.lead("_position").over(ordered).isNull(),
-        }
-        marked = pieces.withColumns(marks | (_leg_into_piece(legs, ordered) if legs else {}))
-        marked = marked.where(F.col("_is_member") | F.col("_on_edge"))
-        marked = marked.withColumn("_start", F.max("_start").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
-        if legs:
-            within_run = F.when(F.col("_leg_start") >= F.col("_start"), F.col("_leg"))
-            marked = marked.withColumn("length", F.col("length") + F.coalesce(within_run, F.lit(0.0)))
-        merged = [figure.aggregate(name).alias(name) for name, figure in figures.items()]
-        runs = marked.groupBy(group, *series.keys, "_start").agg(F.max("_on_edge").alias("_on_edge"), *merged)
-        return runs.withColumnRenamed("_start", "_position")
-
     # Rows are sorted before they are widened into pieces, so that the shuffle and the sort move less.
     arranged = series.sliced(rows).sortWithinPartitions("_slice", *series.keys, "_position")
     single_rows = arranged.select(
         *series.keys, "_position", "_slice", *[figure.value.alias(name) for name, figure in figures.items()]
     )
-    pieces = merge(single_rows, "_slice", lambda _: F.lit(True)).where(F.col("_on_edge") | keep)
+    merger = _Merger(columns, continues, figures, legs)
+    pieces = merger.merge(single_rows, ["_slice", *series.keys]).where(F.col("_on_edge") | keep)
     pieces = pieces.withColumn("_group", F.when(~F.col("_on_edge"), F.col("_slice")))
-    whole = merge(pieces, "_group", lambda ordered: F.lag("_slice").over(ordered) != F.col("_slice"))
+    whole = merger.merge(pieces, ["_group", *series.keys], only_across_slices=True)
     return whole.where(F.col("_is_member") & keep).select(*series.keys, *results)
 
 
+@dataclass(frozen=True)
+class _Merger:
+    """Joins neighbouring pieces. A piece has the ``_position`` of its first row and a column per figure."""
+
+    columns: Sequence[str]
+    continues: Relation
+    figures: Mapping[str, Total]
+    legs: Legs | None
+
+    def merge(self, pieces: DataFrame, group: Sequence[str], only_across_slices: bool = False) -> DataFrame:
+        """The longest pieces within each ``group``. Its first and last are marked as ``_on_edge``."""
+        ordered = Window.partitionBy(*group).orderBy("_position")
+        marked = pieces.withColumns(self._marks(ordered, only_across_slices))
+        # A piece that is no member has done its work, unless it may yet end a run in a neighbouring slice.
+        needed = marked.where(F.col("_is_member") | F.col("_on_edge"))
+        grouped = needed.withColumn("_start", F.max("_start").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+        if self.legs:
+            within_run = F.when(F.col("_leg_start") >= F.col("_start"), F.col("_leg"))
+            grouped = grouped.withColumn("length", F.col("length") + F.coalesce(within_run, F.lit(0.0)))
+        figures = [figure.aggregate(name).alias(name) for name, figure in self.figures.items()]
+        merged = grouped.groupBy(*group, "_start").agg(F.max("_on_edge").alias("_on_edge"), *figures)
+        return merged.withColumnRenamed("_start", "_position")
+
+    def _marks(self, ordered: WindowSpec, only_across_slices: bool) -> dict[str, Column]:
+        """``_start`` is a piece's own position if it does not join the piece before, and otherwise null."""
+        before = F.struct(*[F.lag(f"last_{name}").over(ordered).alias(name) for name in self.columns])
+        joins = F.lag("_is_member").over(ordered) & F.col("_is_member")
+        joins &= self.continues(before, _prefixed("first_", self.columns))
+        if only_across_slices:
+            joins &= F.lag("_slice").over(ordered) != F.col("_slice")
+        return {
+            "_start": F.when(~is_true(joins), F.col("_position")),
+            "_on_edge": F.lag("_position").over(ordered).isNull() | F.lead("_position").over(ordered).isNull(),
+            **(_leg_into_piece(self.legs, ordered) if self.legs else {}),
+        }
+
+
 def _ends(first: str, last: str, name: str, value: Column, skip_nulls: bool = False) -> dict[str, Total]:
     """The first and last ``value`` of a piece. As plain columns, unlike structs, they aggregate without a sort."""
 

@@ -11,7 +11,7 @@ from axlewatch.fleet.rules import DEFAULT_BOUNDS, Bounds
 from axlewatch.functions.clock import MINUTE, elapsed
 from axlewatch.operators.dedup import first_per_key
 from axlewatch.plans.daily_runs import clean_daily
-from axlewatch.plans.flows import CLEAN_COLUMNS, as_messages, parsed_raw_stream, stamped, start_cleaning
+from axlewatch.plans.flows import CLEAN_COLUMNS, parsed_raw_stream, raw_messages, stamped, start_cleaning
 from axlewatch.plans.warehouse import FleetWarehouse
 from axlewatch.sources.recording import Recording
 from axlewatch.storage.scratch import materialize
@@ -77,8 +77,7 @@ def recover_from_raw(
     even as earlier copies of later ones.
     """
     finish(start_cleaning(warehouse, parsed_raw_stream(warehouse), bounds))
-    messages = as_messages(warehouse.raw.read())
-    parsed = parse_messages(messages.where(F.col("broker_ts") >= since) if since else messages)
+    parsed = parse_messages(raw_messages(warehouse, since))
     return {
         "late": recover_late(warehouse, parsed, bounds).count(),
         "bad_timestamp": replay_bad_times(warehouse, parsed, bounds).count(),

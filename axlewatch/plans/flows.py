@@ -6,7 +6,7 @@ for new input at that interval.
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -44,6 +44,12 @@ def as_messages(raw: DataFrame) -> DataFrame:
     return raw.withColumnsRenamed({stored: name for name, stored in _RAW_NAMES.items()})
 
 
+def raw_messages(warehouse: FleetWarehouse, since: datetime | None = None) -> DataFrame:
+    """The messages in the raw table: all of them, or those that the broker took from ``since`` on."""
+    messages = as_messages(warehouse.raw.read())
+    return messages.where(F.col("broker_ts") >= since) if since else messages
+
+
 def parsed_raw_stream(warehouse: FleetWarehouse) -> DataFrame:
     """The raw table as a stream of parsed messages."""
     return parse_messages(as_messages(warehouse.raw.read_stream()))

@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from axlewatch.fleet.dimensions import UPLOAD_ORDER, VEHICLES
 from axlewatch.operators.dedup import last_per_key
-from axlewatch.operators.runs import find_runs
 from axlewatch.operators.sequences import Series, with_previous, with_running
 from axlewatch.operators.totals import count_of
 from axlewatch.plans.flows import checked
@@ -44,14 +43,11 @@ def versions_of(lines: DataFrame) -> DataFrame:
     A version holds from ``valid_from`` up to, but not including, ``valid_to``, which is null for the last.
     """
     uploads = last_per_key(lines.where(F.col("device_id").isNotNull()), ["device_id", "landed_at"], ["row_id"])
-    runs = find_runs(
-        uploads.withColumn("attributes", F.struct(*VEHICLES.attributes)),
-        Series.in_time(["device_id"], "landed_at"),
-        ["landed_at", "attributes"],
-        lambda line, next_line: line["attributes"] == next_line["attributes"],
-    )
-    starts = materialize(runs.select("device_id", "first_attributes.*", F.col("first_landed_at").alias("valid_from")))
+    changes = uploads.select("device_id", F.struct(*VEHICLES.attributes).alias("attributes"), "landed_at")
     history = Series.in_time(["device_id"], "valid_from")
+    linked = with_previous(changes.withColumnRenamed("landed_at", "valid_from"), history, ["attributes"])
+    differs = ~F.col("attributes").eqNullSafe(F.col("previous.attributes"))
+    starts = materialize(linked.where(differs).select("device_id", "attributes.*", "valid_from"))
     numbered = with_running(starts, history, {"version_no": count_of("valid_from")})
     return with_previous(numbered, history.reversed(), ["valid_from"]).select(
         *VEHICLES.columns,

@@ -7,7 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from axlewatch.fleet.dimensions import DRIVERS, VEHICLES, Dimension
+from axlewatch.operators.joins import enrich
+from axlewatch.operators.sequences import Series, with_running
+from axlewatch.operators.totals import sum_of
 from axlewatch.sources.recording import Recording
+from axlewatch.storage.scratch import materialize
 
 
 def find_unlisted(readings: DataFrame, vehicles: DataFrame) -> DataFrame:
@@ -46,6 +50,31 @@ def audit_lists(vehicles: DataFrame, drivers: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, named)
 
 
+def count_surplus_alerts(readings: DataFrame, vehicles: DataFrame, drivers: DataFrame) -> DataFrame:
+    """The devices whose ``hot_readings`` give more ``alerts`` than one each, because of repeated list lines.
+
+    The alerts are never formed. Lines are counted per device and limit, and a running total over each
+    device's limits and temperatures then gives the number of alerts for a reading of that temperature.
+    """
+    names = DRIVERS.as_loaded(drivers).groupBy("driver_id").agg(F.count("*").alias("names"))
+    lines = VEHICLES.as_loaded(vehicles).dropna(subset=["device_id", "max_safe_temp"])
+    assignments = lines.groupBy("device_id", "max_safe_temp", "driver_id").agg(F.count("*").alias("lines"))
+    limits = (
+        enrich(assignments, names, ["driver_id"], "device_id", "left")
+        .groupBy("device_id", F.col("max_safe_temp").cast("double").alias("engine_temp"))
+        .agg(F.sum(F.col("lines") * F.coalesce("names", F.lit(1))).alias("copies"))
+    )
+    temperatures = readings.groupBy("device_id", "engine_temp").agg(F.count("*").alias("readings"))
+    scale = materialize(temperatures.unionByName(limits, allowMissingColumns=True))
+    # A limit sorts after the readings at exactly its temperature, which do not exceed it.
+    coolest_first = Series(["device_id"], F.struct("engine_temp", F.isnull("readings")), F.floor("engine_temp"))
+    hot = with_running(scale, coolest_first, {"per_reading": sum_of("copies")}).where(F.col("per_reading") > 0)
+    devices = hot.groupBy("device_id").agg(
+        F.sum("readings").alias("hot_readings"), F.sum(F.col("readings") * F.col("per_reading")).alias("alerts")
+    )
+    return devices.withColumn("surplus", F.col("alerts") - F.col("hot_readings")).where(F.col("surplus") > 0)
+
+
 def unknown_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Devices whose readings are missing from alerts and summaries because no vehicle matches them."""
     recording = Recording(spark, data_dir)
@@ -56,3 +85,9 @@ def dimension_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated and dangling keys in the vehicle and driver lists."""
     recording = Recording(spark, data_dir)
     return audit_lists(recording.vehicles(), recording.drivers())
+
+
+def alert_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each device's alerts exist only because its vehicle or driver is listed more than once."""
+    recording = Recording(spark, data_dir)
+    return count_surplus_alerts(recording.clean_messages(), recording.vehicles(), recording.drivers())

@@ -55,6 +55,15 @@ def count_rejects(parsed: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> DataFra
     return counts.withColumn("share", F.col("rejected") / traffic).where(is_rejected)
 
 
+def count_check_results(parsed: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> DataFrame:
+    """The ``messages`` with each combination of results, in a column per reject reason and ``is_valid``.
+
+    A reason's column is true if its check is broken, and null if a missing measurement leaves it open.
+    """
+    flags = [(~condition).alias(reason) for reason, condition in bounds.checks().items()]
+    return parsed.groupBy(*flags, bounds.is_valid().alias("is_valid")).agg(F.count("*").alias("messages"))
+
+
 def find_unlocated(readings: DataFrame) -> DataFrame:
     """The ``readings`` that fail the location rule, with their ``problem``: missing, not_finite or off_the_globe."""
     latitude, longitude = F.col("latitude"), F.col("longitude")
@@ -111,6 +120,11 @@ def reject_reasons_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_rejects(Recording(spark, data_dir).parsed_messages())
 
 
+def validity_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which checks fail together or stay undecided, which the quarantine's single reason hides."""
+    return count_check_results(Recording(spark, data_dir).parsed_messages())
+
+
 def location_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that the clean table keeps although their position is implausible."""
     return find_unlocated(Recording(spark, data_dir).clean_messages())

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
@@ -27,6 +27,16 @@ _WRITE_OPTIONS = {
 }
 
 
+def _origin() -> dict[str, Column]:
+    return {"file_name": F.col("_metadata.file_name"), "landed_at": F.col("_metadata.file_modification_time")}
+
+
+def _as_uploads(dimension: Dimension, files: DataFrame) -> DataFrame:
+    # Spreadsheets start a file with a byte order mark, which would become part of the first column's name.
+    text = F.regexp_replace("value", "\\A\N{BYTE ORDER MARK}", "")
+    return files.withColumns({"folder": F.lit(dimension.name), **_origin(), "csv_text": text}).drop("value")
+
+
 @dataclass(frozen=True)
 class LandingArea:
     """The folders below ``root``.
@@ -86,16 +96,14 @@ class LandingArea:
         Hand-edited records also have their ``rescued_values``; see ``read_by_header``.
         """
         folder = str(self.folder(dimension))
-        origin = {"file_name": F.col("_metadata.file_name"), "landed_at": F.col("_metadata.file_modification_time")}
         if not self.hand_edited:
-            return self.spark.readStream.csv(folder, schema, **_READ_OPTIONS).withColumns(origin)
-        files = self.spark.readStream.text(folder, wholetext=True).withColumns(origin | {"csv_text": F.col("value")})
-        return read_by_header(files, {column.name: column.dataType.simpleString() for column in schema}, *origin)
+            return self.spark.readStream.csv(folder, schema, **_READ_OPTIONS).withColumns(_origin())
+        files = _as_uploads(dimension, self.spark.readStream.text(folder, wholetext=True))
+        return read_by_header(files, {column.name: column.dataType.simpleString() for column in schema}, *_origin())
 
     def read_texts(self, dimension: Dimension) -> DataFrame:
-        """One row per file, with its ``folder`` and its whole ``csv_text``."""
-        files = self.spark.read.text(str(self.folder(dimension)), wholetext=True)
-        return files.select(F.lit(dimension.name).alias("folder"), F.col("value").alias("csv_text"))
+        """One row per file, with its ``folder``, ``file_name``, ``landed_at`` and whole ``csv_text``."""
+        return _as_uploads(dimension, self.spark.read.text(str(self.folder(dimension)), wholetext=True))
 
     def _write(self, dimension: Dimension, rows: DataFrame, mode: str) -> None:
         rows.select(dimension.columns).write.mode(mode).options(**_WRITE_OPTIONS).csv(str(self.folder(dimension)))

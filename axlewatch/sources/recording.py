@@ -4,6 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from axlewatch.fleet.dimensions import DRIVERS, VEHICLES, Dimension
 from axlewatch.fleet.readings import ARCHIVE_ORDER, BROKER_ORDER, clean, parse_messages
@@ -41,11 +42,16 @@ class Recording:
 
     def size(self, name: str) -> int:
         """The bytes that an input takes on disk."""
-        return Location(self.spark, f"{self.folder}/{name}.parquet").size()
+        return Location(self.spark, self._path(name)).size()
 
     def table(self, name: str) -> DataFrame:
         """An input as it is stored."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+
+    def write(self, name: str, rows: DataFrame) -> None:
+        """Store an input that the recording does not have yet, from ``rows`` that have at least its columns."""
+        columns = [rows[column.name].cast(column.dataType) for column in StructType.fromDDL(SCHEMAS[name])]
+        rows.select(columns).write.parquet(self._path(name))
 
     def stream(self, name: str) -> DataFrame:
         """An input as a stream that delivers everything in its first micro-batch."""
@@ -88,6 +94,9 @@ class Recording:
         """The hand-edited CSV files, one per row."""
         return self._for_parsing(self.table, "landing_files")
 
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
     def _for_parsing(self, read: Callable[[str], DataFrame], name: str) -> DataFrame:
         """Parsing text costs far more than moving it, so an input too small to occupy every core is spread."""
         rows, cores = read(name), self.spark.sparkContext.defaultParallelism

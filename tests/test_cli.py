@@ -1,16 +1,23 @@
 """The commands, each run as an operator would run it."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from axlewatch.cli import main
 from axlewatch.fleet.dimensions import VEHICLES
+from axlewatch.fleet.readings import READING_COLUMNS
 from axlewatch.jobs import all_jobs
+from axlewatch.plans.flows import start_ingest
 from axlewatch.sources.landing import LandingArea
+from axlewatch.sources.recording import Recording
+from axlewatch.storage.streams import finish
 from axlewatch.streaming.alerts import LeadUps
 from axlewatch.streaming.latest_state import LatestState
 from axlewatch.streaming.windows import TRIPS
 from tests.awkward import write_recording
-from tests.support import NOON, Broker, assert_rows, at, query, reading, vehicles_frame
+from tests.support import NOON, Broker, assert_rows, at, query, reading, tuples, vehicles_frame
 
 VEHICLE_HEADER = "device_id,make,model,vehicle_class,year,depot,driver_id,max_safe_temp"
 
@@ -34,6 +41,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_jobs())
 
 
+def test_every_job_is_in_the_documentation():
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert sorted(re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE)) == sorted(all_jobs())
+
+
 def test_published_readings_and_exported_lists_reach_the_tables(spark, warehouse, sample_dir, options, refresh, capsys):
     main(["publish", "--recording", sample_dir, *options["messages"], "--fault-ratio", "0.05"], spark)
     main(["export", "--recording", sample_dir, *options["landing"]], spark)
@@ -97,6 +109,20 @@ def test_lost_and_archived_readings_are_added_once(spark, warehouse, options, re
     assert_rows(warehouse.clean.read().select("ts"), [(at(minute),) for minute in (0, 1, 2, 60)])
 
 
+def test_a_recording_of_the_tables_holds_what_went_into_them(spark, warehouse, awkward_dir, options, tmp_path):
+    original, copy = Recording(spark, awkward_dir), str(tmp_path / "copy")
+    finish(start_ingest(warehouse, original.message_stream()))
+    main(["export", "--recording", awkward_dir, *options["landing"]], spark)
+    main(["record", *options["landing"], *options["target"], "--recording", copy], spark)
+
+    lists = [f"SELECT * EXCLUDE (row_id, landed_at) FROM loaded_{name}" for name in ("vehicles", "drivers")]
+    for statement in ("FROM telemetry_messages", *lists):
+        assert_rows(query(copy, statement), tuples(query(awkward_dir, statement)))
+    readings = f"SELECT {', '.join(READING_COLUMNS)} FROM"
+    assert_rows(query(copy, f"{readings} clean_archive"), tuples(query(awkward_dir, f"{readings} clean_messages")))
+    assert_rows(query(copy, "SELECT DISTINCT folder FROM landing_files"), [("vehicles",), ("drivers",)])
+
+
 def test_a_job_writes_to_a_new_folder_only(spark, sample_dir, tmp_path):
     command = ["run", "offset_gaps", "--recording", sample_dir, "--output", str(tmp_path / "gaps")]
     main(command, spark)

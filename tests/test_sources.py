@@ -98,7 +98,9 @@ def test_a_file_that_failed_the_load_is_taken_once_it_counts_as_hand_edited(spar
     folder.mkdir()
     (folder / "a.csv").write_text("driver_id,hired_date\nd1,2021-02-26\n")
     finish(start_dimension(warehouse, DRIVERS, LandingArea(spark, str(tmp_path))))
-    (folder / "b.csv").write_text("hired_date,shift,driver_id\n2022-01-01,night,d2\nsoon,,d3\n2023-01-01,,\n")
+    (folder / "b.csv").write_text(
+        "hired_date,shift,driver_id\n2022-01-01,night,d2\nsoon,,d3\n2023-01-01,,\n", encoding="utf-8-sig"
+    )
     with pytest.raises(Exception, match="b.csv"):
         finish(start_dimension(warehouse, DRIVERS, LandingArea(spark, str(tmp_path))))
     for _ in range(2):
