@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from axlewatch.fleet.rules import DEFAULT_BOUNDS, Bounds
 from axlewatch.functions.clock import at_most_apart, format_instant, parse_instant
-from axlewatch.functions.json_text import parse_enclosed, sole_object
+from axlewatch.functions.json_text import parse_enclosed, sole_object, without_odd_infinities
 from axlewatch.operators.dedup import first_per_key
 from axlewatch.operators.sequences import Series
 
@@ -47,7 +47,8 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
     A payload that is not one JSON object gives all nulls; a mistyped measurement nulls only itself.
     """
-    enclosed = messages.withColumn("_enclosed", parse_enclosed(F.col("payload").cast("string"), _WIRE_TYPE))
+    text = without_odd_infinities(F.col("payload").cast("string"), MEASUREMENTS)
+    enclosed = messages.withColumn("_enclosed", parse_enclosed(text, _WIRE_TYPE))
     # Filters cannot be pushed through a generator, and so cannot make Spark parse a payload once per field.
     unpacked = enclosed.select(*messages.columns, F.explode(F.array(sole_object(F.col("_enclosed")))).alias("_fields"))
     return unpacked.select(*messages.columns, "_fields.*", F.col("_fields").isNotNull().alias("well_formed"))

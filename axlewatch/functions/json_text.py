@@ -1,5 +1,6 @@
 """Strict reading of JSON objects from text that may be anything at all."""
 
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import Column
@@ -26,6 +27,13 @@ def sole_object(enclosed: Column) -> Column:
     return F.when((F.size(enclosed) == 2) & F.get(enclosed, 1).isNull(), F.get(enclosed, 0))
 
 
+def without_odd_infinities(text: Column, number_fields: Sequence[str]) -> Column:
+    """``text`` with null for ``"+INF"``, ``"-INF"`` and ``"+Infinity"``, which Spark would take for numbers."""
+    odd_value = rf'("(?:{"|".join(number_fields)})"\s*:\s*)"(?:[+-]INF|\+Infinity)"'
+    is_suspect = text.contains('INF"') | text.contains('+Infinity"')
+    return F.when(is_suspect, F.regexp_replace(text, odd_value, "$1null")).otherwise(text)
+
+
 def json_shape(text: Column) -> Column:
     """Text that is equal only for JSON values with the same field names and types. Null if it is unknown.
 

@@ -80,6 +80,7 @@ def test_a_flaw_in_a_payload_nulls_no_more_than_it_must(spark):
         b'{"speed": {"speed": 1}, "device_id": 7, "engine_temp": "NaN"}': ("7", None, NAN, True),
         b' {"DEVICE_ID": "a", "speed": "-Infinity", "engine_temp": [90]}\n': (None, -INFINITY, None, True),
         b'{"device_id": "a", "speed": 1, "note": "\xff\xfe"}': ("a", 1.0, None, True),
+        b'{"device_id": "+INF", "speed": "+INF", "engine_temp" : "+Infinity"}': ("+INF", None, None, True),
         b"{}": (None, None, None, True),
         **dict.fromkeys(
             [None, b"", b"\xff", b'{"speed": 1', b'{"speed": 1},{}', b'{"speed": 1}]', b'{"speed": 1,}', b"[]"],
