@@ -109,8 +109,9 @@ def _recover(spark: SparkSession, args: Arguments) -> None:
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Add a recording's archived readings to the clean table."""
-    readings = Recording(spark, args.recording).clean_archive(_bounds(args))
-    print(f"{merge_archive(_warehouse(spark, args), readings)} readings added")
+    warehouse, bounds = _warehouse(spark, args), _bounds(args)
+    warehouse.clean.pin("bounds", str(bounds))
+    print(f"{merge_archive(warehouse, Recording(spark, args.recording).clean_archive(bounds))} readings added")
 
 
 def _record(spark: SparkSession, args: Arguments) -> None:

@@ -20,9 +20,8 @@ def find_unlisted(readings: DataFrame, vehicles: DataFrame) -> DataFrame:
     devices = readings.groupBy("device_id").agg(
         F.count("*").alias("readings"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )
-    # Spark would move an anti join below the grouping, where a hot device's readings all meet in one task.
-    listed = vehicles.select("device_id", F.lit(True).alias("is_listed")).distinct()
-    unlisted = devices.join(listed, "device_id", "left").where(F.isnull("is_listed")).withColumn("spelling", spelling)
+    listed = vehicles.select("device_id").distinct()
+    unlisted = devices.join(listed, "device_id", "left_anti").withColumn("spelling", spelling)
     lookalikes = vehicles.groupBy(spelling.alias("spelling")).agg(F.min("device_id").alias("likely_device_id"))
     return unlisted.join(lookalikes, "spelling", "left").select(*devices.columns, "likely_device_id")
 

@@ -106,6 +106,8 @@ def test_lost_and_archived_readings_are_added_once(spark, warehouse, options, re
         main(["backfill", "--recording", archive, *options["target"]], spark)
     counts = [int(word) for word in capsys.readouterr().out.split() if word.isdigit()]
     assert counts == [0, 0, 1, 1, 1, 0, 0, 0]
+    with pytest.raises(ValueError, match="rebuild it"):
+        main(["backfill", "--recording", archive, *options["target"], "--speed", "0", "10"], spark)
     assert_rows(warehouse.clean.read().select("ts"), [(at(minute),) for minute in (0, 1, 2, 60)])
 
 
