@@ -1,7 +1,16 @@
-"""Carrying a caller's rows through an operator untouched, whatever their columns are called."""
+"""Carrying a caller's rows through an operator, and streaming rows through Python in bounded memory."""
 
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+_ROWS_AT_ONCE = 256
+_FILTER_WORDS = 2**20
 
 
 def wrap(rows: DataFrame, **working: Column) -> DataFrame:
@@ -13,3 +22,33 @@ def unwrap(wrapped: DataFrame, *results: str) -> DataFrame:
     """The wrapped columns followed by ``results``, which replace wrapped columns of the same name."""
     names = [name for name in wrapped.schema["row"].dataType.names if name.lower() not in results]
     return wrapped.select(*[F.col("row")[name].alias(name) for name in names], *results)
+
+
+def map_rows(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
+    """Stream each partition through ``function`` as tuples. Rows travel in Arrow batches, both ways."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+
+    def as_tuples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for start in range(0, len(batch), _ROWS_AT_ONCE):
+                yield from zip(*[column.to_pylist() for column in batch.slice(start, _ROWS_AT_ONCE).columns])
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = iter(function(as_tuples(batches)))
+        while some := list(islice(results, _ROWS_AT_ONCE)):
+            yield pa.record_batch([pa.array(values, field.type) for values, field in zip(zip(*some), fields)], fields)
+
+    return rows.mapInArrow(mapped, schema)
+
+
+def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The wide ``rows`` that match ``keys``, one column of distinct values, which is read twice.
+
+    A Bloom filter of at most ``_FILTER_WORDS`` longs is broadcast first, so that most other rows are never shuffled.
+    """
+    (key,) = keys.columns
+    word = F.pmod(F.xxhash64(key), F.lit(_FILTER_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(key), F.lit(64)))
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    likely = rows.join(F.broadcast(bloom), word == F.col("_word")).where(F.col("_bits").bitwiseAND(bit) != 0)
+    return likely.drop("_word", "_bits").join(keys, key)
