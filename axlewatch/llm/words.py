@@ -3,6 +3,7 @@
 A word is a run of characters other than the space and the ASCII controls from tab to carriage return.
 """
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 CHUNK_BYTES = 4 * 2**20
 
+_NOT_ALPHANUMERIC = r"[^\pL\pM\pN]"
+
 
 def whole_text(text: Column | str) -> Column:
     """``text`` with null taken for empty, and with any bytes that are not UTF-8 replaced."""
@@ -64,6 +67,15 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def _blanked(texts: pa.Array) -> pa.Array:
+    return pc.replace_substring_regex(texts, _NOT_ALPHANUMERIC, " ")
+
+
+def alphanumeric_spans(texts: pa.Array) -> Iterator[Iterator[tuple[int, int]]]:
+    """For each text, the code points at which its ``Words.alphanumeric`` start and end."""
+    return ((word.span() for word in re.finditer("[^ ]+", text)) for text in _blanked(texts).to_pylist())
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of several texts. Those of text ``i`` are ``vocabulary[codes[offsets[i]:offsets[i + 1]]]``.
@@ -93,7 +105,7 @@ class Words:
     def alphanumeric(cls, texts: pa.Array) -> "Words":
         """The runs of letters and digits in ``texts``, in lower case."""
         words = cls.split(texts)
-        parts = cls.from_lists(pc.split_pattern_regex(pc.utf8_lower(words.vocabulary), r"[^\pL\pM\pN]+"))
+        parts = cls.from_lists(pc.ascii_split_whitespace(pc.utf8_lower(_blanked(words.vocabulary))))
         counts = parts.lengths()[words.codes]
         codes = parts.codes[ranges(parts.offsets[words.codes], counts)]
         return cls(parts.vocabulary, codes, offsets_of(counts)[words.offsets])
