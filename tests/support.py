@@ -2,10 +2,12 @@
 
 import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from itertools import count
 from pathlib import Path
+from threading import Event, Thread
 from types import SimpleNamespace
 
 import duckdb
@@ -100,6 +102,26 @@ def assert_meets_spec(spark: SparkSession, job, data_dir: str, unstated: Sequenc
     assert_rows(found, tuples(expected))
 
 
+@contextmanager
+def losing_executors(spark: SparkSession) -> Iterator[None]:
+    """Forget all shuffle outputs again and again, at growing intervals so that every stage ends at last."""
+    environment, done = spark.sparkContext._jsc.sc().env(), Event()
+
+    def lose() -> None:
+        seconds = 0.3
+        while not done.wait(seconds):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            seconds *= 1.1
+
+    thread = Thread(target=lose)
+    thread.start()
+    try:
+        yield
+    finally:
+        done.set()
+        thread.join()
+
+
 def great_circle_km(one: SimpleNamespace, other: SimpleNamespace) -> float:
     north, east = math.radians(other.latitude - one.latitude), math.radians(other.longitude - one.longitude)
     narrowing = math.cos(math.radians(one.latitude)) * math.cos(math.radians(other.latitude))

@@ -1,31 +1,17 @@
 """Results, and above all counts, stay right when shuffle outputs vanish and stages run a second time."""
 
-from threading import Event, Thread
-
 import pytest
 
 from axlewatch.jobs import all_jobs
 from axlewatch.plans.vehicle_history import CurrentVehicles
 from axlewatch.sources.recording import Recording
-from tests.support import assert_meets_spec, assert_rows, query, tuples
+from tests.support import assert_meets_spec, assert_rows, losing_executors, query, tuples
 
 
 @pytest.fixture(autouse=True)
-def losing_executors(spark):
-    """Forget all shuffle outputs again and again, at growing intervals so that every stage ends at last."""
-    environment, done = spark.sparkContext._jsc.sc().env(), Event()
-
-    def lose():
-        seconds = 0.3
-        while not done.wait(seconds):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            seconds *= 1.1
-
-    thread = Thread(target=lose)
-    thread.start()
-    yield
-    done.set()
-    thread.join()
+def unreliable_cluster(spark):
+    with losing_executors(spark):
+        yield
 
 
 @pytest.mark.parametrize("name", ["late_data_report", "watermark_tuning"])
