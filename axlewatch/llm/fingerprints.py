@@ -84,7 +84,9 @@ class Fingerprinter:
         for row, empty in zip(least, least == _EMPTY):
             lenders = np.flatnonzero(~empty)
             if 0 < len(lenders) < len(row):
-                row[empty] = row[lenders[first_attempts[lenders][:, empty].argmin(axis=0)]]
+                borrowed = row[lenders[first_attempts[lenders][:, empty].argmin(axis=0)]]
+                # Each borrower hashes its loan anew, or one chance match of low bits would repeat in many bins.
+                row[empty] = scramble(borrowed ^ np.flatnonzero(empty).astype(np.uint64))
         return least
 
     def _pack(self, least: np.ndarray) -> np.ndarray:
