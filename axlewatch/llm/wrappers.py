@@ -164,7 +164,8 @@ def _optional(term: Term) -> Term:
 def _key(term: Term) -> tuple:
     """What two terms must share to be aligned. Records and nameless containers are told apart by how they begin."""
     if term.tag in (GROUP, "div", "td", "tr") and not term.names and term.body:
-        return term.tag, term.names, *_key(term.body[0])
+        first = term.body[0]
+        return term.tag, term.names, *_key(first)[2 if first.is_record_group() else 0 :]
     return term.tag, term.names
 
 
