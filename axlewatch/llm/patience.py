@@ -37,10 +37,10 @@ def align(text: Sequence[Hashable], template: Sequence[Hashable]) -> list[Pair]:
     matches, gaps = [], [((-1, -1), (len(text), len(template)))]
     while gaps:
         (i, j), (end_i, end_j) = gaps.pop()
-        while i + 1 < end_i and j + 1 < end_j and i >= 0 and text[i + 1] == template[j + 1]:
+        while i + 1 < end_i and j + 1 < end_j and text[i + 1] == template[j + 1]:
             i, j = i + 1, j + 1
             matches.append((i, j))
-        while i + 1 < end_i and j + 1 < end_j and end_i < len(text) and text[end_i - 1] == template[end_j - 1]:
+        while i + 1 < end_i and j + 1 < end_j and text[end_i - 1] == template[end_j - 1]:
             end_i, end_j = end_i - 1, end_j - 1
             matches.append((end_i, end_j))
         in_text, in_template = _unique_places(text, i + 1, end_i), _unique_places(template, j + 1, end_j)
