@@ -2,15 +2,12 @@
 
 from collections.abc import Mapping
 from functools import reduce
-from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from axlewatch.fleet.dimensions import DRIVERS, VEHICLES, Dimension
-from axlewatch.sources.recording import Recording
-from axlewatch.storage.streams import STATE_ON_HEAP
 from axlewatch.storage.tables import AppendTable, SnapshotTable, StreamTable, Table, Warehouse
 
 RULE_LOG_COLUMNS = (
@@ -18,11 +15,6 @@ RULE_LOG_COLUMNS = (
     "rule string, action string, passed bigint, failed bigint"
 )
 
-# Both are sizes of the compressed log. Its state takes about ten times as much on the heap.
-_LOG_BYTES_PER_STATE_STORE = 4 * 2**20
-_LOG_BYTES_ON_HEAP = 16 * 2**20
-_MOST_STORES_PER_CORE = 4
-
 
 class FleetWarehouse(Warehouse):
     """The eight tables that a refresh maintains, and the logs that it keeps beside them."""
@@ -56,17 +48,6 @@ class FleetWarehouse(Warehouse):
         self.rule_log = AppendTable(self, "ops.rule_log", "Rows that passed and failed each rule, run by run.")
         self.rescued = AppendTable(self, "ops.rescued_values", "Values of hand-edited files that fit no column.")
 
-    @classmethod
-    def for_recording(cls, recording: Recording) -> Self:
-        """A ``fresh`` warehouse for streaming a recording's messages.
-
-        A stream keeps the number and kind of state stores it starts with, so the size of the log sets them.
-        """
-        size, cores = recording.size("telemetry_messages"), recording.spark.sparkContext.defaultParallelism
-        stores = cores * min(size // (cores * _LOG_BYTES_PER_STATE_STORE) + 1, _MOST_STORES_PER_CORE)
-        placement = STATE_ON_HEAP if size <= _LOG_BYTES_ON_HEAP else {}
-        return cls.fresh(recording.spark, {"spark.sql.shuffle.partitions": str(stores), **placement})
-
     def dimension(self, dimension: Dimension) -> AppendTable:
         """The table of a list."""
         return {VEHICLES.name: self.vehicles, DRIVERS.name: self.drivers}[dimension.name]

@@ -15,14 +15,13 @@ from axlewatch.functions.clock import EPOCH
 _POLL_SECONDS = 1
 
 _SPARK_STREAMING = "org.apache.spark.sql.execution.streaming"
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
-# For streams whose input is known to be small.
-STATE_ON_HEAP = {_STATE_PROVIDER: f"{_SPARK_STREAMING}.state.HDFSBackedStateStoreProvider"}
+# By default a file stream passes over files that are a week older than its newest, as copies and moves can be.
+ANY_FILE_AGE = {"maxFileAge": "100000d"}
 
 _DEFAULTS = {
     # The keys of a backlog do not fit on the heap, so state lives in RocksDB and only its changes are uploaded.
-    _STATE_PROVIDER: f"{_SPARK_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": f"{_SPARK_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Sessions are merged before the shuffle, so the readings of a hot device do not meet in one task.

@@ -59,7 +59,7 @@ class LatestState:
 def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state table after one run for each broker date of the recorded clean readings."""
     recording = Recording(spark, data_dir)
-    state = LatestState(FleetWarehouse.for_recording(recording))
+    state = LatestState(FleetWarehouse.fresh(spark))
     replay = DailyReplay(recording.clean_messages(), "broker_ts")
     for _ in replay.days():
         finish(state.start(replay.stream))

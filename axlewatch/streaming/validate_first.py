@@ -49,6 +49,6 @@ class StrictCleaning:
 def silver_validate_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first valid copy of each reading, with the position of its message."""
     recording = Recording(spark, data_dir)
-    cleaning = StrictCleaning(FleetWarehouse.for_recording(recording))
+    cleaning = StrictCleaning(FleetWarehouse.fresh(spark))
     cleaning.start(recording.message_stream()).wait()
     return cleaning.clean.read().drop("broker_ts")

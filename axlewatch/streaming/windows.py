@@ -131,4 +131,4 @@ def stream_offline_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of invalid messages per 10 minutes, with an alarm at twice the usual share."""
     recording = Recording(spark, data_dir)
-    return MESSAGE_QUALITY.run(FleetWarehouse.for_recording(recording), recording.message_stream())
+    return MESSAGE_QUALITY.run(FleetWarehouse.fresh(spark), recording.message_stream())

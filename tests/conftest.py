@@ -5,8 +5,8 @@ import pytest
 
 from axlewatch.plans.warehouse import FleetWarehouse
 from axlewatch.session import build_session
-from axlewatch.storage.streams import STATE_ON_HEAP
 from tests.awkward import write_awkward_recording
+from tests.support import STATE_ON_HEAP
 
 SHORT_RUN_JVM_OPTIONS = (
     "-XX:TieredStopAtLevel=1",
@@ -35,6 +35,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """A realistic recording."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR names no folder of recordings")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -22,6 +22,11 @@ from axlewatch.sources.recording import SCHEMAS
 from axlewatch.specs import complete, spec_path
 
 NOON = datetime(2025, 3, 10, 12)
+STATE_ON_HEAP = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    )
+}
 
 
 def at(minutes: float = 0, seconds: float = 0, micros: int = 0) -> datetime:

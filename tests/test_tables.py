@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from axlewatch.storage.scratch import materialize, scratch_scope, shared_folder
-from axlewatch.storage.streams import STATE_ON_HEAP, default_stream_settings, session_settings
+from axlewatch.storage.streams import default_stream_settings, session_settings
 from axlewatch.storage.tables import AppendTable, DatedTable, SnapshotTable, Warehouse
-from tests.support import assert_rows, frame
+from tests.support import STATE_ON_HEAP, assert_rows, frame
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2025, 3, day) for day in (10, 11, 12))
 
