@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from axlewatch.storage.files import Location, OwnFolder
+from axlewatch.storage.streams import ANY_FILE_AGE
 
 MESSAGE_SCHEMA = "msg_offset bigint, msg_partition int, broker_ts timestamp, payload binary"
 
@@ -100,7 +101,8 @@ class MessageFolder:
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """A stream of all messages from the earliest on, with the columns of ``MESSAGE_SCHEMA``."""
         Location(spark, self.path).make_folder()
-        return spark.readStream.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True)
+        reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**ANY_FILE_AGE)
+        return reader.parquet(self.path, recursiveFileLookup=True)
 
     def deliver(self, messages: DataFrame) -> None:
         """Add messages that already have their broker position. Readers see all of them or none."""

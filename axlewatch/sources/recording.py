@@ -1,6 +1,5 @@
 """A recording: a folder with a fleet's raw inputs, each as a Parquet file or folder ``<name>.parquet``."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +9,7 @@ from axlewatch.fleet.dimensions import DRIVERS, VEHICLES, Dimension
 from axlewatch.fleet.readings import ARCHIVE_ORDER, BROKER_ORDER, clean, parse_messages
 from axlewatch.fleet.rules import DEFAULT_BOUNDS, Bounds
 from axlewatch.sources.messages import MESSAGE_SCHEMA
-from axlewatch.storage.files import Location
-
-# Spark does not cut files into pieces smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
+from axlewatch.storage.streams import ANY_FILE_AGE
 
 
 def _lines_schema(dimension: Dimension) -> str:
@@ -40,10 +36,6 @@ class Recording:
     spark: SparkSession
     folder: str
 
-    def size(self, name: str) -> int:
-        """The bytes that an input takes on disk."""
-        return Location(self.spark, self._path(name)).size()
-
     def table(self, name: str) -> DataFrame:
         """An input as it is stored."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
@@ -56,15 +48,16 @@ class Recording:
     def stream(self, name: str) -> DataFrame:
         """An input as a stream that delivers everything in its first micro-batch."""
         # A file stream refuses the path of a single file, but takes a pattern that matches one.
-        return self.spark.readStream.schema(SCHEMAS[name]).parquet(f"{self.folder}/{{{name}.parquet}}")
+        reader = self.spark.readStream.schema(SCHEMAS[name]).options(**ANY_FILE_AGE)
+        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
     def messages(self) -> DataFrame:
         """The broker's log."""
-        return self._for_parsing(self.table, "telemetry_messages")
+        return self.table("telemetry_messages")
 
     def message_stream(self) -> DataFrame:
         """The broker's log as a ``stream``."""
-        return self._for_parsing(self.stream, "telemetry_messages")
+        return self.stream("telemetry_messages")
 
     def parsed_messages(self) -> DataFrame:
         """Every message with the reading in its payload."""
@@ -92,13 +85,7 @@ class Recording:
 
     def uploads(self) -> DataFrame:
         """The hand-edited CSV files, one per row."""
-        return self._for_parsing(self.table, "landing_files")
+        return self.table("landing_files")
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
-
-    def _for_parsing(self, read: Callable[[str], DataFrame], name: str) -> DataFrame:
-        """Parsing text costs far more than moving it, so an input too small to occupy every core is spread."""
-        rows, cores = read(name), self.spark.sparkContext.defaultParallelism
-        is_small = self.size(name) < cores * _SMALLEST_SPLIT_BYTES
-        return rows.repartition(cores, rows.columns[0]) if is_small else rows
