@@ -48,9 +48,10 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     A payload that is not one JSON object gives all nulls; a mistyped measurement nulls only itself.
     """
     text = without_odd_infinities(F.col("payload").cast("string"), MEASUREMENTS)
-    enclosed = messages.withColumn("_enclosed", parse_enclosed(text, _WIRE_TYPE))
+    enclosed = messages.withColumn("_enclosed", parse_enclosed(text, _WIRE_TYPE, "device_id"))
+    fields = sole_object(F.col("_enclosed"), "device_id")
     # Filters cannot be pushed through a generator, and so cannot make Spark parse a payload once per field.
-    unpacked = enclosed.select(*messages.columns, F.explode(F.array(sole_object(F.col("_enclosed")))).alias("_fields"))
+    unpacked = enclosed.select(*messages.columns, F.explode(F.array(fields)).alias("_fields"))
     return unpacked.select(*messages.columns, "_fields.*", F.col("_fields").isNotNull().alias("well_formed"))
 
 

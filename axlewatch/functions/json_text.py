@@ -10,21 +10,24 @@ _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "s"
 # The JSON type of a value by its first character, once strings carry their mark. The rest are numbers.
 _TYPE_BY_FIRST_CHARACTER = {_STRING_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
+# No sender can guess this, so no payload can close its wrapper early and hide what follows.
+_END_MARK = uuid4().hex[:16]
 
 
-def parse_enclosed(text: Column, object_type: str) -> Column:
-    """Parse ``[text, null]`` as an array of ``object_type``, for ``sole_object`` to unpack.
+def parse_enclosed(text: Column, object_type: str, text_field: str = _STRING_MARK) -> Column:
+    """Parse ``text`` and a closing mark as an array of ``object_type``, for ``sole_object`` to unpack.
 
     ``from_json`` stops at the end of the first object and ignores what follows. Inside an array it has
-    to read on, so trailing garbage and glued-together messages are seen to be malformed.
+    to read on, so trailing garbage and glued-together messages are seen to be malformed. The mark goes
+    into ``text_field``, which must be a text field of that type.
     """
-    enclosed = F.concat(F.lit("["), text, F.lit(",null]"))
+    enclosed = F.concat(F.lit("["), text, F.lit(f',{{"{text_field}":"{_END_MARK}"}}]'))
     return F.from_json(enclosed, f"array<{object_type}>", {"allowSingleQuotes": "false"})
 
 
-def sole_object(enclosed: Column) -> Column:
+def sole_object(enclosed: Column, text_field: str = _STRING_MARK) -> Column:
     """The object that ``parse_enclosed`` read, or null unless the text was exactly one JSON object."""
-    return F.when((F.size(enclosed) == 2) & F.get(enclosed, 1).isNull(), F.get(enclosed, 0))
+    return F.when(F.get(enclosed, 1)[text_field] == _END_MARK, F.get(enclosed, 0))
 
 
 def without_odd_infinities(text: Column, number_fields: Sequence[str]) -> Column:
@@ -39,7 +42,7 @@ def json_shape(text: Column) -> Column:
 
     The value is followed by a field that no sender can guess, so that trailing garbage changes the shape.
     """
-    enclosed = F.concat(F.lit('{"value":'), text, F.lit(f',"end_{uuid4().hex[:8]}":0}}'))
+    enclosed = F.concat(F.lit('{"value":'), text, F.lit(f',"end_{_END_MARK}":0}}'))
     return F.schema_of_variant(F.try_parse_json(enclosed))
 
 

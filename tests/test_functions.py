@@ -125,3 +125,12 @@ def test_the_first_broken_check_is_the_reason(spark, values, is_valid, reason):
         DEFAULT_BOUNDS.is_valid().alias("is_valid"), DEFAULT_BOUNDS.reject_reason().alias("reason")
     )
     assert vars(records(judged)[0]) == {"is_valid": is_valid, "reason": reason}
+
+
+def test_no_text_after_a_complete_object_can_hide(spark):
+    # The corrupted payloads are made up for the test.
+    tails = ["", " \n", ",null]", ",null] garbage", ",{}]", ',{"device_id":"x"}] garbage', "]", ",null"]
+    rows = [(tail, NOON, f'{{"device_id": "a"}}{tail}'.encode()) for tail in tails]
+    messages = frame(spark, rows, "tail string, broker_ts timestamp, payload binary")
+    assert_rows(parse_messages(messages).where("well_formed OR device_id IS NOT NULL").select("tail"), [("",), (" \n",)])
+    assert_rows(profile_fields(messages).select("field_name", "messages"), [("device_id", 2)])
