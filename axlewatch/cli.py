@@ -24,7 +24,7 @@ from axlewatch.session import build_session
 from axlewatch.sources.landing import LandingArea
 from axlewatch.sources.messages import MessageFolder, MessageLog, Topic
 from axlewatch.sources.recording import Recording
-from axlewatch.storage.streams import QueryGroup
+from axlewatch.storage.streams import ProgressTotals, QueryGroup
 from axlewatch.streaming.monitors import MONITORS, reset_monitors, watch
 
 Arguments = argparse.Namespace
@@ -59,8 +59,8 @@ def _wait(run: QueryGroup, continuous: bool) -> None:
     run.wait(stop_request)
 
 
-def _print_progress(run: QueryGroup) -> None:
-    for table, input_rows, late_rows, watermark in run.progress():
+def _print_progress(totals: ProgressTotals) -> None:
+    for table, (input_rows, late_rows, watermark) in totals.by_table.items():
         lateness = f", {late_rows} late, watermark at {watermark.isoformat()}" if watermark else ""
         print(f"{table}: {input_rows} rows read{lateness}")
 
@@ -78,9 +78,10 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
         interval=args.interval,
         summary_interval=args.summary_interval,
     )
-    run = refresh(spark, settings)
-    _wait(run, args.continuous)
-    _print_progress(run)
+    with ProgressTotals(spark) as totals:
+        run = refresh(spark, settings)
+        _wait(run, args.continuous)
+    _print_progress(totals)
     run.warehouse.rule_totals().where(F.col("run_id") == run.warehouse.run_id).show(truncate=False)
     run.warehouse.inventory().show(truncate=False)
 
@@ -89,9 +90,9 @@ def _watch(spark: SparkSession, args: Arguments) -> None:
     """Update the live monitors from the tables."""
     every = args.interval if args.continuous else None
     landing = LandingArea(spark, args.landing, args.hand_edited)
-    run = watch(_warehouse(spark, args), landing, args.only, _bounds(args), every)
-    _wait(run, args.continuous)
-    _print_progress(run)
+    with ProgressTotals(spark) as totals:
+        _wait(watch(_warehouse(spark, args), landing, args.only, _bounds(args), every), args.continuous)
+    _print_progress(totals)
 
 
 def _rebuild(spark: SparkSession, args: Arguments) -> None:

@@ -1,27 +1,36 @@
 """Stateful operators on streams, with their state bounded by an event-time watermark."""
 
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import MAXYEAR, MINYEAR, UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from axlewatch.functions.clock import interval_text, micros
 
 # Spark starts every watermark at 1970, and so would drop as late, even in the first batch, the readings of
-# a device whose clock was never set. Such times are lifted past 1970 by whole multiples of this span.
-_LIFT_STEP = timedelta(days=365)
+# a device whose clock was never set. Streams therefore run ahead by five whole cycles of the calendar.
+_YEARS_AHEAD = 2000
+_MICROS_AHEAD = micros(datetime(1 + _YEARS_AHEAD, 1, 1) - datetime(1, 1, 1))
 
 
-def _with_clock(stream: DataFrame, time: str, delay: timedelta, earliest_micros: int) -> DataFrame:
-    """Add the watermarked ``_clock``: ``time`` plus ``_lift``, which is 0 from ``earliest_micros`` on."""
-    instant = F.unix_micros(time)
-    shortfall = F.least(instant - earliest_micros, F.lit(0))
-    lifted = stream.withColumn("_lift", F.pmod(shortfall, F.lit(micros(_LIFT_STEP))) - shortfall)
-    clocked = lifted.withColumn("_clock", F.timestamp_micros(instant + F.col("_lift")))
+def _with_clock(stream: DataFrame, time: str, delay: timedelta) -> DataFrame:
+    """Add the watermarked ``_clock``, which is ``_MICROS_AHEAD`` of ``time``."""
+    clocked = stream.withColumn("_clock", F.timestamp_micros(F.unix_micros(time) + _MICROS_AHEAD))
     return clocked.withWatermark("_clock", interval_text(delay))
 
 
+def watermark_of(batch: StreamingQueryProgress | None) -> datetime | None:
+    """The event time up to which a micro-batch of these operators was complete; None until a row has moved it."""
+    if not batch or "watermark" not in batch.eventTime:
+        return None
+    year, _, rest = batch.eventTime["watermark"].partition("-")
+    if (year := int(year) - _YEARS_AHEAD) > MAXYEAR:
+        return datetime.max.replace(tzinfo=UTC)
+    return datetime.fromisoformat(f"{year:04d}-{rest}") if year >= MINYEAR else None
+
+
 def first_arrivals(
     stream: DataFrame, keys: Sequence[str], time: str, order: Sequence[str], delay: timedelta
 ) -> DataFrame:
@@ -34,7 +43,7 @@ def first_arrivals(
     This aggregates instead, and passes a key on only in the micro-batch that saw it for the first time.
     """
     values = [name for name in stream.columns if name not in keys and name not in order]
-    clocked = _with_clock(stream, time, delay, earliest_micros=1).withColumn("_batch", F.current_timestamp())
+    clocked = _with_clock(stream, time, delay).withColumn("_batch", F.current_timestamp())
     arrivals = clocked.groupBy("_clock", *keys).agg(
         F.min(F.struct(*order, *values)).alias("first"), (F.min("_batch") == F.max("_batch")).alias("is_new")
     )
@@ -54,13 +63,13 @@ def closed_windows(
     A stream gives each window once, when the greatest time seen is ``delay`` past its end. A table gives
     all windows. ``window`` is ``fixed_windows`` or ``sessions``.
     """
-    clocked = _with_clock(rows, time, delay, earliest_micros=0)
-    grouped = clocked.groupBy(window("_clock").alias("_window"), "_lift", *keys).agg(*aggregates)
+    clocked = _with_clock(rows, time, delay)
+    grouped = clocked.groupBy(window("_clock").alias("_window"), *keys).agg(*aggregates)
     bounds = [
-        F.timestamp_micros(F.unix_micros(f"_window.{edge}") - F.col("_lift")).alias(f"window_{edge}")
+        F.timestamp_micros(F.unix_micros(f"_window.{edge}") - _MICROS_AHEAD).alias(f"window_{edge}")
         for edge in ("start", "end")
     ]
-    return grouped.select(*bounds, *grouped.columns[2:])
+    return grouped.select(*bounds, *grouped.columns[1:])
 
 
 def fixed_windows(length: timedelta, step: timedelta | None = None) -> Callable[[str], Column]:
@@ -80,9 +89,9 @@ def silences(
 
     A row is given once the watermark is strictly past its time plus ``gap``, whether or not its key returns.
     """
-    clocked = _with_clock(stream, time, delay, earliest_micros=0)
+    clocked = _with_clock(stream, time, delay)
     # A session closes when the watermark reaches its end. One microsecond later is "strictly past".
     nudged = F.timestamp_micros(F.unix_micros("_clock") + 1)
-    ticks = clocked.select(*stream.columns, "_lift", nudged.alias("_tick", metadata=clocked.schema["_clock"].metadata))
-    grouped = ticks.groupBy(sessions(gap)("_tick"), "_lift", *keys)
+    ticks = clocked.select(*stream.columns, nudged.alias("_tick", metadata=clocked.schema["_clock"].metadata))
+    grouped = ticks.groupBy(sessions(gap)("_tick"), *keys)
     return grouped.agg(F.max(F.struct(time, *columns)).alias("last")).select(*keys, "last.*")

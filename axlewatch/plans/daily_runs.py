@@ -8,11 +8,12 @@ from axlewatch.fleet.dimensions import DRIVERS, VEHICLES
 from axlewatch.fleet.readings import parse_messages
 from axlewatch.functions.clock import utc_date
 from axlewatch.operators.joins import enrich
+from axlewatch.operators.watermarked import watermark_of
 from axlewatch.plans import flows
 from axlewatch.plans.warehouse import FleetWarehouse
 from axlewatch.sources.recording import Recording
 from axlewatch.sources.replay import DailyReplay
-from axlewatch.storage.streams import Progress, QueryGroup, finish
+from axlewatch.storage.streams import QueryGroup, finish
 
 _RUN_SCHEMA = pa.schema({"run_date": pa.date32(), "watermark": pa.timestamp("us", "UTC")})
 _ALERT_COLUMNS = (
@@ -34,7 +35,7 @@ def clean_daily(warehouse: FleetWarehouse, messages: DataFrame) -> DataFrame:
         runs.append({"run_date": day, "watermark": watermark})
         cleaning = flows.start_cleaning(warehouse.next_run(day.isoformat()), parsed)
         finish(cleaning)
-        watermark = Progress.of(cleaning).watermark
+        watermark = watermark_of(cleaning.lastProgress)
     return warehouse.spark.createDataFrame(pa.Table.from_pylist(runs, _RUN_SCHEMA))
 
 

@@ -4,15 +4,17 @@ from collections import deque
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
-from threading import Event
+from threading import Condition, Event
 from typing import NamedTuple, Self
 
 from pyspark.sql import SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import QueryProgressEvent, QueryStartedEvent, QueryTerminatedEvent
 
-from axlewatch.functions.clock import EPOCH
+from axlewatch.operators.watermarked import watermark_of
 
 _POLL_SECONDS = 1
+_EVENT_PATIENCE_SECONDS = 30
 
 _SPARK_STREAMING = "org.apache.spark.sql.execution.streaming"
 
@@ -62,28 +64,46 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 class Progress(NamedTuple):
-    """What a query did in the micro-batches that Spark remembers, by default the last hundred.
-
-    ``late_rows`` is counted after copies have been merged. ``watermark`` is None until an event time moves it.
-    """
-
-    table: str
-    input_rows: int
-    late_rows: int
-    watermark: datetime | None
-
-    @classmethod
-    def of(cls, query: StreamingQuery) -> Self:
-        """The progress of a query that is running or has ended."""
-        batches = query.recentProgress
-        text = batches and batches[-1].eventTime.get("watermark")
-        watermark = datetime.fromisoformat(text) if text else EPOCH
-        return cls(
-            query.name,
-            sum(batch.numInputRows for batch in batches),
-            sum(state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators),
-            watermark if watermark > EPOCH else None,
-        )
+    """What the queries of one table did. ``late_rows`` is counted after copies have been merged."""
+
+    input_rows: int = 0
+    late_rows: int = 0
+    watermark: datetime | None = None
+
+
+class ProgressTotals(StreamingQueryListener):
+    """Sums all micro-batches of the queries that start and end within a ``with`` block, into ``by_table``."""
+
+    def __init__(self, spark: SparkSession):
+        self.by_table: dict[str, Progress] = {}
+        self._streams, self._running, self._changed = spark.streams, set(), Condition()
+
+    def __enter__(self) -> Self:
+        self._streams.addListener(self)
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        # Events arrive in order but on another thread, so the sums are complete once every end has been heard of.
+        with self._changed:
+            self._changed.wait_for(lambda: not self._running, _EVENT_PATIENCE_SECONDS)
+        self._streams.removeListener(self)
+
+    def onQueryStarted(self, event: QueryStartedEvent) -> None:
+        with self._changed:
+            self._running.add(event.runId)
+            self.by_table.setdefault(event.name, Progress())
+
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        batch = event.progress
+        if batch.runId in self._running:
+            rows, late_rows, _ = self.by_table[batch.name]
+            late_rows += sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+            self.by_table[batch.name] = Progress(rows + batch.numInputRows, late_rows, watermark_of(batch))
+
+    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
+        with self._changed:
+            self._running.discard(event.runId)
+            self._changed.notify_all()
 
 
 class QueryGroup:
@@ -120,10 +140,6 @@ class QueryGroup:
         for query in self.queries:
             query.processAllAvailable()
 
-    def progress(self) -> list[Progress]:
-        """The ``Progress`` of each query."""
-        return list(map(Progress.of, self.queries))
-
     def stop(self) -> None:
         """Stop every query. A batch that is cut off is repeated at the next start."""
         for query in self.queries:

@@ -10,7 +10,14 @@ from axlewatch.storage.tables import StreamTable
 from axlewatch.streaming.alerts import LeadUps, Notifications
 from axlewatch.streaming.latest_state import LatestState
 from axlewatch.streaming.validate_first import StrictCleaning
-from axlewatch.streaming.windows import depot_health, failure_windows, finished_trips, offline_events
+from axlewatch.streaming.windows import (
+    OFFLINE_EVENTS,
+    TRIPS,
+    depot_health,
+    failure_windows,
+    finished_trips,
+    offline_events,
+)
 from tests.support import Broker, assert_rows, at, reading, readings_frame, vehicles_frame
 
 
@@ -51,6 +58,14 @@ def test_a_silence_is_reported_once_the_watermark_is_strictly_past_it(warehouse,
         assert_rows(run(offline_events(warehouse.clean.read_stream())), [("a", at(0), at(30), 7.0)])
 
 
+def test_a_trip_goes_on_across_the_start_of_1970(warehouse, arrive):
+    before, after = datetime(1969, 12, 31, 23, 59), datetime(1970, 1, 1, 0, 1)
+    arrive(reading("unset", before), reading("unset", after), reading("b", at(0)))
+    readings = warehouse.clean.read_stream()
+    assert_rows(TRIPS.run(warehouse, readings).select("start_ts", "end_ts"), [(before, after)])
+    assert_rows(OFFLINE_EVENTS.run(warehouse, readings).select("last_ts"), [(after,)])
+
+
 def test_an_unlisted_device_closes_depot_windows_without_counting_in_them(spark, warehouse, arrive, run):
     vehicles = vehicles_frame(spark, {"device_id": "a", "depot": None})
     arrive(_hot("a", at(1)))

@@ -12,7 +12,7 @@ from axlewatch.plans import flows
 from axlewatch.plans.refresh import RefreshSettings, rebuild, refresh
 from axlewatch.sources.landing import LandingArea
 from axlewatch.sources.recording import SCHEMAS
-from axlewatch.storage.streams import Progress
+from axlewatch.storage.streams import Progress, ProgressTotals
 from axlewatch.storage.tables import AppendTable
 from tests.support import NOON, Broker, assert_rows, at, frame, reading, records, tuples, vehicles_frame
 
@@ -62,9 +62,10 @@ def test_a_restart_keeps_duplicate_memory_watermarks_and_open_windows(spark, set
     broker.send(late, just_in_time, reading("a", at(30), speed=1.0), reading("a", at(31)), reading("a", at(55)))
     # Under other schema names the catalog knows nothing of the first run, as after a restart.
     restarted = replace(settings, schema_prefix=f"{settings.schema_prefix}again_")
-    run = refresh(spark, restarted)
-    second = run.warehouse
-    assert Progress(second.clean.catalog_name, 5, 1, at(45).replace(tzinfo=UTC)) in run.progress()
+    forgetful = replace(restarted, stream_settings={"spark.sql.streaming.numRecentProgressUpdates": "1"})
+    with ProgressTotals(spark) as totals:
+        second = refresh(spark, forgetful).warehouse
+    assert totals.by_table[second.clean.catalog_name] == Progress(5, 1, at(45).replace(tzinfo=UTC))
     assert_rows(
         second.health.read().select("window_start", "device_id", "avg_engine_temp", "avg_speed", "reading_count"),
         [(at(20), "a", 90.0, 50.0, 1), (at(20), "b", 120.0, 50.0, 1), (at(30), "a", 105.0, 50.0, 2)],
