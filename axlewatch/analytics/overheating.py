@@ -20,7 +20,10 @@ def alerts_on_record(readings: DataFrame, vehicles: DataFrame, drivers: DataFram
     """Alerts by the limit, depot, driver and name that had been uploaded when each reading was taken."""
     limits = vehicles.select("device_id", *UPLOAD_ORDER, "max_safe_temp", "depot", "driver_id")
     names = drivers.select("driver_id", *UPLOAD_ORDER, F.col("name").alias("driver_name"))
-    judged = as_of_join(readings.select("device_id", "ts", "engine_temp"), limits, "device_id", "ts", UPLOAD_ORDER)
+    # Most readings are within even the lowest limit that their device ever had, and need no look at its history.
+    lowest = limits.groupBy("device_id").agg(F.min("max_safe_temp").alias("max_safe_temp"))
+    suspects = enrich(readings, lowest, ["device_id"], "ts").where(is_overheating())
+    judged = as_of_join(suspects.select("device_id", "ts", "engine_temp"), limits, "device_id", "ts", UPLOAD_ORDER)
     return as_of_join(judged.where(is_overheating()), names, "driver_id", "ts", UPLOAD_ORDER)
 
 

@@ -10,7 +10,6 @@ from axlewatch.operators.totals import max_of
 from axlewatch.storage.scratch import materialize
 
 SALTS = 16
-SHORT_HISTORY = 64
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -43,33 +42,19 @@ def enrich(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def as_of_join(
-    facts: DataFrame,
-    history: DataFrame,
-    key: str,
-    time: str,
-    order: Sequence[str],
-    short_history: int = SHORT_HISTORY,
-) -> DataFrame:
+def as_of_join(facts: DataFrame, history: DataFrame, key: str, time: str, order: Sequence[str]) -> DataFrame:
     """Give each fact the columns of the ``history`` row of its ``key`` that was in force at its ``time``.
 
     That is the greatest row by ``order`` among those whose first ``order`` column, a timestamp, is at or
     before ``time``. Without such a row the columns are null. Times must not be null.
 
-    While no key has more than ``short_history`` rows, facts search their key's whole history. Beyond
-    that, facts and history are merged into one timeline, whose cost does not grow with their product.
+    Facts and history are merged into one sliced timeline, whose cost does not grow with their product.
     """
     values = [name for name in history.columns if name != key and name not in order]
-    entries = history.where(F.col(key).isNotNull()).select(key, F.struct(*order, *values).alias("_entry"))
-    since = order[0]
-    if entries.groupBy(key).count().where(F.col("count") > short_history).isEmpty():
-        histories = entries.groupBy(key).agg(F.collect_list("_entry").alias("_entries"))
-        known = F.filter("_entries", lambda entry: entry[since] <= F.col(time))
-        matched = enrich(facts, histories, [key], time, "left").withColumn("_in_force", F.array_max(known))
-    else:
-        changes = entries.withColumn(time, F.col("_entry")[since])
-        timeline = materialize(facts.unionByName(changes, allowMissingColumns=True))
-        is_fact = F.col("_entry").isNull()
-        series = Series([key], F.struct(time, is_fact), Series.in_time([key], time).slice_of)
-        matched = with_running(timeline, series, {"_in_force": max_of("_entry")}).where(is_fact)
+    entry = F.struct(*order, *values).alias("_entry")
+    changes = history.where(F.col(key).isNotNull()).select(key, F.col(order[0]).alias(time), entry)
+    timeline = materialize(facts.unionByName(changes, allowMissingColumns=True))
+    is_fact = F.col("_entry").isNull()
+    series = Series([key], F.struct(time, is_fact), Series.in_time([key], time).slice_of)
+    matched = with_running(timeline, series, {"_in_force": max_of("_entry")}).where(is_fact)
     return matched.select(*facts.columns, *[F.col("_in_force")[name].alias(name) for name in values])

@@ -2,73 +2,46 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from axlewatch.functions.clock import floor_div, micros
-from axlewatch.operators.joins import enrich
-from axlewatch.operators.sequences import Series, with_running
+from axlewatch.functions.logic import is_true
+from axlewatch.operators.sequences import Series, with_previous, with_running
 from axlewatch.operators.totals import min_of
 from axlewatch.storage.scratch import materialize, materialize_counting
 
-EVENTS_PER_TASK = 100_000
 
-
-def throttle(
-    events: DataFrame, key: str, time: str, wait: timedelta, events_per_task: int = EVENTS_PER_TASK
-) -> DataFrame:
+def throttle(events: DataFrame, key: str, time: str, wait: timedelta) -> DataFrame:
     """Pass each key's first event, and then each one at least ``wait`` after the last that passed.
 
-    Keys and times are not null, and times are unique within a key. Whether an event passes depends on
-    all events before it. A key with up to ``events_per_task`` events is walked through in one task;
-    busier keys get the same answer in parallel. ``events`` is read more than once.
-    """
-    timed = events.withColumn("_at", F.unix_micros(time))
-    sizes = events.groupBy(key).agg(F.count("*").alias("_events"))
-    busy_keys, busy = materialize_counting(sizes.where(F.col("_events") > events_per_task))
-    if not busy:
-        return _walk(timed, key, micros(wait)).select(events.columns)
-    sized = enrich(timed, busy_keys, [key], time, "left")
-    quiet = _walk(sized.where(F.col("_events").isNull()), key, micros(wait))
-    loud = _leap(sized.where(F.col("_events").isNotNull()), key, micros(wait))
-    return quiet.unionByName(loud).select(events.columns)
-
-
-def _walk(events: DataFrame, key: str, wait: int) -> DataFrame:
-    def admit(passed: Column, event: Column) -> Column:
-        is_due = event["_at"] - F.element_at(passed, -1)["_at"] >= wait
-        return F.when(is_due, F.concat(passed, F.array(event))).otherwise(passed)
-
-    values = [name for name in events.columns if name not in (key, "_at")]
-    queues = events.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("_at", *values))).alias("queue"))
-    return queues.select(key, F.inline(F.aggregate("queue", F.slice("queue", 1, 1), admit)))
-
-
-def _leap(events: DataFrame, key: str, wait: int) -> DataFrame:
-    """Follow the chain from each key's first event by pointer doubling.
-
-    Every event points to the one that would pass next after it. Each step doubles both the reach of
-    the pointers and the known part of the chain, so a year of 10-minute waits takes 16 steps.
+    Keys and times are not null, and times are unique within a key. An event that follows a pause of ``wait``
+    passes whatever went before, and opens a chain. Every event points to the one that would pass next after it.
+    Each step doubles both the reach of the pointers and the known part of every chain, so a year without a
+    pause takes 16 steps of 10-minute waits, and no task ever holds a whole key.
     """
-    times = events.select(key, "_at")
-    pointers = materialize(_successors(times, key, wait))
-    chain = materialize(times.groupBy(key).agg(F.min("_at").alias("_at")))
-    while True:
-        onward = chain.join(pointers, [key, "_at"]).select(key, F.col("_next").alias("_at"))
-        reached, count = materialize_counting(onward)
-        if not count:
-            return events.join(chain, [key, "_at"], "left_semi")
-        chain = chain.unionByName(reached)
-        second_hop = pointers.select(key, F.col("_at").alias("_next"), F.col("_next").alias("_after_next"))
-        doubled = pointers.join(second_hop, [key, "_next"])
-        pointers = materialize(doubled.select(key, "_at", F.col("_after_next").alias("_next")))
+    series = Series.in_time([key], time, wait)
+    linked = with_previous(events.withColumn("_at", series.position), series, ["_at"])
+    opens = ~is_true(F.col("_at") - F.col("previous._at") < micros(wait))
+    marked = materialize(linked.withColumn("_opens", opens).drop("previous"))
+
+    chains = marked.where("_opens").select(key, "_at")
+    pointers, remaining = materialize_counting(_successors(marked.select(key, "_at", "_opens"), key, micros(wait)))
+    while remaining:
+        onward = chains.join(pointers, [key, "_at"]).select(key, F.col("_next").alias("_at"))
+        chains = chains.unionByName(materialize(onward))
+        second_hop = pointers.toDF(key, "_next", "_after_next")
+        doubled = pointers.join(second_hop, [key, "_next"]).select(key, "_at", F.col("_after_next").alias("_next"))
+        pointers, remaining = materialize_counting(doubled)
+    return marked.join(chains, [key, "_at"], "left_semi").select(events.columns)
 
 
 def _successors(times: DataFrame, key: str, wait: int) -> DataFrame:
-    """For each time ``_at`` that has one, ``_next``: its key's first time that is at least ``wait`` later."""
+    """For each time ``_at`` that has one, ``_next``: the first time of its chain that is at least ``wait`` later."""
     doubled = times.withColumn("_is_probe", F.explode(F.array(F.lit(False), F.lit(True))))
     is_probe = F.col("_is_probe")
     backwards = -(F.col("_at") + F.when(is_probe, wait).otherwise(0))
     series = Series([key], F.struct(backwards, is_probe), floor_div(backwards, wait))
-    found = with_running(doubled, series, {"_next": min_of(F.when(~is_probe, F.col("_at")))})
-    return found.where(is_probe & F.col("_next").isNotNull()).select(key, "_at", "_next")
+    event = F.when(~is_probe, F.col("_at"))
+    found = with_running(doubled, series, {"_next": min_of(event), "_opener": min_of(F.when(F.col("_opens"), event))})
+    return found.where(is_probe & ~F.col("_next").eqNullSafe(F.col("_opener"))).select(key, "_at", "_next")

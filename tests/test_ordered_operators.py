@@ -110,17 +110,21 @@ def test_sliding_totals(rows, slide, options, is_in_frame):
     assert_rows(found, expected)
 
 
-@pytest.mark.parametrize("events_per_task", [1000, 50])
-def test_throttle_is_the_same_walked_or_leapt(rows, events_per_task):
+def test_throttle_equals_walking_through_the_events(rows):
     expected = []
     for row in ROWS:
         if not expected or expected[-1][0] != row[0] or row[1] - expected[-1][1] >= SPAN:
             expected.append(row)
-    assert_rows(throttle(rows, "key", "ts", SPAN, events_per_task), expected)
+    assert_rows(throttle(rows, "key", "ts", SPAN), expected)
 
 
-@pytest.mark.parametrize("short_history", [1000, 2])
-def test_as_of_join_is_the_same_for_short_and_long_histories(spark, short_history):
+def test_throttle_follows_one_unbroken_chain_of_a_hundred_thousand_waits(spark):
+    events = spark.range(200_000).select(F.lit("hot").alias("key"), "id", F.timestamp_seconds("id").alias("ts"))
+    passed = throttle(events, "key", "ts", timedelta(seconds=2))
+    assert_rows(passed.groupBy(F.col("id") % 2).count(), [(0, 100_000)])
+
+
+def test_as_of_join_equals_searching_the_whole_history(spark):
     changes = [(key, ts, number, value) for number, (key, ts, value) in enumerate(ROWS[5::7] + ROWS[5::21])]
     changes.append((None, ROWS[0][1], 999, 1))
     facts = [(key, ts) for key, ts, _ in ROWS] + [(None, ROWS[9][1]), ("unknown", ROWS[9][1])]
@@ -130,9 +134,7 @@ def test_as_of_join_is_the_same_for_short_and_long_histories(spark, short_histor
         return max(known)[2] if known else None
 
     history = frame(spark, changes, "key string, since timestamp, line bigint, value bigint")
-    found = as_of_join(
-        frame(spark, facts, "key string, ts timestamp"), history, "key", "ts", ["since", "line"], short_history
-    )
+    found = as_of_join(frame(spark, facts, "key string, ts timestamp"), history, "key", "ts", ["since", "line"])
     assert_rows(found, [(*fact, in_force(*fact)) for fact in facts])
 
 
