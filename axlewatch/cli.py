@@ -12,7 +12,7 @@ from threading import Event
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from axlewatch.fleet.dimensions import DRIVERS, VEHICLES
+from axlewatch.fleet.dimensions import LISTS
 from axlewatch.fleet.rules import DEFAULT_BOUNDS, Bounds
 from axlewatch.jobs import all_jobs, with_times
 from axlewatch.plans.backfill import merge_archive, recover_from_raw
@@ -73,7 +73,7 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
         args.target,
         args.schema_prefix,
         bounds=_bounds(args),
-        hand_edited=args.hand_edited,
+        latest_lines=args.latest_lines,
         continuous=args.continuous,
         interval=args.interval,
         summary_interval=args.summary_interval,
@@ -89,7 +89,7 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
 def _watch(spark: SparkSession, args: Arguments) -> None:
     """Update the live monitors from the tables."""
     every = args.interval if args.continuous else None
-    landing = LandingArea(spark, args.landing, args.hand_edited)
+    landing = LandingArea(spark, args.landing)
     with ProgressTotals(spark) as totals:
         _wait(watch(_warehouse(spark, args), landing, args.only, _bounds(args), every), args.continuous)
     _print_progress(totals)
@@ -127,7 +127,7 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
 
 def _export(spark: SparkSession, args: Arguments) -> None:
     """Write a recording's vehicle and driver lists as CSV files."""
-    for dimension in (VEHICLES, DRIVERS):
+    for dimension in LISTS:
         LandingArea(spark, args.landing).export(dimension, Recording(spark, args.recording).table(dimension.name))
 
 
@@ -166,7 +166,7 @@ def _option_groups() -> dict[str, argparse.ArgumentParser]:
     for name, default in (("--speed", DEFAULT_BOUNDS.speed), ("--engine-temp", DEFAULT_BOUNDS.engine_temp)):
         option("bounds", name, "valid range", nargs=2, type=float, default=default, metavar=("LOW", "HIGH"))
     option("bounds", "--validate-first", "validate strictly, and before deduplicating", action="store_true")
-    option("streams", "--hand-edited", "match each CSV file's columns by name", action="store_true")
+    option("lines", "--latest-lines", "use only the latest line of each vehicle and driver", action="store_true")
     option("streams", "--continuous", "keep running until interrupted", action="store_true")
     option("streams", "--interval", "seconds between micro-batches", type=_seconds, default=RefreshSettings.interval)
     option("since", "--since", "use only the messages that the broker took from this time on", type=_instant)
@@ -184,7 +184,7 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    command("refresh", _refresh, "messages", "landing", "target", "bounds", "streams").add_argument(
+    command("refresh", _refresh, "messages", "landing", "target", "bounds", "lines", "streams").add_argument(
         "--summary-interval", type=_seconds, default=RefreshSettings.summary_interval, help="seconds between summaries"
     )
     command("watch", _watch, "landing", "target", "bounds", "streams").add_argument(

@@ -35,10 +35,10 @@ class Dimension:
         """The list's one rule: a line without a key is dropped."""
         return [Expectation(f"has_{self.key}", F.col(self.key).isNotNull(), "drop")]
 
-    def as_loaded(self, lines: DataFrame) -> DataFrame:
-        """Uploaded ``lines`` as a CSV load gives them: only the list's own columns, and empty text as null."""
+    def as_loaded(self, lines: DataFrame, *extra: Column) -> DataFrame:
+        """Uploaded ``lines`` as a CSV load gives them: the list's own and the ``extra`` columns, empty text as null."""
         texts = [name for name, type_name in self.types.items() if type_name == "string"]
-        return lines.select(self.columns).replace("", None, texts)
+        return lines.select(*self.columns, *extra).replace("", None, texts)
 
     def current(self, lines: DataFrame) -> DataFrame:
         """The most recently uploaded line of each key."""
@@ -65,6 +65,7 @@ DRIVERS = Dimension(
     "driver_id",
     {"driver_id": "string", "name": "string", "license_category": "string", "hired_date": "date"},
 )
+LISTS = (VEHICLES, DRIVERS)
 
 
 def current_vehicles(vehicles: DataFrame, *attributes: str) -> DataFrame:

@@ -26,6 +26,11 @@ def split_records(text: Column) -> Column:
     return F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
 
 
+def first_record(text: Column) -> Column:
+    """The first of ``split_records``, found without reading the others; empty if there is none."""
+    return F.regexp_extract(text, rf"\A(?:\r?\n)*+{_RECORD}", 1)
+
+
 def split_fields(record: Column) -> Column:
     """The fields of a record, unquoted and untrimmed."""
 

@@ -5,7 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from axlewatch.functions.csv_text import TYPE_PATTERNS, split_fields, split_records, typed_value
+from axlewatch.functions.csv_text import TYPE_PATTERNS, first_record, split_fields, split_records, typed_value
+
+
+def header_names() -> Column:
+    """The fields of the header in a file's ``csv_text``."""
+    return split_fields(first_record(F.col("csv_text")))
 
 
 def file_records(files: DataFrame, *columns: str) -> DataFrame:
@@ -39,26 +44,29 @@ def infer_column_types(files: DataFrame) -> DataFrame:
 
 
 def read_by_header(files: DataFrame, types: Mapping[str, str], *columns: str) -> DataFrame:
-    """Each record of ``files``, with the file's ``columns`` and with the columns in ``types`` matched by name.
+    """Each record of ``files``: the file's ``columns``, ``record_no``, and the ``line`` of ``types``, matched by name.
 
-    Nothing is thrown away: a value that lies beyond the header, is in an unknown or repeated column, or
-    does not have its column's type goes into ``rescued_values``, with its position and column name.
+    Nothing is thrown away: a value that is in an unknown column or does not have its column's type goes into
+    ``rescued_values``, with its position and column name. So does one that lies beyond the header or under an
+    empty or repeated name, without a column name.
     """
 
     def describe(value: Column, index: Column) -> Column:
-        return F.struct(index.alias("position"), F.get("names", index).alias("column"), value.alias("value"))
+        name = F.get("names", index)
+        column = F.when((name != "") & (F.array_position("names", name) == index + 1), name)
+        return F.struct(index.alias("position"), column.alias("column"), value.alias("value"))
 
     indexes = {name: F.array_position("names", name).cast("int") - 1 for name in types}
     records = file_records(files, *columns).where(F.col("record_no") > 0)
     split = records.withColumn("fields", split_fields(F.col("record")))
-    line = [typed_value(F.get("fields", indexes[name]), kind).alias(name) for name, kind in types.items()]
+    line = F.struct(*[typed_value(F.get("fields", indexes[name]), kind).alias(name) for name, kind in types.items()])
     # Filters cannot be pushed through a generator, and so cannot make Spark split a record a second time.
-    typed = split.select(*columns, "names", "fields", F.inline(F.array(F.struct(*line))))
-    used = F.array(*[F.when(F.col(name).isNotNull(), index).otherwise(-1) for name, index in indexes.items()])
+    typed = split.select(*columns, "record_no", "names", "fields", F.explode(F.array(line)).alias("line"))
+    used = F.array(*[F.when(F.col("line")[name].isNotNull(), index).otherwise(-1) for name, index in indexes.items()])
     unplaced = F.filter(
         F.transform("fields", describe),
         lambda field: (field["value"] != "") & ~F.array_contains("used", field["position"]),
     )
     all_placed = F.size(F.array_remove("fields", "")) == F.size(F.array_remove("used", -1))
     rescued = F.when(all_placed, F.array()).otherwise(unplaced)
-    return typed.withColumn("used", used).select(*columns, *types, rescued.alias("rescued_values"))
+    return typed.withColumn("used", used).select(*columns, "record_no", "line", rescued.alias("rescued_values"))

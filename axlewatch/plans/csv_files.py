@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from axlewatch.fleet.dimensions import DRIVERS, VEHICLES, Dimension
+from axlewatch.fleet.dimensions import LISTS, VEHICLES, Dimension
 from axlewatch.operators.csv_records import file_records, infer_column_types, read_by_header
 from axlewatch.operators.dedup import first_per_key
 from axlewatch.operators.expectations import enforce
+from axlewatch.plans.list_loads import account_for_values, start_dimension
+from axlewatch.plans.warehouse import FleetWarehouse
 from axlewatch.sources.landing import LandingArea
 from axlewatch.sources.recording import Recording
+from axlewatch.sources.replay import DailyReplay
 from axlewatch.storage.scratch import fresh_folder
 from axlewatch.storage.streams import finish
 from axlewatch.storage.tables import AppendTable, Warehouse
@@ -42,7 +45,8 @@ class HandEditedList:
         return self.table.follow(own, load)
 
     def _records(self, files: DataFrame) -> DataFrame:
-        return enforce(read_by_header(files, self.dimension.types, "file_name"), self.dimension.expectations())
+        records = read_by_header(files, self.dimension.types, "file_name")
+        return enforce(records.select("file_name", "line.*", "rescued_values"), self.dimension.expectations())
 
 
 def export_dimensions_csv(spark: SparkSession, data_dir: str, exports: int = 2) -> DataFrame:
@@ -50,12 +54,12 @@ def export_dimensions_csv(spark: SparkSession, data_dir: str, exports: int = 2)
 
     The export runs ``exports`` times, as it would on a schedule; each run replaces the one before.
     """
-    recording, lists = Recording(spark, data_dir), (VEHICLES, DRIVERS)
+    recording = Recording(spark, data_dir)
     landing = LandingArea(spark, str(fresh_folder(spark, "landing")))
     for _ in range(exports):
-        for dimension in lists:
+        for dimension in LISTS:
             landing.export(dimension, recording.table(dimension.name))
-    files = reduce(DataFrame.unionByName, map(landing.read_texts, lists))
+    files = reduce(DataFrame.unionByName, map(landing.read_texts, LISTS))
     return file_records(files, "folder").where(F.col("record_no") > 0).select("folder", "header", "record")
 
 
@@ -69,3 +73,21 @@ def csv_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     edited = HandEditedList(Warehouse.fresh(spark), VEHICLES)
     finish(edited.start_loading(Recording(spark, data_dir).stream("landing_files")))
     return edited.table.read().withColumn("rescued", F.size("rescued_values") > 0).drop("rescued_values")
+
+
+def refresh_with_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the hand-edited uploads day by day as a refresh does, and count every value as stored or rescued.
+
+    As in a landing folder, an upload that reuses a name is not seen again.
+    """
+    warehouse = FleetWarehouse.fresh(spark)
+    firsts = first_per_key(Recording(spark, data_dir).uploads(), ["folder", "file_name"], ["landed_at", "file_id"])
+    replay = DailyReplay(firsts, "landed_at")
+
+    def load_lists(run: FleetWarehouse) -> None:
+        finish(*[start_dimension(run, each, replay.stream.where(F.col("folder") == each.name)) for each in LISTS])
+
+    load_lists(warehouse)
+    for day in replay.days():
+        load_lists(warehouse.next_run(day.isoformat()))
+    return reduce(DataFrame.unionByName, [account_for_values(warehouse, each) for each in LISTS])

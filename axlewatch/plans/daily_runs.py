@@ -4,12 +4,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from axlewatch.fleet.dimensions import DRIVERS, VEHICLES
+from axlewatch.fleet.dimensions import LISTS
 from axlewatch.fleet.readings import parse_messages
 from axlewatch.functions.clock import utc_date
 from axlewatch.operators.joins import enrich
 from axlewatch.operators.watermarked import watermark_of
 from axlewatch.plans import flows
+from axlewatch.plans.list_loads import append_dimension
 from axlewatch.plans.warehouse import FleetWarehouse
 from axlewatch.sources.recording import Recording
 from axlewatch.sources.replay import DailyReplay
@@ -78,9 +79,9 @@ def alerts_changing_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     landed, not_yet_loaded = utc_date("landed_at"), F.lit(True)
     for day in replay.days():
         with QueryGroup(flows.start_cleaning(warehouse, parsed)) as cleaning:
-            for dimension in (VEHICLES, DRIVERS):
+            for dimension in LISTS:
                 lines = recording.table(dimension.name).where(not_yet_loaded & (landed <= day))
-                flows.append_dimension(warehouse, dimension, lines, f"landed-{day}")
+                append_dimension(warehouse, dimension, lines, f"landed-{day}")
             cleaning.wait()
         finish(flows.start_alerts(warehouse, run_date=F.lit(day)))
         not_yet_loaded = landed > day

@@ -4,24 +4,24 @@ Without ``every`` a flow processes what has arrived and ends; with it, the flow
 for new input at that interval.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from axlewatch.fleet.dimensions import Dimension
+from axlewatch.fleet.dimensions import LISTS, VEHICLES
 from axlewatch.fleet.readings import BROKER_ORDER, READING_COLUMNS, READING_KEY, RESEND_DELAY, parse_messages, rejected
 from axlewatch.fleet.rules import DEFAULT_BOUNDS, Bounds
 from axlewatch.fleet.summaries import daily_summary, device_health, overheat_alerts
-from axlewatch.operators.expectations import Expectation, enforce, verdicts
+from axlewatch.operators.expectations import Expectation
 from axlewatch.operators.watermarked import first_arrivals
+from axlewatch.plans.list_loads import stored_lines
+from axlewatch.plans.rule_log import checked
 from axlewatch.plans.warehouse import FleetWarehouse
-from axlewatch.sources.landing import LandingArea
-from axlewatch.storage.tables import AppendTable, Table
+from axlewatch.storage.tables import AppendTable
 
 CLEAN_COLUMNS = (*READING_COLUMNS, "ingested_at")
 
@@ -61,39 +61,6 @@ def start_ingest(warehouse: FleetWarehouse, messages: DataFrame, every: timedelt
     return warehouse.raw.append_stream(stamped(texts.select(*_RAW_NAMES).withColumnsRenamed(_RAW_NAMES)), every)
 
 
-@contextmanager
-def checked(
-    warehouse: FleetWarehouse, table: Table, rows: DataFrame, rules: Sequence[Expectation], label: str
-) -> Iterator[DataFrame]:
-    """Give the block the ``rows`` that ``rules`` let through, to write to ``table``; then log the verdicts.
-
-    They are counted during the block's first write, and so cost no pass of their own. That write must not
-    shuffle them: a stage before a shuffle runs, and counts, a second time if an executor is lost.
-    """
-    counter = Observation()
-    yield enforce(rows.observe(counter, verdicts(rules).alias("verdicts")), rules)
-    counted = counter.get["verdicts"]
-    if not any(verdict.passed or verdict.failed for verdict in counted):
-        return
-    entries = [
-        F.struct(
-            F.lit(verdict.rule).alias("rule"),
-            F.lit(verdict.action).alias("action"),
-            F.lit(verdict.passed).cast("long").alias("passed"),
-            F.lit(verdict.failed).cast("long").alias("failed"),
-        )
-        for verdict in counted
-    ]
-    log = warehouse.spark.range(1, numPartitions=1).select(
-        F.lit(warehouse.run_id).alias("run_id"),
-        F.current_timestamp().alias("logged_at"),
-        F.lit(table.name).alias("table_name"),
-        F.lit(label).alias("batch_label"),
-        F.inline(F.array(*entries)),
-    )
-    warehouse.rule_log.append(log, f"{table.name}-{table.version()}-{label}")
-
-
 def _append_checked(
     warehouse: FleetWarehouse, table: AppendTable, rules: Sequence[Expectation], rows: DataFrame, label: str
 ) -> None:
@@ -123,35 +90,14 @@ def start_quarantine(
     return warehouse.quarantine.append_stream(rejects, every)
 
 
-def start_dimension(
-    warehouse: FleetWarehouse, dimension: Dimension, landing: LandingArea, every: timedelta | None = None
-) -> StreamingQuery:
-    """Append the new CSV files of a list. Its types are inferred by the first run and kept from then on."""
-    table = warehouse.dimension(dimension)
-    schema = table.read().schema if table.exists() else landing.infer_schema(dimension)
-
-    def write(records: DataFrame, label: str) -> None:
-        _append_checked(warehouse, table, dimension.expectations(), records.to(schema), label)
-        if landing.hand_edited:
-            source = F.lit(table.name).alias("table_name"), "file_name", F.col(dimension.key).alias("id")
-            warehouse.rescued.append(records.select(*source, F.inline("rescued_values")), f"{table.name}-{label}")
-
-    table.create(schema)
-    return table.follow(landing.read_stream(dimension, schema), write, every)
-
-
-def append_dimension(warehouse: FleetWarehouse, dimension: Dimension, lines: DataFrame, label: str) -> None:
-    """Append uploaded ``lines`` that are already in a table, exactly as loading their files would."""
-    table = warehouse.dimension(dimension)
-    _append_checked(warehouse, table, dimension.expectations(), dimension.as_loaded(lines), label)
-
-
 def start_health(warehouse: FleetWarehouse, every: timedelta | None = None) -> StreamingQuery:
     """Append each device's health windows as they close."""
     return warehouse.health.append_stream(device_health(warehouse.clean.read_stream()), every)
 
 
-def start_alerts(warehouse: FleetWarehouse, every: timedelta | None = None, **extra: Column) -> StreamingQuery:
+def start_alerts(
+    warehouse: FleetWarehouse, every: timedelta | None = None, latest_lines: bool = False, **extra: Column
+) -> StreamingQuery:
     """Append the alerts of new clean readings, with any ``extra`` columns. Alerts are never revised.
 
     The lists are read anew for each micro-batch. A plain join of the stream to them would keep the
@@ -159,17 +105,18 @@ def start_alerts(warehouse: FleetWarehouse, every: timedelta | None = None, **ex
     """
 
     def alerts_of(readings: DataFrame) -> DataFrame:
-        return overheat_alerts(readings, warehouse.vehicles.read(), warehouse.drivers.read()).withColumns(extra)
+        lists = [stored_lines(warehouse, dimension, latest_lines) for dimension in LISTS]
+        return overheat_alerts(readings, *lists).withColumns(extra)
 
     return warehouse.alerts.append_batches(warehouse.clean.read_stream(), alerts_of, every)
 
 
-def recompute_summary(warehouse: FleetWarehouse) -> None:
+def recompute_summary(warehouse: FleetWarehouse, latest_lines: bool = False) -> None:
     """Replace the daily summary as a whole, since a new vehicle line changes past days too."""
-    warehouse.summary.replace(daily_summary(warehouse.clean.read(), warehouse.vehicles.read()))
+    warehouse.summary.replace(daily_summary(warehouse.clean.read(), stored_lines(warehouse, VEHICLES, latest_lines)))
 
 
-def start_summary(warehouse: FleetWarehouse, every: timedelta) -> StreamingQuery:
+def start_summary(warehouse: FleetWarehouse, every: timedelta, latest_lines: bool = False) -> StreamingQuery:
     """Recompute the daily summary whenever the clean table or the vehicle list has grown."""
-    changes = [table.read_stream().select("device_id") for table in (warehouse.clean, warehouse.vehicles)]
-    return warehouse.summary.follow(DataFrame.union(*changes), lambda *_: recompute_summary(warehouse), every)
+    readings, lines = (table.read_stream().select("device_id") for table in (warehouse.clean, warehouse.vehicles))
+    return warehouse.summary.follow(readings.union(lines), lambda *_: recompute_summary(warehouse, latest_lines), every)

@@ -9,6 +9,7 @@ from axlewatch.fleet.dimensions import DRIVERS, VEHICLES, Dimension
 from axlewatch.fleet.readings import parse_messages
 from axlewatch.fleet.rules import DEFAULT_BOUNDS, Bounds
 from axlewatch.plans import flows
+from axlewatch.plans.list_loads import append_dimension
 from axlewatch.plans.refresh import rebuild
 from axlewatch.plans.warehouse import FleetWarehouse
 from axlewatch.sources.messages import Topic
@@ -34,7 +35,7 @@ def cleaned_warehouse(recording: Recording, *lists: Dimension) -> FleetWarehouse
     parsed = parse_messages(flows.stamped(recording.message_stream()))
     with QueryGroup(flows.start_cleaning(warehouse, parsed)) as cleaning:
         for dimension in lists:
-            flows.append_dimension(warehouse, dimension, recording.table(dimension.name), "recorded")
+            append_dimension(warehouse, dimension, recording.table(dimension.name), "recorded")
         cleaning.wait()
     return warehouse
 
@@ -107,7 +108,7 @@ def rebuild_with_new_rules(spark: SparkSession, data_dir: str, bounds: Bounds =
     """Build the tables under the usual bounds, rebuild them under ``bounds``, and return the new summary."""
     recording = Recording(spark, data_dir)
     warehouse = ingested_warehouse(recording)
-    flows.append_dimension(warehouse, VEHICLES, recording.vehicles(), "recorded")
+    append_dimension(warehouse, VEHICLES, recording.vehicles(), "recorded")
     rebuild(warehouse, DEFAULT_BOUNDS)
     rebuild(warehouse, bounds)
     return warehouse.summary.read()

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from axlewatch.fleet.dimensions import DRIVERS, VEHICLES
+from axlewatch.fleet.dimensions import LISTS
 from axlewatch.fleet.readings import BROKER_ORDER, parse_messages
 from axlewatch.operators.csv_records import read_by_header
 from axlewatch.operators.sequences import in_total_order
@@ -29,10 +29,10 @@ def record(warehouse: FleetWarehouse, landing: LandingArea, folder: str, since:
     # The number rises within each file, which is all that the order of lines with one landing time needs.
     number = F.monotonically_increasing_id()
     uploads = []
-    for dimension in (VEHICLES, DRIVERS):
+    for dimension in LISTS:
         files = landing.read_texts(dimension)
         lines = read_by_header(files, dimension.types, "landed_at")
-        recording.write(dimension.name, lines.withColumn("row_id", number))
+        recording.write(dimension.name, lines.select("line.*", "landed_at", number.alias("row_id")))
         uploads.append(files)
     recording.write("landing_files", reduce(DataFrame.unionByName, uploads).withColumn("file_id", number))
     return recording

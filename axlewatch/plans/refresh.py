@@ -9,9 +9,10 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from axlewatch.fleet.dimensions import DRIVERS, VEHICLES
+from axlewatch.fleet.dimensions import LISTS
 from axlewatch.fleet.rules import DEFAULT_BOUNDS, Bounds
 from axlewatch.plans import flows
+from axlewatch.plans.list_loads import start_dimension
 from axlewatch.plans.warehouse import FleetWarehouse
 from axlewatch.sources.landing import LandingArea
 from axlewatch.storage.streams import QueryGroup, finish
@@ -28,7 +29,7 @@ class MessageSource(Protocol):
 class RefreshSettings:
     """What a refresh reads, where it writes, and whether it keeps running.
 
-    ``hand_edited`` lets each CSV file have a header of its own; see ``LandingArea``.
+    With ``latest_lines`` alerts and the summary use only the latest line of each vehicle and driver, not all.
     ``interval`` and ``summary_interval`` apply to continuous running. The summary has its own because
     it reads the whole clean table each time. ``stream_settings`` are SQL settings for the streams alone.
     """
@@ -38,7 +39,7 @@ class RefreshSettings:
     target: str
     schema_prefix: str = ""
     bounds: Bounds = DEFAULT_BOUNDS
-    hand_edited: bool = False
+    latest_lines: bool = False
     continuous: bool = False
     interval: timedelta = timedelta(seconds=10)
     summary_interval: timedelta = timedelta(minutes=10)
@@ -61,7 +62,7 @@ def refresh(spark: SparkSession, settings: RefreshSettings) -> Refresh:
     stored with the tables, so a refresh that broke off anywhere can simply be run again.
     """
     warehouse = FleetWarehouse(spark, settings.target, settings.schema_prefix, settings.stream_settings)
-    landing = LandingArea(spark, settings.landing, settings.hand_edited)
+    landing = LandingArea(spark, settings.landing)
     every = settings.interval if settings.continuous else None
 
     def complete(*queries: StreamingQuery) -> None:
@@ -71,7 +72,7 @@ def refresh(spark: SparkSession, settings: RefreshSettings) -> Refresh:
     with ExitStack() as on_failure:
         run = on_failure.enter_context(Refresh(warehouse))
         ingest = run.add(flows.start_ingest(warehouse, settings.messages.read_stream(spark), every))
-        lists = [run.add(flows.start_dimension(warehouse, each, landing, every)) for each in (VEHICLES, DRIVERS)]
+        lists = [run.add(start_dimension(warehouse, each, landing.read_stream(each), every)) for each in LISTS]
         complete(ingest)
 
         parsed = flows.parsed_raw_stream(warehouse)
@@ -83,10 +84,10 @@ def refresh(spark: SparkSession, settings: RefreshSettings) -> Refresh:
             # An alert is not made up for later, so the lists must be in before the first reading is judged.
             QueryGroup(*lists).catch_up()
         run.add(flows.start_health(warehouse, every))
-        run.add(flows.start_alerts(warehouse, every))
-        flows.recompute_summary(warehouse)
+        run.add(flows.start_alerts(warehouse, every, settings.latest_lines))
+        flows.recompute_summary(warehouse, settings.latest_lines)
         if settings.continuous:
-            run.add(flows.start_summary(warehouse, settings.summary_interval))
+            run.add(flows.start_summary(warehouse, settings.summary_interval, settings.latest_lines))
         complete(*run.queries)
         on_failure.pop_all()
     return run

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from axlewatch.fleet.dimensions import UPLOAD_ORDER, VEHICLES
+from axlewatch.operators.csv_records import read_by_header
 from axlewatch.operators.dedup import last_per_key
-from axlewatch.operators.sequences import Series, with_previous, with_running
+from axlewatch.operators.sequences import Series, in_total_order, with_previous, with_running
 from axlewatch.operators.totals import count_of
-from axlewatch.plans.flows import checked
+from axlewatch.plans.rule_log import checked
 from axlewatch.plans.warehouse import FleetWarehouse
 from axlewatch.sources.landing import LandingArea
 from axlewatch.sources.recording import Recording
@@ -86,17 +87,18 @@ class VehicleUploads:
         self.current = CurrentVehicles(warehouse)
 
     def start(self, landing: LandingArea, every: timedelta | None = None) -> StreamingQuery:
-        """Apply each new file. Lines are ordered by when their file was written, and then by their place in it."""
+        """Apply each new file. Lines are ordered by their file's time and name, and then by their place in it."""
+        columns = "line.*", "landed_at"
 
         def apply(batch: DataFrame, _label: str) -> None:
-            lines = materialize(batch.withColumn("row_id", F.monotonically_increasing_id()))
+            numbered, order = in_total_order(batch, ["file_name", "record_no"])
+            lines = numbered.select(*columns, order.position.alias("row_id"))
             self.history.apply(lines)
             self.current.apply(lines)
 
-        records = landing.read_stream(VEHICLES, self.warehouse.vehicles.read().schema)
-        dated = records.select(*VEHICLES.columns, "landed_at")
-        self.history.lines.create(dated.withColumn("row_id", F.lit(0).cast("long")).schema)
-        return self.history.lines.follow(dated, apply, every)
+        records = read_by_header(landing.read_stream(VEHICLES), VEHICLES.types, "file_name", "landed_at")
+        self.history.lines.create(records.select(*columns, F.lit(0).cast("long").alias("row_id")).schema)
+        return self.history.lines.follow(records.drop("rescued_values"), apply, every)
 
 
 def vehicles_upsert(spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = UPLOAD_CUTS) -> DataFrame:

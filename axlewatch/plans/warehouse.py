@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from axlewatch.fleet.dimensions import DRIVERS, VEHICLES, Dimension
-from axlewatch.storage.tables import AppendTable, SnapshotTable, StreamTable, Table, Warehouse
+from axlewatch.storage.tables import AppendTable, SnapshotTable, StreamTable, Table, Warehouse, WideningTable
 
 RULE_LOG_COLUMNS = (
     "run_id string, logged_at timestamp, table_name string, batch_label string, "
     "rule string, action string, passed bigint, failed bigint"
 )
+RESCUED_COLUMNS = "table_name string, file_name string, id string, position int, column string, value string"
 
 
 class FleetWarehouse(Warehouse):
@@ -34,8 +35,8 @@ class FleetWarehouse(Warehouse):
         self.quarantine = StreamTable(
             self, "silver.telemetry_quarantine", "Readings that broke a check, and which one.", "silver"
         )
-        self.vehicles = AppendTable(self, "silver.vehicles", "Every uploaded vehicle line that has a device id.")
-        self.drivers = AppendTable(self, "silver.drivers", "Every uploaded driver line that has a driver id.")
+        self.vehicles = WideningTable(self, "silver.vehicles", "Every uploaded vehicle line that has a device id.")
+        self.drivers = WideningTable(self, "silver.drivers", "Every uploaded driver line that has a driver id.")
         self.health = StreamTable(
             self, "gold.device_health", "Temperature and speed of each device, window by window.", "gold"
         )
@@ -46,7 +47,7 @@ class FleetWarehouse(Warehouse):
             self, "gold.fleet_daily_summary", "Reading counts and means by date and depot.", "gold"
         )
         self.rule_log = AppendTable(self, "ops.rule_log", "Rows that passed and failed each rule, run by run.")
-        self.rescued = AppendTable(self, "ops.rescued_values", "Values of hand-edited files that fit no column.")
+        self.rescued = AppendTable(self, "ops.rescued_values", "Values in the lists' files that fit no column.")
 
     def dimension(self, dimension: Dimension) -> AppendTable:
         """The table of a list."""
@@ -63,6 +64,11 @@ class FleetWarehouse(Warehouse):
         rules = self.rule_log.read().groupBy("run_id", "table_name", "rule", "action")
         return rules.agg(F.sum("passed").alias("passed"), F.sum("failed").alias("failed"))
 
+    def rescued_values(self) -> DataFrame:
+        """Each value that the list loads had no column for, with its file and the ``id`` of its line."""
+        self.rescued.create(StructType.fromDDL(RESCUED_COLUMNS))
+        return self.rescued.read()
+
     def inventory(self) -> DataFrame:
         """Each table's name and row count, with the quality and comment that the catalog holds for it."""
 

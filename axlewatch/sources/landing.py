@@ -1,53 +1,56 @@
 """The landing area, where each list has a folder of CSV files with a header."""
 
 from dataclasses import dataclass
+from datetime import UTC, datetime
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, StructType
 
-from axlewatch.fleet.dimensions import Dimension
-from axlewatch.operators.csv_records import read_by_header
-from axlewatch.storage.files import Location
+from axlewatch.fleet.dimensions import UPLOAD_ORDER, Dimension
+from axlewatch.functions.clock import floor_div
+from axlewatch.operators.sequences import in_total_order, with_running
+from axlewatch.operators.totals import count_of
+from axlewatch.storage.files import Location, OwnFolder
+from axlewatch.storage.scratch import scratch_scope
+from axlewatch.storage.streams import ANY_FILE_AGE
 
-# A file with quoted line breaks cannot be split between tasks, so exported files are kept small.
+# A file with quoted line breaks cannot be split between tasks, so written files are kept small.
 RECORDS_PER_FILE = 100_000
 
-_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
-# A file whose header differs from the stored columns fails the load rather than shifting its values.
-_READ_OPTIONS = {**_DIALECT, "multiLine": True, "enforceSchema": False}
+_EXPORT = "axlewatch-export"
 # The writer quotes a line that starts with the comment character. One that starts with a quote needs it anyway.
 _WRITE_OPTIONS = {
-    **_DIALECT,
+    "header": True,
+    "escape": '"',
+    "encoding": "UTF-8",
     "comment": '"',
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "maxRecordsPerFile": RECORDS_PER_FILE,
 }
 
 
-def _origin() -> dict[str, Column]:
-    return {"file_name": F.col("_metadata.file_name"), "landed_at": F.col("_metadata.file_modification_time")}
-
-
 def _as_uploads(dimension: Dimension, files: DataFrame) -> DataFrame:
-    # Spreadsheets start a file with a byte order mark, which would become part of the first column's name.
-    text = F.regexp_replace("value", "\\A\N{BYTE ORDER MARK}", "")
-    return files.withColumns({"folder": F.lit(dimension.name), **_origin(), "csv_text": text}).drop("value")
+    return files.select(
+        F.lit(dimension.name).alias("folder"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        # Spreadsheets start a file with a byte order mark, which would become part of the first column's name.
+        F.regexp_replace("value", "\\A\N{BYTE ORDER MARK}", "").alias("csv_text"),
+    )
 
 
 @dataclass(frozen=True)
 class LandingArea:
-    """The folders below ``root``.
+    """The folders below ``root``. Each file may have a header of its own, and is read whole by one task.
 
-    Spark's CSV reader needs all files of a folder to have the same header. With ``hand_edited`` each file
-    may have its own, at the price of slower parsing and of holding a whole file in a task's memory.
+    Lines are written in upload order, which the names of the files and the places within them then convey.
     """
 
     spark: SparkSession
     root: str
-    hand_edited: bool = False
+    records_per_file: int = RECORDS_PER_FILE
 
     def folder(self, dimension: Dimension) -> Location:
         """The list's folder, which is made if it is missing."""
@@ -59,51 +62,44 @@ class LandingArea:
         """The names of the list's files, without those that Spark takes for hidden."""
         return [name for name in self.folder(dimension).names() if not name.startswith(("_", "."))]
 
-    def upload(self, dimension: Dimension, rows: DataFrame) -> None:
-        """Add ``rows`` as new files."""
-        self._write(dimension, rows, "append")
-
-    def export(self, dimension: Dimension, rows: DataFrame) -> None:
-        """Write ``rows`` in place of the last export. A folder that holds any other file is refused."""
-        foreign = [name for name in self.file_names(dimension) if not name.startswith("part-")]
-        if foreign:
-            raise FileExistsError(f"{self.folder(dimension)} holds {foreign[0]}, which no export wrote")
-        self._write(dimension, rows, "overwrite")
-
-    def infer_schema(self, dimension: Dimension) -> StructType:
-        """The columns in the files' header, with types inferred from their values.
-
-        The list's declared types settle what values cannot: a text column stays text even if it holds
-        only digits so far (model ``007``), and a number or date column stays one while it has no value.
-        Hand-edited files cannot be trusted for either columns or types, and get the declared ones.
-        """
-        declared = {name: DataType.fromDDL(type_name) for name, type_name in dimension.types.items()}
-        inferred = {}
-        if self.file_names(dimension) and not self.hand_edited:
-            files = self.spark.read.csv(str(self.folder(dimension)), inferSchema=True, **_READ_OPTIONS)
-            inferred = {column.name: column.dataType for column in files.schema}
+    def read_texts(self, dimension: Dimension) -> DataFrame:
+        """One row per file, with its ``folder``, ``file_name``, ``landed_at`` and whole ``csv_text``."""
+        return _as_uploads(dimension, self.spark.read.text(str(self.folder(dimension)), wholetext=True))
 
-        def settle(name: str, found: DataType) -> DataType:
-            expected = declared.get(name, found)
-            return expected if StringType() in (expected, found) else found
+    def read_stream(self, dimension: Dimension) -> DataFrame:
+        """``read_texts`` as a stream of the files whose names its reader has not seen before, however old they are."""
+        reader = self.spark.readStream.options(**ANY_FILE_AGE)
+        return _as_uploads(dimension, reader.text(str(self.folder(dimension)), wholetext=True))
 
-        return StructType([StructField(name, settle(name, found)) for name, found in (inferred or declared).items()])
+    def upload(self, dimension: Dimension, lines: DataFrame) -> None:
+        """Add ``lines`` as files with new names."""
+        self._write(dimension, lines.orderBy(*UPLOAD_ORDER), f"upload-{uuid4().hex[:16]}")
 
-    def read_stream(self, dimension: Dimension, schema: StructType) -> DataFrame:
-        """A stream of the records of each file that its reader has not seen before.
+    def export(self, dimension: Dimension, lines: DataFrame) -> None:
+        """Write ``lines`` over the last export, and leave all other files alone.
 
-        Beside the columns of ``schema`` it has the ``file_name`` and the time at which the file ``landed_at``.
-        Hand-edited records also have their ``rescued_values``; see ``read_by_header``.
+        The same lines always go into files of the same names, which a refresh does not load a second time.
+        Files that a shorter export has no use for keep just their header.
         """
-        folder = str(self.folder(dimension))
-        if not self.hand_edited:
-            return self.spark.readStream.csv(folder, schema, **_READ_OPTIONS).withColumns(_origin())
-        files = _as_uploads(dimension, self.spark.readStream.text(folder, wholetext=True))
-        return read_by_header(files, {column.name: column.dataType.simpleString() for column in schema}, *_origin())
-
-    def read_texts(self, dimension: Dimension) -> DataFrame:
-        """One row per file, with its ``folder``, ``file_name``, ``landed_at`` and whole ``csv_text``."""
-        return _as_uploads(dimension, self.spark.read.text(str(self.folder(dimension)), wholetext=True))
-
-    def _write(self, dimension: Dimension, rows: DataFrame, mode: str) -> None:
-        rows.select(dimension.columns).write.mode(mode).options(**_WRITE_OPTIONS).csv(str(self.folder(dimension)))
+        with scratch_scope():
+            numbered = with_running(*in_total_order(lines, UPLOAD_ORDER), {"_line": count_of(F.lit(1))})
+            filed = numbered.withColumn("file", floor_div(F.col("_line") - 1, self.records_per_file))
+            ordered = filed.repartition("file").sortWithinPartitions("file", "_line")
+            written = self._write(dimension, ordered, _EXPORT, "file")
+        for name in set(self.file_names(dimension)) - written:
+            if name.startswith(f"{_EXPORT}-"):
+                (self.folder(dimension) / name).write_text(",".join(dimension.columns) + "\n", replace=True)
+
+    def _write(self, dimension: Dimension, ordered: DataFrame, stem: str, *split_by: str) -> set[str]:
+        """Land the files one by one, numbered in order and with one time, and return their names."""
+        folder, now = self.folder(dimension), datetime.now(UTC)
+        draft = OwnFolder(folder, "_draft")
+        writer = ordered.select(*dimension.columns, *split_by).write.mode("append").partitionBy(*split_by)
+        writer.options(**_WRITE_OPTIONS, maxRecordsPerFile=self.records_per_file).csv(str(draft))
+        parts = sorted(draft.matching("*/" * len(split_by) + "part-*"), key=lambda part: (len(str(part)), str(part)))
+        names = [f"{stem}-{number:08d}.csv" for number in range(len(parts))]
+        for part, name in zip(parts, names):
+            part.set_modified(now)
+            part.move_to(folder / name, replace=True)
+        draft.remove()
+        return set(names)

@@ -1,5 +1,6 @@
 """Folder operations on whatever file system a path names, through the session's Hadoop client."""
 
+from datetime import datetime
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -34,17 +35,31 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
 
-    def size(self) -> int:
-        """Bytes in this file, or in all files below this folder."""
-        return self._system.getContentSummary(self._path).getLength()
+    def matching(self, pattern: str) -> list["Location"]:
+        """The entries below this folder whose relative paths match a glob ``pattern``."""
+        found = self._system.globStatus((self / pattern)._path) or []
+        return [Location(self._spark, status.getPath().toString()) for status in found]
+
+    def set_modified(self, instant: datetime) -> None:
+        """Set the time at which this file was last changed."""
+        self._system.setTimes(self._path, int(instant.timestamp() * 1000), -1)
 
     def make_folder(self) -> None:
         """Make this folder and its parents, where they are missing."""
         self._system.mkdirs(self._path)
 
-    def move_to(self, target: "Location") -> None:
-        """Rename in one step, so that readers of ``target`` see all of the content or none."""
-        if target.exists() or not self._system.rename(self._path, target._path):
+    def move_to(self, target: "Location", replace: bool = False) -> None:
+        """Rename in one step, so that readers of ``target`` see all of the content or none.
+
+        Only with ``replace`` may ``target`` be an existing file, which then gets this file's content.
+        """
+        if replace and target.exists():
+            hadoop = self._spark._jvm.org.apache.hadoop.fs
+            options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            context = hadoop.FileContext.getFileContext(self._system.getUri(), self._system.getConf())
+            context.rename(self._path, target._path, options)
+        elif target.exists() or not self._system.rename(self._path, target._path):
             raise OSError(f"cannot move {self} to {target}")
 
     def read_text(self) -> str:
@@ -55,7 +70,7 @@ class Location:
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
+    def write_text(self, text: str, replace: bool = False) -> None:
         """Create a small file that appears complete or not at all."""
         draft = Location(self._spark, f"{self._text}.{uuid4().hex}")
         stream = self._system.create(draft._path, False)
@@ -63,7 +78,7 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
-        draft.move_to(self)
+        draft.move_to(self, replace)
 
 
 class OwnFolder(Location):

@@ -15,7 +15,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from axlewatch.functions.clock import interval_text
 from axlewatch.storage.files import Location, OwnFolder
@@ -251,6 +251,26 @@ class AppendTable(GrowingTable):
         return self.read().withColumn("batch_label", label)
 
 
+class WideningTable(AppendTable):
+    """A table of batches that can gain columns. Rows that were stored before read null in them."""
+
+    def add_columns(self, types: Mapping[str, str]) -> None:
+        """Add columns by name and type, for this and all later runs."""
+        if types:
+            columns = StructType([StructField(name, DataType.fromDDL(kind)) for name, kind in types.items()])
+            additions = self._current("added")
+            (additions / f"{len(additions.names()):06d}.ddl").write_text(columns.toDDL())
+
+    def read(self) -> DataFrame:
+        """The rows that the table holds now, with all columns that any run has added."""
+        with self._catalog_lock:
+            for addition in sorted(self._current("added").matching("*.ddl"), key=str):
+                columns = addition.read_text()
+                if StructType.fromDDL(columns).names[0] not in super().read().columns:
+                    self.spark.sql(f"ALTER TABLE {self.catalog_name} ADD COLUMNS ({columns})")
+            return super().read()
+
+
 class SnapshotTable(Table):
     """A table that is replaced as a whole. Readers see the old rows until the new ones are complete."""
 

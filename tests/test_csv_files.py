@@ -5,9 +5,10 @@ import io
 import re
 from collections import Counter, defaultdict
 from datetime import date
+from itertools import groupby
 
-from axlewatch.fleet.dimensions import VEHICLES
-from axlewatch.plans.csv_files import HandEditedList, csv_incremental_load, csv_inferred_types
+from axlewatch.fleet.dimensions import LISTS, VEHICLES
+from axlewatch.plans.csv_files import HandEditedList, csv_incremental_load, csv_inferred_types, refresh_with_new_columns
 from axlewatch.sources.recording import SCHEMAS
 from axlewatch.storage.streams import finish
 from tests.support import assert_rows, at, frame, query, records
@@ -41,6 +42,10 @@ FITS = {
 }
 
 
+def _inferred(texts):
+    return next((name for name, fits in FITS.items() if texts and all(map(fits, texts))), "string")
+
+
 def test_inferred_types(spark, data_dir):
     files, values = Counter(), defaultdict(list)
     for upload in records(query(data_dir, "FROM landing_files")):
@@ -50,10 +55,7 @@ def test_inferred_types(spark, data_dir):
             files[upload.folder, name] += 1
             values[upload.folder, name] += [row[index] for row in body if index < len(row) and row[index]]
 
-    def inferred(texts):
-        return next((name for name, fits in FITS.items() if texts and all(map(fits, texts))), "string")
-
-    expected = [(*column, inferred(values[column]), count, len(values[column])) for column, count in files.items()]
+    expected = [(*column, _inferred(values[column]), count, len(values[column])) for column, count in files.items()]
     assert_rows(csv_inferred_types(spark, data_dir), expected)
 
 
@@ -96,3 +98,26 @@ def test_a_name_that_was_loaded_before_the_restart_is_skipped(spark, warehouse,
             ("b.csv", '"unclosed', ()),
         ],
     )
+
+
+def test_daily_loads_account_for_every_value(spark, data_dir):
+    firsts = """FROM landing_files
+        QUALIFY row_number() OVER (PARTITION BY folder, file_name ORDER BY landed_at, file_id) = 1 ORDER BY landed_at"""
+    uploads, expected = records(query(data_dir, firsts)), Counter()
+    for dimension in LISTS:
+        types, own = dict(dimension.types), [upload for upload in uploads if upload.folder == dimension.name]
+        for _, of_day in groupby(own, key=lambda upload: upload.landed_at.date()):
+            fields, values = [], defaultdict(list)
+            for upload in of_day:
+                header, body = _read(upload.csv_text)
+                names = {header.index(name): name for name in header if name}
+                for index, name in names.items():
+                    values[name] += [row[index] for row in body if index < len(row) and row[index]]
+                for row in body:
+                    filled = [(upload.file_name, names.get(index), text) for index, text in enumerate(row) if text]
+                    fields += filled if any(name == dimension.key for _, name, _ in filled) else []
+            types = {name: _inferred(texts) for name, texts in values.items()} | types
+            for file_name, name, text in fields:
+                is_stored = name is not None and FITS.get(types[name], bool)(text)
+                expected[dimension.name, file_name, name, types.get(name), None if is_stored else text] += 1
+    assert_rows(refresh_with_new_columns(spark, data_dir), [(*key, count) for key, count in expected.items()])

@@ -160,3 +160,22 @@ def test_validating_first_revives_a_table_that_a_wild_clock_has_stalled(spark, s
     refresh(spark, replace(settings, bounds=strict))
     assert_rows(warehouse.alerts.read().select("ts"), [(at(0),), (at(1),)])
     assert_rows(warehouse.quarantine.read().select("reject_reason"), [("future_timestamp",), ("missing_measurement",)])
+
+
+def test_exporting_the_lists_again_doubles_nothing(spark, settings, broker, landing):
+    lines = vehicles_frame(spark, {"device_id": "b", "depot": "Hill"}, {"device_id": "b", "depot": "Dale"})
+    for minute in (0, 1):
+        landing.export(VEHICLES, lines)
+        broker.send(reading("b", at(minute), engine_temp=120.0))
+        warehouse = refresh(spark, replace(settings, latest_lines=True)).warehouse
+    assert warehouse.vehicles.read().where("device_id = 'b'").count() == 2
+    assert_rows(warehouse.alerts.read().select("ts", "depot"), [(at(0), "Dale"), (at(1), "Dale")])
+    assert_rows(warehouse.summary.read().select("depot", "readings"), [("Dale", 2)])
+
+
+def test_a_plain_refresh_keeps_an_extra_column_and_a_mistyped_limit(spark, settings, landing, tmp_path):
+    (tmp_path / "landing" / "vehicles" / "edited.csv").write_text("max_safe_temp,colour,device_id\n110C,red,b\n")
+    warehouse = refresh(spark, settings).warehouse
+    edited = warehouse.vehicles.read().where("device_id = 'b'")
+    assert_rows(edited.select("_origin.file_name", "colour", "max_safe_temp"), [("edited.csv", "red", None)])
+    assert_rows(warehouse.rescued_values().select("file_name", "column", "value"), [("edited.csv", "max_safe_temp", "110C")])

@@ -1,17 +1,23 @@
+import os
+import time
 from datetime import date
+from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
 from axlewatch.fleet.dimensions import DRIVERS, VEHICLES
-from axlewatch.plans.flows import start_dimension, start_ingest
+from axlewatch.plans.flows import start_ingest
+from axlewatch.plans.list_loads import ORIGIN, account_for_values, start_dimension
+from axlewatch.plans.warehouse import FleetWarehouse
 from axlewatch.quality.drills import publish
 from axlewatch.sources.landing import LandingArea
 from axlewatch.sources.messages import MessageFolder, Topic
 from axlewatch.sources.recording import Recording
 from axlewatch.storage.streams import finish
-from tests.support import NOON, assert_rows, frame, query, reading, readings_frame, tuples, vehicles_frame
+from tests.support import NOON, Broker, assert_rows, frame, query, reading, readings_frame, tuples, vehicles_frame
 
 # The broker and its login are made up for the test.
 BROKER = {
@@ -71,51 +77,79 @@ def test_text_survives_the_way_through_csv_files(spark, warehouse, awkward_dir,
     landing = LandingArea(spark, str(tmp_path))
     landing.upload(dimension, Recording(spark, awkward_dir).table(dimension.name))
     for _ in range(2):
-        finish(start_dimension(warehouse, dimension, landing))
-    loaded = warehouse.dimension(dimension).read()
+        finish(start_dimension(warehouse, dimension, landing.read_stream(dimension)))
+    loaded = warehouse.dimension(dimension).read().drop(ORIGIN)
     assert loaded.dtypes == list(dimension.types.items())
     lines = query(awkward_dir, f"SELECT * EXCLUDE (row_id, landed_at) FROM loaded_{dimension.name}")
     assert_rows(loaded, tuples(lines))
 
 
-def test_columns_and_types_come_from_the_first_files_and_then_stay(spark, warehouse, tmp_path):
-    landing, folder = LandingArea(spark, str(tmp_path)), tmp_path / "drivers"
-    folder.mkdir()
-    (folder / "a.csv").write_bytes(b"points,driver_id,hired_date\r\n3,007,2021-02-26\r\n4,,\r\n")
-    finish(start_dimension(warehouse, DRIVERS, landing))
-    (folder / "a.csv").write_text("points,driver_id,hired_date\n9,changed,\n")
-    (folder / "b.csv").write_text("points,driver_id,hired_date\nmany,008,\n")
-    finish(start_dimension(warehouse, DRIVERS, landing))
-    assert_rows(warehouse.drivers.read(), [(3, "007", date(2021, 2, 26)), (None, "008", None)])
+@pytest.fixture
+def load_drivers(spark, warehouse, tmp_path):
+    """Lands files and loads them under other schema names each time, so that only what is stored carries over."""
+    runs = count()
 
-    (folder / "c.csv").write_text("driver_id,points,hired_date\n009,1,\n")
-    with pytest.raises(Exception, match="c.csv"):
-        finish(start_dimension(warehouse, DRIVERS, landing))
+    def load(days_old=0, **texts):
+        landing = LandingArea(spark, str(tmp_path))
+        for name, text in texts.items():
+            file = Path(str(landing.folder(DRIVERS))) / f"{name}.csv"
+            file.write_bytes(text if isinstance(text, bytes) else text.encode("utf-8-sig"))
+            os.utime(file, (time.time() - days_old * 86400,) * 2)
+        run = FleetWarehouse(spark, warehouse.root, f"{warehouse.schema_prefix}run{next(runs)}_")
+        finish(start_dimension(run, DRIVERS, landing.read_stream(DRIVERS)))
+        return warehouse.drivers.read().drop(ORIGIN, "name", "license_category")
 
+    return load
 
-def test_a_file_that_failed_the_load_is_taken_once_it_counts_as_hand_edited(spark, warehouse, tmp_path):
-    folder = tmp_path / "drivers"
-    folder.mkdir()
-    (folder / "a.csv").write_text("driver_id,hired_date\nd1,2021-02-26\n")
-    finish(start_dimension(warehouse, DRIVERS, LandingArea(spark, str(tmp_path))))
-    (folder / "b.csv").write_text(
-        "hired_date,shift,driver_id\n2022-01-01,night,d2\nsoon,,d3\n2023-01-01,,\n", encoding="utf-8-sig"
-    )
-    with pytest.raises(Exception, match="b.csv"):
-        finish(start_dimension(warehouse, DRIVERS, LandingArea(spark, str(tmp_path))))
-    for _ in range(2):
-        finish(start_dimension(warehouse, DRIVERS, LandingArea(spark, str(tmp_path), hand_edited=True)))
-    assert_rows(warehouse.drivers.read(), [("d1", date(2021, 2, 26)), ("d2", date(2022, 1, 1)), ("d3", None)])
+
+def test_new_columns_are_added_and_mistyped_values_are_kept_with_their_file(warehouse, load_drivers):
+    load_drivers(a="points,driver_id,hired_date\r\n3,007,2021-02-26\r\n4,,\r\n")
+    stored = load_drivers(a="driver_id\nchanged\n", b="hired_date,shift,driver_id,points\nsoon,night,008,many,extra\n")
+    assert stored.dtypes == [("driver_id", "string"), ("hired_date", "date"), ("points", "int"), ("shift", "string")]
+    assert_rows(stored, [("007", date(2021, 2, 26), 3, None), ("008", None, None, "night")])
     assert_rows(
-        warehouse.rescued.read().select("file_name", "id", "column", "value"),
-        [("b.csv", "d2", "shift", "night"), ("b.csv", "d3", "hired_date", "soon")],
+        warehouse.rescued_values().select("file_name", "id", "column", "value"),
+        [("b.csv", "008", "hired_date", "soon"), ("b.csv", "008", "points", "many"), ("b.csv", "008", None, "extra")],
     )
-    assert_rows(warehouse.rule_totals().select("passed", "failed"), [(3, 1)])
+    assert_rows(warehouse.rule_totals().select("passed", "failed"), [(1, 1), (1, 0)])
+
+
+def test_no_header_stops_the_load(warehouse, load_drivers):
+    odd_names = 'driver_id,"a.b, `c` {d}",file_name,line,_origin,NAME,,line\nd,1,2,3,4,5,6,7\n'
+    stored = load_drivers(a=odd_names, empty="", binary=b"\xff\xfe\n\x00").drop("hired_date")
+    assert stored.columns == ["driver_id", "a.b, `c` {d}", "file_name", "line", "\N{REPLACEMENT CHARACTER}" * 2]
+    assert_rows(stored, [("d", 1, 2, 3, None)])
+    rescued = account_for_values(warehouse, DRIVERS).where("rescued_value IS NOT NULL")
+    assert_rows(rescued.select("column_name", "rescued_value"), [("_origin", "4"), ("NAME", "5"), (None, "6"), (None, "7")])
 
 
-def test_an_export_leaves_other_peoples_files_alone(spark, tmp_path):
-    (tmp_path / "vehicles").mkdir()
-    (tmp_path / "vehicles" / "by_hand.csv").write_text("device_id\n")
-    with pytest.raises(FileExistsError, match="by_hand.csv"):
-        LandingArea(spark, str(tmp_path)).export(VEHICLES, vehicles_frame(spark, {"device_id": "a"}))
-    assert (tmp_path / "vehicles" / "by_hand.csv").exists()
+def test_a_list_file_dated_a_month_back_is_loaded_once(load_drivers):
+    load_drivers(new="driver_id\nnew\n")
+    load_drivers(days_old=30, old="driver_id\nold\n")
+    assert_rows(load_drivers().select("driver_id"), [("new",), ("old",)])
+
+
+def test_a_message_file_dated_a_month_back_is_ingested_once(spark, warehouse, tmp_path):
+    broker = Broker(spark, tmp_path)
+    broker.send(reading("new", NOON))
+    finish(start_ingest(warehouse, broker.folder.read_stream(spark)))
+    known = set(tmp_path.rglob("*.parquet"))
+    broker.send(reading("old", NOON))
+    for file in set(tmp_path.rglob("*.parquet")) - known:
+        os.utime(file, (time.time() - 30 * 86400,) * 2)
+    for _ in range(2):
+        finish(start_ingest(warehouse, broker.folder.read_stream(spark)))
+    assert_rows(warehouse.raw.read().select("offset"), [(0,), (1,)])
+
+
+def test_an_export_reuses_its_names_keeps_the_order_of_lines_and_leaves_other_files_alone(spark, tmp_path):
+    landing, folder = LandingArea(spark, str(tmp_path), records_per_file=2), tmp_path / "vehicles"
+    folder.mkdir()
+    (folder / "by_hand.csv").write_text("device_id\nmine\n")
+    lines = vehicles_frame(spark, *[{"device_id": str(number)} for number in range(23)])
+    for wanted in (23, 3):
+        landing.export(VEHICLES, lines.where(f"row_id < {wanted}").repartition(3))
+        assert len(landing.file_names(VEHICLES)) == 13
+        texts = [text for _, text in tuples(landing.read_texts(VEHICLES).select("file_name", "csv_text"))]
+        found = [line.partition(",")[0] for text in texts for line in text.splitlines()[1:]]
+        assert found == [*map(str, range(wanted)), "mine"]
