@@ -17,7 +17,8 @@ from axlewatch.fleet.rules import DEFAULT_BOUNDS, Bounds
 from axlewatch.jobs import all_jobs, with_times
 from axlewatch.plans.backfill import merge_archive, recover_from_raw
 from axlewatch.plans.recorder import record
-from axlewatch.plans.refresh import RefreshSettings, rebuild, refresh
+from axlewatch.plans.refresh import RefreshSettings, rebuild, refresh, require_whole_history
+from axlewatch.plans.retention import release_raw_days
 from axlewatch.plans.warehouse import FleetWarehouse
 from axlewatch.quality.drills import FAULT_SEED, publish, with_faults
 from axlewatch.session import build_session
@@ -98,8 +99,15 @@ def _watch(spark: SparkSession, args: Arguments) -> None:
 def _rebuild(spark: SparkSession, args: Arguments) -> None:
     """Derive the tables anew from the raw table, and let the monitors start over."""
     warehouse = _warehouse(spark, args)
+    require_whole_history(warehouse)
     reset_monitors(warehouse)
-    rebuild(warehouse, _bounds(args))
+    rebuild(warehouse, _bounds(args), args.latest_lines)
+
+
+def _expire(spark: SparkSession, args: Arguments) -> None:
+    """Give up the raw table's older days, and print their folders, which may then be deleted."""
+    for folder in release_raw_days(_warehouse(spark, args), datetime.now(UTC).date(), args.days_kept, _bounds(args)):
+        print(folder)
 
 
 def _recover(spark: SparkSession, args: Arguments) -> None:
@@ -190,7 +198,10 @@ def _parser() -> argparse.ArgumentParser:
     command("watch", _watch, "landing", "target", "bounds", "streams").add_argument(
         "--only", nargs="+", choices=MONITORS, default=MONITORS, help="the monitors to run; by default all"
     )
-    command("rebuild", _rebuild, "target", "bounds")
+    command("rebuild", _rebuild, "target", "bounds", "lines")
+    command("expire", _expire, "target", "bounds").add_argument(
+        "--days-kept", type=int, required=True, help="number of broker dates to keep, today included"
+    )
     command("recover", _recover, "target", "bounds", "since")
     command("backfill", _backfill, "recording", "target", "bounds")
     command("record", _record, "landing", "target", "recording", "since")

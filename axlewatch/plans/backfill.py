@@ -11,27 +11,24 @@ from axlewatch.fleet.rules import DEFAULT_BOUNDS, Bounds
 from axlewatch.functions.clock import MINUTE, elapsed
 from axlewatch.operators.dedup import first_per_key
 from axlewatch.plans.daily_runs import clean_daily
-from axlewatch.plans.flows import CLEAN_COLUMNS, parsed_raw_stream, raw_messages, stamped, start_cleaning
+from axlewatch.plans.flows import CLEAN_COLUMNS, MERGED, catch_up_silver, not_yet_stored, raw_messages, stamped
 from axlewatch.plans.warehouse import FleetWarehouse
 from axlewatch.sources.recording import Recording
 from axlewatch.storage.scratch import materialize
-from axlewatch.storage.streams import finish
 
 
-def not_yet_stored(warehouse: FleetWarehouse, readings: DataFrame) -> DataFrame:
-    """The ``readings`` whose device and time the clean table does not hold."""
-    return readings.join(warehouse.clean.read(), list(READING_KEY), "left_anti")
+def _merge(warehouse: FleetWarehouse, missing: DataFrame, origin: str) -> int:
+    warehouse.clean.pin(MERGED, "yes")
+    return warehouse.clean.append(missing.select(*CLEAN_COLUMNS), f"{origin}-{uuid4().hex}")
 
 
 def merge_archive(warehouse: FleetWarehouse, readings: DataFrame) -> int:
     """Insert the clean archived ``readings`` that are missing, and return their number.
 
-    They appear all at once, so the merge can be repeated after any failure. It is meant for readings
-    behind the stream's watermark: the stream does not know of merged readings, and would add a newer one
-    again if its message still arrived.
+    They appear all at once, so the merge can be repeated after any failure. If the message of a merged
+    reading still arrives, the cleaning stream does not store it again.
     """
-    missing = not_yet_stored(warehouse, readings).select(*CLEAN_COLUMNS)
-    return warehouse.clean.append(missing, f"archive-{uuid4().hex}")
+    return _merge(warehouse, not_yet_stored(warehouse, readings.select(*CLEAN_COLUMNS)), "archive")
 
 
 def repair_times(parsed: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> DataFrame:
@@ -46,7 +43,7 @@ def repair_times(parsed: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> DataFram
 
 def _insert_missing(warehouse: FleetWarehouse, readings: DataFrame, origin: str) -> DataFrame:
     inserted = materialize(not_yet_stored(warehouse, readings))
-    warehouse.clean.append(inserted.select(*CLEAN_COLUMNS), f"{origin}-{uuid4().hex}")
+    _merge(warehouse, inserted, origin)
     return inserted
 
 
@@ -76,7 +73,7 @@ def recover_from_raw(
     No refresh may be running. With ``since``, messages that the broker took earlier are not looked at, not
     even as earlier copies of later ones.
     """
-    finish(start_cleaning(warehouse, parsed_raw_stream(warehouse), bounds))
+    catch_up_silver(warehouse, bounds)
     parsed = parse_messages(raw_messages(warehouse, since))
     return {
         "late": recover_late(warehouse, parsed, bounds).count(),

@@ -29,12 +29,12 @@ def clean_daily(warehouse: FleetWarehouse, messages: DataFrame) -> DataFrame:
     Return each ``run_date`` with the ``watermark`` that it took over from the runs before.
     """
     replay = DailyReplay(messages, "broker_ts")
-    parsed = parse_messages(flows.stamped(replay.stream))
-    warehouse.clean.create(parsed.select(*flows.CLEAN_COLUMNS).schema)
+    stream = flows.stamped(replay.stream)
+    warehouse.clean.create(parse_messages(stream).select(*flows.CLEAN_COLUMNS).schema)
     runs, watermark = [], None
     for day in replay.days():
         runs.append({"run_date": day, "watermark": watermark})
-        cleaning = flows.start_cleaning(warehouse.next_run(day.isoformat()), parsed)
+        cleaning = flows.cleaning(warehouse.next_run(day.isoformat()), stream).start()
         finish(cleaning)
         watermark = watermark_of(cleaning.lastProgress)
     return warehouse.spark.createDataFrame(pa.Table.from_pylist(runs, _RUN_SCHEMA))
@@ -75,10 +75,10 @@ def alerts_changing_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     recording = Recording(spark, data_dir)
     warehouse = FleetWarehouse.fresh(spark)
     replay = DailyReplay(recording.messages(), "broker_ts")
-    parsed = parse_messages(flows.stamped(replay.stream))
+    flow = flows.cleaning(warehouse, flows.stamped(replay.stream))
     landed, not_yet_loaded = utc_date("landed_at"), F.lit(True)
     for day in replay.days():
-        with QueryGroup(flows.start_cleaning(warehouse, parsed)) as cleaning:
+        with QueryGroup(flow.start()) as cleaning:
             for dimension in LISTS:
                 lines = recording.table(dimension.name).where(not_yet_loaded & (landed <= day))
                 append_dimension(warehouse, dimension, lines, f"landed-{day}")

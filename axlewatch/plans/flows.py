@@ -4,27 +4,30 @@ Without ``every`` a flow processes what has arrived and ends; with it, the flow
 for new input at that interval.
 """
 
-from collections.abc import Sequence
 from datetime import datetime, timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from axlewatch.fleet.dimensions import LISTS, VEHICLES
-from axlewatch.fleet.readings import BROKER_ORDER, READING_COLUMNS, READING_KEY, RESEND_DELAY, parse_messages, rejected
+from axlewatch.fleet.readings import BROKER_ORDER, READING_COLUMNS, READING_KEY, parse_messages, rejected
 from axlewatch.fleet.rules import DEFAULT_BOUNDS, Bounds
 from axlewatch.fleet.summaries import daily_summary, device_health, overheat_alerts
-from axlewatch.operators.expectations import Expectation
-from axlewatch.operators.watermarked import first_arrivals
+from axlewatch.functions.clock import utc_date
+from axlewatch.plans.first_copies import FirstCopies
 from axlewatch.plans.list_loads import stored_lines
 from axlewatch.plans.rule_log import checked
 from axlewatch.plans.warehouse import FleetWarehouse
-from axlewatch.storage.tables import AppendTable
+from axlewatch.storage.scratch import materialize_observing
+from axlewatch.storage.streams import QueryGroup
 
 CLEAN_COLUMNS = (*READING_COLUMNS, "ingested_at")
 
+# Notes on tables: batch jobs have added to the clean table, and days of the raw table have been given up.
+MERGED = "merged"
+INCOMPLETE = "incomplete"
+
 # The raw table's name for each message column, in table order.
 _RAW_NAMES = {
     "payload": "raw_payload",
@@ -41,55 +44,73 @@ def stamped(rows: DataFrame) -> DataFrame:
 
 def as_messages(raw: DataFrame) -> DataFrame:
     """Rows of the raw table under the column names of messages, with their ``ingested_at``."""
-    return raw.withColumnsRenamed({stored: name for name, stored in _RAW_NAMES.items()})
+    return raw.drop("broker_date").withColumnsRenamed({stored: name for name, stored in _RAW_NAMES.items()})
 
 
 def raw_messages(warehouse: FleetWarehouse, since: datetime | None = None) -> DataFrame:
     """The messages in the raw table: all of them, or those that the broker took from ``since`` on."""
-    messages = as_messages(warehouse.raw.read())
-    return messages.where(F.col("broker_ts") >= since) if since else messages
+    raw = warehouse.raw.read()
+    if since:
+        raw = raw.where((F.col("broker_date") >= utc_date(F.lit(since))) & (F.col("event_hub_ts") >= since))
+    return as_messages(raw)
 
 
-def parsed_raw_stream(warehouse: FleetWarehouse) -> DataFrame:
-    """The raw table as a stream of parsed messages."""
-    return parse_messages(as_messages(warehouse.raw.read_stream()))
+def raw_stream(warehouse: FleetWarehouse) -> DataFrame:
+    """The raw table as a stream of messages."""
+    return as_messages(warehouse.raw.read_stream())
 
 
 def start_ingest(warehouse: FleetWarehouse, messages: DataFrame, every: timedelta | None = None) -> StreamingQuery:
     """Keep every message as text, so that the other tables can be rebuilt after the broker has let it go."""
     texts = messages.withColumn("payload", F.make_valid_utf8(F.col("payload").cast("string")))
-    return warehouse.raw.append_stream(stamped(texts.select(*_RAW_NAMES).withColumnsRenamed(_RAW_NAMES)), every)
+    raw = stamped(texts.select(*_RAW_NAMES).withColumnsRenamed(_RAW_NAMES))
+    return warehouse.raw.append_stream(raw.withColumn("broker_date", utc_date("event_hub_ts")), every)
 
 
-def _append_checked(
-    warehouse: FleetWarehouse, table: AppendTable, rules: Sequence[Expectation], rows: DataFrame, label: str
-) -> None:
-    with checked(warehouse, table, rows, rules, label) as passed:
-        table.append(passed, label)
+def not_yet_stored(warehouse: FleetWarehouse, readings: DataFrame) -> DataFrame:
+    """The ``readings`` whose device and time the clean table does not hold. Only their own dates are looked at."""
+    readings, span = materialize_observing(
+        readings, dates=F.collect_set(warehouse.clean.date_of("ts")), earliest=F.min(F.unix_micros("ts"))
+    )
+    stored = warehouse.clean.read_dates(span["dates"]).where(F.col("ts") >= F.timestamp_micros(F.lit(span["earliest"])))
+    return readings.join(stored, list(READING_KEY), "left_anti")
 
 
-def start_cleaning(
-    warehouse: FleetWarehouse, parsed: DataFrame, bounds: Bounds = DEFAULT_BOUNDS, every: timedelta | None = None
-) -> StreamingQuery:
-    """Deduplicate a stream of ``parsed`` messages, then let the valid ones into the clean table."""
-    copies = parsed.where(bounds.admits()).select(*CLEAN_COLUMNS, *BROKER_ORDER)
-    firsts = first_arrivals(copies, READING_KEY, "ts", BROKER_ORDER, RESEND_DELAY).select(*CLEAN_COLUMNS)
-    warehouse.clean.create(firsts.schema)
-    warehouse.clean.pin("bounds", str(bounds))
-    write = partial(_append_checked, warehouse, warehouse.clean, bounds.expectations())
-    return warehouse.clean.follow(firsts, write, every, mode="update")
+def cleaning(warehouse: FleetWarehouse, messages: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> FirstCopies:
+    """The flow that deduplicates a stream of ``messages`` and lets the valid ones into the clean table."""
+    table = warehouse.clean
+
+    def copies_in(some: DataFrame) -> DataFrame:
+        return parse_messages(some).where(bounds.admits()).select(*CLEAN_COLUMNS, *BROKER_ORDER)
+
+    def write(firsts: DataFrame, label: str) -> None:
+        with checked(warehouse, table, firsts.select(*CLEAN_COLUMNS), bounds.expectations(), label) as valid:
+            # The stream remembers only its own readings, and a merged one may lie ahead of the watermark.
+            table.append(not_yet_stored(warehouse, valid) if table.noted(MERGED) else valid, label)
+
+    table.create(copies_in(messages).select(*CLEAN_COLUMNS).schema)
+    table.pin("bounds", str(bounds))
+    return FirstCopies(table, messages, copies_in, write)
 
 
 def start_quarantine(
-    warehouse: FleetWarehouse, parsed: DataFrame, bounds: Bounds = DEFAULT_BOUNDS, every: timedelta | None = None
+    warehouse: FleetWarehouse, messages: DataFrame, bounds: Bounds = DEFAULT_BOUNDS, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Keep each of the ``parsed`` messages that breaks a check. This needs no state and no shuffle."""
-    rejects = rejected(parsed, bounds).select(*CLEAN_COLUMNS, "reject_reason")
+    """Keep each of the streamed ``messages`` that breaks a check. This needs no state and no shuffle."""
+    rejects = rejected(parse_messages(messages), bounds).select(*CLEAN_COLUMNS, "reject_reason")
     warehouse.quarantine.create(rejects.schema)
     warehouse.quarantine.pin("bounds", str(bounds))
     return warehouse.quarantine.append_stream(rejects, every)
 
 
+def catch_up_silver(warehouse: FleetWarehouse, bounds: Bounds = DEFAULT_BOUNDS) -> None:
+    """Let the clean and quarantine tables read the raw table to its end. Nothing may be ingesting meanwhile."""
+    messages = raw_stream(warehouse)
+    with QueryGroup(start_quarantine(warehouse, messages, bounds)) as quarantining:
+        cleaning(warehouse, messages, bounds).catch_up(lambda: raw_messages(warehouse))
+        quarantining.wait()
+
+
 def start_health(warehouse: FleetWarehouse, every: timedelta | None = None) -> StreamingQuery:
     """Append each device's health windows as they close."""
     return warehouse.health.append_stream(device_health(warehouse.clean.read_stream()), every)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from axlewatch.fleet.dimensions import DRIVERS, VEHICLES, Dimension
-from axlewatch.fleet.readings import parse_messages
 from axlewatch.fleet.rules import DEFAULT_BOUNDS, Bounds
 from axlewatch.plans import flows
 from axlewatch.plans.list_loads import append_dimension
@@ -14,7 +13,7 @@ from axlewatch.plans.refresh import rebuild
 from axlewatch.plans.warehouse import FleetWarehouse
 from axlewatch.sources.messages import Topic
 from axlewatch.sources.recording import Recording
-from axlewatch.storage.streams import QueryGroup, finish
+from axlewatch.storage.streams import finish
 
 TIGHTER_BOUNDS = Bounds(speed=(0, 160), engine_temp=(60, 130))
 
@@ -32,17 +31,16 @@ def cleaned_warehouse(recording: Recording, *lists: Dimension) -> FleetWarehouse
     A recording is itself a lasting copy of the log, so it takes the place of the raw table.
     """
     warehouse = FleetWarehouse.fresh(recording.spark)
-    parsed = parse_messages(flows.stamped(recording.message_stream()))
-    with QueryGroup(flows.start_cleaning(warehouse, parsed)) as cleaning:
-        for dimension in lists:
-            append_dimension(warehouse, dimension, recording.table(dimension.name), "recorded")
-        cleaning.wait()
+    cleaning = flows.cleaning(warehouse, flows.stamped(recording.message_stream()))
+    cleaning.catch_up(lambda: flows.stamped(recording.messages()))
+    for dimension in lists:
+        append_dimension(warehouse, dimension, recording.table(dimension.name), "recorded")
     return warehouse
 
 
 def bronze_telemetry_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table: one row per message, neither parsed nor filtered."""
-    return ingested_warehouse(Recording(spark, data_dir)).raw.read()
+    return ingested_warehouse(Recording(spark, data_dir)).raw.read().drop("broker_date")
 
 
 def broker_topic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,14 +70,14 @@ def broker_topic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table: the first copy of each reading in the raw table, if it is valid."""
     warehouse = ingested_warehouse(Recording(spark, data_dir))
-    finish(flows.start_cleaning(warehouse, flows.parsed_raw_stream(warehouse)))
+    flows.cleaning(warehouse, flows.raw_stream(warehouse)).catch_up(lambda: flows.raw_messages(warehouse))
     return warehouse.clean.read()
 
 
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table: every message in the raw table that breaks a check, with the reason."""
     warehouse = ingested_warehouse(Recording(spark, data_dir))
-    finish(flows.start_quarantine(warehouse, flows.parsed_raw_stream(warehouse)))
+    finish(flows.start_quarantine(warehouse, flows.raw_stream(warehouse)))
     return warehouse.quarantine.read()
 
 

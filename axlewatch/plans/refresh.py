@@ -4,10 +4,10 @@ from collections.abc import Mapping
 from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from axlewatch.fleet.dimensions import LISTS
 from axlewatch.fleet.rules import DEFAULT_BOUNDS, Bounds
@@ -58,58 +58,59 @@ def refresh(spark: SparkSession, settings: RefreshSettings) -> Refresh:
     """Update every table from the messages and CSV files that have arrived since the last refresh.
 
     A triggered refresh returns when it is done, and raises the error of any table that fails. A
-    continuous one returns while its queries run: ``wait`` for it, or ``stop`` it. All progress is
-    stored with the tables, so a refresh that broke off anywhere can simply be run again.
+    continuous one works off the waiting messages and returns while its queries run: ``wait`` for it, or
+    ``stop`` it. All progress is stored with the tables, so a refresh that broke off can simply be run again.
     """
     warehouse = FleetWarehouse(spark, settings.target, settings.schema_prefix, settings.stream_settings)
     landing = LandingArea(spark, settings.landing)
     every = settings.interval if settings.continuous else None
-
-    def complete(*queries: StreamingQuery) -> None:
-        if not settings.continuous:
-            finish(*queries)
-
+    messages = settings.messages.read_stream(spark)
     with ExitStack() as on_failure:
         run = on_failure.enter_context(Refresh(warehouse))
-        ingest = run.add(flows.start_ingest(warehouse, settings.messages.read_stream(spark), every))
         lists = [run.add(start_dimension(warehouse, each, landing.read_stream(each), every)) for each in LISTS]
-        complete(ingest)
-
-        parsed = flows.parsed_raw_stream(warehouse)
-        cleaning = run.add(flows.start_cleaning(warehouse, parsed, settings.bounds, every))
-        run.add(flows.start_quarantine(warehouse, parsed, settings.bounds, every))
-        complete(cleaning, *lists)
+        finish(flows.start_ingest(warehouse, messages))
+        flows.catch_up_silver(warehouse, settings.bounds)
 
+        # An alert is not made up for later, so the lists must be in before the first reading is judged.
         if settings.continuous:
-            # An alert is not made up for later, so the lists must be in before the first reading is judged.
             QueryGroup(*lists).catch_up()
+            run.add(flows.start_ingest(warehouse, messages, every))
+            run.add(flows.cleaning(warehouse, flows.raw_stream(warehouse), settings.bounds).start(every))
+            run.add(flows.start_quarantine(warehouse, flows.raw_stream(warehouse), settings.bounds, every))
+        else:
+            finish(*lists)
         run.add(flows.start_health(warehouse, every))
         run.add(flows.start_alerts(warehouse, every, settings.latest_lines))
         flows.recompute_summary(warehouse, settings.latest_lines)
         if settings.continuous:
             run.add(flows.start_summary(warehouse, settings.summary_interval, settings.latest_lines))
-        complete(*run.queries)
+        else:
+            run.wait()
         on_failure.pop_all()
     return run
 
 
-def rebuild(warehouse: FleetWarehouse, bounds: Bounds) -> None:
+def rebuild(warehouse: FleetWarehouse, bounds: Bounds, latest_lines: bool = False) -> None:
     """Derive the clean, quarantine and summary tables anew from the raw table, under ``bounds``.
 
     The raw table and the lists stay as they are, and no refresh may be running. Health and alerts, where
-    they exist, are rebuilt too, since they would otherwise take every reading for a new one. They are
-    reset first, so that a rebuild which breaks off cannot double their rows. Readings that were merged
-    in from an archive or from quarantine have to be merged again, and monitors have to be reset first.
+    they exist, are rebuilt too, since they would otherwise take every reading for a new one. Readers see
+    the old tables until all new ones are complete. Readings that were merged in from an archive or from
+    quarantine have to be merged again, and monitors have to be reset first.
     """
-    followers = {warehouse.health: flows.start_health, warehouse.alerts: flows.start_alerts}
-    for table in (*followers, warehouse.quarantine, warehouse.clean):
-        table.start_over()
-    parsed = flows.parsed_raw_stream(warehouse)
-    with QueryGroup() as run:
-        run.add(flows.start_quarantine(warehouse, parsed, bounds))
-        finish(run.add(flows.start_cleaning(warehouse, parsed, bounds)))
-        for table, start in followers.items():
-            if table.exists():
-                run.add(start(warehouse))
-        flows.recompute_summary(warehouse)
+    require_whole_history(warehouse)
+    new = warehouse.next_run(warehouse.run_id)
+    starters = {new.health: flows.start_health, new.alerts: partial(flows.start_alerts, latest_lines=latest_lines)}
+    followers = {table: start for table, start in starters.items() if table.exists()}
+    with new.redrafting(new.clean, new.quarantine, new.summary, *followers), QueryGroup() as run:
+        flows.catch_up_silver(new, bounds)
+        for start in followers.values():
+            run.add(start(new))
+        flows.recompute_summary(new, latest_lines)
         run.wait()
+
+
+def require_whole_history(warehouse: FleetWarehouse) -> None:
+    """Refuse to derive tables anew once the raw table no longer has everything that they were derived from."""
+    if warehouse.raw.noted(flows.INCOMPLETE):
+        raise ValueError(f"days of {warehouse.raw.name} have expired, and a rebuild would lose their readings")

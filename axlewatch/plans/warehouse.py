@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from axlewatch.fleet.dimensions import DRIVERS, VEHICLES, Dimension
-from axlewatch.storage.tables import AppendTable, SnapshotTable, StreamTable, Table, Warehouse, WideningTable
+from axlewatch.storage.tables import (
+    AppendTable,
+    LogTable,
+    ReadingTable,
+    SnapshotTable,
+    StreamTable,
+    Table,
+    Warehouse,
+    WideningTable,
+)
 
 RULE_LOG_COLUMNS = (
     "run_id string, logged_at timestamp, table_name string, batch_label string, "
@@ -28,10 +37,10 @@ class FleetWarehouse(Warehouse):
         stream_settings: Mapping[str, str] | None = None,
     ):
         super().__init__(spark, root, schema_prefix, stream_settings)
-        self.raw = StreamTable(
+        self.raw = LogTable(
             self, "bronze.telemetry_raw", "Every message as it arrived, with its broker position.", "bronze"
         )
-        self.clean = AppendTable(self, "silver.telemetry", "The first copy of each reading, if valid.", "silver")
+        self.clean = ReadingTable(self, "silver.telemetry", "The first copy of each reading, if valid.", "silver")
         self.quarantine = StreamTable(
             self, "silver.telemetry_quarantine", "Readings that broke a check, and which one.", "silver"
         )

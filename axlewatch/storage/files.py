@@ -82,7 +82,7 @@ class Location:
 
 
 class OwnFolder(Location):
-    """A new folder that this run makes under a unique name. No other kind of location can be removed."""
+    """A new folder that this run makes under a unique name. Nothing outside such a folder can be removed."""
 
     def __init__(self, parent: Location, label: str):
         self.name = f"{label}-{uuid4().hex[:16]}"
@@ -93,6 +93,12 @@ class OwnFolder(Location):
         """Delete the folder with all that is in it."""
         self._system.delete(self._path, True)
 
+    def remove_part(self, part: Location) -> None:
+        """Delete something that has since been written into the folder."""
+        if not part.uri().startswith(f"{self.uri()}/"):
+            raise ValueError(f"{part} is not inside {self}")
+        self._system.delete(part._path, True)
+
     def remove_at_exit(self) -> None:
         """Delete the folder when the application ends."""
         self._system.deleteOnExit(self._path)

@@ -6,18 +6,19 @@ one, so a session with an empty catalog finds the tables again. Each table has o
 and the file system must rename folders in one step.
 """
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date, timedelta
 from threading import RLock
 from typing import Self
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import DataType, StructField, StructType
 
-from axlewatch.functions.clock import interval_text
+from axlewatch.functions.clock import interval_text, utc_date
 from axlewatch.storage.files import Location, OwnFolder
 from axlewatch.storage.scratch import fresh_folder, scratch_scope
 from axlewatch.storage.streams import default_stream_settings, session_settings
@@ -25,6 +26,7 @@ from axlewatch.storage.streams import default_stream_settings, session_settings
 ROWS_PER_FILE = 5_000_000
 
 _COLUMN_LIST = "columns.ddl"
+_DRAFT = "draft"
 _HOME_PROPERTY = "axlewatch.home"
 # A stream takes its settings from the session as it starts, so two threads must not start streams at once.
 _starting = RLock()
@@ -60,7 +62,11 @@ class Warehouse:
     @classmethod
     def fresh(cls, spark: SparkSession, stream_settings: Mapping[str, str] | None = None) -> Self:
         """An empty warehouse in the cluster's shared folder, with schemas of its own."""
-        root = fresh_folder(spark, "warehouse")
+        return cls.within(spark, fresh_folder(spark, "warehouse"), stream_settings)
+
+    @classmethod
+    def within(cls, spark: SparkSession, root: OwnFolder, stream_settings: Mapping[str, str] | None = None) -> Self:
+        """A warehouse in a new folder, with schemas that are named after it."""
         return cls(spark, str(root), root.name.replace("-", "_") + "_", stream_settings)
 
     def next_run(self, run_id: str) -> Self:
@@ -69,6 +75,26 @@ class Warehouse:
         later.run_id = run_id
         return later
 
+    @contextmanager
+    def redrafting(self, *tables: "Table") -> Iterator[None]:
+        """Let the block fill ``tables`` from nothing, while everyone else goes on reading their present rows.
+
+        If the block succeeds, all new versions take effect in one step. Otherwise none ever does.
+        """
+        draft = f"{_DRAFT}{uuid4().hex[:16]}"
+        try:
+            for table in tables:
+                table.switch_draft(draft)
+            yield
+            self.acceptance(draft).make_folder()
+        finally:
+            for table in tables:
+                table.switch_draft(None)
+
+    def acceptance(self, draft: str) -> Location:
+        """The folder whose existence makes the versions of a ``draft`` current."""
+        return Location(self.spark, f"{self.root}/_accepted/{draft}")
+
 
 class Table:
     """A table named ``schema.table``, with a comment and an optional ``quality`` property."""
@@ -84,11 +110,12 @@ class Table:
         self.quality = quality
         self._home = Location(self.spark, f"{warehouse.root}/{name.replace('.', '/')}")
         self._registered_version: str | None = None
+        self._draft: str | None = None
         self._catalog_lock = RLock()
 
     def version(self) -> str | None:
         """The name of the current version; None until the table has been created."""
-        newest_first = reversed(self._version_names())
+        newest_first = filter(self._is_visible, reversed(self._version_names()))
         return next((name for name in newest_first if (self._home / f"{name}/{_COLUMN_LIST}").exists()), None)
 
     def exists(self) -> bool:
@@ -110,12 +137,29 @@ class Table:
 
     def pin(self, setting: str, value: str) -> None:
         """Note a ``setting`` that the table's rows depend on, and refuse any other value until it starts over."""
-        note = self._current(f"{setting}.txt")
-        if not note.exists():
-            note.write_text(value)
-        elif (pinned := note.read_text()) != value:
+        if (pinned := self.noted(setting)) is None:
+            self._current(f"{setting}.txt").write_text(value)
+        elif pinned != value:
             raise ValueError(f"{self.name} has the {setting} '{pinned}'; rebuild it to change them to '{value}'")
 
+    def noted(self, setting: str) -> str | None:
+        """The value that ``setting`` is pinned to, if any."""
+        note = self._current(f"{setting}.txt")
+        return note.read_text() if note.exists() else None
+
+    def has_progress(self) -> bool:
+        """Whether a stream has begun to fill the table."""
+        return self._progress().exists()
+
+    def switch_draft(self, draft: str | None) -> None:
+        """Work on the versions of a ``draft``, under a catalog name of its own, or go back to the accepted ones."""
+        if self._draft:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.catalog_name}")
+        self.catalog_name = self.warehouse.schema_prefix + self.name + (f"_{draft}" if draft else "")
+        self._draft, self._registered_version = draft, None
+        if self.exists():
+            self._register()
+
     def start_over(self) -> None:
         """Switch to an empty version. The old version's files stay on disk."""
         if self.exists():
@@ -129,12 +173,16 @@ class Table:
     def _version_names(self) -> list[str]:
         return [name for name in self._home.names() if name.startswith("v")]
 
+    def _is_visible(self, version: str) -> bool:
+        draft = next((part for part in version.split("-") if part.startswith(_DRAFT)), None)
+        return draft == self._draft or (self._draft is None and self.warehouse.acceptance(draft).exists())
+
     def _current(self, part: str) -> Location:
         return self._home / f"{self.version()}/{part}"
 
     def _new_version(self) -> OwnFolder:
         numbers = [int(name[1:].partition("-")[0]) for name in self._version_names()]
-        return OwnFolder(self._home, f"v{max(numbers, default=0) + 1:010d}")
+        return OwnFolder(self._home, "-".join(filter(None, [f"v{max(numbers, default=0) + 1:010d}", self._draft])))
 
     def _publish(self, version: OwnFolder, schema: StructType) -> None:
         (version / "data").make_folder()
@@ -215,6 +263,25 @@ class StreamTable(GrowingTable):
             return self._stream_writer(stream, every).format("parquet").toTable(self.catalog_name)
 
 
+class LogTable(StreamTable):
+    """A streamed table with one folder per ``broker_date``, any of which may be deleted once it has been read."""
+
+    _storage_clause = "OPTIONS (ignoreMissingFiles 'true') PARTITIONED BY (broker_date)"
+
+    def folders(self) -> dict[date, Location]:
+        """The folder of each date that is still stored."""
+        stored = self._current("data").matching("broker_date=????-??-??")
+        return {date.fromisoformat(str(folder).rpartition("=")[2]): folder for folder in stored}
+
+    def _stream_writer(self, stream: DataFrame, every: timedelta | None) -> DataStreamWriter:
+        return super()._stream_writer(stream, every).partitionBy("broker_date")
+
+    def _declare(self, columns: str, data: str) -> None:
+        # Spark forgets the columns of a table that is created over the partitioned files of a stream.
+        super()._declare(columns, _literal(f"{self._home}/_nothing"))
+        self.spark.sql(f"ALTER TABLE {self.catalog_name} SET LOCATION {data}")
+
+
 class AppendTable(GrowingTable):
     """A table made of labelled batches, which streams and batch jobs can both add to."""
 
@@ -228,7 +295,8 @@ class AppendTable(GrowingTable):
         self.create(rows.schema)
         draft, target = OwnFolder(self._current("drafts"), label), self._current(f"data/{label}")
         counter = Observation()
-        writer = rows.observe(counter, F.count("*").alias("rows")).write
+        subfolders = self._subfolders()
+        writer = rows.observe(counter, F.count("*").alias("rows")).withColumns(subfolders).write.partitionBy(*subfolders)
         writer.mode("append").option("maxRecordsPerFile", ROWS_PER_FILE).parquet(str(draft))
         if counter.get["rows"] == 0 or target.exists():
             draft.remove()
@@ -247,9 +315,30 @@ class AppendTable(GrowingTable):
 
     def read_labelled(self) -> DataFrame:
         """The table's rows, each with the ``batch_label`` under which it was appended."""
-        label = F.element_at(F.split("_metadata.file_path", "/"), -2)
+        label = F.substring_index(F.substring_index("_metadata.file_path", "/data/", -1), "/", 1)
         return self.read().withColumn("batch_label", label)
 
+    def _subfolders(self) -> dict[str, Column]:
+        return {}
+
+
+class ReadingTable(AppendTable):
+    """A table of batches, each of which has a subfolder per UTC date of its rows' ``ts``."""
+
+    @staticmethod
+    def date_of(instant: Column | str) -> Column:
+        """The date of ``instant`` as ``read_dates`` takes it. It is text, as devices send years that Python lacks."""
+        return utc_date(instant).cast("string")
+
+    def read_dates(self, dates: Collection[str]) -> DataFrame:
+        """The rows of some ISO ``dates``. No file of another date is listed or opened."""
+        columns = self._current(_COLUMN_LIST).read_text()
+        folders = self._current("data").matching(f"*/date={{{','.join(dates)}}}")
+        return self.spark.read.schema(columns).parquet(*map(str, folders), recursiveFileLookup=True)
+
+    def _subfolders(self) -> dict[str, Column]:
+        return {"date": self.date_of("ts")}
+
 
 class WideningTable(AppendTable):
     """A table of batches that can gain columns. Rows that were stored before read null in them."""

@@ -5,16 +5,16 @@ rules of ``Bounds.validate_first``, and keeps each row's broker position and eac
 every difference between the two can be traced to its message.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from axlewatch.fleet.readings import BROKER_ORDER, READING_COLUMNS, READING_KEY, RESEND_DELAY, parse_messages
+from axlewatch.fleet.readings import BROKER_ORDER, READING_COLUMNS, READING_KEY, parse_messages
 from axlewatch.fleet.rules import DEFAULT_BOUNDS, Bounds
 from axlewatch.functions.logic import first_broken
-from axlewatch.operators.watermarked import first_arrivals
-from axlewatch.plans.warehouse import FleetWarehouse
+from axlewatch.plans.first_copies import FirstCopies
 from axlewatch.sources.recording import Recording
 from axlewatch.storage.streams import QueryGroup
 from axlewatch.storage.tables import AppendTable, StreamTable, Warehouse
@@ -34,21 +34,32 @@ class StrictCleaning:
 
     def start(self, messages: DataFrame, every: timedelta | None = None) -> QueryGroup:
         """Start both flows from where they last stopped."""
-        judged = parse_messages(messages).withColumn("reject_reason", first_broken(self.bounds.strict_checks()))
-        is_valid = F.col("reject_reason").isNull()
-        valid = judged.where(is_valid).select(*READING_COLUMNS, *BROKER_ORDER)
-        firsts = first_arrivals(valid, READING_KEY, "ts", BROKER_ORDER, RESEND_DELAY)
-        invalid = judged.where(~is_valid).select("payload", *BROKER_ORDER, *READING_KEY, "reject_reason")
-        self.clean.create(firsts.schema)
-        return QueryGroup(
-            self.clean.follow(firsts, self.clean.append, every, mode="update"),
-            self.quarantine.append_stream(invalid, every),
-        )
+        return QueryGroup(self._cleaning(messages).start(every), self._start_quarantine(messages, every))
+
+    def catch_up(self, messages: DataFrame, stored: Callable[[], DataFrame]) -> None:
+        """Process all ``messages`` of a source that is at rest; see ``FirstCopies.catch_up``."""
+        with QueryGroup(self._start_quarantine(messages)) as quarantining:
+            self._cleaning(messages).catch_up(stored)
+            quarantining.wait()
+
+    def _judged(self, messages: DataFrame) -> DataFrame:
+        return parse_messages(messages).withColumn("reject_reason", first_broken(self.bounds.strict_checks()))
+
+    def _valid(self, messages: DataFrame) -> DataFrame:
+        return self._judged(messages).where("reject_reason IS NULL").select(*READING_COLUMNS, *BROKER_ORDER)
+
+    def _cleaning(self, messages: DataFrame) -> FirstCopies:
+        self.clean.create(self._valid(messages).schema)
+        return FirstCopies(self.clean, messages, self._valid, self.clean.append)
+
+    def _start_quarantine(self, messages: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+        invalid = self._judged(messages).where("reject_reason IS NOT NULL")
+        return self.quarantine.append_stream(invalid.select("payload", *BROKER_ORDER, *READING_KEY, "reject_reason"), every)
 
 
 def silver_validate_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first valid copy of each reading, with the position of its message."""
     recording = Recording(spark, data_dir)
-    cleaning = StrictCleaning(FleetWarehouse.fresh(spark))
-    cleaning.start(recording.message_stream()).wait()
+    cleaning = StrictCleaning(Warehouse.fresh(spark))
+    cleaning.catch_up(recording.message_stream(), recording.messages)
     return cleaning.clean.read().drop("broker_ts")

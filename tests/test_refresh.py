@@ -5,16 +5,33 @@ from datetime import UTC, datetime, timedelta
 from threading import Event, Timer
 
 import pytest
+from pyspark.sql.streaming import DataStreamWriter
 
 from axlewatch.fleet.dimensions import DRIVERS, VEHICLES
 from axlewatch.fleet.rules import Bounds
 from axlewatch.plans import flows
+from axlewatch.plans.backfill import merge_archive
 from axlewatch.plans.refresh import RefreshSettings, rebuild, refresh
+from axlewatch.plans.retention import release_raw_days
+from axlewatch.plans.warehouse import FleetWarehouse
 from axlewatch.sources.landing import LandingArea
 from axlewatch.sources.recording import SCHEMAS
-from axlewatch.storage.streams import Progress, ProgressTotals
+from axlewatch.storage.scratch import fresh_folder
+from axlewatch.storage.streams import Progress, ProgressTotals, session_settings
 from axlewatch.storage.tables import AppendTable
-from tests.support import NOON, Broker, assert_rows, at, frame, reading, records, tuples, vehicles_frame
+from tests.support import (
+    NOON,
+    STATE_ON_HEAP,
+    Broker,
+    assert_rows,
+    at,
+    frame,
+    reading,
+    readings_frame,
+    records,
+    tuples,
+    vehicles_frame,
+)
 
 
 @pytest.fixture
@@ -35,6 +52,20 @@ def settings(warehouse, broker, landing):
     return RefreshSettings(broker.folder, landing.root, warehouse.root, warehouse.schema_prefix)
 
 
+@pytest.fixture
+def state_updates(monkeypatch):
+    """Takes what the stateful operators of all queries have reported since it was last called."""
+    queries, wrap = [], DataStreamWriter._sq
+    monkeypatch.setattr(DataStreamWriter, "_sq", lambda *arguments: queries.append(wrap(*arguments)) or queries[-1])
+
+    def take():
+        batches = [batch for query in queries for batch in query.recentProgress]
+        queries.clear()
+        return [(batch.name, state) for batch in batches for state in batch.stateOperators]
+
+    return take
+
+
 def _counts(warehouse):
     return {table.table_name.partition(".")[2]: table.row_count for table in records(warehouse.inventory())}
 
@@ -48,7 +79,7 @@ def test_a_restart_keeps_duplicate_memory_watermarks_and_open_windows(spark, set
     )
     first = refresh(spark, settings).warehouse
     assert_rows(
-        first.rule_log.read().select("run_id", "rule", "passed", "failed"),
+        first.rule_totals().select("run_id", "rule", "passed", "failed"),
         [
             (first.run_id, "valid_record", 2, 1),
             (first.run_id, "plausible_location", 2, 1),
@@ -107,7 +138,7 @@ def test_a_refresh_that_breaks_off_after_a_write_can_be_repeated(spark, settings
         "overheat_alerts": 1,
         "fleet_daily_summary": 1,
     }
-    assert_rows(warehouse.rule_log.read().where("rule = 'valid_record'").select("passed", "failed"), [(2, 1)])
+    assert_rows(warehouse.rule_log.read().where("rule = 'valid_record'").groupBy().sum("passed", "failed"), [(2, 1)])
 
 
 def test_a_continuous_refresh_follows_new_messages_and_files(spark, settings, broker, landing):
@@ -179,3 +210,84 @@ def test_a_plain_refresh_keeps_an_extra_column_and_a_mistyped_limit(spark, setti
     edited = warehouse.vehicles.read().where("device_id = 'b'")
     assert_rows(edited.select("_origin.file_name", "colour", "max_safe_temp"), [("edited.csv", "red", None)])
     assert_rows(warehouse.rescued_values().select("file_name", "column", "value"), [("edited.csv", "max_safe_temp", "110C")])
+
+
+@pytest.mark.parametrize("provider", [{}, STATE_ON_HEAP], ids=["default", "heap"])
+def test_the_session_decides_the_number_and_kind_of_state_stores(spark, settings, broker, state_updates, provider):
+    broker.send(reading("a", at(0)))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "17", **provider}):
+        refresh(spark, settings)
+    states = dict(state_updates())
+    assert [state.numShufflePartitions for state in states.values()] == [17, 17]
+    assert {"rocksdbPutCount" in state.customMetrics for state in states.values()} == {not provider}
+
+
+def test_a_rebuild_keeps_only_the_last_ten_minutes_in_its_state(spark, settings, broker, state_updates):
+    broker.send(*[reading("a", at(minute)) for minute in range(500)] * 2, reading("a", None))
+    warehouse = refresh(spark, settings).warehouse
+    before = tuples(warehouse.clean.read())
+    state_updates()
+    rebuild(warehouse, settings.bounds)
+    assert sum(state.numRowsUpdated for table, state in state_updates() if "silver" in table) == 10
+    assert len(before) == 500 and tuples(warehouse.clean.read()) == before
+
+    broker.send(*[reading("a", at(minute), speed=1.0) for minute in (3, 489, 490, 499, 500)])
+    refresh(spark, settings)
+    assert_rows(warehouse.clean.read().where("speed = 1").select("ts"), [(at(500),)])
+
+
+def test_the_old_tables_stay_readable_during_a_rebuild_and_after_it_fails(spark, settings, broker, monkeypatch):
+    broker.send(reading("a", at(0), engine_temp=150.0), reading("a", at(40)))
+    warehouse, seen = refresh(spark, settings).warehouse, []
+    before = _counts(warehouse)
+
+    def look_and_fail(*_):
+        seen.append(_counts(warehouse))
+        raise OSError("broke off")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="broke off"):
+        patch.setattr(flows, "recompute_summary", look_and_fail)
+        rebuild(warehouse, Bounds(engine_temp=(60, 130)))
+    assert seen == [before] == [_counts(refresh(spark, settings).warehouse)]
+    rebuild(warehouse, Bounds(engine_temp=(60, 130)))
+    assert spark.table(warehouse.clean.catalog_name).count() == 1
+
+
+def test_a_first_run_that_breaks_off_is_repeated_over_more_messages(spark, settings, broker, monkeypatch):
+    broker.send(*[reading("a", at(minute)) for minute in (0, 25, 30)])
+    pin = AppendTable.pin
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(AppendTable, "pin", lambda table, name, value: 1 / 0 if "done" in name else pin(table, name, value))
+        refresh(spark, settings)
+    broker.send(*[reading("a", at(minute)) for minute in (0, 25, 60)], broker_ts=at(-5))
+    stored = refresh(spark, settings).warehouse.clean.read()
+    assert_rows(stored.select("ts"), [(at(minute),) for minute in (0, 25, 30, 60)])
+
+
+def test_a_backfilled_reading_is_not_stored_again_when_its_message_arrives(spark, settings, broker):
+    broker.send(reading("a", at(0)))
+    warehouse = refresh(spark, settings).warehouse
+    merge_archive(warehouse, flows.stamped(readings_frame(spark, [reading("a", at(5), speed=1.0)])))
+    broker.send(reading("a", at(5)), reading("a", at(6)))
+    refresh(spark, settings)
+    assert_rows(warehouse.clean.read().select("ts", "speed"), [(at(0), 50.0), (at(5), 1.0), (at(6), 50.0)])
+
+
+def test_expired_raw_days_are_read_first_and_can_be_deleted_bit_by_bit(spark, broker, landing):
+    root = fresh_folder(spark, "warehouse")
+    warehouse = FleetWarehouse.within(spark, root)
+    for day in (-2, -1, 0):
+        broker.send(reading("a", at(day)), reading("a", None), broker_ts=NOON + timedelta(day))
+    flows.start_ingest(warehouse, broker.folder.read_stream(spark)).awaitTermination()
+    for left in (4, 2):
+        root.remove_part(release_raw_days(warehouse, NOON.date(), days_kept=1)[0])
+        assert warehouse.raw.read().count() == left
+    assert release_raw_days(warehouse, NOON.date(), days_kept=1) == []
+
+    broker.send(reading("a", at(-2)), reading("a", at(1)))
+    counts = _counts(refresh(spark, RefreshSettings(broker.folder, landing.root, str(root), warehouse.schema_prefix)).warehouse)
+    assert [counts[f"telemetry{part}"] for part in ("_raw", "", "_quarantine")] == [4, 4, 3]
+    with pytest.raises(ValueError, match="expired"):
+        rebuild(warehouse, Bounds())
+    with pytest.raises(ValueError, match="not inside"):
+        root.remove_part(landing.folder(VEHICLES))

@@ -28,8 +28,7 @@ def test_messages_in_time_order_lose_nothing_between_runs(spark, warehouse, awkw
     for load in cut_into_loads(timed, "due", CUTS):
         folder.deliver(load.select(recording.messages().columns))
         finish(flows.start_ingest(warehouse, folder.read_stream(spark)))
-        parsed = flows.parsed_raw_stream(warehouse)
-        finish(flows.start_cleaning(warehouse, parsed), flows.start_quarantine(warehouse, parsed))
+        flows.catch_up_silver(warehouse)
         finish(flows.start_health(warehouse))
 
     clean = recording.clean_messages().select(*READING_COLUMNS)
