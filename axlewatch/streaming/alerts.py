@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from axlewatch.fleet.dimensions import is_overheating, with_vehicle
-from axlewatch.functions.clock import micros, micros_between
+from axlewatch.functions.clock import DAY, micros, micros_between, period_number
 from axlewatch.operators.joins import enrich
 from axlewatch.operators.throttle import throttle
 from axlewatch.operators.totals import count_of, min_of, sum_of
@@ -18,16 +18,16 @@ from axlewatch.operators.trailing import with_trailing
 from axlewatch.plans.layers import cleaned_warehouse
 from axlewatch.plans.warehouse import FleetWarehouse
 from axlewatch.sources.recording import Recording
-from axlewatch.storage.scratch import materialize_observing
+from axlewatch.storage.scratch import materialize, materialize_counting
 from axlewatch.storage.streams import finish
-from axlewatch.storage.tables import AppendTable
+from axlewatch.storage.tables import AppendTable, SnapshotTable
 
 NOTIFICATION_WAIT = timedelta(minutes=10)
 LEAD_UP = timedelta(minutes=5)
 
 
 class _AlertFollower(ABC):
-    """Appends to ``table`` what ``process`` makes of the alerts in each new batch of clean readings."""
+    """Hands the alerts in each new batch of clean readings to ``process``, which appends to ``table``."""
 
     table: AppendTable
     columns: str
@@ -36,21 +36,17 @@ class _AlertFollower(ABC):
         self.warehouse = warehouse
 
     @abstractmethod
-    def process(self, alerts: DataFrame, earliest: int, latest: int) -> DataFrame:
-        """``earliest`` and ``latest`` bound the alerts' times, in microseconds, for skipping old files."""
+    def process(self, alerts: DataFrame, label: str) -> None:
+        """A batch that is repeated after a failure has the same ``label``."""
 
     def start(self, vehicles: Callable[[], DataFrame], every: timedelta | None = None) -> StreamingQuery:
         """Start from where the last run stopped. ``vehicles`` gives the uploaded lines, anew for each batch."""
 
         def write(readings: DataFrame, label: str) -> None:
             hot = with_vehicle(readings, vehicles(), "max_safe_temp", "depot").where(is_overheating())
-            alerts, span = materialize_observing(
-                hot.select("device_id", "ts", "engine_temp", "max_safe_temp", "depot"),
-                earliest=F.min(F.unix_micros("ts")),
-                latest=F.max(F.unix_micros("ts")),
-            )
-            if span["earliest"] is not None:
-                self.table.append(self.process(alerts, **span), label)
+            alerts, count = materialize_counting(hot.select("device_id", "ts", "engine_temp", "max_safe_temp", "depot"))
+            if count:
+                self.process(alerts, label)
 
         self.table.create(StructType.fromDDL(self.columns))
         return self.table.follow(self.warehouse.clean.read_stream(), write, every)
@@ -65,15 +61,19 @@ class Notifications(_AlertFollower):
         super().__init__(warehouse)
         self.wait = wait
         self.table = AppendTable(warehouse, "gold.notifications", "Overheat alerts that were sent out.", "gold")
-
-    def process(self, alerts: DataFrame, earliest: int, latest: int) -> DataFrame:
-        """The alerts that are due, given the notifications that are already stored."""
-        wait = micros(self.wait)
-        recent = self.table.read().where(F.col("ts") > F.timestamp_micros(F.lit(earliest - wait)))
-        last_sent = recent.groupBy("device_id").agg(F.max("ts").alias("last_sent"))
-        is_due = F.col("last_sent").isNull() | (micros_between("last_sent", "ts") >= wait)
-        due = enrich(alerts, last_sent, ["device_id"], "ts", "left").where(is_due).drop("last_sent")
-        return throttle(due, "device_id", "ts", self.wait)
+        self.last_sent = SnapshotTable(warehouse, "ops.last_notified", "When each device was last reported.")
+
+    def process(self, alerts: DataFrame, label: str) -> None:
+        """Send the alerts that are due. One row per device stands in for all earlier notifications."""
+        self.last_sent.create(StructType.fromDDL("device_id string, last_sent timestamp"))
+        is_due = F.col("last_sent").isNull() | (micros_between("last_sent", "ts") >= micros(self.wait))
+        due = enrich(alerts, self.last_sent.read(), ["device_id"], "ts", "left").where(is_due).drop("last_sent")
+        sent = materialize(throttle(due, "device_id", "ts", self.wait))
+        self.table.append(sent, label)
+        self.last_sent.merge(
+            sent.select("device_id", F.col("ts").alias("last_sent")),
+            lambda times: times.groupBy("device_id").agg(F.max("last_sent").alias("last_sent")),
+        )
 
 
 class LeadUps(_AlertFollower):
@@ -85,19 +85,28 @@ class LeadUps(_AlertFollower):
     )
 
     def __init__(self, warehouse: FleetWarehouse, span: timedelta = LEAD_UP):
+        if span > DAY:
+            raise ValueError("a lead-up cannot be longer than a day")
         super().__init__(warehouse)
         self.span = span
         self.table = AppendTable(warehouse, "gold.alert_lead_ups", "What preceded each overheat alert.", "gold")
 
-    def process(self, alerts: DataFrame, earliest: int, latest: int) -> DataFrame:
-        """The alerts with their lead-ups, which come from the clean table and so reach into earlier runs."""
-        start, end = F.timestamp_micros(F.lit(earliest - micros(self.span))), F.timestamp_micros(F.lit(latest))
-        recent = self.warehouse.clean.read().where(F.col("ts").between(start, end))
-        history = recent.select("device_id", "ts", "speed", F.col("engine_temp").alias("prior_temp"))
+    def nearby_readings(self, alerts: DataFrame) -> DataFrame:
+        """The clean readings in each alert's own period of ``span`` and the one before, from its dates' files alone."""
+        clean, lead_up_start = self.warehouse.clean, F.timestamp_micros(F.unix_micros("ts") - micros(self.span))
+        reach = alerts.select("device_id", F.explode(F.array(lead_up_start, "ts")).alias("ts"))
+        (dates,) = reach.agg(F.collect_set(clean.date_of("ts"))).first()
+        period = period_number("ts", self.span).alias("period")
+        wanted = materialize(reach.select("device_id", period).distinct())
+        return enrich(clean.read_dates(dates).select("*", period), wanted, wanted.columns, "ts").drop("period")
+
+    def process(self, alerts: DataFrame, label: str) -> None:
+        """Store the alerts with their lead-ups, which come from the clean table and so reach into earlier runs."""
+        history = self.nearby_readings(alerts).select("device_id", "ts", "speed", F.col("engine_temp").alias("prior_temp"))
         timeline = history.unionByName(alerts.select("device_id", "ts", "engine_temp"), allowMissingColumns=True)
         totals = {"readings": count_of("speed"), "speeds": sum_of("speed"), "prior_min_temp": min_of("prior_temp")}
         framed = with_trailing(timeline, ["device_id"], "ts", self.span, totals, include_current=False)
-        return framed.where(F.col("engine_temp").isNotNull()).select(
+        lead_ups = framed.where(F.col("engine_temp").isNotNull()).select(
             "device_id",
             "ts",
             "engine_temp",
@@ -105,6 +114,7 @@ class LeadUps(_AlertFollower):
             F.try_divide("speeds", "readings").alias("prior_avg_speed"),
             "prior_min_temp",
         )
+        self.table.append(lead_ups, label)
 
 
 def stream_alert_throttle(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from contextlib import ExitStack
 from datetime import timedelta
 
 from axlewatch.fleet.rules import DEFAULT_BOUNDS, Bounds
-from axlewatch.plans.flows import as_messages
+from axlewatch.plans.flows import raw_stream
 from axlewatch.plans.vehicle_history import VehicleUploads
 from axlewatch.plans.warehouse import FleetWarehouse
 from axlewatch.sources.landing import LandingArea
@@ -41,13 +41,13 @@ def watch(
     """
     if unknown := set(names) - set(MONITORS):
         raise ValueError(f"there is no monitor named {', '.join(sorted(unknown))}")
-    readings, messages = warehouse.clean.read_stream(), as_messages(warehouse.raw.read_stream())
+    readings, messages = warehouse.clean.read_stream(), raw_stream(warehouse)
     uploads = VehicleUploads(warehouse)
     vehicles = uploads.history.lines.read
     starters = {
         "trips": lambda: [windows.TRIPS.start(warehouse, readings, every=every)],
         "offline_events": lambda: [windows.OFFLINE_EVENTS.start(warehouse, readings, every=every)],
-        "depot_health": lambda: [windows.DEPOT_HEALTH.start(warehouse, readings, vehicles(), every=every)],
+        "depot_health": lambda: windows.start_depot_health(warehouse, vehicles, every),
         "message_quality": lambda: [windows.MESSAGE_QUALITY.start(warehouse, messages, bounds, every=every)],
         "latest_state": lambda: [LatestState(warehouse).start(readings, every)],
         "notifications": lambda: [Notifications(warehouse).start(vehicles, every)],
@@ -69,5 +69,6 @@ def reset_monitors(warehouse: FleetWarehouse) -> None:
     strict = StrictCleaning(warehouse)
     tables = [monitor.table(warehouse) for monitor in windowed]
     tables += [monitor(warehouse).table for monitor in (LatestState, Notifications, LeadUps)]
+    tables += [Notifications(warehouse).last_sent, windows.depot_period_table(warehouse)]
     for table in (*tables, strict.clean, strict.quarantine):
         table.start_over()

@@ -12,14 +12,14 @@ from axlewatch.fleet.dimensions import current_vehicles, is_overheating
 from axlewatch.fleet.readings import ENGINE_OFF_GAP, parse_messages
 from axlewatch.fleet.rules import DEFAULT_BOUNDS, Bounds
 from axlewatch.fleet.summaries import HEALTH_WINDOW, WINDOW_DELAY
-from axlewatch.functions.clock import micros
+from axlewatch.functions.clock import micros, period_number
 from axlewatch.operators.joins import enrich
 from axlewatch.operators.watermarked import closed_windows, fixed_windows, sessions, silences
 from axlewatch.plans.layers import cleaned_warehouse
 from axlewatch.plans.warehouse import FleetWarehouse
 from axlewatch.sources.recording import Recording
 from axlewatch.storage.streams import finish
-from axlewatch.storage.tables import StreamTable, Warehouse
+from axlewatch.storage.tables import AppendTable, StreamTable, Warehouse
 
 DEPOT_WINDOW = timedelta(minutes=30)
 OFFLINE_AFTER = timedelta(minutes=30)
@@ -27,20 +27,31 @@ OFFLINE_AFTER = timedelta(minutes=30)
 ALARM_PERCENT = 10
 
 
-def depot_health(readings: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """Each current depot's readings, alerts and temperatures over half an hour, every 10 minutes."""
+def depot_periods(readings: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """A batch of readings reduced to totals per current depot and 10 minutes, each with its newest ``ts``."""
     listed = current_vehicles(vehicles, "depot", "max_safe_temp").withColumn("is_listed", F.lit(True))
-    # Readings of unlisted devices count for no depot, but stay in the stream because they move its clock.
+    # Readings of unlisted devices count for no depot, but leave a row because they move the stream's clock.
     housed = enrich(readings, listed, ["device_id"], "ts", "left")
     temperature = F.when(F.col("is_listed"), F.col("engine_temp"))
-    figures = [
+    return housed.groupBy("depot", period_number("ts", HEALTH_WINDOW).alias("period")).agg(
+        F.max("ts").alias("ts"),
         F.count(temperature).alias("readings"),
         F.count_if(is_overheating()).alias("alerts"),
-        F.avg(temperature).alias("avg_engine_temp"),
+        F.sum(temperature).alias("temperature_sum"),
         F.max(temperature).alias("max_engine_temp"),
+    )
+
+
+def depot_health(periods: DataFrame) -> DataFrame:
+    """Each depot's readings, alerts and temperatures over half an hour of ``depot_periods``, every 10 minutes."""
+    figures = [
+        F.sum("readings").alias("readings"),
+        F.sum("alerts").alias("alerts"),
+        F.try_divide(F.sum("temperature_sum"), F.sum("readings")).alias("avg_engine_temp"),
+        F.max("max_engine_temp").alias("max_engine_temp"),
     ]
     sliding = fixed_windows(DEPOT_WINDOW, HEALTH_WINDOW)
-    return closed_windows(housed, ["depot"], "ts", sliding, figures, WINDOW_DELAY).where(F.col("readings") > 0)
+    return closed_windows(periods, ["depot"], "ts", sliding, figures, WINDOW_DELAY).where(F.col("readings") > 0)
 
 
 def finished_trips(readings: DataFrame) -> DataFrame:
@@ -109,11 +120,30 @@ OFFLINE_EVENTS = WindowMonitor("gold.offline_events", "Devices that fell silent.
 MESSAGE_QUALITY = WindowMonitor("gold.message_quality", "Invalid messages per 10 minutes.", failure_windows)
 
 
+def depot_period_table(warehouse: Warehouse) -> AppendTable:
+    """The table of ``depot_periods`` that the depot health monitor reads."""
+    return AppendTable(warehouse, "silver.depot_periods", "Totals per depot and 10 minutes, batch by batch.", "silver")
+
+
+def start_depot_health(
+    warehouse: FleetWarehouse, vehicles: Callable[[], DataFrame], every: timedelta | None = None
+) -> list[StreamingQuery]:
+    """Start totalling new readings by depot, and the windows over those totals.
+
+    ``vehicles`` is asked anew for each batch. A join inside the windowed stream would keep the list of its start.
+    """
+    periods = depot_period_table(warehouse)
+    totalling = periods.append_batches(warehouse.clean.read_stream(), lambda batch: depot_periods(batch, vehicles()), every)
+    totalling.processAllAvailable()
+    return [totalling, DEPOT_HEALTH.start(warehouse, periods.read_stream(), every=every)]
+
+
 def stream_sliding_depot_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each depot's load and overheating over the last half hour, every 10 minutes."""
     recording = Recording(spark, data_dir)
     warehouse = cleaned_warehouse(recording)
-    return DEPOT_HEALTH.run(warehouse, warehouse.clean.read_stream(), recording.vehicles())
+    finish(*start_depot_health(warehouse, recording.vehicles))
+    return DEPOT_HEALTH.table(warehouse).read()
 
 
 def stream_trip_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

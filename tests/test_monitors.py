@@ -1,22 +1,23 @@
 """Each live monitor is stopped and started again between batches of made-up readings."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from uuid import uuid4
 
 import pytest
 
-from axlewatch.storage.streams import finish
+from axlewatch.storage.streams import QueryGroup, finish
 from axlewatch.storage.tables import StreamTable
 from axlewatch.streaming.alerts import LeadUps, Notifications
 from axlewatch.streaming.latest_state import LatestState
 from axlewatch.streaming.validate_first import StrictCleaning
 from axlewatch.streaming.windows import (
+    DEPOT_HEALTH,
     OFFLINE_EVENTS,
     TRIPS,
-    depot_health,
     failure_windows,
     finished_trips,
     offline_events,
+    start_depot_health,
 )
 from tests.support import Broker, assert_rows, at, reading, readings_frame, vehicles_frame
 
@@ -66,15 +67,24 @@ def test_a_trip_goes_on_across_the_start_of_1970(warehouse, arrive):
     assert_rows(OFFLINE_EVENTS.run(warehouse, readings).select("last_ts"), [(after,)])
 
 
-def test_an_unlisted_device_closes_depot_windows_without_counting_in_them(spark, warehouse, arrive, run):
-    vehicles = vehicles_frame(spark, {"device_id": "a", "depot": None})
+def test_an_unlisted_device_closes_depot_windows_without_counting_in_them(spark, warehouse, arrive):
+    vehicles, table = vehicles_frame(spark, {"device_id": "a", "depot": None}), DEPOT_HEALTH.table(warehouse)
     arrive(_hot("a", at(1)))
-    assert_rows(run(depot_health(warehouse.clean.read_stream(), vehicles)), [])
+    finish(*start_depot_health(warehouse, lambda: vehicles))
+    assert_rows(table.read(), [])
     arrive(reading("a", at(11)), _hot("unlisted", at(2)), _hot("unlisted", at(35)))
-    assert_rows(
-        run(depot_health(warehouse.clean.read_stream(), vehicles)),
-        [(at(-20), at(10), None, 1, 1, 120.0, 120.0), (at(-10), at(20), None, 2, 1, 105.0, 120.0)],
-    )
+    finish(*start_depot_health(warehouse, lambda: vehicles))
+    assert_rows(table.read(), [(at(-20), at(10), None, 1, 1, 120.0, 120.0), (at(-10), at(20), None, 2, 1, 105.0, 120.0)])
+
+
+def test_running_depot_health_learns_of_new_vehicles(spark, warehouse, arrive):
+    lines = [{"device_id": "a"}]
+    arrive(reading("a", at(0)))
+    with QueryGroup(*start_depot_health(warehouse, lambda: vehicles_frame(spark, *lines), timedelta(seconds=0.2))) as run:
+        lines.append({"device_id": "new", "depot": "Hill"})
+        arrive(reading("new", at(1)), reading("a", at(25)))
+        run.catch_up()
+    assert_rows(DEPOT_HEALTH.table(warehouse).read().select("depot", "readings"), [("Quay", 1), ("Hill", 1)])
 
 
 def test_the_quality_alarm_needs_more_than_a_tenth(spark, tmp_path, run):
@@ -117,6 +127,18 @@ def test_a_lead_up_reaches_back_before_the_restart(spark, warehouse, arrive):
     )
 
 
+def test_an_ancient_alert_touches_only_its_own_days_and_its_devices_nearby_readings(spark, warehouse, arrive):
+    ancient, minute = datetime(2005, 1, 1, 0, 1), timedelta(minutes=1)
+    near = [("a", ancient - 3 * minute), ("a", ancient), ("b", at(-4)), ("b", at(0))]
+    far = [("a", ancient - 20 * minute), ("b", ancient), ("a", datetime(2015, 1, 1)), ("a", at(0)), ("b", at(30))]
+    arrive(*[reading(*key) for key in near + far])
+    nearby = LeadUps(warehouse).nearby_readings(readings_frame(spark, [_hot("a", ancient), _hot("b", at(0))]))
+    assert_rows(nearby.select("device_id", "ts"), near)
+    opened = {file.split("/")[-2] for file in nearby.inputFiles() if "/silver/" in file}
+    assert opened == {"date=2004-12-31", "date=2005-01-01", "date=2025-03-10"}
+    assert warehouse.clean.read_dates([]).isEmpty()
+
+
 def test_an_older_reading_fills_gaps_in_the_state_but_overwrites_nothing(warehouse, arrive):
     newest = reading("a", at(10), speed=1.0, fuel_pct=127.5, latitude=5.0)
     for batch in ([newest], [reading("a", at(0), fuel_pct=40.0), newest]):
