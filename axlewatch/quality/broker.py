@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from axlewatch.fleet.readings import BROKER_ORDER, RESEND_DELAY, has_key
 from axlewatch.functions.clock import HOUR, MINUTE, SECOND, floor_div, micros, micros_between, period_start, utc_date
+from axlewatch.operators.joins import enrich
 from axlewatch.operators.sequences import Series, in_total_order, with_previous, with_running
 from axlewatch.operators.totals import max_of
 from axlewatch.sources.recording import Recording
+from axlewatch.storage.scratch import materialize
 
 CANDIDATE_DELAY_MINUTES = (1, 5, 10, 15, 60, 1440)
 CHATTY_SHARE = 0.01
@@ -25,17 +27,33 @@ def offset_block() -> Column:
 
 
 def find_offset_gaps(messages: DataFrame) -> DataFrame:
-    """Each range of offsets that is missing between two messages of a partition."""
-    log = Series(["msg_partition"], F.col("msg_offset"), offset_block())
-    linked = with_previous(messages.select(*BROKER_ORDER), log, ["msg_offset", "broker_ts"])
-    lower, higher = F.col("previous.msg_offset"), F.col("msg_offset")
-    return linked.where(higher - lower > 1).select(
+    """Each range of offsets that is missing between two messages of a partition, in which no offset repeats.
+
+    A block without a hole is reduced to one stretch before any shuffle. Only the others are gone through singly.
+    """
+    placed = messages.select(*BROKER_ORDER, offset_block().alias("block"))
+    blocks = materialize(
+        placed.groupBy("msg_partition", "block").agg(
+            F.min("msg_offset").alias("first"),
+            F.max("msg_offset").alias("last"),
+            F.min_by("broker_ts", "msg_offset").alias("first_ts"),
+            F.max_by("broker_ts", "msg_offset").alias("last_ts"),
+            (F.max("msg_offset") - F.min("msg_offset") >= F.count("*")).alias("has_hole"),
+        )
+    )
+    whole = blocks.where("NOT has_hole").drop("block", "has_hole")
+    holed = blocks.where("has_hole").select("msg_partition", "block")
+    singles = enrich(placed, holed, holed.columns, "msg_offset")
+    stretches = whole.union(singles.select("msg_partition", "msg_offset", "msg_offset", "broker_ts", "broker_ts"))
+    log = Series(["msg_partition"], F.col("first"), floor_div(F.col("first"), _OFFSETS_PER_BLOCK))
+    lower, higher = F.col("previous.last"), F.col("first")
+    return with_previous(stretches, log, ["last", "last_ts"]).where(higher - lower > 1).select(
         "msg_partition",
         (lower + 1).alias("first_missing"),
         (higher - 1).alias("last_missing"),
         (higher - lower - 1).alias("missing"),
-        F.col("previous.broker_ts").alias("before_ts"),
-        F.col("broker_ts").alias("after_ts"),
+        F.col("previous.last_ts").alias("before_ts"),
+        F.col("first_ts").alias("after_ts"),
     )
 
 
