@@ -1,142 +1,163 @@
 """Recurring routes, and the trips that stray from them.
 
-A trip's *path* is the set of map cells that it crosses, and its *lane* is its first and last cell. Within
-a lane, paths that mostly overlap make one *route*. Trips are never compared with each other: identical
-paths are merged first, and a path is then compared only with the most travelled path through each of its
-cells. The work is therefore linear even in a lane that carries a third of all trips. A path grows with
-the distance driven, which the top speed bounds, and not with the number of readings on the way.
+A trip's *path* is the set of small grid cells that it crosses. Its *lane* is the pair of places at its ends, which
+are clusters of trip ends. A path follows another where it is in one of the other's cells or in a neighbouring one,
+so no border of the grid splits a site or a road. Within a lane, paths that mostly follow each other are one *route*.
+
+Trips are not compared in pairs: each meets only the most typical trip through each of its cells. The work is
+therefore linear even in a lane that carries a third of all trips. A path grows with the distance driven, which
+the top speed bounds, and not with the number of readings on the way.
 """
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from axlewatch.fleet.readings import device_timeline, engine_kept_running
+from axlewatch.fleet.readings import ARCHIVE_ORDER, clean, device_timeline, engine_kept_running
 from axlewatch.fleet.rules import TOP_SPEED_KMH
-from axlewatch.functions.geo import cell_index, distance_km, implied_kmh, is_located
-from axlewatch.operators.grid_graph import node_coordinates, node_id
+from axlewatch.functions.geo import cartesian, distance_km, implied_kmh, is_located
+from axlewatch.functions.logic import is_true
+from axlewatch.operators.boxes import AXES
+from axlewatch.operators.density import density_clusters
+from axlewatch.operators.grid_graph import node_id, node_step
+from axlewatch.operators.joins import enrich
 from axlewatch.operators.runs import find_runs
 from axlewatch.operators.sequences import with_previous
 from axlewatch.operators.totals import max_of, min_of, union_of
 from axlewatch.sources.recording import Recording
 from axlewatch.storage.scratch import materialize
 
-SAME_ROUTE_OVERLAP = 0.6
+SAME_ROUTE_OVERLAP = 0.85
 RECURRING_TRIPS = 3
-# Shorter paths are moves within a yard.
-SHORTEST_PATH_CELLS = 3
-
-_TRACE_STEP_KM = 0.5
-_LANE = ["origin", "destination"]
-
+SITE_RADIUS_KM = 0.3
+CELL_KM = 0.25
+# A path of no more cells than meet at one corner of the grid is a move within a yard.
+YARD_CELLS = 8
 
-def _wrapped(longitude: Column) -> Column:
-    return longitude - 360 * F.rint(longitude / 360)
+_FIX = ("ts", "latitude", "longitude")
 
 
-def _with_legs(fixes: DataFrame) -> DataFrame:
-    """Each fix's ``leg``: the cells under the line from the fix before, so that a lost reading leaves no hole.
+def _with_legs(readings: DataFrame) -> DataFrame:
+    """Each reading's ``leg``: the cells under the line from the fix before, so that a lost reading leaves no hole.
 
-    It is null at the start of a trip, and for a move that no vehicle could have made.
+    It is null without a position, at the start of a trip, and for a move that no vehicle could have made.
     """
-    fix = ["ts", "latitude", "longitude"]
-    start, end = F.col("previous"), F.struct(*fix)
+    start, end = F.col("previous"), F.struct(*_FIX)
     was_driven = engine_kept_running(start, end) & (implied_kmh(start, end) <= TOP_SPEED_KMH)
-    lines = with_previous(fixes, device_timeline(), fix).withColumn(
-        "steps", F.when(was_driven, F.floor(distance_km(start, end) / _TRACE_STEP_KM) + 1)
+    fixes = readings.where(is_located()).select("device_id", *_FIX).withColumns(cartesian())
+    lines = with_previous(fixes, device_timeline(), [*_FIX, *AXES]).withColumn(
+        "steps", F.when(was_driven, F.floor(2 * distance_km(start, end) / CELL_KM) + 1)
     )
 
     def cell_at(step: Column) -> Column:
         done = step / F.col("steps")
-        latitude = start["latitude"] + (F.col("latitude") - start["latitude"]) * done
-        longitude = _wrapped(start["longitude"] + _wrapped(F.col("longitude") - start["longitude"]) * done)
-        return node_id(cell_index(latitude), cell_index(longitude))
+        return node_id(*[F.floor((start[axis] + (F.col(axis) - start[axis]) * done) / CELL_KM) for axis in AXES])
 
-    cells = F.array_distinct(F.transform(F.sequence(F.lit(0), "steps"), cell_at))
-    return lines.select("device_id", "ts", cells.alias("leg"))
+    legs = lines.select(
+        "device_id",
+        "ts",
+        F.array_distinct(F.transform(F.sequence(F.lit(0), "steps"), cell_at)).alias("leg"),
+        F.when(F.col("steps").isNotNull(), start.dropFields(*AXES)).alias("leg_start"),
+        F.when(F.col("steps").isNotNull(), end).alias("leg_end"),
+    )
+    return legs.unionByName(readings.where(~is_true(is_located())).select("device_id", "ts"), allowMissingColumns=True)
 
 
-def _overlap(cells: Column | str, other_cells: Column | str) -> Column:
-    return F.size(F.array_intersect(cells, other_cells)) / F.size(F.array_union(cells, other_cells))
+def trace_trips(readings: DataFrame) -> DataFrame:
+    """Every trip with its ``cells``, and its ``origin`` and ``destination`` if it has any. Stray fixes are skipped."""
+    totals = {"cells": union_of("leg"), "origin": min_of("leg_start"), "destination": max_of("leg_end")}
+    trips = find_runs(_with_legs(readings), device_timeline(), ["ts"], engine_kept_running, totals)
+    return trips.withColumnsRenamed({"first_ts": "start_ts", "last_ts": "end_ts"})
 
 
-def trace_trips(readings: DataFrame) -> DataFrame:
-    """Each trip that goes somewhere, with its lane, its ``cells`` and a ``path_id``. Stray fixes are skipped."""
-    legs = _with_legs(readings.where(is_located()))
+def _in_lanes(trips: DataFrame, site_radius_km: float, recurring_trips: int) -> DataFrame:
+    """The ``trip_id``, ``cells`` and ``lane`` of each trip that leaves its yard and has a frequented place at both ends."""
+    travelled = trips.where(F.size("cells") > YARD_CELLS)
+    ends = travelled.select("trip_id", F.posexplode(F.array("origin", "destination")).alias("side", "fix"))
+    points = ends.select("trip_id", "side", F.xxhash64("trip_id", "side").alias("id"), "fix.latitude", "fix.longitude")
+    placed = density_clusters(points, site_radius_km, recurring_trips).groupBy("trip_id")
+    lanes = placed.agg(F.min_by("cluster", "side").alias("start"), F.max_by("cluster", "side").alias("end")).dropna()
+    return travelled.join(lanes, "trip_id").select("trip_id", "cells", F.xxhash64("start", "end").alias("lane"))
 
-    def leg_end(index: int) -> Column:
-        return F.when(F.col("leg").isNotNull(), F.struct("ts", F.element_at("leg", index).alias("cell")))
 
-    totals = {"cells": union_of("leg"), "origin": min_of(leg_end(1)), "destination": max_of(leg_end(-1))}
-    trips = find_runs(legs, device_timeline(), ["ts"], engine_kept_running, totals).select(
-        "device_id",
-        F.col("first_ts").alias("start_ts"),
-        F.col("last_ts").alias("end_ts"),
-        *[F.col(f"{name}.cell").alias(name) for name in _LANE],
-        "cells",
-    )
-    return trips.where(F.size("cells") >= SHORTEST_PATH_CELLS).withColumn("path_id", F.xxhash64(*_LANE, "cells"))
+def _following(cells: str, other_cells: str) -> Column:
+    """The share of a path's cells that are among the other's or touch one of them."""
+    steps = F.lit([node_step(*move) for move in product((-1, 0, 1), repeat=len(AXES))])
+    corridor = F.flatten(F.transform(other_cells, lambda cell: F.transform(steps, lambda step: cell + step)))
+    return F.size(F.array_intersect(cells, corridor)) / F.size(cells)
 
 
-def _route_of_paths(paths: DataFrame, same_route_overlap: float) -> DataFrame:
-    """Each ``path_id`` with its ``route_id``: the id of the closest anchor that it overlaps, or else its own.
+def _with_routes(paths: DataFrame, same_route_overlap: float) -> DataFrame:
+    """Add ``route_id``: the id of the anchor that a trip follows best, or else its own.
 
-    An anchor is a path that overlaps no more travelled path. Letting paths join only anchors keeps a chain
-    of small differences from merging two different roads.
+    A trip is the more typical the more of the lane's traffic it meets for its length. An anchor is a trip that
+    follows no more typical one. Letting trips join only anchors keeps a chain of small differences from merging
+    two different roads.
     """
-    popularity = F.struct("trips", F.col("path_id").alias("leader_id"))
-    crossings = paths.select("path_id", *_LANE, popularity.alias("popularity"), F.explode("cells").alias("cell"))
-    leaders = crossings.groupBy(*_LANE, "cell").agg(F.max("popularity")["leader_id"].alias("leader_id"))
-    candidates = crossings.join(leaders, [*_LANE, "cell"]).select("path_id", "leader_id").distinct()
-    leader_cells = paths.select(F.col("path_id").alias("leader_id"), F.col("cells").alias("leader_cells"))
-    compared = candidates.where(F.col("path_id") != F.col("leader_id")).join(paths, "path_id")
-    compared = compared.join(leader_cells, "leader_id").withColumn("overlap", _overlap("cells", "leader_cells"))
-    alike = compared.where(F.col("overlap") >= same_route_overlap).select("path_id", "leader_id", "overlap")
-    to_anchors = alike.join(alike.select(F.col("path_id").alias("leader_id")), "leader_id", "left_anti")
-    joined = to_anchors.groupBy("path_id").agg(F.max(F.struct("overlap", "leader_id"))["leader_id"].alias("anchor_id"))
-    return paths.join(joined, "path_id", "left").withColumn("route_id", F.coalesce("anchor_id", "path_id"))
+    crossings = paths.select("trip_id", "lane", F.explode("cells").alias("cell"))
+    traffic = materialize(crossings.groupBy("lane", "cell").agg((F.count("*") - 1).alias("others")))
+    met = enrich(crossings, traffic, ["lane", "cell"], "trip_id").groupBy("trip_id")
+    typical = met.agg((F.sum("others") / F.sqrt(F.count("*"))).alias("typicality"))
+    leader = F.max(F.struct("typicality", "trip_id"))["trip_id"].alias("leader_id")
+    leaders = materialize(crossings.join(typical, "trip_id").groupBy("lane", "cell").agg(leader))
+    candidates = enrich(crossings, leaders, ["lane", "cell"], "trip_id").select("trip_id", "leader_id").distinct()
+    leading = paths.select(F.col("trip_id").alias("leader_id"), F.col("cells").alias("leader_cells"))
+    compared = enrich(
+        candidates.where("trip_id <> leader_id").join(paths, "trip_id"),
+        materialize(leading.join(leaders, "leader_id", "left_semi")),
+        ["leader_id"],
+        "trip_id",
+    ).select("trip_id", "leader_id", _following("cells", "leader_cells").alias("overlap"))
+    alike = materialize(compared).where(F.col("overlap") >= same_route_overlap)
+    to_anchors = alike.join(alike.select(F.col("trip_id").alias("leader_id")), "leader_id", "left_anti")
+    joined = to_anchors.groupBy("trip_id").agg(F.max(F.struct("overlap", "leader_id"))["leader_id"].alias("anchor_id"))
+    return paths.join(joined, "trip_id", "left").select(*paths.columns, F.coalesce("anchor_id", "trip_id").alias("route_id"))
 
 
 def find_routes(
-    readings: DataFrame, same_route_overlap: float = SAME_ROUTE_OVERLAP, recurring_trips: int = RECURRING_TRIPS
+    readings: DataFrame,
+    same_route_overlap: float = SAME_ROUTE_OVERLAP,
+    recurring_trips: int = RECURRING_TRIPS,
+    site_radius_km: float = SITE_RADIUS_KM,
 ) -> DataFrame:
     """One row per trip, with the route that it took and the one that is usual for its lane.
 
-    ``route_id`` and ``route_trips`` are null unless at least ``recurring_trips`` trips took the route. The
-    usual route is a lane's most travelled recurring one, and ``usual_overlap`` is the share of cells that
-    the trip has in common with it. A trip ``strays`` if its lane has a usual route and it took another.
+    ``route_id`` and ``route_trips`` are null unless at least ``recurring_trips`` trips took the route, as they are
+    for trips without positions or within a yard. The usual route is a lane's most travelled recurring one, and
+    ``usual_overlap`` is the share of the trip that follows it. A trip ``strays`` if its lane has a usual route and
+    it took another, and it is a ``detour`` if that other one does not recur either.
     """
-    trips = materialize(trace_trips(readings))
-    paths = materialize(trips.groupBy("path_id", *_LANE, "cells").agg(F.count("*").alias("trips")))
-    paths = materialize(_route_of_paths(paths, same_route_overlap))
-    routes = paths.groupBy("route_id", *_LANE).agg(
-        F.sum("trips").alias("route_trips"),
-        F.max_by("cells", F.col("path_id") == F.col("route_id")).alias("route_cells"),
+    trips = materialize(trace_trips(readings).withColumn("trip_id", F.xxhash64("device_id", "start_ts")))
+    paths = materialize(_with_routes(materialize(_in_lanes(trips, site_radius_km, recurring_trips)), same_route_overlap))
+    routes = paths.groupBy("route_id").agg(F.count("*").alias("route_trips"))
+    recurring = materialize(routes.where(F.col("route_trips") >= recurring_trips))
+    anchors = paths.where("trip_id = route_id").join(recurring, "route_id")
+    usual = materialize(anchors.groupBy("lane").agg(F.max(F.struct("route_trips", "route_id", "cells")).alias("usual")))
+    verdicts = enrich(enrich(paths, recurring, ["route_id"], "trip_id", "left"), usual, ["lane"], "trip_id").select(
+        "trip_id",
+        F.when(F.col("route_trips").isNotNull(), F.col("route_id")).alias("route_id"),
+        "route_trips",
+        F.col("usual.route_id").alias("usual_route_id"),
+        _following("cells", "usual.cells").alias("usual_overlap"),
     )
-    recurring = routes.where(F.col("route_trips") >= recurring_trips)
-    usual = recurring.groupBy(*_LANE).agg(F.max(F.struct("route_trips", "route_id", "route_cells")).alias("usual"))
-    has_usual = F.col("usual").isNotNull()
-    verdicts = (
-        paths.join(recurring.select("route_id", "route_trips"), "route_id", "left")
-        .join(usual, _LANE, "left")
-        .select(
-            "path_id",
-            F.when(F.col("route_trips").isNotNull(), F.col("route_id")).alias("route_id"),
-            "route_trips",
-            F.col("usual.route_id").alias("usual_route_id"),
-            F.when(has_usual, _overlap("cells", "usual.route_cells")).alias("usual_overlap"),
-            (has_usual & (F.col("usual.route_id") != F.col("route_id"))).alias("strays"),
-        )
-    )
-    return trips.join(verdicts, "path_id").select(
+    strays = F.col("usual_route_id").isNotNull() & ~F.col("usual_route_id").eqNullSafe(F.col("route_id"))
+    return trips.join(verdicts, "trip_id", "left").select(
         "device_id",
         "start_ts",
         "end_ts",
-        *node_coordinates("origin", "origin_lat", "origin_lon"),
-        *node_coordinates("destination", "destination_lat", "destination_lon"),
+        *[F.col(end)[axis].alias(f"{end}_{axis[:3]}") for end in ("origin", "destination") for axis in _FIX[1:]],
         *verdicts.columns[1:],
+        strays.alias("strays"),
+        (strays & F.col("route_id").isNull()).alias("detour"),
     )
 
 
 def recurring_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's trips, grouped into recurring routes, with those that stray from the usual one flagged."""
     return find_routes(Recording(spark, data_dir).clean_archive())
+
+
+def courier_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hired couriers' trips, grouped by the road that they took, with the detours among them flagged."""
+    return find_routes(clean(Recording(spark, data_dir).courier_archive(), ARCHIVE_ORDER))

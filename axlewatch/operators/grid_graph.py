@@ -31,6 +31,11 @@ def node_id(*coordinates: Column | str) -> Column:
     return reduce(operator.add, shifted)
 
 
+def node_step(*move: int) -> int:
+    """What a ``move`` along each axis adds to a ``node_id``."""
+    return sum(distance << _BITS * index for index, distance in enumerate(reversed(move)))
+
+
 def node_coordinates(node: str, *names: str) -> list[Column]:
     """Unpack a ``node_id`` into columns with the given ``names``."""
     shifts = [_BITS * index for index in reversed(range(len(names)))]

@@ -75,6 +75,10 @@ class Recording:
         """The first archived copy of each reading, if it is within ``bounds``."""
         return clean(self.archive(), ARCHIVE_ORDER, bounds)
 
+    def courier_archive(self) -> DataFrame:
+        """The ``archive`` of hired couriers, in recordings that have ``courier_readings``."""
+        return self.spark.read.schema(SCHEMAS["sensor_readings"]).parquet(self._path("courier_readings"))
+
     def vehicles(self) -> DataFrame:
         """Every line ever uploaded to the vehicle list."""
         return self.table(VEHICLES.name)

@@ -4,9 +4,11 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 
-from axlewatch.analytics.routes import find_routes, recurring_routes
-from tests.support import at, reading, readings_frame, records
+from axlewatch.analytics.driving import trip_summaries
+from axlewatch.analytics.routes import courier_routes, find_routes, recurring_routes
+from tests.support import assert_rows, at, reading, readings_frame, records
 
 # Corners of each road in map cells, and the number of trips on it. The first three share their ends.
 ROADS = {
@@ -20,14 +22,14 @@ ROADS = {
 }
 
 
-def _drive(rng, device, corners):
+def _drive(rng, device, corners, shift, noise):
     """Readings at uneven distances along a road, a few of them without a position or far astray."""
     rows, columns = np.array(corners).T
     milestones = np.concatenate([[0], np.cumsum(np.abs(np.diff(rows)) + np.abs(np.diff(columns)))])
     done = 0.0
     while done < milestones[-1] + 1:
         latitude, longitude = (
-            (np.interp(done, milestones, axis) + rng.gauss(0.5, 0.01)) / 100 for axis in (rows, columns)
+            (np.interp(done, milestones, axis) + rng.gauss(shift, noise)) / 100 for axis in (rows, columns)
         )
         place = {"latitude": latitude, "longitude": (longitude + 180) % 360 - 180}
         if 2 < done < milestones[-1] - 2 and rng.random() < 0.06:
@@ -36,9 +38,11 @@ def _drive(rng, device, corners):
         done += rng.uniform(0.2, 0.9)
 
 
-def test_trips_are_grouped_by_their_true_road(spark):
+@pytest.mark.parametrize("position", [(0.5, 0.01), (0, 0.05)], ids=["precise", "noisy on the borders of cells"])
+def test_trips_are_grouped_by_their_true_road(spark, position):
     rng = random.Random(6)
-    drives = [_drive(rng, f"{road}/{n}", corners) for road, (corners, trips) in ROADS.items() for n in range(trips)]
+    drives = [_drive(rng, f"{road}/{n}", ROADS[road][0], *position) for road in ROADS for n in range(ROADS[road][1])]
+    drives.append([reading("unlocated", at(0), latitude=None)])
     found = defaultdict(set)
     for trip in records(find_routes(readings_frame(spark, [row for drive in drives for row in drive]))):
         found[trip.device_id.partition("/")[0]].add((trip.route_trips, trip.strays))
@@ -49,15 +53,24 @@ def test_trips_are_grouped_by_their_true_road(spark):
         "way back": {(5, False)},
         "over the date line": {(4, False)},
         "one-off": {(None, False)},
+        "in the yard": {(None, False)},
+        "unlocated": {(None, False)},
     }
 
 
 def test_routes_of_a_recording_are_consistent(spark, sample_dir):
     trips = records(recurring_routes(spark, sample_dir))
-    assert len({(trip.device_id, trip.start_ts) for trip in trips}) == len(trips)
+    every_trip = trip_summaries(spark, sample_dir).select("device_id", "start_ts", "end_ts")
+    assert_rows(every_trip, [(trip.device_id, trip.start_ts, trip.end_ts) for trip in trips])
     sizes = Counter(trip.route_id for trip in trips if trip.route_id is not None)
     assert sizes and min(sizes.values()) >= 3
     for trip in trips:
         assert trip.route_trips == sizes.get(trip.route_id)
         assert trip.strays == (trip.usual_route_id not in (None, trip.route_id))
-        assert trip.strays or trip.usual_overlap is None or trip.usual_overlap >= 0.6
+        assert trip.strays or trip.usual_overlap is None or trip.usual_overlap >= 0.85
+
+
+def test_couriers_mostly_keep_to_recurring_roads_and_sometimes_turn_off(spark, sample_dir):
+    trips = records(courier_routes(spark, sample_dir))
+    assert np.mean([trip.route_id is not None for trip in trips]) > 0.75
+    assert 0.01 < np.mean([trip.detour for trip in trips]) < 0.15
