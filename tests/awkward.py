@@ -185,7 +185,7 @@ def _uploads(rng: random.Random) -> Iterator[tuple]:
 
 def write_recording(folder: Path, **tables: list) -> str:
     """Write a recording with the given rows. Inputs that are not named are empty."""
-    for name, schema in SCHEMAS.items():
+    for name, schema in {**SCHEMAS, "courier_readings": SCHEMAS["sensor_readings"]}.items():
         pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
     return str(folder)
 
