@@ -1,3 +1,3 @@
 """Vehicle telemetry on Apache Spark: ingest, quality gates, live tables, analytics and models."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
