@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from axlewatch.functions.clock import floor_div
+from axlewatch.functions.logic import is_true
 from axlewatch.llm.corpus import read_table
 from axlewatch.llm.rows import unwrap, wrap
 from axlewatch.llm.words import word_count
@@ -46,7 +47,7 @@ def plan_mix(docs: DataFrame, mixture: Mixture = Mixture(), size: Column | None
 
     ``size`` is by default the number of words in ``text``; null counts as 0. A source misses its target by at
     most half of one document, and if all sources are at their cap the rest of the budget stays unused. Null is
-    a source like any other, and a source of size 0 gets no copies. Rows that agree in doc_id and source
+    a source like any other, and a source of size 0 gets no copies. Rows that agree in doc_id, source and size
     each count, and are drawn together. Input columns with the names of the added ones are replaced.
     """
     return unwrap(_planned(docs, mixture, size), "size", "source_size", "target", "taken", "copies")
@@ -62,12 +63,15 @@ def _planned(docs: DataFrame, mixture: Mixture, size: Column | None) -> DataFram
     size = word_count("text") if size is None else F.coalesce(size.cast("long"), F.lit(0))
     # Unlike the source itself, this key can be joined on when the source is null. It sorts null last.
     key = F.coalesce(F.concat(F.lit("0"), "source"), F.lit("1"))
-    rows = wrap(docs, key=key, source=F.col("source"), size=size, draw=F.xxhash64(F.lit(mixture.seed), "doc_id"))
+    rows = wrap(docs, key=key, source=F.col("source"), size=size, id=F.col("doc_id"))
+    rows = rows.withColumn("draw", F.xxhash64(F.lit(mixture.seed), "id", "size")).drop("id")
     sizes, count = materialize_counting(rows.drop("row"))
     sources = materialize(sizes.groupBy("key", "source").agg(F.sum("size").alias("source_size")))
     targets = _fill(materialize(_weighted(sources, mixture.weights)), mixture)
-    plan = materialize(targets.join(_last_draws(sizes, count, targets), "key", "left"))
-    copies = F.col("whole_epochs") + F.coalesce(F.col("draw") <= F.col("last_draw"), F.lit(False)).cast("long")
+    draws = materialize(sizes.where("size > 0").groupBy("key", "draw", "size").agg(F.sum("size").alias("amount")))
+    plan = _draw_fractions(draws, count, targets)
+    extra = is_true((F.col("draw") <= F.col("last_draw")) | (_by_size() <= F.col("last_filler")) & (F.col("size") > 0))
+    copies = F.col("whole_epochs") + extra.cast("long")
     return enrich(rows, plan, ["key"], "draw").withColumns({"copies": copies, "taken": copies * F.col("size")})
 
 
@@ -95,17 +99,31 @@ def _fill(sources: DataFrame, mixture: Mixture) -> DataFrame:
         level, overflowing = max(level, raised), count
     target = F.least(cap, weight * level)
     whole_epochs = F.coalesce(F.floor(F.try_divide(target, size)), F.lit(0))
-    return sources.select("key", "source_size", target.alias("target"), whole_epochs.alias("whole_epochs"))
+    figures = {"target": target, "whole_epochs": whole_epochs, "missing": target - whole_epochs * size}
+    return sources.withColumns(figures).drop("weight")
 
 
-def _last_draws(sizes: DataFrame, count: int, targets: DataFrame) -> DataFrame:
-    """Per source, the draw up to which its documents add up most nearly to its fraction of an epoch."""
-    series = Series(["key"], F.col("draw"), floor_div(F.col("draw"), 2**63 // (math.isqrt(count) + 1) - 1))
-    draws = sizes.groupBy("key", "draw").agg(F.sum("size").alias("size"))
-    running = enrich(with_running(draws, series, {"reached": sum_of("size")}), targets, ["key"], "draw")
-    fraction = F.col("target") - F.col("whole_epochs") * F.col("source_size")
-    wanted = running.where(F.col("reached") - F.col("size") / 2 < fraction)
-    return wanted.groupBy("key").agg(F.max("draw").alias("last_draw"))
+def _by_size() -> Column:
+    return F.struct("size", "draw")
+
+
+def _draw_fractions(draws: DataFrame, count: int, targets: DataFrame) -> DataFrame:
+    """Add to each source the two cuts that select its fraction of an epoch.
+
+    Documents are taken in the order of their draws while they fit, up to the ``last_draw``. The gap that this leaves
+    is less than one document, but that may be a very long one, so the shortest others fill it, up to the ``last_filler``.
+    """
+    draw_slice = floor_div(F.col("draw"), 2**63 // (math.isqrt(count) + 1) - 1)
+    reached = {"reached": sum_of("amount")}
+    drawn = enrich(with_running(draws, Series(["key"], F.col("draw"), draw_slice), reached), targets, ["key"], "draw")
+    fitting = drawn.where("reached <= missing").groupBy("key")
+    cuts = fitting.agg(F.max("draw").alias("last_draw"), F.max("reached").alias("drawn"))
+    gaps = materialize(targets.join(cuts, "key", "left").withColumn("missing", F.expr("missing - ifnull(drawn, 0)")))
+
+    others = enrich(draws, gaps, ["key"], "draw").where("ifnull(draw > last_draw, true) AND size < 2 * missing")
+    lined_up = with_running(others, Series(["key"], _by_size(), F.struct("size", draw_slice)), reached)
+    fillers = lined_up.where("reached - amount / 2 < missing").groupBy("key").agg(F.max(_by_size()).alias("last_filler"))
+    return materialize(gaps.join(fillers, "key", "left"))
 
 
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
