@@ -4,54 +4,59 @@ The article is the container whose slots have, on an average page of the host, t
 linked nor the same from page to page. So a short article is still found beside a long sidebar.
 """
 
-import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
+from axlewatch.llm.html_names import says_article, says_boilerplate
 from axlewatch.llm.wrappers import GROUP, PROSE, TEXT, Term, align
 
-# What HTML elements, and the words in classes, ids and roles, commonly say about a block.
 _BOILERPLATE_TAGS = frozenset("nav header footer aside form menu dialog button select svg".split())
-_BOILERPLATE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright footer header hidden login masthead menu modal nav
-    navbar navigation newsletter notice pagination popup promo related replies reply search share sharing sidebar
-    signup social sponsor sponsored subscribe toolbar widget""".split()
-)
-_ARTICLE_WORDS = frozenset("article content entry main post story".split())
-
-_LAYOUT_SWITCH = re.compile(r"\b(?:has|no|with|without)[-_]\S+")
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_MARKED_ARTICLE_FACTOR = 4
+# A table may be a page's layout, so its cells are containers of their own.
+_RUNNING_TAGS = PROSE - {"table"} | {"h1", "li", "dt", "dd", "figcaption"}
+_SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
+
+# How a container's claim to be the article changes with its names, a headline, and being one of many records.
+_NAMED_FACTOR = 4
+_HEADLINE_FACTOR = 4
 _RECORD_FACTOR = 0.25
+# Text that never varies still counts this much, as all pages of a host may be copies of one article.
 _LEAST_VARIETY = 0.1
+# Within the article, a slot is template if it varies this much less than the prose, or is mostly links.
 _TEMPLATE_VARIETY = 0.4
 _MENU_LINK_SHARE = 0.7
 
-
-def _words(term: Term) -> set[str]:
-    return {word.lower() for word in _NAME_WORD.findall(_LAYOUT_SWITCH.sub("", term.names))} if term.names else set()
+Path = tuple[Term, ...]
 
 
 def _is_boilerplate(term: Term) -> bool:
     """Whether the markup says so, unless it also says that the whole article is inside, as in a page-wide form."""
-    if term.tag not in _BOILERPLATE_TAGS and _BOILERPLATE_WORDS.isdisjoint(_words(term)):
+    if term.tag not in _BOILERPLATE_TAGS and not says_boilerplate(term.names):
         return False
     tags = {inner.tag for inner in term.walk()}
     return not ("main" in tags or {"article", "h1"} <= tags)
 
 
 def _is_running_text(term: Term) -> bool:
-    """Prose, and sections or repeated blocks of nothing but prose. A table may be the layout, so it is not."""
+    """Prose, sections, and repeated blocks of nothing but prose."""
     if term.is_record_group():
         return all(_is_running_text(inner) for record in term.body for inner in record.body)
-    return term.tag in PROSE - {"table"} or term.tag in (GROUP, "section", "h1", "li", "dt", "dd", "figcaption")
+    return term.tag in _RUNNING_TAGS or term.tag in (GROUP, "section")
+
+
+def _is_discussion(term: Term) -> bool:
+    """Whether a box holds repeated blocks, or list items with fields such as an author and a message."""
+    groups = [inner for inner in term.body if inner.is_record_group()]
+    return any(
+        group.body[0].tag in ("div", "article") or group.body[0].tag == "li" and not _is_running_text(group)
+        for group in groups
+    )
 
 
 def _own_slots(container: Term) -> Iterator[Term]:
     for term in container.body:
         if term.tag == TEXT:
             yield term
-        elif _is_running_text(term) and not _is_boilerplate(term):
+        elif (container.is_record_group() or _is_running_text(term)) and not _is_boilerplate(term):
             yield from _own_slots(term)
 
 
@@ -59,19 +64,27 @@ def _variety(slot: Term) -> float:
     return slot.distinct_texts() / slot.occurrences
 
 
+def _fresh_chars(container: Term) -> float:
+    """The characters of unlinked, varying prose that an average occurrence of a container has."""
+    fresh = [(slot.chars - slot.link_chars) * max(_variety(slot), _LEAST_VARIETY) for slot in _own_slots(container)]
+    return sum(fresh) / container.occurrences
+
+
 class ArticleFinder:
-    """Picks texts from one ``page`` expression. What the ``wrapper`` lacks is judged by the page alone."""
+    """Picks from the ``texts`` of one ``page`` expression. What the ``wrapper`` lacks is judged by the page alone."""
 
-    def __init__(self, page: Term, wrapper: Term):
-        self._page, self._on_host = page, {}
+    def __init__(self, page: Term, texts: Sequence[str], wrapper: Term):
+        self._texts = texts
+        self._on_host: dict[Term, Term] = {}
         self._match(page, wrapper)
+        _, self._path = max(self._claims((page,), 1.0, False, False), key=lambda claim: claim[0])
+        slots = list(_own_slots(self._known(self._path[-1])))
+        self._prose_variety = _variety(max(slots, key=lambda slot: slot.chars)) if slots else 1.0
 
-    def places(self) -> list[int]:
-        """The numbers of the page's texts that make up its article, in page order."""
-        _, path = max(self._containers((self._page,), 1.0, False), key=lambda candidate: candidate[0])
-        slots = list(_own_slots(self._known(path[-1])))
-        variety = _variety(max(slots, key=lambda slot: slot.chars)) if slots else 1.0
-        return sorted(place for root in self._extent(path) for place in self._collect(root, variety, False))
+    def article(self) -> str:
+        """The texts that make up the article, in page order."""
+        places = [place for root in self._extent() for place in self._collect(root, root.tag == "h1")]
+        return " ".join(self._texts[place] for place in sorted(places))
 
     def _match(self, term: Term, counterpart: Term) -> None:
         self._on_host[term] = counterpart
@@ -84,41 +97,49 @@ class ArticleFinder:
     def _known(self, term: Term) -> Term:
         return self._on_host.get(term, term)
 
-    def _containers(self, path: tuple[Term, ...], factor: float, marked: bool) -> Iterator[tuple[float, tuple]]:
+    def _is_aside(self, term: Term) -> bool:
+        """Whether a term is boilerplate by its markup, or is a box under a brief heading such as "Comments"."""
+        if term.tag in ("div", "section") and term.body and term.body[0].tag == GROUP:
+            slots = [(min(slot.places), block.tag) for block in term.body[0].body for slot in block.body if slot.places]
+            place, tag = min(slots, default=(0, ""))
+            if tag in _SUBHEADINGS and self._texts[place].count(" ") < 2 and says_boilerplate(self._texts[place]):
+                return True
+        return _is_boilerplate(term)
+
+    def _claims(self, path: Path, factor: float, is_named: bool, is_headed: bool) -> Iterator[tuple[float, Path]]:
         """Each container from the end of ``path`` down, with its claim to be the article and its own path."""
         term = path[-1]
-        if not marked and not _ARTICLE_WORDS.isdisjoint(_words(term) | {term.tag}):
-            factor, marked = factor * _MARKED_ARTICLE_FACTOR, True
-        if term.tag != GROUP:
-            known = self._known(term)
-            own = sum((slot.chars - slot.link_chars) * max(_variety(slot), _LEAST_VARIETY) for slot in _own_slots(known))
-            yield factor * own / known.occurrences, path
-        for inner in term.body:
-            if (inner.tag not in PROSE or inner.tag == "table") and inner.tag != "h1" and not _is_boilerplate(inner):
-                yield from self._containers((*path, inner), factor * (_RECORD_FACTOR if inner.is_record_group() else 1), marked)
-
-    @staticmethod
-    def _extent(path: tuple[Term, ...]) -> list[Term]:
+        if not is_named and says_article(f"{term.tag} {term.names}"):
+            factor, is_named = factor * _NAMED_FACTOR, True
+        if term.is_record_group():
+            factor *= _RECORD_FACTOR
+        elif term.tag != GROUP:
+            is_headed |= any(inner.tag == "h1" for inner in term.body)
+            yield factor * (_HEADLINE_FACTOR if is_headed else 1) * _fresh_chars(self._known(term)), path
+        for before, inner in pairwise([term, *term.body]):
+            if inner.tag not in _RUNNING_TAGS and not self._is_aside(inner):
+                yield from self._claims((*path, inner), factor, is_named, before.tag == "h1")
+
+    def _extent(self) -> list[Term]:
         """The ``article`` element round the best container, or else that container with its headline and its twins."""
-        best = path[-1]
-        if articles := [term for term in path if term.tag == "article"]:
+        if articles := [term for term in self._path if term.tag == "article"]:
             return articles[-1:]
-        siblings = path[-2].body if len(path) > 1 else [best]
-        return [term for term in siblings if term is best or term.tag == "h1" or best.names and term.names == best.names]
+        *ancestors, best = self._path
+        others = [term for parent in ancestors[-1:] for term in parent.body if term is not best]
+        return [best, *[term for term in others if term.tag == "h1" or best.names and term.names == best.names]]
 
-    def _collect(self, term: Term, variety: float, inset: bool) -> Iterator[int]:
-        """Plain prose always belongs to the article. An inset does unless it is links, a template or comments."""
+    def _collect(self, term: Term, is_inset: bool) -> Iterator[int]:
+        """Plain prose always belongs to the article. An inset does unless it is links, template or comments."""
         for inner in term.body:
             if inner.tag == TEXT:
                 slot = self._known(inner)
-                is_menu = slot.link_chars > _MENU_LINK_SHARE * slot.chars and (inset or term.tag in ("li", "td", "html"))
-                if not is_menu and not (inset and _variety(slot) < _TEMPLATE_VARIETY * variety):
+                may_be_menu = is_inset and term.tag != "h1" or term.tag in ("li", "td", "html")
+                is_menu = may_be_menu and slot.link_chars > _MENU_LINK_SHARE * slot.chars
+                if not is_menu and not (is_inset and _variety(slot) < _TEMPLATE_VARIETY * self._prose_variety):
                     yield from inner.places
-            elif not _is_boilerplate(inner) and not (inset and _is_discussion(inner)):
-                is_inset = inner.tag == "div" or inner.tag not in (GROUP, "h1") and bool(inner.names)
-                yield from self._collect(inner, variety, inset or is_inset)
-
-
-def _is_discussion(term: Term) -> bool:
-    """Repeated records with fields, such as an author and a message, that are not the rows of a table."""
-    return term.is_record_group() and term.body[0].tag in ("div", "li", "article") and not _is_running_text(term)
+            elif inner.tag == GROUP or inner in self._path:
+                yield from self._collect(inner, is_inset)
+            elif (term.tag, inner.tag) == ("article", "header"):
+                yield from self._collect(Term("header", body=[part for part in inner.body if part.tag == "h1"]), True)
+            elif not self._is_aside(inner) and not _is_discussion(inner):
+                yield from self._collect(inner, is_inset or inner.tag in ("div", "h1") or bool(inner.names))

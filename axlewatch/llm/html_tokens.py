@@ -1,14 +1,15 @@
 """Reading real-world HTML as a balanced stream of block tags and texts.
 
-Missing end tags are supplied and stray ones ignored. Inline markup dissolves into the text round it, and
-scripts, styles, comments and the title leave no token.
+Missing end tags are supplied and stray ones ignored. Inline markup dissolves into the text round it, unless
+it is named as boilerplate. Scripts, styles, comments and the title leave no token.
 """
 
 import html
 import re
-from collections.abc import Iterator
 from typing import NamedTuple
 
+from axlewatch.llm.html_names import names_in, says_boilerplate
+
 DEEPEST_NESTING = 48
 
 # Element names from the HTML standard, by how they are laid out and parsed.
@@ -38,8 +39,6 @@ _MARKUP = re.compile(
     |[!?/][^>]*+>?)""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
 
@@ -62,62 +61,71 @@ CLOSE = None
 Token = Open | Text | None
 
 
-def _names(attributes: str) -> str:
-    """Numbers in ids are dropped, and in classes if they stand alone, as they tell pages apart and not places."""
-    if not attributes:
-        return ""
-    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
-    classes, identifier = re.sub(r"\b\d+\b", "", values.get("class", "")), re.sub(r"\d+", "", values.get("id", ""))
-    return " ".join(f"{classes} {identifier} {values.get('role', '')} {'hidden' if hidden else ''}".split())
-
-
 def _decoded(source: str) -> str:
     # Python refuses to read very long numbers. Eight digits are already beyond every code point.
     return html.unescape(_LONG_NUMBER.sub(r"&#\1", source)) if "&" in source else source
 
 
-def tokenize(page: str) -> Iterator[Token]:
+class _Reader:
+    """The ``tokens`` of a page so far, with the blocks that are open and the text that is being read."""
+
+    def __init__(self) -> None:
+        self.tokens: list[Token] = []
+        self._opened: list[str] = []
+        self._pieces: list[str] = []
+        self._link_chars, self._in_link = 0, False
+
+    def read_text(self, source: str) -> None:
+        if source:
+            self._pieces.append(_decoded(source))
+            self._link_chars += self._in_link * len(self._pieces[-1])
+
+    def read_start(self, tag: str, attributes: str) -> None:
+        if tag in _WITHOUT_CONTENT or tag in _DOCUMENT_FRAME or tag == "svg" and attributes.endswith("/"):
+            return self.read_text(" " if tag in ("br", "hr") else "")
+        self._in_link = "href" in attributes.lower() if tag == "a" else self._in_link
+        names = names_in(attributes)
+        if tag in _INLINE and not says_boilerplate(names):
+            return
+        self._end_text()
+        while self._opened and _is_ended_by(self._opened[-1], tag):
+            self.close_down_to(len(self._opened) - 1)
+        self._opened.append(tag)
+        if len(self._opened) <= DEEPEST_NESTING:
+            self.tokens.append(Open(tag, names))
+
+    def read_end(self, tag: str) -> None:
+        self._in_link &= tag in _INLINE and tag != "a"
+        if tag in (nearest := self._opened[: -DEEPEST_NESTING - 1 : -1]):
+            self.close_down_to(len(self._opened) - 1 - nearest.index(tag))
+        elif tag not in _INLINE:
+            self._end_text()
+
+    def close_down_to(self, depth: int) -> None:
+        self._end_text()
+        self.tokens += [CLOSE] * (min(len(self._opened), DEEPEST_NESTING) - depth)
+        del self._opened[depth:]
+
+    def _end_text(self) -> None:
+        if self._pieces and (text := " ".join("".join(self._pieces).split())):
+            self.tokens.append(Text(text, min(self._link_chars, len(text))))
+        self._pieces, self._link_chars = [], 0
+
+
+def _is_ended_by(opened: str, tag: str) -> bool:
+    return tag not in _ALLOWED_IN_PARAGRAPH if opened == "p" else tag in _ENDED_BY_START_OF.get(opened, ())
+
+
+def tokenize(page: str) -> list[Token]:
     """The tokens of a page. Blocks nested deeper than ``DEEPEST_NESTING`` part their texts but have no tags."""
-    opened: list[str] = []
-    pieces: list[str] = []
-    at, link_chars, in_link = 0, 0, False
-
-    def flush() -> Iterator[Text]:
-        nonlocal link_chars
-        if text := " ".join("".join(pieces).split()):
-            yield Text(text, min(link_chars, len(text)))
-        pieces.clear()
-        link_chars = 0
-
-    def close_down_to(depth: int) -> list[Token]:
-        ends = [CLOSE] * (min(len(opened), DEEPEST_NESTING) - depth)
-        del opened[depth:]
-        return ends
-
+    reader, at = _Reader(), 0
     for markup in _MARKUP.finditer(page):
-        if at < markup.start():
-            pieces.append(_decoded(page[at : markup.start()]))
-            link_chars += in_link * len(pieces[-1])
-        at, tag = markup.end(), (markup["name"] or "").lower()
-        if tag == "a":
-            in_link = not markup["end"] and "href" in markup["attributes"].lower()
-        elif tag in ("br", "hr"):
-            pieces.append(" ")
-        if not tag or tag in _INLINE or tag in _WITHOUT_CONTENT or tag in _DOCUMENT_FRAME:
-            continue
-        if pieces:
-            yield from flush()
+        reader.read_text(page[at : markup.start()])
+        at = markup.end()
         if markup["end"]:
-            in_link = False
-            if tag in (nearest := opened[: -DEEPEST_NESTING - 1 : -1]):
-                yield from close_down_to(len(opened) - 1 - nearest.index(tag))
-            continue
-        while opened and (tag in _ENDED_BY_START_OF.get(opened[-1], ()) or opened[-1] == "p" and tag not in _ALLOWED_IN_PARAGRAPH):
-            yield from close_down_to(len(opened) - 1)
-        opened.append(tag)
-        if len(opened) <= DEEPEST_NESTING:
-            yield Open(tag, _names(markup["attributes"]))
-    pieces.append(_decoded(page[at:]))
-    yield from flush()
-    yield from close_down_to(0)
+            reader.read_end(markup["name"].lower())
+        elif markup["name"]:
+            reader.read_start(markup["name"].lower(), markup["attributes"])
+    reader.read_text(page[at:])
+    reader.close_down_to(0)
+    return reader.tokens

@@ -55,7 +55,8 @@ def _merge_groups(partials: Iterator[tuple]) -> Iterator[tuple]:
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """One row per host of the pages' ``url``: host, and ``wrapper`` as ``Term.from_json`` reads it."""
-    partials = map_rows(pages.select(host_of("url"), whole_text("html")).toDF("host", "html"), _merge_equal_shapes, _PARTIAL)
+    hosted = pages.select(host_of("url").alias("host"), whole_text("html").alias("html"))
+    partials = map_rows(hosted, _merge_equal_shapes, _PARTIAL)
     for groups in _GROUPS_PER_HOST:
         grouped = partials.select("host", (F.col("shape") % groups).alias("group"), "shape", "wrapper")
         ordered = grouped.repartition("host", "group").sortWithinPartitions("host", "group", "shape")
@@ -67,8 +68,7 @@ def _extract(pages: Iterator[tuple]) -> Iterator[tuple]:
     load = lru_cache(_REMEMBERED_WRAPPERS)(Term.from_json)
     for page_id, url, html, wrapper in pages:
         page, texts = page_expression(tokenize(html))
-        places = ArticleFinder(page, load(wrapper) if wrapper else page).places()
-        yield page_id, url, " ".join(texts[place] for place in places)
+        yield page_id, url, ArticleFinder(page, texts, load(wrapper) if wrapper else page).article()
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:

@@ -136,7 +136,8 @@ def align(wrapper: Term, other: Term) -> Iterator[tuple[Term | None, Term | None
         yield from ((left.get(key), right.get(key)) for key in sorted(left | right))
     else:
         ours, theirs = _regrouped(ours, like=theirs), _regrouped(theirs, like=ours)
-        for change, start, end, other_start, other_end in SequenceMatcher(None, _keys(ours), _keys(theirs)).get_opcodes():
+        differences = SequenceMatcher(None, _keys(ours), _keys(theirs))
+        for change, start, end, other_start, other_end in differences.get_opcodes():
             left, right = ours[start:end], theirs[other_start:other_end]
             if change == "equal":
                 yield from zip(left, right)
@@ -185,7 +186,7 @@ def _regrouped(terms: list[Term], like: list[Term]) -> list[Term]:
 
 
 def _folded(terms: list[Term]) -> list[Term]:
-    """``terms`` with each run of prose, and each run of like records, as one repeated group."""
+    """``terms`` with each run of prose, and each run of like records, as one repeated group. Columns stay apart."""
     if len(terms) == 1 and terms[0].tag == TEXT:
         return terms
     sequence = []
@@ -198,7 +199,7 @@ def _folded(terms: list[Term]) -> list[Term]:
     while at < len(sequence):
         periods = range(1, min(_LONGEST_RECORD, (len(sequence) - at) // 2) + 1)
         period = next((size for size in periods if keys[at : at + size] == keys[at + size : at + 2 * size]), None)
-        if period is None:
+        if period is None or sequence[at].tag == "td":
             folded.append(sequence[at])
             at += 1
             continue

@@ -93,6 +93,10 @@ def test_broken_and_tricky_markup_on_lone_pages(spark):
         "<p>shown<p hidden>secret<p style='display: none'>secret": "shown",
         "<p>see <a href=x>this link</a> too<ul><li><a href=y>Home</a></ul>": "see this link too",
         "<article><p>intro<table><tr><th>a<th>b<tr><td>1<td>2</table></article>": "intro a b 1 2",
+        "<p>before <span class=ad>Buy now</span> after <svg/>icon": "before after icon",
+        "<article><header><h1>Title</h1>By somebody</header><div class=k><p>body</div></article>": "Title body",
+        "<div class=a><p>brief</div><div class=b><h3>2 Comments</h3><p>a longer opinion<p>and another</div>": "brief",
+        "<div class=a><div>one line</div><div>next line</div></div><div class=b>a longer box</div>": "one line next line",
         "<form><nav>Home</nav><main><p>inside a page-wide form</main></form>": "inside a page-wide form",
         "<nav><a href=/>Home</a></nav><article></article><footer>Small print</footer>": "",
         "<div>" * 5000 + "deep<p>down" + "</div>" * 5000: "deep down",
