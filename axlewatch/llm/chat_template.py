@@ -29,7 +29,7 @@ class Turn(NamedTuple):
 
 
 class ChatTemplate:
-    """Renders and parses turns, by default as ``### User: Hello</turn>``. A role without a label is written as it is."""
+    """Renders and parses turns, by default as ``### User: Hello</turn>``. A role needs no label."""
 
     def __init__(
         self,
@@ -54,7 +54,8 @@ class ChatTemplate:
         label = self._labels.get(role, role)
         if self._round_trips(plain := self._frame(label, text), role, text):
             return plain
-        for spellings in product(self._spellings(label, self._label_controls), self._spellings(text, self._body_controls)):
+        labels, bodies = self._spellings(label, self._label_controls), self._spellings(text, self._body_controls)
+        for spellings in product(labels, bodies):
             if self._round_trips(escaped := self._frame(*spellings), role, text):
                 return escaped
         raise ChatSyntaxError(f"the label {label!r} is ambiguous in this template")
@@ -68,8 +69,8 @@ class ChatTemplate:
             start = self._skip(rendered, label_end, self._separator)
             end = self._next_marker(rendered, start, self._body_controls)
             at = self._skip(rendered, end, self._closer + self._gap)
-            label = rendered[label_start:label_end]
-            turns.append(Turn(self._roles.get(label, self.unescape(label)), self.unescape(rendered[start:end]), start, end))
+            label, body = rendered[label_start:label_end], rendered[start:end]
+            turns.append(Turn(self._roles.get(label, self.unescape(label)), self.unescape(body), start, end))
         return turns
 
     def unescape(self, content: str) -> str:

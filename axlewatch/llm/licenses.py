@@ -21,7 +21,7 @@ from axlewatch.llm.license_texts import LICENSE_WORDINGS, NAMING_WORDS
 from axlewatch.llm.patience import Pair, align
 from axlewatch.llm.words import Words, alphanumeric_spans, chunks, whole_text
 
-_FINDINGS = pa.list_(pa.struct({"license": pa.string(), "coverage": pa.float64(), "start": pa.int32(), "end": pa.int32()}))
+_FINDING = pa.struct({"license": pa.string(), "coverage": pa.float64(), "start": pa.int32(), "end": pa.int32()})
 
 
 class _Wording(NamedTuple):
@@ -44,7 +44,7 @@ class _Match(NamedTuple):
 
 
 class LicenseScanner:
-    """Finds passages that cover ``min_coverage`` of a wording's words, in order, within ``stretch`` times its length."""
+    """Finds passages that cover ``min_coverage`` of a wording, in order, within ``stretch`` times its length."""
 
     def __init__(
         self,
@@ -60,7 +60,8 @@ class LicenseScanner:
         self._vocabulary, self._stretch, self._wordings = known.vocabulary.to_pylist(), stretch, []
         for name, words in zip(names, np.split(known.codes, known.offsets[1:-1])):
             naming = {at for at, word in enumerate(words) if self._vocabulary[word] in naming_words.split()}
-            self._wordings.append(_Wording(name, words.tolist(), math.ceil(round(min_coverage * len(words), 9)), naming))
+            needed = math.ceil(round(min_coverage * len(words), 9))
+            self._wordings.append(_Wording(name, words.tolist(), needed, naming))
 
     def findings(self, text: Column | str) -> Column:
         """An array of license, coverage, and the code points from ``start`` to before ``end``, in text order.
@@ -71,7 +72,7 @@ class LicenseScanner:
 
         @F.arrow_udf("array<struct<license:string,coverage:double,start:int,end:int>>")
         def found(texts: pa.Array) -> pa.Array:
-            return pa.array([each for rows in chunks(texts) for each in self.scan(texts[rows])], _FINDINGS)
+            return pa.array([each for rows in chunks(texts) for each in self.scan(texts[rows])], pa.list_(_FINDING))
 
         return found(whole_text(text))
 
@@ -79,7 +80,8 @@ class LicenseScanner:
         """The ``findings`` of each of ``texts``."""
         words, size = Words.alphanumeric(texts), len(self._vocabulary)
         numbers = pc.index_in(words.vocabulary, pa.array(self._vocabulary)).fill_null(size).to_numpy()[words.codes]
-        counts = np.bincount(words.owners() * (size + 1) + numbers, minlength=len(texts) * (size + 1)).reshape(-1, size + 1)
+        cells = words.owners() * (size + 1) + numbers
+        counts = np.bincount(cells, minlength=len(texts) * (size + 1)).reshape(-1, size + 1)
         matches = [[] for _ in range(len(texts))]
         for wording in self._wordings:
             own, wanted = np.unique(wording.words, return_counts=True)

@@ -21,6 +21,7 @@ from axlewatch.llm.words import Words, chunks, distinct, offsets_of, scramble
 
 _SHINGLES_AT_ONCE = 1024
 _SKETCH_MARGIN_DEVIATIONS = 6
+_SKETCHED = "doc_id long, n_shingles long, digest binary, bands array<long>, sketch array<long>"
 
 
 @dataclass(frozen=True)
@@ -118,4 +119,4 @@ def sketch_texts(texts: DataFrame, similarity: Similarity) -> DataFrame:
             }
             yield pa.record_batch(columns)
 
-    return texts.mapInArrow(sketched, "doc_id long, n_shingles long, digest binary, bands array<long>, sketch array<long>")
+    return texts.mapInArrow(sketched, _SKETCHED)

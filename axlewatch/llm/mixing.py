@@ -110,8 +110,8 @@ def _by_size() -> Column:
 def _draw_fractions(draws: DataFrame, count: int, targets: DataFrame) -> DataFrame:
     """Add to each source the two cuts that select its fraction of an epoch.
 
-    Documents are taken in the order of their draws while they fit, up to the ``last_draw``. The gap that this leaves
-    is less than one document, but that may be a very long one, so the shortest others fill it, up to the ``last_filler``.
+    Documents are taken in the order of their draws while they fit, up to the ``last_draw``. The next may be a very
+    long one and leave a wide gap, so the shortest others fill that, up to the ``last_filler``.
     """
     draw_slice = floor_div(F.col("draw"), 2**63 // (math.isqrt(count) + 1) - 1)
     reached = {"reached": sum_of("amount")}
@@ -122,7 +122,8 @@ def _draw_fractions(draws: DataFrame, count: int, targets: DataFrame) -> DataFra
 
     others = enrich(draws, gaps, ["key"], "draw").where("ifnull(draw > last_draw, true) AND size < 2 * missing")
     lined_up = with_running(others, Series(["key"], _by_size(), F.struct("size", draw_slice)), reached)
-    fillers = lined_up.where("reached - amount / 2 < missing").groupBy("key").agg(F.max(_by_size()).alias("last_filler"))
+    filling = lined_up.where("reached - amount / 2 < missing").groupBy("key")
+    fillers = filling.agg(F.max(_by_size()).alias("last_filler"))
     return materialize(gaps.join(fillers, "key", "left"))
 
 

@@ -44,7 +44,8 @@ def align(text: Sequence[Hashable], template: Sequence[Hashable]) -> list[Pair]:
             end_i, end_j = end_i - 1, end_j - 1
             matches.append((end_i, end_j))
         in_text, in_template = _unique_places(text, i + 1, end_i), _unique_places(template, j + 1, end_j)
-        if anchors := longest_increasing([(at, in_template[word]) for word, at in in_text.items() if word in in_template]):
+        shared = [(at, in_template[word]) for word, at in in_text.items() if word in in_template]
+        if anchors := longest_increasing(shared):
             matches += anchors
             gaps += pairwise([(i, j), *anchors, (end_i, end_j)])
     return sorted(matches)

@@ -74,7 +74,8 @@ class RobustCovariance:
         self._axes = range(len(floors))
         self._pairs = list(combinations_with_replacement(self._axes, 2))
         offsets = [feature - F.col("centre")[axis] for axis, feature in enumerate(self._features)]
-        terms = [F.col("inverse")[i * len(floors) + j] * offsets[i] * offsets[j] * (1 + (i != j)) for i, j in self._pairs]
+        inverse = F.col("inverse")
+        terms = [inverse[i * len(floors) + j] * offsets[i] * offsets[j] * (1 + (i != j)) for i, j in self._pairs]
         self._squared_distance = F.greatest(sum(terms), F.lit(0.0))
         self._moments = {f"sum_{axis}": feature for axis, feature in enumerate(self._features)}
         self._moments |= {f"sum_{i}_{j}": self._features[i] * self._features[j] for i, j in self._pairs}

@@ -70,7 +70,7 @@ def marked_terms(examples: DataFrame, limit: int, min_evidence: float, min_lift:
                 sums = {name: np.bincount(term, part, size).astype(float) for name, part in parts.items()}
                 yield pa.record_batch({"term": encoded.dictionary, **sums})
 
-    tallies = examples.select("text", "label").mapInArrow(tally, "term string, texts double, inside double, outside double")
+    tallies = examples.mapInArrow(tally, "term string, texts double, inside double, outside double")
     terms = materialize(tallies.groupBy("term").agg(*[F.sum(name).alias(name) for name in tallies.columns[1:]]))
     inside, outside = terms.agg(F.sum("inside"), F.sum("outside")).first()
     if not inside or not outside:
@@ -106,7 +106,8 @@ class TermSpace:
                     counts += np.bincount(_count_chosen(batch["text"][rows], terms)[1], minlength=len(counts))
             yield pa.record_batch({"term": np.flatnonzero(counts), "texts": counts[counts > 0]})
 
-        totals = dict(texts.select("text").mapInArrow(tally, "term long, texts long").groupBy("term").sum("texts").collect())
+        tallies = texts.select("text").mapInArrow(tally, "term long, texts long")
+        totals = dict(tallies.groupBy("term").sum("texts").collect())
         counts = np.array([totals.get(number, 0) for number in range(len(terms) + 1)])
         return cls(terms, 1 + np.log((1 + counts[-1]) / (1 + counts[:-1])))
 

@@ -28,6 +28,7 @@ FOLDS = 5
 
 _LEAST_DISTANCE = 0.05
 _REMEMBERED_VECTORS = 10_000
+_VECTORS = "doc_id long, label int, terms array<long>, weights array<double>"
 _EVIDENCE = pa.list_(pa.struct({"doc_id": pa.int64(), "label": pa.int32(), "cosine": pa.float64()}))
 
 
@@ -128,9 +129,9 @@ def fit_toxicity(
     def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             terms, weights = map(pa.array, zip(*space.vectors(batch["text"])))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "label": batch["label"], "terms": terms, "weights": weights})
+            yield batch.select(["doc_id", "label"]).append_column("terms", terms).append_column("weights", weights)
 
-    vectors = materialize(sample.mapInArrow(vectorize, "doc_id long, label int, terms array<long>, weights array<double>"))
+    vectors = materialize(sample.mapInArrow(vectorize, _VECTORS))
     examples = docs.sparkSession.sparkContext.broadcast(_index(vectors.toArrow(), len(space.terms)))
     return ToxicityModel(space, examples, *_calibrate(vectors, examples, settings.neighbours), settings)
 
@@ -194,7 +195,8 @@ def is_held_out(doc_id: Column | str = "doc_id") -> Column:
 
 def fit_on_corpus(spark: SparkSession, folder: str) -> ToxicityModel:
     """The model that a corpus's documents and its labels give, apart from those that are held out."""
-    return fit_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels").where(~is_held_out()))
+    labels = read_table(spark, folder, "labels").where(~is_held_out())
+    return fit_toxicity(read_table(spark, folder, "documents"), labels)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

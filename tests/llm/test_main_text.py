@@ -36,9 +36,13 @@ def _site(rng, layout, n_pages):
     for number in range(n_pages):
         title, *paragraphs = (prose(rng, rng.choice([3, 40, 90])) for _ in range(rng.randint(2, 7)))
         parts = {
-            "menu": "<ul>" + "".join(f"<li><a href='/{n}'>{prose(rng, 9)}</a>" for n in range(rng.randint(1, 9))) + "</ul>",
+            "menu": "<ul>" + "".join(
+                f"<li><a href='/{n}'>{prose(rng, 9)}</a>" for n in range(rng.randint(1, 9))
+            ) + "</ul>",
             "first": f"<p>{paragraphs[0]}</p>",
-            "rest": "".join(rng.choice(["<p>{}</p>", "<h2>{}</h2>", "<ul><li>{}</ul>"]).format(each) for each in paragraphs[1:]),
+            "rest": "".join(
+                rng.choice(["<p>{}</p>", "<h2>{}</h2>", "<ul><li>{}</ul>"]).format(each) for each in paragraphs[1:]
+            ),
             "side": f"<p>{prose(rng, 25)}</p>",
             "comments": "".join(
                 f"<div><div>{prose(rng, 2)}</div><p>{prose(rng, 80)}</p></div>" for _ in range(rng.randint(0, 6))
@@ -115,6 +119,8 @@ def test_nulls_repeats_and_empty_tables(spark):
 
 
 def test_the_pages_of_a_corpus_give_the_text_of_their_article_elements(spark, sample_dir):
-    for row in records(page_texts(spark, sample_dir).join(read_table(spark, sample_dir, "pages").drop("url"), "page_id")):
+    for row in records(
+        page_texts(spark, sample_dir).join(read_table(spark, sample_dir, "pages").drop("url"), "page_id")
+    ):
         article = re.search("<article>(.*)</article>", row.html, re.DOTALL)[1]
         assert row.text == " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())

@@ -33,8 +33,8 @@ def _groups_from_all_pairs(texts, width, percent):
     sets = {doc_id: shingles_in(text, width) for doc_id, text in texts.items()}
 
     def alike(one, other):
-        sizes = len(one) + len(other)
-        return one and (100 + percent) * min(len(one), len(other)) >= percent * sizes <= (100 + percent) * len(one & other)
+        shared = len(one & other)
+        return shared and 100 * shared >= percent * (len(one) + len(other) - shared)
 
     roots = _roots(sets, [pair for pair in combinations(sets, 2) if alike(*map(sets.get, pair))])
     return [(doc_id, len(sets[doc_id]), root, root == doc_id) for doc_id, root in roots.items()]
@@ -69,14 +69,18 @@ def test_the_groups_of_a_corpus_equal_those_of_comparing_all_pairs(spark, sample
 
 
 def test_a_pair_exactly_on_the_threshold_is_linked(spark):
-    texts = [" ".join(f"{letter}{n}" for n in range(size)) for letter, size in [("a", 100), ("a", 85), ("b", 100), ("b", 84)]]
+    texts = [
+        " ".join(f"{letter}{n}" for n in range(size)) for letter, size in [("a", 100), ("a", 85), ("b", 100), ("b", 84)]
+    ]
     found = near_duplicate_groups(documents(spark, texts), Similarity(1, 85))
     assert_rows(found.select("doc_id", "component_id"), [(0, 0), (1, 0), (2, 2), (3, 3)])
 
 
 def test_crowds_of_near_copies_and_of_quotations_cost_few_comparisons_each(spark, monkeypatch):
     rng, compared, links = random.Random(4), [], module._Verifier.links
-    monkeypatch.setattr(module._Verifier, "links", lambda self, pairs: compared.append(pairs.count()) or links(self, pairs))
+    monkeypatch.setattr(
+        module._Verifier, "links", lambda self, pairs: compared.append(pairs.count()) or links(self, pairs)
+    )
     original, passage = prose(rng, 150), prose(rng, 100)
     texts = [_edited(rng, original, 1) for _ in range(2000)] + [f"{passage} {prose(rng, 30)}" for _ in range(2000)]
     assert near_duplicate_groups(documents(spark, texts)).where("kept").count() == 2001
@@ -85,7 +89,15 @@ def test_crowds_of_near_copies_and_of_quotations_cost_few_comparisons_each(spark
 
 def test_one_row_of_each_group_stays_unchanged(spark):
     long_text = prose(random.Random(5), 100_000)
-    rows = [(3, long_text), (3, long_text), (4, long_text + " end"), (None, long_text), (None, "other"), (5, None), (6, None)]
+    rows = [
+        (3, long_text),
+        (3, long_text),
+        (4, long_text + " end"),
+        (None, long_text),
+        (None, "other"),
+        (5, None),
+        (6, None),
+    ]
     docs = with_clashing_columns(documents(spark, [{"doc_id": doc_id, "text": text} for doc_id, text in rows]))
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes and set(tuples(kept)) <= set(tuples(docs))
@@ -114,7 +126,9 @@ def test_the_bands_keep_to_the_chance_of_a_miss(percent):
 
 def test_components_of_paths_stars_and_random_edges(spark):
     rng = random.Random(7)
-    edges = [*pairwise(range(300)), *pairwise(rng.sample(range(300, 600), 300)), *[(999, leaf) for leaf in range(600, 800)]]
+    edges = [
+        *pairwise(range(300)), *pairwise(rng.sample(range(300, 600), 300)), *[(999, leaf) for leaf in range(600, 800)]
+    ]
     edges += [(rng.randrange(-400, -1), rng.randrange(-400, -1)) for _ in range(250)] + [(5000, 5000)]
     roots = _roots({node for edge in edges for node in edge}, edges)
     found = connected_components(frame(spark, edges, "one long, other long"))

@@ -63,7 +63,9 @@ def test_the_plan_over_counts_equals_best_fit_over_single_pieces(histogram):
     for slots in plan:
         for nth in range(slots.pieces):
             sequence, beside = divmod(nth, slots.per_sequence)
-            placements.append((slots.first_sequence + sequence, slots.first_offset + beside * slots.length, slots.length))
+            placements.append(
+                (slots.first_sequence + sequence, slots.first_offset + beside * slots.length, slots.length)
+            )
             ranks[slots.length].append(slots.first_rank + nth)
     assert ranks == {length: list(range(count)) for length, count in histogram.items()}
     assert _loads_without_gaps(placements) == _best_fit_one_by_one(Counter(histogram).elements(), 50)
@@ -89,7 +91,9 @@ def test_looking_words_up_gives_the_ids_of_whole_texts_even_when_memory_is_full(
 
 def test_every_row_is_cut_and_placed_whatever_it_holds(spark):
     rng = random.Random(3)
-    texts = [*ODD_TEXTS, "a " * 4095, "a " * 4096, prose(rng, 30_000), *[prose(rng, rng.randint(1, 1500)) for _ in range(80)]]
+    texts = [
+        *ODD_TEXTS, "a " * 4095, "a " * 4096, prose(rng, 30_000), *[prose(rng, rng.randint(1, 1500)) for _ in range(80)]
+    ]
     rows = [{"doc_id": number, "text": text} for number, text in enumerate(texts)]
     rows += [rows[12], rows[12], {"doc_id": None, "text": "nameless"}]
     expected = []
@@ -115,7 +119,9 @@ def test_assembled_sequences_give_the_documents_back(spark):
     for sequence in records(assemble_sequences(place_pieces(pieces, capacity=128))):
         ids = np.frombuffer(sequence.ids, "<u4")
         assert len(ids) <= 128
-        recovered |= {doc_id: own.tolist() for doc_id, own in zip(sequence.doc_ids, np.split(ids, sequence.offsets[1:]))}
+        recovered |= {
+            doc_id: own.tolist() for doc_id, own in zip(sequence.doc_ids, np.split(ids, sequence.offsets[1:]))
+        }
     assert recovered == {number: [*_ids(text, name), end] for number, text in enumerate(texts)}
     with pytest.raises(ValueError, match="does not fit"):
         place_pieces(pieces, capacity=16)

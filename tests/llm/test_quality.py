@@ -102,10 +102,10 @@ def _estimate_by_sorting(points, support):
 def test_estimates_match_a_search_from_many_starts_despite_a_cluster_of_outliers(spark):
     rng = np.random.default_rng(2)
     shape = np.array([[1, 0.9, 0], [0.9, 1, 0], [0, 0, 4]])
-    cohorts = [
-        np.concatenate([rng.multivariate_normal([shift] * 3, shape, 1500), rng.normal([shift + 3, shift - 3, shift], 0.3, (500, 3))])
-        for shift in (0, 50)
-    ]
+    cohorts = []
+    for shift in (0, 50):
+        usual, outlying = rng.multivariate_normal([0, 0, 0], shape, 1500), rng.normal([3, -3, 0], 0.3, (500, 3))
+        cohorts.append(np.concatenate([usual, outlying]) + shift)
     rows = [(cohort, *point) for cohort, points in enumerate(cohorts) for point in points.tolist()]
     points = frame(spark, [*rows, *[(2, 1.0, 1.0, 1.0)] * 3], "cohort long, x double, y double, z double")
     estimator = RobustCovariance(dict.fromkeys("xyz", 0.01))

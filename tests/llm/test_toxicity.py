@@ -69,7 +69,9 @@ def test_evidence_is_the_exact_nearest_examples_with_frequencies_of_all_texts(sp
     known = set(model.space.terms)
 
     def terms_in(text):
-        spellings = [[word, *[f"{word[:n]}*" for n in (4, 6) if len(word) > n]] for word in re.findall(r"\w+", text.lower())]
+        spellings = [
+            [word, *[f"{word[:n]}*" for n in (4, 6) if len(word) > n]] for word in re.findall(r"\w+", text.lower())
+        ]
         return Counter(term for own in spellings for term in known.intersection(own) or ["<other>"])
 
     counts = list(map(terms_in, texts))
@@ -88,7 +90,9 @@ def test_evidence_is_the_exact_nearest_examples_with_frequencies_of_all_texts(sp
 
 def test_odd_rows_are_scored_by_their_whole_text_alone(spark, model):
     toxic_at_the_end = _insulting(random.Random(3), 100_000)
-    rows = [*ODD_TEXTS, {"doc_id": None, "text": toxic_at_the_end}, {"doc_id": 1, "text": toxic_at_the_end, "lang": None}]
+    rows = [
+        *ODD_TEXTS, {"doc_id": None, "text": toxic_at_the_end}, {"doc_id": 1, "text": toxic_at_the_end, "lang": None}
+    ]
     docs = with_clashing_columns(documents(spark, rows))
     scores = [row.score for row in records(model.score(docs))]
     assert all(0 <= score < 0.1 for score in scores[:-2]) and 0.9 < scores[-1] == scores[-2] <= 1
