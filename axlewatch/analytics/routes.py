@@ -72,7 +72,7 @@ def trace_trips(readings: DataFrame) -> DataFrame:
 
 
 def _in_lanes(trips: DataFrame, site_radius_km: float, recurring_trips: int) -> DataFrame:
-    """The ``trip_id``, ``cells`` and ``lane`` of each trip that leaves its yard and has a frequented place at both ends."""
+    """The ``trip_id``, ``cells`` and ``lane`` of each trip that leaves its yard and runs between frequented places."""
     travelled = trips.where(F.size("cells") > YARD_CELLS)
     ends = travelled.select("trip_id", F.posexplode(F.array("origin", "destination")).alias("side", "fix"))
     points = ends.select("trip_id", "side", F.xxhash64("trip_id", "side").alias("id"), "fix.latitude", "fix.longitude")
@@ -112,7 +112,8 @@ def _with_routes(paths: DataFrame, same_route_overlap: float) -> DataFrame:
     alike = materialize(compared).where(F.col("overlap") >= same_route_overlap)
     to_anchors = alike.join(alike.select(F.col("trip_id").alias("leader_id")), "leader_id", "left_anti")
     joined = to_anchors.groupBy("trip_id").agg(F.max(F.struct("overlap", "leader_id"))["leader_id"].alias("anchor_id"))
-    return paths.join(joined, "trip_id", "left").select(*paths.columns, F.coalesce("anchor_id", "trip_id").alias("route_id"))
+    route_id = F.coalesce("anchor_id", "trip_id").alias("route_id")
+    return paths.join(joined, "trip_id", "left").select(*paths.columns, route_id)
 
 
 def find_routes(
@@ -129,7 +130,8 @@ def find_routes(
     it took another, and it is a ``detour`` if that other one does not recur either.
     """
     trips = materialize(trace_trips(readings).withColumn("trip_id", F.xxhash64("device_id", "start_ts")))
-    paths = materialize(_with_routes(materialize(_in_lanes(trips, site_radius_km, recurring_trips)), same_route_overlap))
+    paths = materialize(_in_lanes(trips, site_radius_km, recurring_trips))
+    paths = materialize(_with_routes(paths, same_route_overlap))
     routes = paths.groupBy("route_id").agg(F.count("*").alias("route_trips"))
     recurring = materialize(routes.where(F.col("route_trips") >= recurring_trips))
     anchors = paths.where("trip_id = route_id").join(recurring, "route_id")

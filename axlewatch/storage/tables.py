@@ -294,9 +294,9 @@ class AppendTable(GrowingTable):
         """
         self.create(rows.schema)
         draft, target = OwnFolder(self._current("drafts"), label), self._current(f"data/{label}")
-        counter = Observation()
-        subfolders = self._subfolders()
-        writer = rows.observe(counter, F.count("*").alias("rows")).withColumns(subfolders).write.partitionBy(*subfolders)
+        counter, subfolders = Observation(), self._subfolders()
+        counted = rows.observe(counter, F.count("*").alias("rows"))
+        writer = counted.withColumns(subfolders).write.partitionBy(*subfolders)
         writer.mode("append").option("maxRecordsPerFile", ROWS_PER_FILE).parquet(str(draft))
         if counter.get["rows"] == 0 or target.exists():
             draft.remove()

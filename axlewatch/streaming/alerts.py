@@ -102,7 +102,8 @@ class LeadUps(_AlertFollower):
 
     def process(self, alerts: DataFrame, label: str) -> None:
         """Store the alerts with their lead-ups, which come from the clean table and so reach into earlier runs."""
-        history = self.nearby_readings(alerts).select("device_id", "ts", "speed", F.col("engine_temp").alias("prior_temp"))
+        nearby = self.nearby_readings(alerts)
+        history = nearby.select("device_id", "ts", "speed", F.col("engine_temp").alias("prior_temp"))
         timeline = history.unionByName(alerts.select("device_id", "ts", "engine_temp"), allowMissingColumns=True)
         totals = {"readings": count_of("speed"), "speeds": sum_of("speed"), "prior_min_temp": min_of("prior_temp")}
         framed = with_trailing(timeline, ["device_id"], "ts", self.span, totals, include_current=False)

@@ -54,7 +54,8 @@ class StrictCleaning:
 
     def _start_quarantine(self, messages: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         invalid = self._judged(messages).where("reject_reason IS NOT NULL")
-        return self.quarantine.append_stream(invalid.select("payload", *BROKER_ORDER, *READING_KEY, "reject_reason"), every)
+        rejects = invalid.select("payload", *BROKER_ORDER, *READING_KEY, "reject_reason")
+        return self.quarantine.append_stream(rejects, every)
 
 
 def silver_validate_first(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,8 +132,8 @@ def start_depot_health(
 
     ``vehicles`` is asked anew for each batch. A join inside the windowed stream would keep the list of its start.
     """
-    periods = depot_period_table(warehouse)
-    totalling = periods.append_batches(warehouse.clean.read_stream(), lambda batch: depot_periods(batch, vehicles()), every)
+    readings, periods = warehouse.clean.read_stream(), depot_period_table(warehouse)
+    totalling = periods.append_batches(readings, lambda batch: depot_periods(batch, vehicles()), every)
     totalling.processAllAvailable()
     return [totalling, DEPOT_HEALTH.start(warehouse, periods.read_stream(), every=every)]
 

@@ -62,7 +62,9 @@ def test_depot_figures_split_at_midnight_and_alert_only_above_the_limit(run):
 
 
 def test_the_workshop_list_has_five_places_and_breaks_ties(run):
-    temperatures = {"twice": [111.0, 111.0], "peak": [150.0, 110.0], "a": [120.0], "B": [120.0], "c": [120.0], "d": [120.0]}
+    temperatures = {
+        "twice": [111.0, 111.0], "peak": [150.0, 110.0], "a": [120.0], "B": [120.0], "c": [120.0], "d": [120.0]
+    }
     readings = [row for device, values in temperatures.items() for row in _series(device, "engine_temp", values)]
     ranked = run("top_overheating_vehicles", readings, vehicles=[{"device_id": device} for device in temperatures])
     expected = [(1, "twice", 2), (2, "peak", 1), (3, "B", 1), (4, "a", 1), (5, "c", 1)]
@@ -115,13 +117,17 @@ def test_engine_time_bridges_exactly_ten_minutes(run):
 
 def test_a_fuel_jump_is_ten_points_or_more(run):
     jumps = run("fuel_level_jumps", _series("a", "fuel_pct", [22.3, 32.3, 42.29, 100.1, 32.29, 22.3]))
-    assert_rows(jumps, [("a", at(1), at(0), "refuel", 22.3, 32.3, 10.0), ("a", at(4), at(2), "loss", 42.29, 32.29, -10.0)])
+    assert_rows(
+        jumps, [("a", at(1), at(0), "refuel", 22.3, 32.3, 10.0), ("a", at(4), at(2), "loss", 42.29, 32.29, -10.0)]
+    )
 
 
 def test_a_position_jump_is_both_over_a_kilometre_and_over_the_top_speed(run):
     moves = {"short": (0.999, 1), "sudden": (1.001, 1), "possible": (219.99, 3600), "too fast": (220.01, 3600)}
     readings = [reading(device, NOON, latitude=0.0) for device in moves]
-    readings += [reading(device, at(0, seconds), latitude=km / KM_PER_DEGREE) for device, (km, seconds) in moves.items()]
+    readings += [
+        reading(device, at(0, seconds), latitude=km / KM_PER_DEGREE) for device, (km, seconds) in moves.items()
+    ]
     jumps = run("position_jumps", readings).select("device_id", "distance_km", "implied_kmh")
     assert_rows(jumps, [("sudden", 1.001, 3603.6), ("too fast", 220.01, 220.01)])
 
@@ -137,13 +143,17 @@ def test_gaps_lie_within_and_between_blocks_of_offsets(run):
     messages = [_message(broker_ts=at(0, offset), msg_offset=offset) for offset in offsets]
     gaps = run("offset_gaps", messages=[*messages, _message(msg_partition=1, msg_offset=7)])
     expected = [(7, 7, 1), (9, 16382, 16374), (16386, 39999, 23614)]
-    assert_rows(gaps, [(0, first, last, missing, at(0, first - 1), at(0, last + 1)) for first, last, missing in expected])
+    assert_rows(
+        gaps, [(0, first, last, missing, at(0, first - 1), at(0, last + 1)) for first, last, missing in expected]
+    )
 
 
 def test_a_reading_is_late_from_a_lag_of_exactly_the_delay(run):
     messages = [_message(reading("a", ts)) for ts in (at(10), at(5), at(0, micros=1), at(9, micros=1))]
     late = {1: 2, 5: 2, 10: 0, 15: 0, 60: 0, 1440: 0}
-    assert_rows(run("watermark_tuning", messages=messages), [(delay, 4, count, count / 4) for delay, count in late.items()])
+    assert_rows(
+        run("watermark_tuning", messages=messages), [(delay, 4, count, count / 4) for delay, count in late.items()]
+    )
 
 
 def test_a_likely_device_differs_only_in_outer_spaces_and_ascii_case(run):

@@ -132,5 +132,7 @@ def test_no_text_after_a_complete_object_can_hide(spark):
     tails = ["", " \n", ",null]", ",null] garbage", ",{}]", ',{"device_id":"x"}] garbage', "]", ",null"]
     rows = [(tail, NOON, f'{{"device_id": "a"}}{tail}'.encode()) for tail in tails]
     messages = frame(spark, rows, "tail string, broker_ts timestamp, payload binary")
-    assert_rows(parse_messages(messages).where("well_formed OR device_id IS NOT NULL").select("tail"), [("",), (" \n",)])
+    assert_rows(
+        parse_messages(messages).where("well_formed OR device_id IS NOT NULL").select("tail"), [("",), (" \n",)]
+    )
     assert_rows(profile_fields(messages).select("field_name", "messages"), [("device_id", 2)])

@@ -74,13 +74,16 @@ def test_an_unlisted_device_closes_depot_windows_without_counting_in_them(spark,
     assert_rows(table.read(), [])
     arrive(reading("a", at(11)), _hot("unlisted", at(2)), _hot("unlisted", at(35)))
     finish(*start_depot_health(warehouse, lambda: vehicles))
-    assert_rows(table.read(), [(at(-20), at(10), None, 1, 1, 120.0, 120.0), (at(-10), at(20), None, 2, 1, 105.0, 120.0)])
+    assert_rows(
+        table.read(), [(at(-20), at(10), None, 1, 1, 120.0, 120.0), (at(-10), at(20), None, 2, 1, 105.0, 120.0)]
+    )
 
 
 def test_running_depot_health_learns_of_new_vehicles(spark, warehouse, arrive):
     lines = [{"device_id": "a"}]
     arrive(reading("a", at(0)))
-    with QueryGroup(*start_depot_health(warehouse, lambda: vehicles_frame(spark, *lines), timedelta(seconds=0.2))) as run:
+    queries = start_depot_health(warehouse, lambda: vehicles_frame(spark, *lines), timedelta(seconds=0.2))
+    with QueryGroup(*queries) as run:
         lines.append({"device_id": "new", "depot": "Hill"})
         arrive(reading("new", at(1)), reading("a", at(25)))
         run.catch_up()

@@ -209,7 +209,9 @@ def test_a_plain_refresh_keeps_an_extra_column_and_a_mistyped_limit(spark, setti
     warehouse = refresh(spark, settings).warehouse
     edited = warehouse.vehicles.read().where("device_id = 'b'")
     assert_rows(edited.select("_origin.file_name", "colour", "max_safe_temp"), [("edited.csv", "red", None)])
-    assert_rows(warehouse.rescued_values().select("file_name", "column", "value"), [("edited.csv", "max_safe_temp", "110C")])
+    assert_rows(
+        warehouse.rescued_values().select("file_name", "column", "value"), [("edited.csv", "max_safe_temp", "110C")]
+    )
 
 
 @pytest.mark.parametrize("provider", [{}, STATE_ON_HEAP], ids=["default", "heap"])
@@ -257,7 +259,9 @@ def test_a_first_run_that_breaks_off_is_repeated_over_more_messages(spark, setti
     broker.send(*[reading("a", at(minute)) for minute in (0, 25, 30)])
     pin = AppendTable.pin
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(AppendTable, "pin", lambda table, name, value: 1 / 0 if "done" in name else pin(table, name, value))
+        patch.setattr(
+            AppendTable, "pin", lambda table, name, value: 1 / 0 if "done" in name else pin(table, name, value)
+        )
         refresh(spark, settings)
     broker.send(*[reading("a", at(minute)) for minute in (0, 25, 60)], broker_ts=at(-5))
     stored = refresh(spark, settings).warehouse.clean.read()
@@ -285,7 +289,9 @@ def test_expired_raw_days_are_read_first_and_can_be_deleted_bit_by_bit(spark, br
     assert release_raw_days(warehouse, NOON.date(), days_kept=1) == []
 
     broker.send(reading("a", at(-2)), reading("a", at(1)))
-    counts = _counts(refresh(spark, RefreshSettings(broker.folder, landing.root, str(root), warehouse.schema_prefix)).warehouse)
+    counts = _counts(
+        refresh(spark, RefreshSettings(broker.folder, landing.root, str(root), warehouse.schema_prefix)).warehouse
+    )
     assert [counts[f"telemetry{part}"] for part in ("_raw", "", "_quarantine")] == [4, 4, 3]
     with pytest.raises(ValueError, match="expired"):
         rebuild(warehouse, Bounds())

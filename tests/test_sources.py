@@ -120,7 +120,9 @@ def test_no_header_stops_the_load(warehouse, load_drivers):
     assert stored.columns == ["driver_id", "a.b, `c` {d}", "file_name", "line", "\N{REPLACEMENT CHARACTER}" * 2]
     assert_rows(stored, [("d", 1, 2, 3, None)])
     rescued = account_for_values(warehouse, DRIVERS).where("rescued_value IS NOT NULL")
-    assert_rows(rescued.select("column_name", "rescued_value"), [("_origin", "4"), ("NAME", "5"), (None, "6"), (None, "7")])
+    assert_rows(
+        rescued.select("column_name", "rescued_value"), [("_origin", "4"), ("NAME", "5"), (None, "6"), (None, "7")]
+    )
 
 
 def test_a_list_file_dated_a_month_back_is_loaded_once(load_drivers):
