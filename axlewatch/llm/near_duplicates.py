@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from axlewatch.llm.components import connected_components
 from axlewatch.llm.corpus import read_table
 from axlewatch.llm.minhash import Similarity, shingle_sets, sketch_texts
-from axlewatch.llm.rows import rows_with_keys, unwrap, wrap
+from axlewatch.llm.rows import sift, unwrap, wrap
 from axlewatch.llm.words import whole_text
 from axlewatch.storage.scratch import materialize, materialize_counting, materialize_observing
 
@@ -68,19 +68,21 @@ class _Verifier:
         sketches = self.nodes.select("node", "n_shingles", "sketch")
         sizes = [F.col("n_shingles"), F.col("pivot_n_shingles")]
         estimate = self.similarity.estimate(F.col("sketch"), F.col("pivot_sketch"))
-        shared = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("long")
-        return (
+        plausible = materialize(
             pairs.select("pivot", "node")
             .distinct()
             .join(sketches.toDF("pivot", "pivot_n_shingles", "pivot_sketch"), "pivot")
             .join(sketches, "node")
             .where(100 * F.least(*sizes) >= percent * F.greatest(*sizes))
             .where(estimate >= self.similarity.least_plausible_estimate())
-            .join(self.sets, "node")
-            .join(self.sets.toDF("pivot", "pivot_shingles"), "pivot")
-            .where((100 + percent) * shared >= percent * sum(sizes))
-            .select("node", "pivot")
+            .select("node", "pivot", sum(sizes).alias("both_sizes"))
         )
+        own, pivotal = (
+            sift(self.sets.toDF(side, f"{side}_shingles"), plausible.select(side)).may_match for side in ("node", "pivot")
+        )
+        shared = F.size(F.array_intersect("node_shingles", "pivot_shingles")).cast("long")
+        compared = plausible.join(own, "node").join(pivotal, "pivot")
+        return compared.where((100 + percent) * shared >= percent * F.col("both_sizes")).select("node", "pivot")
 
 
 def _link(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -91,7 +93,8 @@ def _link(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFra
     banded = nodes.select("node", F.explode("bands").alias("bucket"))
     buckets = banded.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("members"))
     members = materialize(banded.join(materialize(buckets.where("members > 1").drop("members")), "bucket"))
-    candidates = rows_with_keys(texts, members.select(F.col("node").alias("doc_id")).distinct())
+    ids = members.select(F.col("node").alias("doc_id")).distinct()
+    candidates = sift(texts, ids).may_match.join(ids, "doc_id")
     sets = materialize(shingle_sets(candidates, similarity).withColumnRenamed("doc_id", "node"))
     verifier = _Verifier(nodes, sets, similarity)
 
@@ -102,8 +105,9 @@ def _link(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFra
     mixed, count = materialize_counting(spans.where("mixed"))
     if not count:
         return groups
-    unsettled = sets.join(followers.join(mixed, "bucket").select("node").distinct(), "node")
-    return _settle(_rare_shingle_buckets(unsettled, similarity.percent), groups, verifier)
+    unsettled = materialize(followers.join(mixed, "bucket").select("node").distinct())
+    their_sets = sift(sets, unsettled).may_match.join(unsettled, "node")
+    return _settle(_rare_shingle_buckets(their_sets, similarity.percent), groups, verifier)
 
 
 def _with_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
@@ -131,7 +135,7 @@ def _rare_shingle_buckets(sets: DataFrame, percent: int) -> DataFrame:
     return (
         prefixes.join(materialize(limits.where("members > 1")), "bucket")
         .where("reach >= least_size AND size <= most_reach")
-        .select("bucket", "node", (F.col("reach") / F.col("size")).alias("slack"))
+        .select("bucket", "node", "size", "reach", (F.col("reach") / F.col("size")).alias("slack"))
     )
 
 
@@ -158,8 +162,9 @@ def _settle(members: DataFrame, groups: DataFrame, verifier: _Verifier) -> DataF
         lot = F.pmod(F.xxhash64("node", F.lit(quota)), F.lit(2**40)) / 2**40
         drawn = (F.col("root") != F.col("largest")) & (lot * F.col("outsiders") < quota)
         marked = materialize(grouped.join(mixed, "bucket").withColumn("is_pivot", drawn | F.expr("node = centre")))
-        pivots = marked.where("is_pivot").select("bucket", F.col("node").alias("pivot"), F.col("root").alias("own"))
-        links, found = materialize_counting(verifier.links(marked.join(pivots, "bucket").where("root <> own")))
+        pivots = marked.where("is_pivot").select("bucket", F.struct("node", "root", "size", "reach").alias("other"))
+        pairs = marked.join(pivots, "bucket").where("root <> other.root AND size <= other.reach AND other.size <= reach")
+        links, found = materialize_counting(verifier.links(pairs.withColumn("pivot", F.col("other.node"))))
         if found:
             groups = connected_components(groups.union(links))
         if figures["outsiders"] <= quota:

@@ -1,7 +1,8 @@
-"""Carrying a caller's rows through an operator, and streaming rows through Python in bounded memory."""
+"""Carrying a caller's rows through an operator, streaming them through Python, and sifting them before a join."""
 
 from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -41,14 +42,22 @@ def map_rows(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tup
     return rows.mapInArrow(mapped, schema)
 
 
-def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The wide ``rows`` that match ``keys``, one column of distinct values, which is read twice.
+class Sifted(NamedTuple):
+    """Rows whose key ``may_match`` one of the wanted keys, and the ``others``, whose key matches none."""
 
-    A Bloom filter of at most ``_FILTER_WORDS`` longs is broadcast first, so that most other rows are never shuffled.
+    may_match: DataFrame
+    others: DataFrame
+
+
+def sift(rows: DataFrame, keys: DataFrame) -> Sifted:
+    """Split wide ``rows`` by a Bloom filter of ``keys``, a single column of theirs, so that a join shuffles fewer.
+
+    The broadcast filter has at most ``_FILTER_WORDS`` longs. Tens of millions of keys fill it, and then all may match.
     """
     (key,) = keys.columns
     word = F.pmod(F.xxhash64(key), F.lit(_FILTER_WORDS))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(key), F.lit(64)))
     bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    likely = rows.join(F.broadcast(bloom), word == F.col("_word")).where(F.col("_bits").bitwiseAND(bit) != 0)
-    return likely.drop("_word", "_bits").join(keys, key)
+    probed = rows.join(F.broadcast(bloom), word == F.col("_word"), "left")
+    is_set = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    return Sifted(*[probed.where(condition).drop("_word", "_bits") for condition in (is_set, ~is_set)])
