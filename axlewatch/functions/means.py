@@ -2,14 +2,14 @@
 
 Sensors report one decimal, so their means often fall exactly on a rounding tie. With doubles the order
 in which tasks finish would pick the side. Here values are summed as the decimals they were written as.
+A sum of doubles stands in only where Spark's widest decimal overflows, far beyond any tenths that a double can show.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Values from this size on could overflow a decimal sum. They are summed as doubles instead.
-_DECIMAL_LIMIT = 1e8
-_DECIMAL = "decimal(26,18)"
+_DECIMAL = "decimal(38,18)"
+_DECIMAL_END = 1e20
 
 
 def is_finite(value: Column) -> Column:
@@ -20,17 +20,18 @@ def is_finite(value: Column) -> Column:
 def partial_mean(column: str) -> Column:
     """Aggregate the finite values of ``column`` into a state for ``merge_means`` or ``finish_mean``."""
     value = F.col(column)
-    ordinary = F.abs(value) < _DECIMAL_LIMIT
+    exact = F.try_sum(value.try_cast(_DECIMAL))
     return F.struct(
-        F.sum(F.when(ordinary, value.try_cast(_DECIMAL))).alias("exact"),
-        F.sum(F.when(~ordinary & is_finite(value), value)).alias("huge"),
+        exact.alias("exact"),
+        F.when(exact.isNotNull(), F.count_if(F.abs(value) < _DECIMAL_END)).alias("exact_values"),
+        F.sum(F.when(is_finite(value), value)).alias("rough"),
         F.count_if(is_finite(value)).alias("values"),
     )
 
 
 def merge_means(column: str) -> Column:
     """Aggregate several states of ``partial_mean`` into one."""
-    return F.struct(*[F.sum(F.col(column)[part]).alias(part) for part in ("exact", "huge", "values")])
+    return F.struct(*[F.sum(F.col(column)[part]).alias(part) for part in ("exact", "exact_values", "rough", "values")])
 
 
 def finish_mean(state: Column) -> Column:
@@ -39,8 +40,9 @@ def finish_mean(state: Column) -> Column:
     # Cutting the mean to hundredths keeps it on its side of every tie, and takes only a whole quotient.
     hundredths = F.call_function("div", state["exact"], values * F.lit("0.01").cast("decimal(2,2)"))
     tenths = F.call_function("div", F.round(hundredths, -1), F.lit(10))
-    with_huge = (state["huge"] + F.coalesce(state["exact"].cast("double"), F.lit(0.0))) / values
-    return F.coalesce(F.round(with_huge, 1), tenths / 10)
+    rough = state["rough"] / values
+    fits = (state["exact_values"] == values) & (F.abs(rough) < 2**53)
+    return F.coalesce(F.when(fits, tenths / 10), F.round(rough, 1))
 
 
 def rounded_mean(column: str) -> Column:

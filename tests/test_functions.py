@@ -51,6 +51,7 @@ def test_rounded_means_are_exact_on_ties(spark):
     rng = random.Random(1)
     groups = [[rng.randint(-2000, 2000) / 10 for _ in range(rng.choice([2, 4, 6]))] for _ in range(300)]
     groups += [[0.04999999999999999], [0.15], [-0.25], [0.1, 0.2, 0.14999999999999997]]
+    groups += [[rng.randint(10**9, 10**14) / 10 for _ in range(2)] for _ in range(100)] + [[1e18, 0.45, -1e18]]
 
     def exact(values):
         mean = sum(Decimal(repr(value)) for value in values) / len(values)
