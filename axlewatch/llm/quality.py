@@ -51,6 +51,19 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def _run_hashes(words: Column, width: int) -> Column:
+    """A 64-bit hash of each run of ``width`` words, made from those of its two halves, which may overlap."""
+    if width == 1:
+        return words
+
+    def joined(halves: Column) -> Column:
+        count = F.size(halves) - width // 2
+        first, second = F.slice(halves, 1, count), F.slice(halves, 1 + width // 2, count)
+        return F.zip_with(first, second, lambda left, right: F.xxhash64(left, right))
+
+    return _let(_run_hashes(words, width - width // 2), joined)
+
+
 def _repeated_words(words: Column, width: int) -> Column:
     """The number of words inside a run of ``width`` words that the text has more than once."""
 
@@ -69,9 +82,7 @@ def _repeated_words(words: Column, width: int) -> Column:
         all_differ = F.size(F.array_distinct(runs)) == F.size(runs)
         return F.when(all_differ, 0).otherwise(_let(_let(ordered, starts_of_twins), covered))
 
-    places = F.sequence(F.lit(1), F.size(words) - width + 1)
-    runs = F.transform(places, lambda place: F.concat_ws(" ", F.slice(words, place, width)))
-    return F.when(F.size(words) > width, _let(runs, repeated)).otherwise(0)
+    return F.when(F.size(words) > width, _let(_run_hashes(words, width), repeated)).otherwise(0)
 
 
 def text_statistics(text: Column | str, repeat_window: int = QualityRules.repeat_window) -> Column:
