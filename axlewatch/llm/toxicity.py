@@ -19,6 +19,7 @@ from axlewatch.llm.block_max import BlockMaxIndex, Vector
 from axlewatch.llm.corpus import read_table
 from axlewatch.llm.minhash import Similarity, shingle_sets
 from axlewatch.llm.rows import map_rows, unwrap, wrap
+from axlewatch.llm.shipping import broadcast
 from axlewatch.llm.terms import TermSpace, marked_terms
 from axlewatch.llm.words import whole_text
 from axlewatch.storage.scratch import materialize
@@ -132,7 +133,7 @@ def fit_toxicity(
             yield batch.select(["doc_id", "label"]).append_column("terms", terms).append_column("weights", weights)
 
     vectors = materialize(sample.mapInArrow(vectorize, _VECTORS))
-    examples = docs.sparkSession.sparkContext.broadcast(_index(vectors.toArrow(), len(space.terms)))
+    examples = broadcast(docs.sparkSession, _index(vectors.toArrow(), len(space.terms)))
     return ToxicityModel(space, examples, *_calibrate(vectors, examples, settings.neighbours), settings)
 
 
