@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from axlewatch.functions.clock import floor_div
 from axlewatch.llm.corpus import read_table
+from axlewatch.llm.shipping import broadcast
 from axlewatch.llm.tokens import TextEncoder, WordEncoder, tokenizer_file
-from axlewatch.llm.words import CHUNK_BYTES, chunks, offsets_of, ranges, whole_text
+from axlewatch.llm.words import chunks, offsets_of, ranges, whole_text
 from axlewatch.operators.sequences import Series, with_running
 from axlewatch.operators.totals import count_of
 from axlewatch.storage.scratch import materialize
@@ -89,14 +90,13 @@ def cut_into_pieces(
     32-bit integers) and ids_crc32. A null or empty text is ``end_id`` alone. Repeated rows give repeated
     pieces, a null id stays null, and other columns are ignored. Only this process has to see ``vocabulary``.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(vocabulary).read_text(encoding="utf-8"))
+    # A worker unpacks a broadcast once, so the words that its encoder has learned serve all of its tasks.
+    shared = broadcast(docs.sparkSession, encoder(Path(vocabulary).read_text(encoding="utf-8")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        loaded = None
         for batch in batches:
-            loaded = loaded or encoder(definition.value)
-            for rows in chunks(batch["text"], 2 * CHUNK_BYTES):
-                ids, offsets = loaded.encode(batch["text"][rows])
+            for rows in chunks(batch["text"]):
+                ids, offsets = shared.value.encode(batch["text"][rows])
                 ended = np.insert(ids, offsets[1:], end_id)
                 yield _pieces(batch["doc_id"][rows], ended, np.diff(offsets) + 1, capacity)
 

@@ -10,7 +10,7 @@ from tokenizers import AddedToken, Tokenizer
 
 from axlewatch.llm.words import Words, offsets_of
 
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS = 700_000
 _WORDS_PER_CALL = 512
 _BETWEEN_WORDS = "\n"
 
@@ -24,11 +24,14 @@ class TextEncoder:
     """Encodes whole texts. No special token is added, and the spelling of one inside a text is ordinary text."""
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
+        self._definition, self._tokenizer = definition, Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
 
+    def __reduce__(self) -> tuple:
+        return type(self), (self._definition,)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in one array, and the offsets at which each text's ids start."""
         each = [self._ids(text) for text in texts.to_pylist()]
