@@ -5,16 +5,15 @@ what it cannot take is shared again among the others. Documents are then repeate
 seeded selection of them once more for the fraction. Texts are never shuffled while the plan fits a broadcast.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from axlewatch.functions.clock import floor_div
 from axlewatch.functions.logic import is_true
 from axlewatch.llm.corpus import read_table
+from axlewatch.llm.draws import draw, slice_of_draw
 from axlewatch.llm.rows import unwrap, wrap
 from axlewatch.llm.words import word_count
 from axlewatch.operators.joins import enrich
@@ -64,7 +63,7 @@ def _planned(docs: DataFrame, mixture: Mixture, size: Column | None) -> DataFram
     # Unlike the source itself, this key can be joined on when the source is null. It sorts null last.
     key = F.coalesce(F.concat(F.lit("0"), "source"), F.lit("1"))
     rows = wrap(docs, key=key, source=F.col("source"), size=size, id=F.col("doc_id"))
-    rows = rows.withColumn("draw", F.xxhash64(F.lit(mixture.seed), "id", "size")).drop("id")
+    rows = rows.withColumn("draw", draw(F.lit(mixture.seed), "id", "size")).drop("id")
     sizes, count = materialize_counting(rows.drop("row"))
     sources = materialize(sizes.groupBy("key", "source").agg(F.sum("size").alias("source_size")))
     targets = _fill(materialize(_weighted(sources, mixture.weights)), mixture)
@@ -113,7 +112,7 @@ def _draw_fractions(draws: DataFrame, count: int, targets: DataFrame) -> DataFra
     Documents are taken in the order of their draws while they fit, up to the ``last_draw``. The next may be a very
     long one and leave a wide gap, so the shortest others fill that, up to the ``last_filler``.
     """
-    draw_slice = floor_div(F.col("draw"), 2**63 // (math.isqrt(count) + 1) - 1)
+    draw_slice = slice_of_draw(F.col("draw"), count)
     reached = {"reached": sum_of("amount")}
     drawn = enrich(with_running(draws, Series(["key"], F.col("draw"), draw_slice), reached), targets, ["key"], "draw")
     fitting = drawn.where("reached <= missing").groupBy("key")

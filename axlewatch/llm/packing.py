@@ -5,7 +5,6 @@ on the sequence length alone, however large the corpus is. Pieces then find thei
 the pieces of their length.
 """
 
-import math
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Mapping
 from pathlib import Path
@@ -16,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from axlewatch.functions.clock import floor_div
 from axlewatch.llm.corpus import read_table
+from axlewatch.llm.draws import draw, slice_of_draw
 from axlewatch.llm.shipping import broadcast
 from axlewatch.llm.tokens import TextEncoder, WordEncoder, tokenizer_file
 from axlewatch.llm.words import chunks, offsets_of, ranges, whole_text
@@ -129,9 +128,8 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFram
     plan = np.array(plan_best_fit(histogram, capacity), np.int64).reshape(-1, len(Slots._fields))
     slots = pieces.sparkSession.createDataFrame(pa.table(list(plan.T), list(Slots._fields)))
 
-    position = F.xxhash64("doc_id", "piece", "ids_crc32")
-    slices = math.isqrt(sum(histogram.values())) + 1
-    series = Series(["length"], position, floor_div(position, 2**63 // slices - 1))
+    position = draw("doc_id", "piece", "ids_crc32")
+    series = Series(["length"], position, slice_of_draw(position, sum(histogram.values())))
     ranked = with_running(stored, series, {"ordinal": count_of("length")})
     nth = F.col("ordinal") - 1 - F.col("first_rank")
     beside = nth % F.col("per_sequence")
