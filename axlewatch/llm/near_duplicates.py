@@ -47,12 +47,14 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each of the ``near_duplicate_groups``, unchanged. Of repeated rows, too, only one stays."""
-    copies = materialize(near_duplicate_groups(docs, similarity).where(~F.col("kept")).select("doc_id"))
+    verdicts = near_duplicate_groups(docs, similarity).groupBy(F.col("doc_id").alias("id"))
+    counted = verdicts.agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
+    doubtful = materialize(counted.where("NOT kept OR rows > 1"))
+    rows = sift(wrap(docs, id=F.col("doc_id").cast("long")), doubtful.select("id"))
     # Rows without an id are told apart, and spread over tasks, by their text.
-    rows = wrap(docs, key=F.coalesce("doc_id", F.xxhash64("text")), has_id=F.col("doc_id").isNotNull())
-    kept = rows.join(copies, (F.col("key") == F.col("doc_id")) & F.col("has_id"), "left_anti")
-    repeat = F.row_number().over(Window.partitionBy("key", "has_id").orderBy("row.text"))
-    return unwrap(kept.withColumn("repeat", repeat).where("repeat = 1"))
+    repeats = Window.partitionBy("id", F.when(F.isnull("id"), F.md5("row.text"))).orderBy("row.text")
+    kept = rows.may_match.join(doubtful.where("NOT kept"), "id", "left_anti")
+    return unwrap(rows.others).union(unwrap(kept.withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1")))
 
 
 @dataclass(frozen=True)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from axlewatch.llm.corpus import read_table
 from axlewatch.llm.robust import RobustCovariance, chi_square_quantile
-from axlewatch.llm.rows import unwrap, wrap
+from axlewatch.llm.rows import sift, unwrap, wrap
 from axlewatch.llm.words import WORD, words_of
 from axlewatch.operators.joins import enrich
 from axlewatch.storage.scratch import materialize
@@ -145,9 +145,9 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows of ``docs`` that ``judge_quality`` keeps, unchanged."""
     rejected = materialize(judge_quality(docs, rules).where(~F.col("kept")).select("doc_id", "row_hash"))
-    rows = wrap(docs, id=F.col("doc_id"), hash=_row_hash())
+    rows = sift(wrap(docs, id=F.col("doc_id"), hash=_row_hash()), rejected.select(F.col("row_hash").alias("hash")))
     same_row = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("row_hash"))
-    return unwrap(rows.join(rejected, same_row, "left_anti"))
+    return unwrap(rows.others.union(rows.may_match.join(rejected, same_row, "left_anti")))
 
 
 def _identity(*names: str) -> Column:
