@@ -13,7 +13,7 @@ from axlewatch.llm.near_duplicates import drop_near_duplicates
 from axlewatch.llm.packing import packing_manifest
 from axlewatch.llm.quality import drop_low_quality
 from axlewatch.llm.toxicity import fit_on_corpus
-from axlewatch.storage.scratch import materialize
+from axlewatch.storage.scratch import fresh_folder, scratch_scope
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,6 +53,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the corpus's documents. Each result is written as Parquet and read again by the next."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    folder = fresh_folder(spark, "corpus")
+    folder.remove_at_exit()
+    for name, stage in STAGES:
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(str(folder / name))
+        docs = spark.read.parquet(str(folder / name))
     return docs
