@@ -8,6 +8,8 @@ A bucket of a million near copies must not turn into all its pairs, yet no link
    Near duplicates always meet there (Xiao et al., 2008), and documents with enough text of their own never do.
 4. Those buckets are worked off with ever more pivots. A pivot meets only members of other groups and then
    leaves, and a bucket closes as soon as it is one group.
+5. A bucket that stays crowded holds variants of one text that are not quite alike. They are bucketed once more,
+   by the rarest of their differences from the bucket's centre.
 """
 
 from dataclasses import dataclass
@@ -24,6 +26,7 @@ from axlewatch.storage.scratch import materialize, materialize_counting, materia
 
 _FIRST_PIVOTS = 2
 _PIVOT_GROWTH = 32
+_TOKEN_SETS = ("node", "scope", "size", "tokens")
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -39,10 +42,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     sketches = materialize(sketch_texts(texts, similarity).withColumn("digest", F.when(linkable, F.col("digest"))))
     alike = [F.first(name).alias(name) for name in ("n_shingles", "bands", "sketch")]
     nodes = materialize(sketches.where(linkable).groupBy("digest").agg(F.min("doc_id").alias("node"), *alike))
-    component = F.coalesce("root", "node", "doc_id")
-    return sketches.join(
-        nodes.select("node", "digest").join(_link(texts, nodes, similarity), "node", "left"), "digest", "left"
-    ).select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
+    roots = nodes.select("node", "digest").join(_link(texts, nodes, similarity), "node", "left")
+    grouped = sketches.join(roots, "digest", "left").withColumn("component_id", F.coalesce("root", "node", "doc_id"))
+    return grouped.select("doc_id", "n_shingles", "component_id", F.expr("component_id <=> doc_id AS kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -54,7 +56,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     # Rows without an id are told apart, and spread over tasks, by their text.
     repeats = Window.partitionBy("id", F.when(F.isnull("id"), F.md5("row.text"))).orderBy("row.text")
     kept = rows.may_match.join(doubtful.where("NOT kept"), "id", "left_anti")
-    return unwrap(rows.others).union(unwrap(kept.withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1")))
+    firsts = kept.withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1")
+    return unwrap(rows.others).union(unwrap(firsts))
 
 
 @dataclass(frozen=True)
@@ -79,12 +82,22 @@ class _Verifier:
             .where(estimate >= self.similarity.least_plausible_estimate())
             .select("node", "pivot", sum(sizes).alias("both_sizes"))
         )
-        own, pivotal = (
-            sift(self.sets.toDF(side, f"{side}_shingles"), plausible.select(side)).may_match for side in ("node", "pivot")
-        )
         shared = F.size(F.array_intersect("node_shingles", "pivot_shingles")).cast("long")
-        compared = plausible.join(own, "node").join(pivotal, "pivot")
-        return compared.where((100 + percent) * shared >= percent * F.col("both_sizes")).select("node", "pivot")
+        is_alike = (100 + percent) * shared >= percent * F.col("both_sizes")
+        return self._with_sets(plausible).where(is_alike).select("node", "pivot")
+
+    def differences(self, pairs: DataFrame) -> DataFrame:
+        """``_TOKEN_SETS`` of the shingles in which each node differs from its pivot, and one token common to all."""
+        sides = ("node_shingles", "pivot_shingles")
+        tokens = F.concat(F.array_except(*sides), F.array_except(*reversed(sides)), F.array(F.xxhash64("pivot")))
+        compared = self._with_sets(materialize(pairs.select("pivot", "node").distinct()))
+        return compared.select("node", "pivot", F.size("node_shingles"), tokens).toDF(*_TOKEN_SETS)
+
+    def _with_sets(self, pairs: DataFrame) -> DataFrame:
+        joined = pairs
+        for side in ("node", "pivot"):
+            joined = joined.join(sift(self.sets.toDF(side, f"{side}_shingles"), pairs.select(side)).may_match, side)
+        return joined
 
 
 def _link(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -96,7 +109,7 @@ def _link(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFra
     buckets = banded.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("members"))
     members = materialize(banded.join(materialize(buckets.where("members > 1").drop("members")), "bucket"))
     ids = members.select(F.col("node").alias("doc_id")).distinct()
-    candidates = sift(texts, ids).may_match.join(ids, "doc_id")
+    candidates = sift(texts, ids).may_match.join(ids, "doc_id").distinct()
     sets = materialize(shingle_sets(candidates, similarity).withColumnRenamed("doc_id", "node"))
     verifier = _Verifier(nodes, sets, similarity)
 
@@ -109,36 +122,40 @@ def _link(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFra
         return groups
     unsettled = materialize(followers.join(mixed, "bucket").select("node").distinct())
     their_sets = sift(sets, unsettled).may_match.join(unsettled, "node")
-    return _settle(_rare_shingle_buckets(their_sets, similarity.percent), groups, verifier)
+    whole = their_sets.select("node", F.lit(0), F.size("shingles"), "shingles").toDF(*_TOKEN_SETS)
+    return _settle(_rare_token_buckets(whole, similarity.percent), groups, verifier)
 
 
 def _with_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
     return members.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _rare_shingle_buckets(sets: DataFrame, percent: int) -> DataFrame:
-    """Each node under every shingle that could be the rarest one it shares with a near duplicate.
+def _rare_token_buckets(sets: DataFrame, percent: int) -> DataFrame:
+    """Each node under every token that could be the rarest one that it shares with a near duplicate of its scope.
 
-    Such a pair shares at most that shingle and the commoner ones. Their number limits the size of the partner
-    to the node's ``reach``. The ``slack`` of the reach over the node's own size is greatest at a group's centre.
+    Within a scope, two nodes' tokens differ in exactly as many elements as their ``size`` shingles do. They are
+    therefore alike if their shared tokens outweigh the sum of their ``excess``. As they share at most the bucket's
+    token and the commoner ones, a partner's excess is limited to the node's ``reach``. The ``slack`` between a
+    node's own two figures is greatest at the centre of a group.
     """
-    entries = sets.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("bucket"))
+    size, n_tokens = F.col("size").cast("long"), F.col("n_tokens").cast("long")
+    listed = sets.withColumn("n_tokens", F.size("tokens")).withColumn("token", F.explode("tokens"))
+    entries = listed.select("node", "scope", "size", "n_tokens", F.xxhash64("scope", "token").alias("bucket"))
     frequencies = materialize(entries.groupBy("bucket").count().where("count > 1"))
-    shareable = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "bucket")).cast("long")
+    commonest_first = Window.partitionBy("node", "scope").orderBy(F.desc("count"), "bucket")
     prefixes = materialize(
         entries.join(frequencies, "bucket")
-        .withColumn("reach", F.floor(shareable * (100 + percent) / percent) - F.col("size"))
-        .where(100 * F.col("reach") >= percent * F.col("size").cast("long"))
-        .drop("count")
+        .withColumn("shareable", F.row_number().over(commonest_first).cast("long"))
+        .where(percent * (n_tokens - F.col("shareable")) <= (100 - percent) * size)
+        .withColumn("excess", (100 + percent) * n_tokens - (100 - percent) * size)
+        .withColumn("reach", 2 * (100 + percent) * F.col("shareable") - F.col("excess"))
+        .select("bucket", "node", "excess", "reach", F.expr("(reach - excess) / size AS slack"))
     )
     limits = prefixes.groupBy("bucket").agg(
-        F.min("size").alias("least_size"), F.max("reach").alias("most_reach"), F.count("*").alias("members")
-    )
-    return (
-        prefixes.join(materialize(limits.where("members > 1")), "bucket")
-        .where("reach >= least_size AND size <= most_reach")
-        .select("bucket", "node", "size", "reach", (F.col("reach") / F.col("size")).alias("slack"))
+        F.min("excess").alias("least_excess"), F.max("reach").alias("most_reach"), F.count("*").alias("members")
     )
+    viable = prefixes.join(materialize(limits.where("members > 1 AND least_excess <= most_reach")), "bucket")
+    return viable.where("reach >= least_excess AND excess <= most_reach").select(prefixes.columns)
 
 
 def _settle(members: DataFrame, groups: DataFrame, verifier: _Verifier) -> DataFrame:
@@ -164,14 +181,21 @@ def _settle(members: DataFrame, groups: DataFrame, verifier: _Verifier) -> DataF
         lot = F.pmod(F.xxhash64("node", F.lit(quota)), F.lit(2**40)) / 2**40
         drawn = (F.col("root") != F.col("largest")) & (lot * F.col("outsiders") < quota)
         marked = materialize(grouped.join(mixed, "bucket").withColumn("is_pivot", drawn | F.expr("node = centre")))
-        pivots = marked.where("is_pivot").select("bucket", F.struct("node", "root", "size", "reach").alias("other"))
-        pairs = marked.join(pivots, "bucket").where("root <> other.root AND size <= other.reach AND other.size <= reach")
-        links, found = materialize_counting(verifier.links(pairs.withColumn("pivot", F.col("other.node"))))
+        pivots = marked.where("is_pivot").select("bucket", F.struct("node", "root", "excess", "reach").alias("other"))
+        pairs = marked.join(pivots, "bucket").withColumn("pivot", F.col("other.node"))
+        pairs = pairs.where("root <> other.root AND excess <= other.reach AND other.excess <= reach")
+        links, found = materialize_counting(verifier.links(pairs))
         if found:
             groups = connected_components(groups.union(links))
         if figures["outsiders"] <= quota:
             return groups
-        members, quota = marked.where("NOT is_pivot").select(members.columns), quota * _PIVOT_GROWTH
+
+        quota *= _PIVOT_GROWTH
+        rest, is_crowded = marked.where("NOT is_pivot"), F.col("outsiders") > quota
+        members = rest.where(~is_crowded).select(members.columns)
+        if figures["outsiders"] > quota:
+            variants = verifier.differences(rest.where(is_crowded).withColumnRenamed("centre", "pivot"))
+            members = members.union(_rare_token_buckets(materialize(variants), verifier.similarity.percent))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,9 +47,13 @@ def _edited(rng, text, edits):
     return " ".join(words)
 
 
-@pytest.mark.parametrize("width, percent", [(3, 85), (5, 80)])
-def test_groups_equal_those_of_comparing_all_pairs(spark, width, percent):
-    """Clouds and chains of edits that straddle the threshold, and texts that share most of a passage."""
+@pytest.mark.parametrize("width, percent, growth", [(3, 85, 32), (5, 80, 32), (2, 90, 2)])
+def test_groups_equal_those_of_comparing_all_pairs(spark, monkeypatch, width, percent, growth):
+    """Clouds and chains of edits that straddle the threshold, and texts that share most of a passage.
+
+    With a slow growth of the pivots, even small buckets count as crowded.
+    """
+    monkeypatch.setattr(module, "_PIVOT_GROWTH", growth)
     rng, texts = random.Random(width), list(ODD_TEXTS)
     for n_words in (40, 120, 400):
         original = prose(rng, n_words)
@@ -76,17 +80,38 @@ def test_a_pair_exactly_on_the_threshold_is_linked(spark):
     assert_rows(found.select("doc_id", "component_id"), [(0, 0), (1, 0), (2, 2), (3, 3)])
 
 
-def test_crowds_of_near_copies_and_of_quotations_cost_few_comparisons_each(spark, monkeypatch):
-    rng, compared, links = random.Random(4), [], module._Verifier.links
-    monkeypatch.setattr(
-        module._Verifier, "links", lambda self, pairs: compared.append(pairs.count()) or links(self, pairs)
-    )
+@pytest.fixture
+def compared(monkeypatch):
+    """The numbers of pairs that have been proposed."""
+    counts, links = [], module._Verifier.links
+
+    def counted_links(verifier, pairs):
+        counts.append(pairs.count())
+        return links(verifier, pairs)
+
+    monkeypatch.setattr(module._Verifier, "links", counted_links)
+    return counts
+
+
+def test_crowds_of_near_copies_and_of_quotations_cost_few_comparisons_each(spark, compared):
+    rng = random.Random(4)
     original, passage = prose(rng, 150), prose(rng, 100)
     texts = [_edited(rng, original, 1) for _ in range(2000)] + [f"{passage} {prose(rng, 30)}" for _ in range(2000)]
     assert near_duplicate_groups(documents(spark, texts)).where("kept").count() == 2001
     assert sum(compared) < Similarity().banding()[0] * len(texts)
 
 
+def test_a_crowd_of_variants_that_are_not_quite_alike_is_not_compared_in_all_pairs(spark, compared):
+    rng, texts = random.Random(8), []
+    form = prose(rng, 40).split()
+    for number in range(1500):
+        place = rng.randrange(4, 36)
+        texts.append(" ".join([*form[:place], f"entry{number}", *form[place + 1 :]]))
+    found = near_duplicate_groups(documents(spark, texts), Similarity(3, 85))
+    assert_rows(found, _groups_from_all_pairs(dict(enumerate(texts)), 3, 85))
+    assert sum(compared) < Similarity(3, 85).banding()[0] * len(texts)
+
+
 def test_one_row_of_each_group_stays_unchanged(spark):
     long_text = prose(random.Random(5), 100_000)
     rows = [
