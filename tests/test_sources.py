@@ -45,7 +45,7 @@ def test_a_topic_is_ingested_from_its_earliest_offset(spark, warehouse, tmp_path
 
     for _ in range(2):
         finish(start_ingest(warehouse, TOPIC.read_stream(spark)))
-    assert_rows(warehouse.raw.read().drop("ingested_at"), [("ok \N{REPLACEMENT CHARACTER}", NOON, 1, 7)])
+    assert_rows(warehouse.raw.read().drop("ingested_at"), [("ok \N{REPLACEMENT CHARACTER}", NOON, 1, 7, NOON.date())])
     assert (requested["format"], requested["subscribe"]) == ("kafka", "readings")
     assert (requested["startingOffsets"], requested["failOnDataLoss"]) == ("earliest", "false")
     assert requested["kafka.security.protocol"] == "SASL_SSL"
