@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from axlewatch.llm.mixing import plan_mix
 from axlewatch.storage.scratch import materialize
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import frame, losing_executors, records, tuples
@@ -36,7 +37,8 @@ def test_each_stage_takes_effect_and_lost_executors_change_nothing(spark, corpus
     assert good == Counter([*CLEAN, *TOXIC, *COPIES])
     assert harmless == Counter([*CLEAN, *COPIES])
     assert distinct == Counter(CLEAN)
-    assert set(mixed) < set(CLEAN) and set(mixed.values()) == {1, 2}
+    assert mixed == Counter({row.doc_id: row.copies for row in records(plan_mix(results[3]))})
+    assert set(mixed.values()) == {1, 2}
     assert Counter(piece.doc_id for piece in records(results[-1]) if piece.piece == 0) == mixed
     with losing_executors(spark):
         assert tuples(corpus_pipeline.run(spark, corpus_dir)) == tuples(results[-1])
