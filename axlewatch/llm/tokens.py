@@ -59,15 +59,17 @@ class WordEncoder(TextEncoder):
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[words.offsets]
 
     def _look_up(self, spellings: pa.Array) -> pa.Array:
-        places = pc.index_in(spellings, self._words).fill_null(-1).to_numpy().copy()
-        unseen = spellings.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(unseen))
+        places = pc.index_in(self._words, spellings)
+        known, is_unseen = places.drop_null().to_numpy(), np.ones(len(spellings), bool)
+        is_unseen[known] = False
+        unseen = spellings.filter(is_unseen)
         batches = [unseen[start : start + _WORDS_PER_CALL] for start in range(0, len(unseen), _WORDS_PER_CALL)]
-        word_ids = pa.concat_arrays([self._word_ids, *map(self._encode_words, batches)])
+        word_ids = pa.concat_arrays([self._word_ids.filter(places.is_valid()), *map(self._encode_words, batches)])
         # Frequent words are met early, so the first ones are the ones worth remembering.
-        self._words = pa.concat_arrays([self._words, unseen])[:_REMEMBERED_WORDS]
-        self._word_ids = word_ids[:_REMEMBERED_WORDS]
-        return word_ids.take(places)
+        if room := _REMEMBERED_WORDS - len(self._words):
+            self._words = pa.concat_arrays([self._words, unseen.slice(0, room)])
+            self._word_ids = pa.concat_arrays([self._word_ids, word_ids.slice(len(known), room)])
+        return word_ids.take(np.argsort(np.concatenate([known, np.flatnonzero(is_unseen)])))
 
     def _encode_words(self, spellings: pa.Array) -> pa.Array:
         ids = self._ids(_BETWEEN_WORDS.join(spellings.to_numpy(zero_copy_only=False)) + _BETWEEN_WORDS)

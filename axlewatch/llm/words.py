@@ -16,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
-CHUNK_BYTES = 4 * 2**20
+CHUNK_BYTES = 2 * 2**20
 
 _NOT_ALPHANUMERIC = r"[^\pL\pM\pN]"
 
@@ -40,7 +40,10 @@ def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     """Consecutive slices with about ``size`` bytes of whole texts each, which bound a task's working memory."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
     cuts = np.flatnonzero(np.diff(ends // size)) + 1
-    return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]) if start < end)
+    for start, end in pairwise([0, *cuts.tolist(), len(texts)] if len(texts) else []):
+        yield slice(start, end)
+        # Workers outlive their tasks, and Arrow would keep the freed buffers for good.
+        pa.default_memory_pool().release_unused()
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
