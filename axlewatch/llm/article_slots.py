@@ -4,15 +4,15 @@ The article is the container whose slots have, on an average page of the host, t
 linked nor the same from page to page. So a short article is still found beside a long sidebar.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
 from axlewatch.llm.html_names import says_article, says_boilerplate
-from axlewatch.llm.wrappers import GROUP, PROSE, TEXT, Term, align
+from axlewatch.llm.wrappers import ANY_BOX, ANY_PROSE, GROUP, PROSE, TEXT, Term, align
 
 _BOILERPLATE_TAGS = frozenset("nav header footer aside form menu dialog button select svg".split())
 # A table may be a page's layout, so its cells are containers of their own.
-_RUNNING_TAGS = PROSE - {"table"} | {"h1", "li", "dt", "dd", "figcaption"}
+_RUNNING_TAGS = PROSE - {"table"} | {"h1", "li", "dt", "dd", "figcaption", ANY_PROSE}
 _SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
 
 # How a container's claim to be the article changes with its names, a headline, and being one of many records.
@@ -52,22 +52,24 @@ def _is_discussion(term: Term) -> bool:
     )
 
 
-def _own_slots(container: Term) -> Iterator[Term]:
+def own_slots(container: Term) -> Iterator[Term]:
+    """The slots of a container's running text, without those of the boxes inside it."""
     for term in container.body:
         if term.tag == TEXT:
             yield term
+        elif term.tag == ANY_BOX:
+            continue
         elif (container.is_record_group() or _is_running_text(term)) and not _is_boilerplate(term):
-            yield from _own_slots(term)
+            yield from own_slots(term)
 
 
 def _variety(slot: Term) -> float:
     return slot.distinct_texts() / slot.occurrences
 
 
-def _fresh_chars(container: Term) -> float:
-    """The characters of unlinked, varying prose that an average occurrence of a container has."""
-    fresh = [(slot.chars - slot.link_chars) * max(_variety(slot), _LEAST_VARIETY) for slot in _own_slots(container)]
-    return sum(fresh) / container.occurrences
+def _fresh_chars(slots: Iterable[Term]) -> float:
+    """The characters of unlinked, varying prose in all occurrences of some slots."""
+    return sum((slot.chars - slot.link_chars) * max(_variety(slot), _LEAST_VARIETY) for slot in slots)
 
 
 class ArticleFinder:
@@ -76,9 +78,10 @@ class ArticleFinder:
     def __init__(self, page: Term, texts: Sequence[str], wrapper: Term):
         self._texts = texts
         self._on_host: dict[Term, Term] = {}
+        self._untallied: set[Term] = set()
         self._match(page, wrapper)
         _, self._path = max(self._claims((page,), 1.0, False, False), key=lambda claim: claim[0])
-        slots = list(_own_slots(self._known(self._path[-1])))
+        slots = list(own_slots(self._known(self._path[-1])))
         self._prose_variety = _variety(max(slots, key=lambda slot: slot.chars)) if slots else 1.0
 
     def article(self) -> str:
@@ -93,10 +96,19 @@ class ArticleFinder:
         for known, own in pairs:
             if known:
                 self._match(own, known)
+        unmatched = [own for known, own in pairs if not known]
+        if unmatched and all(known.tag != ANY_PROSE for known in counterpart.body):
+            self._untallied.update(inner for own in unmatched for inner in own.walk())
 
     def _known(self, term: Term) -> Term:
         return self._on_host.get(term, term)
 
+    def _prose_chars(self, container: Term) -> float:
+        """The fresh characters of an average occurrence on the host, or on this page if the wrapper lacks them."""
+        known = self._known(container)
+        unseen = [slot for slot in own_slots(container) if slot in self._untallied] if self._untallied else []
+        return max(_fresh_chars(own_slots(known)) / known.occurrences, _fresh_chars(unseen) / container.occurrences)
+
     def _is_aside(self, term: Term) -> bool:
         """Whether a term is boilerplate by its markup, or is a box under a brief heading such as "Comments"."""
         if term.tag in ("div", "section") and term.body and term.body[0].tag == GROUP:
@@ -115,7 +127,7 @@ class ArticleFinder:
             factor *= _RECORD_FACTOR
         elif term.tag != GROUP:
             is_headed |= any(inner.tag == "h1" for inner in term.body)
-            yield factor * (_HEADLINE_FACTOR if is_headed else 1) * _fresh_chars(self._known(term)), path
+            yield factor * (_HEADLINE_FACTOR if is_headed else 1) * self._prose_chars(term), path
         for before, inner in pairwise([term, *term.body]):
             if inner.tag not in _RUNNING_TAGS and not self._is_aside(inner):
                 yield from self._claims((*path, inner), factor, is_named, before.tag == "h1")

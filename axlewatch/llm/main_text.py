@@ -12,17 +12,18 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from axlewatch.llm.article_slots import ArticleFinder
+from axlewatch.llm.article_slots import ArticleFinder, own_slots
 from axlewatch.llm.corpus import read_table
 from axlewatch.llm.html_tokens import tokenize
 from axlewatch.llm.rows import map_rows
 from axlewatch.llm.words import whole_text
-from axlewatch.llm.wrappers import Term, merge, page_expression, trimmed
+from axlewatch.llm.wrappers import Term, generalized, merge, page_expression, trimmed
 from axlewatch.operators.joins import enrich
 from axlewatch.storage.scratch import materialize
 
 _GROUPS_PER_HOST = (4096, 64, 1)
 _PAGES_AT_ONCE = 2000
+_TERMS_AT_ONCE = 20_000
 _REMEMBERED_WRAPPERS = 128
 _PARTIAL = "host string, shape long, wrapper string"
 
@@ -46,11 +47,22 @@ def _merge_equal_shapes(pages: Iterator[tuple]) -> Iterator[tuple]:
         yield from ((*key, wrapper.to_json()) for key, wrapper in merged.items())
 
 
+def _merge_all(wrappers: Iterator[Term]) -> Term:
+    """Rare terms are pooled only now and then, which gives each the chance to recur first."""
+    merged, added = next(wrappers), 0
+    for other in wrappers:
+        added += sum(1 for _ in other.walk())
+        merge(merged, other)
+        if added > _TERMS_AT_ONCE:
+            merged, added = generalized(merged, own_slots), 0
+    return generalized(merged, own_slots)
+
+
 def _merge_groups(partials: Iterator[tuple]) -> Iterator[tuple]:
     for key, members in groupby(partials, key=lambda partial: partial[:2]):
         shapes = groupby(members, key=lambda partial: partial[2])
         wrappers = (reduce(merge, (Term.from_json(partial[3]) for partial in alike)) for _, alike in shapes)
-        yield *key, reduce(lambda wrapper, other: trimmed(merge(wrapper, other)), wrappers).to_json()
+        yield *key, _merge_all(wrappers).to_json()
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ group. Each term also tallies the text seen in it, which later tells an article
 """
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
 from functools import reduce
@@ -19,6 +19,9 @@ from axlewatch.llm.html_tokens import Open, Text, Token
 TEXT = "#text"
 GROUP = "#group"
 FLOW = "flow"
+# Nameless slots that stand for the rare terms of a body: for their running text, and for all their other text.
+ANY_PROSE = "#prose"
+ANY_BOX = "#box"
 TEXT_SAMPLES = 16
 LARGEST_WRAPPER = 1000
 
@@ -26,6 +29,8 @@ LARGEST_WRAPPER = 1000
 PROSE = frozenset(f"{TEXT} p h2 h3 h4 h5 h6 ul ol dl blockquote pre table figure".split())
 
 _LONGEST_RECORD = 4
+# A term is rare if it stands less than once in so many pages.
+_RARITY = 32
 
 
 @dataclass(eq=False)
@@ -157,14 +162,53 @@ def trimmed(wrapper: Term) -> Term:
     return wrapper
 
 
+def generalized(wrapper: Term, prose_of: Callable[[Term], Iterable[Term]]) -> Term:
+    """``wrapper`` with its rarest terms pooled into nameless slots, if it has more than ``LARGEST_WRAPPER`` terms.
+
+    The slots keep all tallies, those of the texts that ``prose_of`` finds in a container apart from the others.
+    Common terms stay however many they are, and so do the ``LARGEST_WRAPPER`` commonest rare ones that recur.
+    """
+
+    def rare_in(term: Term) -> list[Term]:
+        common = min(term.occurrences, wrapper.occurrences / _RARITY)
+        body = term.body[1:] if _is_told_by_start(term) else term.body
+        return [inner for inner in body if inner.occurrences < common and inner.tag not in (ANY_PROSE, ANY_BOX)]
+
+    terms = list(wrapper.walk())
+    if len(terms) <= LARGEST_WRAPPER:
+        return wrapper
+    counts = sorted((inner.occurrences for term in terms for inner in rare_in(term)), reverse=True)
+    floor = counts[LARGEST_WRAPPER] if len(counts) > LARGEST_WRAPPER else 1
+    for term in wrapper.walk():
+        if rarest := {inner for inner in rare_in(term) if inner.occurrences <= floor}:
+            _pool(term, rarest, prose_of)
+    return wrapper
+
+
+def _pool(term: Term, rare: set[Term], prose_of: Callable[[Term], Iterable[Term]]) -> None:
+    leaving = rare | {inner for inner in term.body if inner.tag in (ANY_PROSE, ANY_BOX)}
+    pooled = Term(term.tag, term.names, [inner for inner in term.body if inner in leaving])
+    term.body = [inner for inner in term.body if inner not in leaving]
+    prose = set(prose_of(pooled))
+    boxed = {inner for inner in pooled.walk() if inner.tag == TEXT} - prose
+    for tag, slots in ((ANY_BOX, boxed), (ANY_PROSE, prose)):
+        if slots:
+            slot = reduce(merge, slots)
+            term.body.append(Term(tag, body=[slot], optional=True, occurrences=slot.occurrences))
+
+
 def _optional(term: Term) -> Term:
     term.optional = True
     return term
 
 
+def _is_told_by_start(term: Term) -> bool:
+    return not term.names and term.tag in (GROUP, "div", "td", "tr")
+
+
 def _key(term: Term) -> tuple:
     """What two terms must share to be aligned. Records and nameless containers are told apart by how they begin."""
-    if term.tag in (GROUP, "div", "td", "tr") and not term.names and term.body:
+    if term.body and _is_told_by_start(term):
         first = term.body[0]
         return term.tag, term.names, *_key(first)[2 if first.is_record_group() else 0 :]
     return term.tag, term.names

@@ -88,6 +88,31 @@ def test_wrappers_do_not_depend_on_partitioning_and_stay_bounded(spark):
     assert _texts(pages, wrappers)[60:] == [f"text {number}" for number in range(600)]
 
 
+def _page_with_paragraph_ids(number):
+    rng = random.Random(number)
+    paragraphs = [" ".join(prose(rng, 40 if number % 5 else 2).split()) for _ in range(2)]
+    body = "".join(f'<p id="p{number}x{place}y">{text}</p>' for place, text in enumerate(paragraphs))
+    return f"<article>{body}</article><div class=k5><p>{prose(rng, 40)}</p></div>", " ".join(paragraphs)
+
+
+@pytest.mark.parametrize("n_pages", [20, 50_000])
+def test_paragraphs_with_their_own_ids_give_the_same_article_on_a_host_of_any_size(spark, n_pages):
+    sources, articles = zip(*map(_page_with_paragraph_ids, range(n_pages)))
+    pages = _pages(spark, [("http://example.org/", source) for source in sources])
+    wrappers = infer_wrappers(pages)
+    assert sum(text == article for text, article in zip(_texts(pages, wrappers), articles)) == n_pages
+    terms = list(Term.from_json(wrappers.first().wrapper).walk())
+    assert len(terms) <= LARGEST_WRAPPER
+    assert sum(term.chars for term in terms) == sum(len(re.sub("<[^>]*>", "", source)) for source in sources)
+
+
+def test_paragraphs_that_the_wrapper_never_saw_count_for_their_container(spark):
+    source, article = _page_with_paragraph_ids(1)
+    stub = "<article><p>Soon</p></article><div class=k5><p>A box that is far longer than the article</p></div>"
+    wrappers = infer_wrappers(_pages(spark, [("http://example.org/", stub)]))
+    assert _texts(_pages(spark, [("http://example.org/", source)]), wrappers) == [article]
+
+
 def test_broken_and_tricky_markup_on_lone_pages(spark):
     cases = {
         "plain text, 1 < 2": "plain text, 1 < 2",
