@@ -5,7 +5,7 @@ groups, so that no task sees all pages of a large host, and in a fixed order, so
 """
 
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import reduce
 from itertools import groupby, islice
 
 import xxhash
@@ -17,14 +17,14 @@ from axlewatch.llm.corpus import read_table
 from axlewatch.llm.html_tokens import tokenize
 from axlewatch.llm.rows import map_rows
 from axlewatch.llm.words import whole_text
-from axlewatch.llm.wrappers import Term, generalized, merge, page_expression, trimmed
+from axlewatch.llm.wrappers import Term, generalized, merge, page_expression
 from axlewatch.operators.joins import enrich
 from axlewatch.storage.scratch import materialize
 
 _GROUPS_PER_HOST = (4096, 64, 1)
 _PAGES_AT_ONCE = 2000
 _TERMS_AT_ONCE = 20_000
-_REMEMBERED_WRAPPERS = 128
+_REMEMBERED_WRAPPER_CHARS = 4 * 2**20
 _PARTIAL = "host string, shape long, wrapper string"
 
 
@@ -39,7 +39,7 @@ def _merge_equal_shapes(pages: Iterator[tuple]) -> Iterator[tuple]:
         merged: dict[tuple, Term] = {}
         for host, html in islice(pages, _PAGES_AT_ONCE):
             page, _ = page_expression(tokenize(html))
-            outline = [(term.tag, term.names, term.optional, len(term.body)) for term in trimmed(page).walk()]
+            outline = [(term.tag, term.names, term.optional, len(term.body)) for term in page.walk()]
             key = host, xxhash.xxh3_64_intdigest(repr(outline).encode()) >> 1
             merged[key] = merge(merged[key], page) if key in merged else page
         if not merged:
@@ -77,10 +77,14 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
 
 def _extract(pages: Iterator[tuple]) -> Iterator[tuple]:
-    load = lru_cache(_REMEMBERED_WRAPPERS)(Term.from_json)
+    loaded, chars = {}, 0
     for page_id, url, html, wrapper in pages:
+        if wrapper and wrapper not in loaded:
+            if chars > _REMEMBERED_WRAPPER_CHARS:
+                loaded, chars = {}, 0
+            loaded[wrapper], chars = Term.from_json(wrapper), chars + len(wrapper)
         page, texts = page_expression(tokenize(html))
-        yield page_id, url, ArticleFinder(page, texts, load(wrapper) if wrapper else page).article()
+        yield page_id, url, ArticleFinder(page, texts, loaded.get(wrapper, page)).article()
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:

@@ -141,7 +141,7 @@ def align(wrapper: Term, other: Term) -> Iterator[tuple[Term | None, Term | None
         yield from ((left.get(key), right.get(key)) for key in sorted(left | right))
     else:
         ours, theirs = _regrouped(ours, like=theirs), _regrouped(theirs, like=ours)
-        differences = SequenceMatcher(None, _keys(ours), _keys(theirs))
+        differences = SequenceMatcher(None, _keys(ours), _keys(theirs), autojunk=False)
         for change, start, end, other_start, other_end in differences.get_opcodes():
             left, right = ours[start:end], theirs[other_start:other_end]
             if change == "equal":
@@ -150,18 +150,6 @@ def align(wrapper: Term, other: Term) -> Iterator[tuple[Term | None, Term | None
                 yield from [(term, None) for term in left] + [(None, term) for term in right]
 
 
-def trimmed(wrapper: Term) -> Term:
-    """``wrapper`` without its rarest terms, if it has more than ``LARGEST_WRAPPER``.
-
-    Extraction loses no text by that: a part of a page that its wrapper lacks is judged by the page's own tallies.
-    """
-    counts = sorted((term.occurrences for term in wrapper.walk()), reverse=True)
-    if len(counts) > LARGEST_WRAPPER:
-        for term in wrapper.walk():
-            term.body = [inner for inner in term.body if inner.occurrences > counts[LARGEST_WRAPPER - 1]]
-    return wrapper
-
-
 def generalized(wrapper: Term, prose_of: Callable[[Term], Iterable[Term]]) -> Term:
     """``wrapper`` with its rarest terms pooled into nameless slots, if it has more than ``LARGEST_WRAPPER`` terms.
 
@@ -220,12 +208,13 @@ def _keys(terms: list[Term]) -> list[tuple]:
 
 def _regrouped(terms: list[Term], like: list[Term]) -> list[Term]:
     """``terms`` with a group round each record that stands once here and repeats on the other side."""
-    terms = list(terms)
+    terms, keys = list(terms), _keys(terms)
     for group in like:
-        if group.is_record_group() and _key(group) not in (keys := _keys(terms)):
+        if group.is_record_group() and _key(group) not in keys:
             record, size = _keys(group.body), len(group.body)
             if (at := next((at for at in range(len(keys)) if keys[at : at + size] == record), None)) is not None:
                 terms[at : at + size] = [Term(GROUP, body=terms[at : at + size], occurrences=terms[at].occurrences)]
+                keys[at : at + size] = [_key(terms[at])]
     return terms
 
 

@@ -113,6 +113,14 @@ def test_paragraphs_that_the_wrapper_never_saw_count_for_their_container(spark):
     assert _texts(_pages(spark, [("http://example.org/", source)]), wrappers) == [article]
 
 
+def test_pages_of_any_size_are_aligned_whole(spark):
+    padding = "".join(f"<div class=x{number}y>filler {number}</div>" for number in range(600))
+    sources, articles = zip(*_site(random.Random(1), LAYOUTS["opaque"] + padding, 40))
+    assert len(list(page_expression(tokenize(sources[0]))[0].walk())) > LARGEST_WRAPPER
+    texts = _texts(_pages(spark, [("http://example.org/", source) for source in sources]))
+    assert sum(text == article for text, article in zip(texts, articles)) == 40
+
+
 def test_broken_and_tricky_markup_on_lone_pages(spark):
     cases = {
         "plain text, 1 < 2": "plain text, 1 < 2",
