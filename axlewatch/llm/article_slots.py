@@ -7,10 +7,9 @@ linked nor the same from page to page. So a short article is still found beside
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
-from axlewatch.llm.html_names import says_article, says_boilerplate
+from axlewatch.llm.html_names import BOILERPLATE_TAGS, holds_article, says_article, says_boilerplate
 from axlewatch.llm.wrappers import ANY_BOX, ANY_PROSE, GROUP, PROSE, TEXT, Term, align
 
-_BOILERPLATE_TAGS = frozenset("nav header footer aside form menu dialog button select svg".split())
 # A table may be a page's layout, so its cells are containers of their own.
 _RUNNING_TAGS = PROSE - {"table"} | {"h1", "li", "dt", "dd", "figcaption", ANY_PROSE}
 _SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
@@ -30,10 +29,9 @@ Path = tuple[Term, ...]
 
 def _is_boilerplate(term: Term) -> bool:
     """Whether the markup says so, unless it also says that the whole article is inside, as in a page-wide form."""
-    if term.tag not in _BOILERPLATE_TAGS and not says_boilerplate(term.names):
+    if term.tag not in BOILERPLATE_TAGS and not says_boilerplate(term.names):
         return False
-    tags = {inner.tag for inner in term.walk()}
-    return not ("main" in tags or {"article", "h1"} <= tags)
+    return not holds_article({inner.tag for inner in term.walk()})
 
 
 def _is_running_text(term: Term) -> bool:

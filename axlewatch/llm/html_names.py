@@ -2,6 +2,9 @@
 
 import re
 
+BOILERPLATE_TAGS = frozenset("nav header footer aside form menu dialog button select svg".split())
+ARTICLE_TAGS = frozenset({"main", "article", "h1"})
+
 # Words that site builders use for the parts round an article, and for the article itself.
 _BOILERPLATE_WORDS = frozenset(
     """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
@@ -39,6 +42,11 @@ def says_boilerplate(names: str) -> bool:
     return bool(names) and any(word.lower() in _BOILERPLATE_WORDS for word in _WORD.findall(names))
 
 
+def holds_article(tags: set[str]) -> bool:
+    """Whether the ``ARTICLE_TAGS`` among the ``tags`` in an element say that the whole article is inside."""
+    return "main" in tags or {"article", "h1"} <= tags
+
+
 def says_article(names: str) -> bool:
     """Whether ``names`` mark the main content."""
     return any(word.lower() in _ARTICLE_WORDS for word in _WORD.findall(names))

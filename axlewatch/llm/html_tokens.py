@@ -6,9 +6,18 @@ it is named as boilerplate. Scripts, styles, comments and the title leave no tok
 
 import html
 import re
+from collections import defaultdict
+from collections.abc import Iterator
 from typing import NamedTuple
 
-from axlewatch.llm.html_names import names_in, says_boilerplate
+from axlewatch.llm.html_names import (
+    ARTICLE_TAGS,
+    BOILERPLATE_TAGS,
+    holds_article,
+    names_in,
+    says_article,
+    says_boilerplate,
+)
 
 DEEPEST_NESTING = 48
 
@@ -71,7 +80,9 @@ class _Reader:
 
     def __init__(self) -> None:
         self.tokens: list[Token] = []
+        self.is_deep = False
         self._opened: list[str] = []
+        self._depths: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._link_chars, self._in_link = 0, False
 
@@ -90,21 +101,23 @@ class _Reader:
         self._end_text()
         while self._opened and _is_ended_by(self._opened[-1], tag):
             self.close_down_to(len(self._opened) - 1)
+        self._depths[tag].append(len(self._opened))
         self._opened.append(tag)
-        if len(self._opened) <= DEEPEST_NESTING:
-            self.tokens.append(Open(tag, names))
+        self.is_deep |= len(self._opened) > DEEPEST_NESTING
+        self.tokens.append(Open(tag, names))
 
     def read_end(self, tag: str) -> None:
         self._in_link &= tag in _INLINE and tag != "a"
-        if tag in (nearest := self._opened[: -DEEPEST_NESTING - 1 : -1]):
-            self.close_down_to(len(self._opened) - 1 - nearest.index(tag))
+        if depths := self._depths.get(tag):
+            self.close_down_to(depths[-1])
         elif tag not in _INLINE:
             self._end_text()
 
     def close_down_to(self, depth: int) -> None:
         self._end_text()
-        self.tokens += [CLOSE] * (min(len(self._opened), DEEPEST_NESTING) - depth)
-        del self._opened[depth:]
+        while len(self._opened) > depth:
+            self._depths[self._opened.pop()].pop()
+            self.tokens.append(CLOSE)
 
     def _end_text(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
@@ -116,8 +129,50 @@ def _is_ended_by(opened: str, tag: str) -> bool:
     return tag not in _ALLOWED_IN_PARAGRAPH if opened == "p" else tag in _ENDED_BY_START_OF.get(opened, ())
 
 
+def _contents(tokens: list[Token]) -> dict[int, tuple[int, set[str]]]:
+    """For the place of each block's start: how many levels the block spans, and the ``ARTICLE_TAGS`` in it."""
+    contents, opened = {}, [(0, set())]
+    for place, token in reversed(list(enumerate(tokens))):
+        if token is CLOSE:
+            opened.append((0, set()))
+        elif isinstance(token, Open):
+            levels, tags = opened.pop()
+            levels, tags = contents[place] = levels + 1, tags | ARTICLE_TAGS & {token.tag}
+            opened[-1] = max(opened[-1][0], levels), opened[-1][1] | tags
+    return contents
+
+
+def _mark(block: Open, tags_inside: set[str]) -> str | None:
+    """What a block's markup says about all that is inside it."""
+    if (block.tag in BOILERPLATE_TAGS or says_boilerplate(block.names)) and not holds_article(tags_inside):
+        return "boilerplate"
+    if block.tag in ARTICLE_TAGS:
+        return block.tag
+    return "content" if says_article(block.names) else None
+
+
+def _without_idle_wrappers(tokens: list[Token]) -> Iterator[Token]:
+    contents, opened = _contents(tokens), [(True, {None})]
+    for place, token in enumerate(tokens):
+        is_kept = True
+        if isinstance(token, Open):
+            (levels, tags), marks = contents[place], opened[-1][1]
+            if min(len(opened), levels) > DEEPEST_NESTING:
+                mark = _mark(token, tags)
+                is_kept, marks = mark not in marks, marks | {mark}
+            opened.append((is_kept, marks))
+        elif token is CLOSE:
+            is_kept, _ = opened.pop()
+        if is_kept:
+            yield token
+
+
 def tokenize(page: str) -> list[Token]:
-    """The tokens of a page. Blocks nested deeper than ``DEEPEST_NESTING`` part their texts but have no tags."""
+    """The tokens of a page, with all its texts and its marks of article and boilerplate at any depth.
+
+    Endless nesting would overflow the stack. So a block with ``DEEPEST_NESTING`` levels both round it and inside it
+    has no tags if it marks nothing, or only repeats the mark of such a block round it.
+    """
     reader, at = _Reader(), 0
     for markup in _MARKUP.finditer(page):
         reader.read_text(page[at : markup.start()])
@@ -128,4 +183,4 @@ def tokenize(page: str) -> list[Token]:
             reader.read_start(markup["name"].lower(), markup["attributes"])
     reader.read_text(page[at:])
     reader.close_down_to(0)
-    return reader.tokens
+    return list(_without_idle_wrappers(reader.tokens)) if reader.is_deep else reader.tokens

@@ -121,6 +121,15 @@ def test_pages_of_any_size_are_aligned_whole(spark):
     assert sum(text == article for text, article in zip(texts, articles)) == 40
 
 
+def test_menus_and_footers_are_known_at_any_depth(spark):
+    page = """<nav>{0}Home</nav><article><h1>Title</h1><p>body<div class=ad>Buy now</div>{0}end</article>
+        <section class=comments>{0}<p>a much longer opinion</section><footer>{0}Small print</footer>"""
+    outer = ["<div>" * 48, "<div>" * 5000, "<div class=k>" * 5000, "<form><div class=content>" * 2500]
+    sources = [wrappers + page.format(unclosed) for wrappers in outer for unclosed in ("", "<div>" * 200)]
+    texts = _texts(_pages(spark, [(f"http://host{n}.example.org", source) for n, source in enumerate(sources)]))
+    assert texts.count("Title body end") == 8
+
+
 def test_broken_and_tricky_markup_on_lone_pages(spark):
     cases = {
         "plain text, 1 < 2": "plain text, 1 < 2",
