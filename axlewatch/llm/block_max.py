@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from axlewatch.llm.words import offsets_of, ranges
+from axlewatch.llm.words import ranges
 
 _FIRST_BLOCKS = 8
 _ROUNDING = 1e-9
@@ -23,6 +23,7 @@ class BlockMaxIndex:
 
     The maxima bound what any vector of a block can score. Blocks are read best bound first, and those that cannot
     reach the k-th score so far are never read. Bounds are tightest when similar vectors are neighbours.
+    Only the cells of term and block that have postings are stored.
     """
 
     def __init__(self, vectors: Sequence[Vector], n_terms: int, block_size: int = 128):
@@ -33,13 +34,13 @@ class BlockMaxIndex:
         cells = terms * self._n_blocks + owners // block_size
         order = np.argsort(cells, kind="stable")
         self._places, self._weights = (owners[order] % block_size).astype(np.int32), weights[order]
-        self._starts = offsets_of(np.bincount(cells, minlength=n_terms * self._n_blocks)).astype(np.int32)
-        self._maxima = np.zeros((n_terms, self._n_blocks))
-        np.maximum.at(self._maxima.ravel(), cells, weights)
+        self._cells, firsts = np.unique(cells[order], return_index=True)
+        self._starts, self._maxima = np.append(firsts, len(cells)), np.maximum.reduceat(self._weights, firsts)
+        self._first_cells = np.searchsorted(self._cells, np.arange(n_terms + 1) * self._n_blocks)
 
     def search(self, query: Vector, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Positions and scores of the ``k`` best vectors that share a term with ``query``; earlier ones win ties."""
-        bounds = query.weights @ self._maxima[query.terms]
+        bounds = self._bounds(query)
         pending = np.argsort(-bounds)[: np.count_nonzero(bounds)]
         positions, scores, wave = np.empty(0, np.int64), np.empty(0), _FIRST_BLOCKS
         while len(pending):
@@ -51,10 +52,17 @@ class BlockMaxIndex:
                 pending = pending[bounds[pending] + _ROUNDING >= scores[-1]]
         return positions, scores
 
+    def _bounds(self, query: Vector) -> np.ndarray:
+        lengths = self._first_cells[query.terms + 1] - self._first_cells[query.terms]
+        stored = ranges(self._first_cells[query.terms], lengths)
+        products = np.repeat(query.weights, lengths) * self._maxima[stored]
+        return np.bincount(self._cells[stored] % self._n_blocks, products)
+
     def _score(self, query: Vector, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         cells = (query.terms[:, None].astype(np.int64) * self._n_blocks + blocks).ravel()
-        lengths = self._starts[cells + 1] - self._starts[cells]
-        postings = ranges(self._starts[cells], lengths)
+        starts = self._starts[np.searchsorted(self._cells, cells)]
+        lengths = self._starts[np.searchsorted(self._cells, cells + 1)] - starts
+        postings = ranges(starts, lengths)
         term, block = np.divmod(np.repeat(np.arange(len(cells)), lengths), len(blocks))
         products = query.weights[term] * self._weights[postings]
         scores = np.bincount(block * self._block_size + self._places[postings], products)

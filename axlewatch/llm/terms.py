@@ -50,8 +50,8 @@ def _count_chosen(texts: pa.Array, terms: Sequence[str]) -> tuple[np.ndarray, np
     return _count(words, numbers, len(terms))
 
 
-def marked_terms(examples: DataFrame, limit: int, min_evidence: float, min_lift: float) -> list[str]:
-    """Up to ``limit`` terms that are typical of the texts whose ``label`` is 1, the strongest first.
+def marked_terms(examples: DataFrame, limit: int | None, min_evidence: float, min_lift: float) -> list[str]:
+    """The terms that are typical of the texts whose ``label`` is 1, the strongest first: all, or up to a ``limit``.
 
     A term must be ``min_lift`` times as frequent there as elsewhere, and Dunning's log-likelihood ratio for that
     difference must reach ``min_evidence``. It must occur in more than one such text, and repeats within a text
@@ -83,7 +83,7 @@ def marked_terms(examples: DataFrame, limit: int, min_evidence: float, min_lift:
     evidence = F.round(surprise("inside", inside) + surprise("outside", outside), 6)
     lifted = F.col("inside") / inside >= min_lift * F.col("outside") / outside
     chosen = terms.where((F.col("texts") > 1) & lifted & (evidence >= min_evidence))
-    return [row.term for row in chosen.orderBy(evidence.desc(), "term").limit(limit).collect()]
+    return [term for _, term in sorted(chosen.select(-evidence, "term").collect())[:limit]]
 
 
 @dataclass(frozen=True)

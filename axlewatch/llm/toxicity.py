@@ -37,12 +37,13 @@ _EVIDENCE = pa.list_(pa.struct({"doc_id": pa.int64(), "label": pa.int32(), "cosi
 class ToxicitySettings:
     """``max_examples`` bounds the labelled rows that are learned from; they are chosen by a hash of their id.
 
-    With ``max_terms`` it bounds the index. ``min_evidence`` and ``min_lift`` are those of ``marked_terms``;
-    the default evidence is the customary one for a significance of 0.001.
+    That bounds the index too. Every marked term gets a dimension, unless a caller sets ``max_terms``.
+    ``min_evidence`` and ``min_lift`` are those of ``marked_terms``; the default evidence is the customary one
+    for a significance of 0.001.
     """
 
     max_examples: int = 50_000
-    max_terms: int = 2_000
+    max_terms: int | None = None
     min_evidence: float = 10.83
     min_lift: float = 4.0
     neighbours: int = 15

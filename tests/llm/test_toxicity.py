@@ -1,6 +1,7 @@
 """The "insults" here are nonsense words that are made up for the tests."""
 
 import math
+import pickle
 import random
 import re
 from collections import Counter
@@ -108,6 +109,23 @@ def test_a_much_copied_example_does_not_make_its_harmless_words_toxic(spark, tex
     assert model.drop_toxic(documents(spark, [re.sub("|".join(INSULTS), "", texts[0])])).count() == 1
 
 
+def test_every_marked_term_counts_however_rich_the_vocabulary(spark):
+    common, rare = " ".join(f"{number:04d}" for number in range(2100)), " ".join(INSULTS)
+    rng = random.Random(5)
+    toxic = [" ".join(rng.sample(words, len(words))) for words in [common.split()] * 8]
+    toxic += [" ".join(f"{insult} {prose(rng, 1)}" for insult in INSULTS) for _ in range(6)]
+    texts = toxic + [prose(rng, 1000) for _ in range(100)]
+    labels = _labels(spark, [(number, int(number < len(toxic))) for number in range(len(texts))])
+    model = fit_toxicity(documents(spark, texts), labels)
+    assert len({*common.split(), *INSULTS}.intersection(model.space.terms)) == 2105
+    assert [row.predicted for row in records(model.score(documents(spark, [rare, prose(rng, 50)])))] == [1, 0]
+
+
+def test_the_index_grows_with_its_postings_and_not_with_terms_times_blocks():
+    vectors = [Vector(np.array([term]), np.array([1.0])) for term in range(20_000)]
+    assert len(pickle.dumps(BlockMaxIndex(vectors, len(vectors)))) < 100 * len(vectors)
+
+
 def test_the_examples_are_bounded(spark, texts):
     labels = _labels(spark, [(number, int(number % 5 == 0)) for number in range(400)])
     model = fit_toxicity(documents(spark, texts), labels, ToxicitySettings(max_examples=60, max_terms=3))
