@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from axlewatch.llm.block_max import BlockMaxIndex, Vector
 from axlewatch.llm.corpus import read_table
-from axlewatch.llm.minhash import Similarity, shingle_sets
+from axlewatch.llm.minhash import Similarity, shingle_sets, sketch_texts
 from axlewatch.llm.rows import map_rows, unwrap, wrap
 from axlewatch.llm.shipping import broadcast
 from axlewatch.llm.terms import TermSpace, marked_terms
@@ -28,6 +28,7 @@ THRESHOLD = 0.5
 FOLDS = 5
 
 _LEAST_DISTANCE = 0.05
+_PAIRS_AT_ONCE = 10_000
 _REMEMBERED_VECTORS = 10_000
 _VECTORS = "doc_id long, label int, terms array<long>, weights array<double>"
 _EVIDENCE = pa.list_(pa.struct({"doc_id": pa.int64(), "label": pa.int32(), "cosine": pa.float64()}))
@@ -139,20 +140,39 @@ def fit_toxicity(
 
 
 def _sample(texts: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` rows of doc_id, text and label, thinned so that a much-copied text has about one voice."""
+    """At most ``limit`` rows of doc_id, text and label, thinned so that a much-copied text has about one voice.
+
+    A row leaves only if it is a near duplicate of one that stays and has the same label.
+    """
     known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
     chosen = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).cast("int").alias("label"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
     labelled = texts.join(F.broadcast(chosen), "doc_id")
     sample = materialize(labelled.groupBy("doc_id", "label").agg(F.max("text").alias("text")))
-
-    # The least and the greatest shingle hash are two MinHash samples. Near copies nearly always share one.
-    ends = F.explode(F.array(F.array_min("shingles"), F.array_max("shingles"))).alias("end")
-    marks = shingle_sets(sample, Similarity()).select("doc_id", ends).join(sample.drop("text"), "doc_id")
-    marks = materialize(marks.where("end IS NOT NULL"))
-    firsts = marks.groupBy("end", "label").agg(F.min("doc_id").alias("first"))
-    copies = marks.join(F.broadcast(firsts), ["end", "label"]).where("doc_id > first").select("doc_id")
-    return sample.join(F.broadcast(materialize(copies)), "doc_id", "left_anti")
+    copies = set()
+    for pairs in _alike_pairs(sample, Similarity()).toArrow().sort_by("doc_id").to_batches(_PAIRS_AT_ONCE):
+        for doc_id, first in zip(pairs["doc_id"].to_pylist(), pairs["first"].to_pylist()):
+            if first not in copies:
+                copies.add(doc_id)
+    dropped = sample.sparkSession.createDataFrame(pa.table({"doc_id": pa.array(copies, pa.int64())}))
+    return sample.join(F.broadcast(dropped), "doc_id", "left_anti")
+
+
+def _alike_pairs(sample: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each doc_id with the ``first`` of its label in each of its MinHash bands, if their full sets are alike."""
+    sketches = sketch_texts(sample, similarity).where("n_shingles > 0").join(F.broadcast(sample.drop("text")), "doc_id")
+    bucket = F.explode(F.array_append("bands", F.xxhash64("digest"))).alias("bucket")
+    banded = materialize(sketches.select("doc_id", "label", bucket))
+    firsts = banded.groupBy("bucket", "label").agg(F.min("doc_id").alias("first"), F.count("*").alias("members"))
+    proposed = banded.join(materialize(firsts.where("members > 1")), ["bucket", "label"]).where("doc_id > first")
+    pairs = materialize(proposed.select("doc_id", "first").distinct())
+
+    ids = pairs.select(F.explode(F.array("doc_id", "first")).alias("doc_id")).distinct()
+    sets = materialize(shingle_sets(sample.join(F.broadcast(ids), "doc_id"), similarity))
+    compared = pairs.join(sets, "doc_id").join(sets.toDF("first", "first_shingles"), "first")
+    shared = F.size(F.array_intersect("shingles", "first_shingles")).cast("long")
+    either = F.size("shingles") - shared + F.size("first_shingles")
+    return compared.where(100 * shared >= similarity.percent * either).select("doc_id", "first")
 
 
 def _index(table: pa.Table, n_terms: int) -> _Examples:

@@ -126,6 +126,19 @@ def test_the_index_grows_with_its_postings_and_not_with_terms_times_blocks():
     assert len(pickle.dumps(BlockMaxIndex(vectors, len(vectors)))) < 100 * len(vectors)
 
 
+def test_an_example_leaves_only_for_a_near_duplicate_that_stays(spark):
+    rng = random.Random(6)
+    passage, words = prose(rng, 100), prose(rng, 230).split()
+    sharing = [f"{passage} {prose(rng, 60)}" for _ in range(50)]
+    # The middle one is 86% like each of the others, which are only 73% alike.
+    chain = [" ".join(words[start : start + 200]) for start in (0, 15, 30)]
+    texts = [*sharing, *chain, chain[2], sharing[7], sharing[7]]
+    labels = _labels(spark, [(number, int(number == 55)) for number in range(len(texts))])
+    kept = fit_toxicity(documents(spark, texts), labels).examples.value.doc_ids
+    assert len(kept) == 53
+    assert sorted(kept) == [*range(50), 50, 52, 55]
+
+
 def test_the_examples_are_bounded(spark, texts):
     labels = _labels(spark, [(number, int(number % 5 == 0)) for number in range(400)])
     model = fit_toxicity(documents(spark, texts), labels, ToxicitySettings(max_examples=60, max_terms=3))
