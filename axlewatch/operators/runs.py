@@ -5,7 +5,7 @@ last piece can go on in another slice, so only those meet the other slices of th
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -19,14 +19,24 @@ Relation = Callable[[Column, Column], Column]
 
 @dataclass(frozen=True)
 class Legs:
-    """A length along a run: the sum of ``length(from, to)`` over its consecutive rows that meet ``where``.
+    """Figures over the legs of a run, which lead from each of its rows that meets ``where`` to the next such row.
 
-    ``length`` gets two structs with ``columns``, which must not be null in those rows.
+    ``length(from, to)`` is summed, and ``totals(from, to)`` names any other totals. Both get two structs with
+    ``columns``, which must not be null in those rows.
     """
 
     columns: Sequence[str]
     where: Column
-    length: Relation
+    length: Relation | None = None
+    totals: Callable[[Column, Column], Mapping[str, Total]] | None = None
+
+    def figures(self, start: Column, end: Column, exists: Column) -> dict[str, Total]:
+        """What the leg from ``start`` to ``end`` adds to each figure, which is nothing unless it ``exists``."""
+        totals = self.totals(start, end) if self.totals else {}
+        figures = {name: replace(total, value=F.when(exists, total.value)) for name, total in totals.items()}
+        if self.length:
+            figures["length"] = sum_of(F.coalesce(F.when(exists, self.length(start, end)), F.lit(0.0)))
+        return figures
 
 
 def find_runs(
@@ -43,7 +53,7 @@ def find_runs(
     """One row per longest run of consecutive rows in which ``continues(row, next_row)`` holds throughout.
 
     ``continues`` gets two structs with ``columns``. The result has the keys, ``first_<column>`` and
-    ``last_<column>`` for each of ``columns``, the ``totals``, and ``length`` if ``legs`` is given.
+    ``last_<column>`` for each of ``columns``, the ``totals``, and the ``length`` and totals of ``legs``.
 
     A row for which ``member`` is not true is in no run, and ends the one before it. ``keep`` selects among
     the results. Positions must be unique within a key.
@@ -55,7 +65,7 @@ def find_runs(
         results |= _ends("first_", "last_", name, F.col(name))
     working = {"_is_member": Total(is_member, F.max)}
     if legs:
-        results["length"] = sum_of(F.lit(0.0))
+        results |= legs.figures(F.struct(*legs.columns), F.struct(*legs.columns), exists=F.lit(False))
         for name in legs.columns:
             working |= _ends("_leg_first_", "_leg_last_", name, F.when(legs.where, F.col(name)), skip_nulls=True)
     figures = results | working
@@ -89,8 +99,9 @@ class _Merger:
         needed = marked.where(F.col("_is_member") | F.col("_on_edge"))
         grouped = needed.withColumn("_start", F.max("_start").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
         if self.legs:
-            within_run = F.when(F.col("_leg_start") >= F.col("_start"), F.col("_leg"))
-            grouped = grouped.withColumn("length", F.col("length") + F.coalesce(within_run, F.lit(0.0)))
+            within_run = F.col("_leg_start") >= F.col("_start")
+            leg = self.legs.figures(F.col("_leg_origin"), _prefixed("_leg_first_", self.legs.columns), within_run)
+            grouped = grouped.withColumns({name: part.combine(F.col(name), part.value) for name, part in leg.items()})
         figures = [figure.aggregate(name).alias(name) for name, figure in self.figures.items()]
         merged = grouped.groupBy(*group, "_start").agg(F.max("_on_edge").alias("_on_edge"), *figures)
         return merged.withColumnRenamed("_start", "_position")
@@ -126,11 +137,11 @@ def _prefixed(prefix: str, columns: Sequence[str]) -> Column:
 
 
 def _leg_into_piece(legs: Legs, ordered: WindowSpec) -> dict[str, Column]:
-    """``_leg`` to a piece's first point from the last one before it, and where that one's piece starts."""
+    """``_leg_origin``, the last point before a piece, and where its piece starts if this one has a point too."""
     earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
     origin = F.struct(*[F.last(f"_leg_last_{name}", True).over(earlier).alias(name) for name in legs.columns])
     has_point = F.col(f"_leg_last_{legs.columns[0]}").isNotNull()
     return {
-        "_leg": F.when(has_point, legs.length(origin, _prefixed("_leg_first_", legs.columns))),
-        "_leg_start": F.max(F.when(has_point, F.col("_position"))).over(earlier),
+        "_leg_origin": origin,
+        "_leg_start": F.when(has_point, F.max(F.when(has_point, F.col("_position"))).over(earlier)),
     }

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 class Total:
     """An aggregate of ``value`` that may be computed in pieces. Nulls are skipped.
 
-    ``combine`` merges two partial results within a row. Only sliding totals need it.
+    ``combine`` merges two partial results within a row. Only sliding totals and those over legs need it.
     """
 
     value: Column
@@ -49,4 +49,7 @@ def union_of(arrays: Column | str) -> Total:
     def aggregate(column: Column | str) -> Column:
         return F.sort_array(F.array_distinct(F.flatten(F.collect_set(column))))
 
-    return Total(_column(arrays), aggregate)
+    def combine(left: Column, right: Column) -> Column:
+        return F.when(left.isNull(), right).otherwise(F.coalesce(F.array_union(left, right), left))
+
+    return Total(_column(arrays), aggregate, combine)

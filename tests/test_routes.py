@@ -8,7 +8,8 @@ import pytest
 
 from axlewatch.analytics.driving import trip_summaries
 from axlewatch.analytics.routes import courier_routes, find_routes, recurring_routes
-from tests.support import assert_rows, at, reading, readings_frame, records
+from tests.costs import measured
+from tests.support import assert_rows, at, reading, readings_frame, records, tuples
 
 # Corners of each road in map cells, and the number of trips on it. The first three share their ends.
 ROADS = {
@@ -58,6 +59,29 @@ def test_trips_are_grouped_by_their_true_road(spark, position):
     }
 
 
+def test_dealing_a_busy_lane_into_batches_changes_no_verdict(spark):
+    rng = random.Random(7)
+    drives = [_drive(rng, f"{road}/{n}", ROADS[road][0], 0, 0.1) for road in ROADS for n in range(ROADS[road][1])]
+    readings = readings_frame(spark, [row for drive in drives for row in drive])
+    whole = find_routes(readings).toArrow()
+    assert max(trip.route_trips or 0 for trip in records(whole)) > 10
+    assert_rows(find_routes(readings, batch_trips=5), tuples(whole), tolerance=0)
+
+
+def test_long_paths_are_not_shuffled_cell_by_cell(spark):
+    # Each of the 90 trips drives 111 km due north, through more than 444 cells.
+    rows = [
+        reading(f"{lane}/{trip}", at(5 * step), latitude=10 + step / 20, longitude=float(lane))
+        for lane in range(30)
+        for trip in range(3)
+        for step in range(21)
+    ]
+    with measured(spark) as costs:
+        trips = records(find_routes(readings_frame(spark, rows)))
+    assert [(trip.route_trips, trip.usual_overlap) for trip in trips] == [(3, 1.0)] * 90
+    assert costs.moved_bytes / (90 * 444) < 80
+
+
 def test_routes_of_a_recording_are_consistent(spark, sample_dir):
     trips = records(recurring_routes(spark, sample_dir))
     every_trip = trip_summaries(spark, sample_dir).select("device_id", "start_ts", "end_ts")
