@@ -19,14 +19,14 @@ def _input_bytes(rows: DataFrame) -> int:
     return sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
 
 
-def spread(rows: DataFrame, *keys: str, growth: int = 1) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, growth: float = 1) -> DataFrame:
     """``rows`` partitioned by ``keys``, with a task for every ``INPUT_BYTES_PER_TASK`` of the files behind them.
 
-    Rows that are unpacked after the shuffle can ask for ``growth`` times as many tasks. An input that is small, or
-    of unknown size, is left to adaptive execution.
+    Rows that are unpacked after the shuffle, or were condensed before it, can ask for ``growth`` times as many
+    tasks. An input that is small, or of unknown size, is left to adaptive execution.
     """
-    size = _input_bytes(rows) * growth
-    if not INPUT_BYTES_PER_TASK < size < _UNKNOWN_SIZE:
+    size = _input_bytes(rows)
+    tasks = math.ceil(size * growth / INPUT_BYTES_PER_TASK)
+    if tasks <= 1 or size >= _UNKNOWN_SIZE:
         return rows.repartition(*keys)
-    tasks = max(math.ceil(size / INPUT_BYTES_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, *keys)
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)

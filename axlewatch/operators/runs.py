@@ -11,11 +11,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from axlewatch.functions.logic import is_true
+from axlewatch.operators.partitions import spread
 from axlewatch.operators.sequences import Series
 from axlewatch.operators.totals import Total, sum_of
 
 Relation = Callable[[Column, Column], Column]
 
+# Pieces are fewer than rows, so their merge gets this share of the tasks.
+_PIECE_GROWTH = 0.25
+
 
 @dataclass(frozen=True)
 class Legs:
@@ -78,7 +82,8 @@ def find_runs(
     merger = _Merger(columns, continues, figures, legs)
     pieces = merger.merge(single_rows, ["_slice", *series.keys]).where(F.col("_on_edge") | keep)
     pieces = pieces.withColumn("_group", F.when(~F.col("_on_edge"), F.col("_slice")))
-    whole = merger.merge(pieces, ["_group", *series.keys], only_across_slices=True)
+    group = ["_group", *series.keys]
+    whole = merger.merge(spread(pieces, *group, growth=_PIECE_GROWTH), group, only_across_slices=True)
     return whole.where(F.col("_is_member") & keep).select(*series.keys, *results)
 
 

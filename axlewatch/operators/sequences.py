@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from axlewatch.functions.clock import floor_div, period_number
+from axlewatch.operators.partitions import spread
 from axlewatch.operators.totals import Total
 from axlewatch.storage.scratch import materialize_counting
 
@@ -45,8 +46,8 @@ class Series:
         return rows.withColumns({"_position": self.position, "_slice": self.slice_of})
 
     def sliced(self, rows: DataFrame) -> DataFrame:
-        """``placed``, and shuffled so that each slice of a key is in one task."""
-        return self.placed(rows).repartition("_slice", *self.keys)
+        """``placed``, and shuffled so that each slice of a key is in one task. More input makes more tasks."""
+        return spread(self.placed(rows), "_slice", *self.keys)
 
 
 def in_total_order(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, Series]:
