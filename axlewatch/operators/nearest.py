@@ -18,10 +18,12 @@ SMALL_BOX = 256
 # Covers the rounding error between straight and great-circle distances, so no true winner is pruned.
 _SLACK_KM = 1e-9
 _TIE_AXES = ("at", "id")
+# Cartesian coordinates are left out: they cost less to compute again than to shuffle and store.
+_SIGHTING = ("id", "owner", "at", "latitude", "longitude")
 
 
 def _sighting() -> Column:
-    return F.struct("id", "owner", "at", "latitude", "longitude")
+    return F.struct(*_SIGHTING)
 
 
 def nearest_other(
@@ -36,7 +38,7 @@ def nearest_other(
 
     Sightings are boxed by place and time. A few members of each box give a seeker an upper bound, boxes
     that cannot beat it are dropped, and the others are split until they hold at most ``small_box``
-    sightings. Only those are compared one by one.
+    sightings. Only those are compared one by one. A sighting moves on only while a seeker needs its box.
     """
     span, side = micros(look_back), 2 * radius_km
     seeker = F.col("seeker")
@@ -51,8 +53,7 @@ def nearest_other(
         return F.when(qualifies, F.struct(distance.alias("distance_km"), sighting["id"].alias("id")))
 
     period = floor_div(F.col("at"), span)
-    members = placed(sightings).withColumn("box", F.xxhash64(*boxes.grid_cell(side), period))
-    members = members.withColumn("parent", F.col("box"))
+    boxed = placed(sightings).select(*_SIGHTING, F.xxhash64(*boxes.grid_cell(side), period).alias("parent"))
     searches = (
         boxes.with_cells_in_reach(placed(seekers), side, radius_km + _SLACK_KM)
         .withColumn("period", F.explode(F.array(period - 1, period)))
@@ -61,20 +62,29 @@ def nearest_other(
             F.xxhash64("cell_x", "cell_y", "cell_z", "period").alias("parent"),
         )
     )
+    # A merge join stores each box's members together. Otherwise every task would shuffle a description of every box.
+    searched = boxed.join(searches.select("parent").hint("merge"), "parent", "left_semi")
+    members = materialize(searched).withColumn("box", F.col("parent"))
     is_large = F.col("size") > small_box
     compared = []
     while True:
-        promising = _promising(searches.join(_describe(members), "parent"), span, score)
-        in_radius = promising.where(F.col("at_best.distance_km") <= radius_km)
+        described = materialize(_describe(members.withColumns(cartesian())))
+        promising = _promising(searches.join(described, "parent"), span, score)
+        in_radius = promising.where(F.col("at_best.distance_km") <= radius_km).drop("at_best")
         promising, large = materialize_counting(in_radius, is_large)
-        small = promising.where(~is_large).select("seeker", "box").join(members, "box")
-        compared.append(small.select("seeker.id", score(_sighting()).alias("score"), "owner", "at"))
+        small = promising.where(~is_large).select("seeker", "box")
         if not large:
+            compared.append(small.join(members.drop("parent"), "box"))
             break
+        needed = materialize(_split(members, described.join(promising, "box", "left_semi"), is_large))
+        is_split = F.col("part").isNotNull()
+        compared.append(small.join(needed.where(~is_split).drop("part"), "box"))
         searches = promising.where(is_large).select("seeker", F.col("box").alias("parent"))
-        members = materialize(_split(members, promising.where(is_large)))
+        members = needed.where(is_split).select(*_SIGHTING, F.col("box").alias("parent"), F.col("part").alias("box"))
 
-    candidates = reduce(DataFrame.unionByName, compared).where(F.col("score").isNotNull())
+    pairs = reduce(DataFrame.unionByName, compared)
+    scored = pairs.select("seeker.id", score(_sighting()).alias("score"), "owner", "at")
+    candidates = scored.where(F.col("score").isNotNull())
     best = candidates.groupBy("id").agg(F.min(F.struct("score", "owner", "at")).alias("best"))
     return best.select(
         "id",
@@ -110,8 +120,6 @@ def _promising(pairs: DataFrame, span: int, score: Callable[[Column], Column]) -
         "seeker",
         "box",
         "size",
-        "low",
-        "high",
         F.struct(least_distance.alias("distance_km"), low["id"].alias("id")).alias("at_best"),
         F.least(*[score(F.col(member)) for member in ("earliest", "latest", "lowest")]).alias("assured"),
     )
@@ -120,8 +128,11 @@ def _promising(pairs: DataFrame, span: int, score: Callable[[Column], Column]) -
     return to_beat.where(may_win).drop("assured")
 
 
-def _split(members: DataFrame, large: DataFrame) -> DataFrame:
-    """The members of the ``large`` boxes, in smaller boxes. A pile on one spot is split by time and id."""
-    inside = members.join(large.select("box", "low", "high").dropDuplicates(["box"]), "box")
+def _split(members: DataFrame, described: DataFrame, is_large: Column) -> DataFrame:
+    """The members of the ``described`` boxes, with the ``part`` that they are in if their box is large.
+
+    A pile on one spot is split by time and id.
+    """
+    inside = members.join(described.select("box", "size", "low", "high"), "box").withColumns(cartesian())
     part = F.when(_is_one_spot(), boxes.part_of_box(_TIE_AXES)).otherwise(boxes.part_of_box())
-    return inside.withColumns({"parent": F.col("box"), "box": part}).drop("low", "high")
+    return inside.select(*_SIGHTING, "box", F.when(is_large, part).alias("part"))

@@ -16,6 +16,7 @@ from axlewatch.operators.density import density_clusters
 from axlewatch.operators.grid_graph import connected_components, node_coordinates, node_id, shortest_paths
 from axlewatch.operators.nearest import nearest_other
 from tests.brute_force import cheapest_costs, density_labels, least_connected
+from tests.costs import measured
 from tests.support import assert_rows, at, frame, great_circle_km, query, records
 
 # Made-up places: at (0, 0), on the date line, beside the pole, and an ordinary one.
@@ -98,6 +99,21 @@ def test_nearest_sighting_with_piles_and_ties(spark, small_box):
     assert_rows(nearest_other(seekers, sightings, 5.0, look_back, small_box), expected)
 
 
+def test_sightings_far_from_every_seeker_are_moved_only_once(spark):
+    rng = random.Random(8)
+    yard = [_scatter(rng, CENTRES[3], 0.05) for _ in range(600)]
+    elsewhere = [(rng.uniform(-60, 0), rng.uniform(-180, 180)) for _ in range(20_000)]
+    rows = [(i, f"owner {i % 50}", at(0), *place) for i, place in enumerate(yard + elsewhere)]
+    schema = "id long, owner string, ts timestamp, latitude double, longitude double"
+    sightings = frame(spark, rows, schema)
+    seeker, *others = records(sightings)
+    distance, owner = min((great_circle_km(seeker, s), s.owner) for s in others if s.owner != seeker.owner)
+    with measured(spark) as costs:
+        found = nearest_other(frame(spark, rows[:1], schema), sightings, 5.0, timedelta(minutes=5))
+        assert_rows(found, [(0, owner, at(0), distance)])
+    assert costs.moved_bytes / len(rows) < 80
+
+
 def test_stop_places(spark, data_dir):
     stops = query(
         data_dir,
