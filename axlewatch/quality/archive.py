@@ -10,9 +10,13 @@ from axlewatch.functions.geo import is_located
 from axlewatch.functions.logic import is_true
 from axlewatch.functions.means import is_finite
 from axlewatch.operators.joins import enrich
+from axlewatch.operators.partitions import spread
 from axlewatch.sources.recording import Recording
 from axlewatch.storage.scratch import materialize
 
+# The resends of one reading are counted in this many separate heats, so that a flood of them fills no task.
+_HEATS = 1024
+
 
 def score_devices(archive: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> DataFrame:
     """Per device: readings received, and how many were invalid, resent, delayed or without a position."""
@@ -22,10 +26,13 @@ def score_devices(archive: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> DataFr
         "unlocated": ~is_true(is_located()),
     }
     judged = archive.where(F.col("device_id").isNotNull()).withColumns(flaws)
-    readings = judged.select("reading_id", *READING_KEY, *flaws).distinct()
-    instants = readings.groupBy(*READING_KEY).agg(
+    heat = F.pmod(F.xxhash64("reading_id"), F.lit(_HEATS)).alias("heat")
+    readings = spread(judged.select("reading_id", *READING_KEY, heat, *flaws), *READING_KEY, "heat").distinct()
+    heats = readings.groupBy(*READING_KEY, "heat").agg(
         F.count("*").alias("copies"), *[F.count_if(name).alias(name) for name in flaws]
     )
+    sums = [F.sum(name).alias(name) for name in ("copies", *flaws)]
+    instants = spread(heats, *READING_KEY).groupBy(*READING_KEY).agg(*sums)
     return instants.groupBy("device_id").agg(
         F.sum("copies").alias("received"),
         F.sum("invalid").alias("invalid"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from axlewatch.analytics.sensors import find_stuck_temperatures
 from axlewatch.operators import partitions
+from axlewatch.quality.archive import score_devices
 from axlewatch.storage.scratch import materialize
 from tests.costs import measured
 from tests.support import assert_rows
@@ -41,3 +42,19 @@ def test_finding_frozen_sensors_in_ten_times_the_readings(spark):
         return costs.task_memory
 
     assert task_memory(500) < 2 * task_memory(50)
+
+
+def test_scoring_devices_on_ten_times_the_readings(spark):
+    def task_memory(devices):
+        archive = _archive(spark, devices)
+        with measured(spark) as costs:
+            expected = [(str(device), DEVICE_READINGS, 0, 0, 0, 0, 0.0) for device in range(devices)]
+            assert_rows(score_devices(archive), expected)
+        return costs.task_memory
+
+    assert task_memory(500) < 2 * task_memory(50)
+
+
+def test_a_flood_of_resends_that_was_loaded_twice_counts_once(spark):
+    flood = _archive(spark, 1).withColumns(dict.fromkeys(["ts", "ingested_at"], F.timestamp_seconds(F.lit(0))))
+    assert_rows(score_devices(flood.union(flood)), [("0", DEVICE_READINGS, 0, DEVICE_READINGS - 1, 0, 0, 0.0)])
