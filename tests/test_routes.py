@@ -82,6 +82,20 @@ def test_long_paths_are_not_shuffled_cell_by_cell(spark):
     assert costs.moved_bytes / (90 * 444) < 80
 
 
+def test_paths_stay_with_their_lane_to_meet_its_usual_route(spark):
+    # Each of the 600 trips drives 111 km due north. Equal paths compress well only while they travel together.
+    rows = [
+        reading(f"{lane}/{trip}", at(5 * step), latitude=10 + step / 10, longitude=float(lane))
+        for lane in range(60)
+        for trip in range(10)
+        for step in range(11)
+    ]
+    with measured(spark) as costs:
+        trips = records(find_routes(readings_frame(spark, rows)))
+    assert [(trip.route_trips, trip.usual_overlap, trip.strays) for trip in trips] == [(10, 1.0, False)] * 600
+    assert costs.moved_bytes / (600 * 444) < 21
+
+
 def test_routes_of_a_recording_are_consistent(spark, sample_dir):
     trips = records(recurring_routes(spark, sample_dir))
     every_trip = trip_summaries(spark, sample_dir).select("device_id", "start_ts", "end_ts")
