@@ -20,6 +20,14 @@ from axlewatch.storage.tables import AppendTable, BatchWriter
 _CUT, _DONE = "backlog_cut", "backlog_done"
 
 
+@dataclass(frozen=True)
+class Backlog:
+    """The ``firsts`` among the copies of each stored reading, and their ``newest`` time in epoch milliseconds."""
+
+    firsts: DataFrame
+    newest: int | None
+
+
 @dataclass(frozen=True)
 class FirstCopies:
     """Hands the first copy of each reading in a stream of ``messages`` to ``write``, which fills ``table``.
@@ -40,33 +48,37 @@ class FirstCopies:
         """Whether the table's first run is yet to be completed."""
         return not self.table.noted(_DONE) and (bool(self.table.noted(_CUT)) or not self.table.has_progress())
 
-    def catch_up(self, stored: Callable[[], DataFrame]) -> None:
+    def catch_up(self, stored: Callable[[], DataFrame], sift: Callable[[DataFrame], Backlog] | None = None) -> None:
         """Process all that has arrived. ``stored`` gives the same messages as a table, and none may arrive meanwhile.
 
         A first run faces the whole history. All of it but the last minutes lies behind the watermark that the run
         will end with, and would enter the state store only to be evicted. That part is deduplicated in one batch.
+        A caller that has another use for the parsed history can ``sift`` the stored messages itself.
         """
         if self.has_backlog():
             with scratch_scope():
-                self._work_off(stored())
+                self._work_off((sift or self._sift)(stored()))
             self.table.pin(_DONE, "yes")
         else:
             finish(self.start())
 
-    def _work_off(self, backlog: DataFrame) -> None:
+    def _sift(self, stored: DataFrame) -> Backlog:
         firsts, seen = materialize_observing(
-            first_per_key(self.copies_in(backlog), READING_KEY, BROKER_ORDER), newest=F.max(F.unix_millis("ts"))
+            first_per_key(self.copies_in(stored), READING_KEY, BROKER_ORDER), newest=F.max(F.unix_millis("ts"))
         )
-        if seen["newest"] is None:
+        return Backlog(firsts, seen["newest"])
+
+    def _work_off(self, backlog: Backlog) -> None:
+        if backlog.newest is None:
             return finish(self.start())
         # A run that broke off is repeated with the same cut, so that no reading is on both of its sides.
-        cut = self.table.noted(_CUT) or str(seen["newest"] * 1000 - micros(RESEND_DELAY))
+        cut = self.table.noted(_CUT) or str(backlog.newest * 1000 - micros(RESEND_DELAY))
         self.table.pin(_CUT, cut)
         is_recent = is_true(F.col("ts") > F.timestamp_micros(F.lit(int(cut))))
-        (earliest,) = firsts.where(is_recent).agg(F.min(F.unix_micros("broker_ts"))).first()
+        (earliest,) = backlog.firsts.where(is_recent).agg(F.min(F.unix_micros("broker_ts"))).first()
         latest_messages = self.messages.where(F.col("broker_ts") >= F.timestamp_micros(F.lit(earliest)))
         with QueryGroup(self._follow(self.copies_in(latest_messages).where(is_recent))) as stream:
-            self.write(firsts.where(~is_recent), "stream-backlog")
+            self.write(backlog.firsts.where(~is_recent), "stream-backlog")
             stream.wait()
 
     def _follow(self, copies: DataFrame, every: timedelta | None = None) -> StreamingQuery:

@@ -5,6 +5,7 @@ for new input at that interval.
 """
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +16,13 @@ from axlewatch.fleet.readings import BROKER_ORDER, READING_COLUMNS, READING_KEY,
 from axlewatch.fleet.rules import DEFAULT_BOUNDS, Bounds
 from axlewatch.fleet.summaries import daily_summary, device_health, overheat_alerts
 from axlewatch.functions.clock import utc_date
-from axlewatch.plans.first_copies import FirstCopies
+from axlewatch.operators.dedup import first_per_key
+from axlewatch.plans.first_copies import Backlog, FirstCopies
 from axlewatch.plans.list_loads import stored_lines
 from axlewatch.plans.rule_log import checked
 from axlewatch.plans.warehouse import FleetWarehouse
-from axlewatch.storage.scratch import materialize_observing
-from axlewatch.storage.streams import QueryGroup
+from axlewatch.storage.scratch import as_stream, materialize_observing
+from axlewatch.storage.streams import QueryGroup, finish
 
 CLEAN_COLUMNS = (*READING_COLUMNS, "ingested_at")
 
@@ -94,20 +96,54 @@ def cleaning(warehouse: FleetWarehouse, messages: DataFrame, bounds: Bounds = DE
 
 
 def start_quarantine(
-    warehouse: FleetWarehouse, messages: DataFrame, bounds: Bounds = DEFAULT_BOUNDS, every: timedelta | None = None
+    warehouse: FleetWarehouse,
+    messages: DataFrame,
+    bounds: Bounds = DEFAULT_BOUNDS,
+    every: timedelta | None = None,
+    parsed: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Keep each of the streamed ``messages`` that breaks a check. This needs no state and no shuffle."""
-    rejects = rejected(parse_messages(messages), bounds).select(*CLEAN_COLUMNS, "reject_reason")
+    """Keep each of the streamed ``messages`` that breaks a check. This needs no state and no shuffle.
+
+    A triggered first run takes them from ``parsed``, if there is such a stream of their readings.
+    """
+
+    def rejects_in(readings: DataFrame) -> DataFrame:
+        return rejected(readings, bounds).select(*CLEAN_COLUMNS, "reject_reason")
+
+    rejects = rejects_in(parse_messages(messages))
     warehouse.quarantine.create(rejects.schema)
     warehouse.quarantine.pin("bounds", str(bounds))
-    return warehouse.quarantine.append_stream(rejects, every)
+    return warehouse.quarantine.append_stream(rejects, every, None if parsed is None else rejects_in(parsed))
+
+
+def _quarantine_and_sift(warehouse: FleetWarehouse, bounds: Bounds, stored: DataFrame) -> Backlog:
+    """Parse the ``stored`` messages of the raw table once, both to quarantine the rejects and to find first copies.
+
+    Copies compete under the ``reject_no`` 0. A reject passes a second time under a number of its own, so that all
+    its copies come through. That is its place in the scan, which is the same if a task has to be repeated.
+    """
+    own_number = F.when(bounds.reject_reason().isNotNull(), F.monotonically_increasing_id() + 1)
+    parsed = parse_messages(stored).select(*CLEAN_COLUMNS, *BROKER_ORDER, own_number.alias("reject_no"))
+    numbers = F.array(F.when(bounds.admits(), 0), "reject_no")
+    entries = parsed.withColumn("reject_no", F.explode(numbers)).where(F.col("reject_no").isNotNull())
+    is_reject = F.col("reject_no") > 0
+    # Leading with the number keeps the rejects together in each file, so the quarantine skips the other pages.
+    sifted, seen = materialize_observing(
+        first_per_key(entries, ("reject_no", *READING_KEY), BROKER_ORDER),
+        newest=F.max(F.when(~is_reject, F.unix_millis("ts"))),
+    )
+    finish(start_quarantine(warehouse, raw_stream(warehouse), bounds, parsed=as_stream(sifted).where(is_reject)))
+    return Backlog(sifted.where(~is_reject).drop("reject_no"), seen["newest"])
 
 
 def catch_up_silver(warehouse: FleetWarehouse, bounds: Bounds = DEFAULT_BOUNDS) -> None:
     """Let the clean and quarantine tables read the raw table to its end. Nothing may be ingesting meanwhile."""
     messages = raw_stream(warehouse)
-    with QueryGroup(start_quarantine(warehouse, messages, bounds)) as quarantining:
-        cleaning(warehouse, messages, bounds).catch_up(lambda: raw_messages(warehouse))
+    flow = cleaning(warehouse, messages, bounds)
+    with QueryGroup() as quarantining:
+        if not flow.has_backlog():
+            quarantining.add(start_quarantine(warehouse, messages, bounds))
+        flow.catch_up(lambda: raw_messages(warehouse), partial(_quarantine_and_sift, warehouse, bounds))
         quarantining.wait()
 
 

@@ -21,7 +21,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 from axlewatch.functions.clock import interval_text, utc_date
 from axlewatch.storage.files import Location, OwnFolder
 from axlewatch.storage.scratch import fresh_folder, scratch_scope
-from axlewatch.storage.streams import default_stream_settings, session_settings
+from axlewatch.storage.streams import default_stream_settings, finish, session_settings
 
 ROWS_PER_FILE = 5_000_000
 
@@ -256,11 +256,26 @@ class GrowingTable(Table):
 class StreamTable(GrowingTable):
     """A table that one streaming query appends to through Spark's exactly-once file sink."""
 
-    def append_stream(self, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
-        """Start appending ``stream``, from where the last run stopped. For ``every`` see ``follow``."""
+    def append_stream(
+        self, stream: DataFrame, every: timedelta | None = None, ready: DataFrame | None = None
+    ) -> StreamingQuery:
+        """Start appending ``stream``, from where the last run stopped. For ``every`` see ``follow``.
+
+        A triggered first run need not compute ``stream`` if its rows are ``ready`` in another stream. Both must be
+        stateless and deliver them in one micro-batch. Later runs resume from the progress of ``stream``.
+        """
         self.create(stream.schema)
+        if ready is None or every is not None or self.has_progress():
+            return self._start_sink(self._stream_writer(stream, every))
+        writer = self._stream_writer(ready, None).queryName(f"{self.catalog_name} (first run)")
+        writer = writer.option("checkpointLocation", str(self._current("first_run")))
+        # The input of the batch is logged before its rows are stored, and the sink never stores a batch twice.
+        # So a run that breaks off at any point is completed by the next.
+        return self.follow(stream, lambda *_: finish(self._start_sink(writer)))
+
+    def _start_sink(self, writer: DataStreamWriter) -> StreamingQuery:
         with _starting, session_settings(self.spark, self.warehouse.stream_settings):
-            return self._stream_writer(stream, every).format("parquet").toTable(self.catalog_name)
+            return writer.format("parquet").toTable(self.catalog_name)
 
 
 class LogTable(StreamTable):
