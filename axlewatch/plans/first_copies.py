@@ -4,17 +4,17 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from axlewatch.fleet.readings import BROKER_ORDER, READING_KEY, RESEND_DELAY
-from axlewatch.functions.clock import micros
+from axlewatch.functions.clock import micros, utc_date
 from axlewatch.functions.logic import is_true
 from axlewatch.operators.dedup import first_per_key
 from axlewatch.operators.watermarked import first_arrivals
 from axlewatch.storage.scratch import materialize_observing, scratch_scope
-from axlewatch.storage.streams import QueryGroup, finish
+from axlewatch.storage.streams import finish
 from axlewatch.storage.tables import AppendTable, BatchWriter
 
 _CUT, _DONE = "backlog_cut", "backlog_done"
@@ -75,11 +75,26 @@ class FirstCopies:
         cut = self.table.noted(_CUT) or str(backlog.newest * 1000 - micros(RESEND_DELAY))
         self.table.pin(_CUT, cut)
         is_recent = is_true(F.col("ts") > F.timestamp_micros(F.lit(int(cut))))
-        (earliest,) = backlog.firsts.where(is_recent).agg(F.min(F.unix_micros("broker_ts"))).first()
-        latest_messages = self.messages.where(F.col("broker_ts") >= F.timestamp_micros(F.lit(earliest)))
-        with QueryGroup(self._follow(self.copies_in(latest_messages).where(is_recent))) as stream:
-            self.write(backlog.firsts.where(~is_recent), "stream-backlog")
-            stream.wait()
+        recent = Observation()
+        firsts = backlog.firsts.observe(
+            recent,
+            F.min(F.when(is_recent, F.unix_micros("broker_ts"))).alias("broker_micros"),
+            F.min(F.when(is_recent, F.col("msg_offset"))).alias("offset"),
+        )
+        self.write(firsts.where(~is_recent), "stream-backlog")
+        finish(self._follow(self.copies_in(self._messages_from(**recent.get)).where(is_recent)))
+
+    def _messages_from(self, broker_micros: int | None, offset: int | None) -> DataFrame:
+        """The messages from a broker time and offset on, filtered so that the scan can skip the history before them."""
+        earliest = F.timestamp_micros(F.lit(broker_micros))
+        messages = self.messages.where(F.col("broker_ts") >= earliest)
+        if "broker_date" in messages.columns:
+            messages = messages.where(F.col("broker_date") >= utc_date(earliest))
+        if self.table.has_progress():
+            # A repeated batch must meet its copies again, even those that have since lost to one with a higher offset.
+            return messages
+        # Unlike times in Spark's default encoding, offsets have min/max statistics in Parquet.
+        return messages.where((F.col("msg_offset") >= offset) | F.col("msg_offset").isNull())
 
     def _follow(self, copies: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         firsts = first_arrivals(copies, READING_KEY, "ts", BROKER_ORDER, RESEND_DELAY)

@@ -45,8 +45,8 @@ def stamped(rows: DataFrame) -> DataFrame:
 
 
 def as_messages(raw: DataFrame) -> DataFrame:
-    """Rows of the raw table under the column names of messages, with their ``ingested_at``."""
-    return raw.drop("broker_date").withColumnsRenamed({stored: name for name, stored in _RAW_NAMES.items()})
+    """Rows of the raw table under the column names of messages, with their ``ingested_at`` and ``broker_date``."""
+    return raw.withColumnsRenamed({stored: name for name, stored in _RAW_NAMES.items()})
 
 
 def raw_messages(warehouse: FleetWarehouse, since: datetime | None = None) -> DataFrame:
@@ -54,11 +54,11 @@ def raw_messages(warehouse: FleetWarehouse, since: datetime | None = None) -> Da
     raw = warehouse.raw.read()
     if since:
         raw = raw.where((F.col("broker_date") >= utc_date(F.lit(since))) & (F.col("event_hub_ts") >= since))
-    return as_messages(raw)
+    return as_messages(raw).drop("broker_date")
 
 
 def raw_stream(warehouse: FleetWarehouse) -> DataFrame:
-    """The raw table as a stream of messages."""
+    """The raw table as a stream of messages. A filter on their ``broker_date`` skips whole folders."""
     return as_messages(warehouse.raw.read_stream())
 
 

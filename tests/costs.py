@@ -26,3 +26,15 @@ def measured(spark: SparkSession) -> Iterator[SimpleNamespace]:
     stages = [store.lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage)]
     costs.moved_bytes = sum(each.shuffleWriteBytes() + each.diskBytesSpilled() + each.outputBytes() for each in stages)
     costs.task_memory = max(each.peakExecutionMemory() / max(each.numCompleteTasks(), 1) for each in stages)
+
+
+@contextmanager
+def scanned(spark: SparkSession) -> Iterator[SimpleNamespace]:
+    """Run a block. Then ``rows`` is filled in with what all its jobs have read, those of its streams included."""
+    context, reads = spark.sparkContext._jsc.sc(), SimpleNamespace()
+    first_job = context.dagScheduler().numTotalJobs()
+    yield reads
+    context.listenerBus().waitUntilEmpty()
+    tracker, jobs = spark.sparkContext.statusTracker(), range(first_job, context.dagScheduler().numTotalJobs())
+    ids = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds if tracker.getStageInfo(stage)}
+    reads.rows = sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in ids)

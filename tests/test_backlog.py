@@ -1,5 +1,8 @@
 """A first run over the raw table's history: how much it reads, and that it stores what the streams would."""
 
+import json
+from datetime import datetime, timedelta
+
 import pytest
 
 from axlewatch.fleet.dimensions import VEHICLES
@@ -11,8 +14,9 @@ from axlewatch.plans.refresh import rebuild
 from axlewatch.sources.messages import MESSAGE_SCHEMA
 from axlewatch.storage import scratch
 from axlewatch.storage.files import Location
-from axlewatch.storage.streams import ProgressTotals, finish
-from axlewatch.storage.tables import StreamTable
+from axlewatch.storage.streams import ProgressTotals, finish, session_settings
+from axlewatch.storage.tables import AppendTable, StreamTable
+from tests.costs import scanned
 from tests.support import NOON, Broker, assert_rows, at, frame, reading, tuples, vehicles_frame
 
 
@@ -25,6 +29,12 @@ def _ingest(warehouse, broker):
     finish(flows.start_ingest(warehouse, broker.folder.read_stream(warehouse.spark)))
 
 
+def _send_at(broker, *messages):
+    """Deliver ``messages``, each given as an offset, a partition, a broker time and a made-up reading."""
+    rows = [(*position, json.dumps(each, default=datetime.isoformat).encode()) for *position, each in messages]
+    broker.folder.deliver(frame(broker.spark, rows, MESSAGE_SCHEMA))
+
+
 def _send_odd_messages(broker):
     # The corrupted readings and payloads are made up for the test.
     broker.send(
@@ -103,3 +113,47 @@ def test_a_materialized_result_is_streamed_from_a_folder_of_any_name(spark, ware
     table = StreamTable(warehouse, "bronze.numbers", "Some numbers.")
     finish(table.append_stream(scratch.as_stream(scratch.materialize(spark.range(3)))))
     assert_rows(table.read(), [(0,), (1,), (2,)])
+
+
+def test_a_first_run_reads_its_history_once_and_the_first_copies_once(spark, warehouse, broker):
+    yesterday = NOON - timedelta(days=1)
+    _send_at(broker, *[(9000 + number, 1, yesterday, reading(f"old{number}", yesterday)) for number in range(300)])
+    broker.send(*[reading("a", at(seconds=second)) for second in range(300)], broker_ts=at(5))
+    _ingest(warehouse, broker)
+    broker.send(reading("a", at(60)), broker_ts=at(60))
+    _ingest(warehouse, broker)
+    with session_settings(spark, {"spark.sql.parquet.filterPushdown.timestamp": "false"}), scanned(spark) as reads:
+        flows.catch_up_silver(warehouse)
+    assert 2 * 601 <= reads.rows < 2 * 601 + 10
+    _assert_silver_follows_raw(warehouse)
+
+
+def test_recent_readings_are_remembered_wherever_their_messages_lie_in_the_log(warehouse, broker):
+    recent = [reading(device, at(59)) for device in "abcd"]
+    positions = [(7000, 0, NOON - timedelta(days=2)), (3, 1, at(60)), (None, 2, at(60)), (9000, 0, at(60))]
+    _send_at(broker, (1, 0, NOON, reading("a", at(0))), *[(*place, each) for place, each in zip(positions, recent)])
+    for _ in range(2):
+        _ingest(warehouse, broker)
+        flows.catch_up_silver(warehouse)
+        assert warehouse.clean.read().count() == 5
+        _assert_silver_follows_raw(warehouse)
+        broker.send(*[each | {"speed": 1.0} for each in recent], broker_ts=at(61))
+
+
+def test_a_repeated_first_batch_remembers_a_copy_that_has_since_lost(warehouse, broker, monkeypatch):
+    append = AppendTable.append
+
+    def append_and_fail(table, rows, label):
+        append(table, rows, label)
+        if label == "stream-0000000000":
+            raise OSError("broke off")
+
+    broker.send(reading("a", at(0)))
+    _ingest(warehouse, broker)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="broke off"):
+        patch.setattr(AppendTable, "append", append_and_fail)
+        flows.catch_up_silver(warehouse)
+    broker.send(reading("a", at(0)), broker_ts=at(-1))
+    _ingest(warehouse, broker)
+    flows.catch_up_silver(warehouse)
+    assert_rows(warehouse.clean.read().select("ts"), [(at(0),)])
