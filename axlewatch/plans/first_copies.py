@@ -4,7 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,6 +20,10 @@ from axlewatch.storage.tables import AppendTable, BatchWriter
 _CUT, _DONE = "backlog_cut", "backlog_done"
 
 
+def _not_before(column: str, start: Column) -> Column:
+    return (F.col(column) >= start) | F.col(column).isNull()
+
+
 @dataclass(frozen=True)
 class Backlog:
     """The ``firsts`` among the copies of each stored reading, and their ``newest`` time in epoch milliseconds."""
@@ -45,7 +49,7 @@ class FirstCopies:
         return self._follow(self.copies_in(self.messages), every)
 
     def has_backlog(self) -> bool:
-        """Whether the table's first run is yet to be completed."""
+        """Whether the table's first run is yet to be completed. Runs before the first message do not count."""
         return not self.table.noted(_DONE) and (bool(self.table.noted(_CUT)) or not self.table.has_progress())
 
     def catch_up(self, stored: Callable[[], DataFrame], sift: Callable[[DataFrame], Backlog] | None = None) -> None:
@@ -58,7 +62,8 @@ class FirstCopies:
         if self.has_backlog():
             with scratch_scope():
                 self._work_off((sift or self._sift)(stored()))
-            self.table.pin(_DONE, "yes")
+            if self.table.has_progress():
+                self.table.pin(_DONE, "yes")
         else:
             finish(self.start())
 
@@ -87,14 +92,14 @@ class FirstCopies:
     def _messages_from(self, broker_micros: int | None, offset: int | None) -> DataFrame:
         """The messages from a broker time and offset on, filtered so that the scan can skip the history before them."""
         earliest = F.timestamp_micros(F.lit(broker_micros))
-        messages = self.messages.where(F.col("broker_ts") >= earliest)
+        messages = self.messages.where(_not_before("broker_ts", earliest))
         if "broker_date" in messages.columns:
-            messages = messages.where(F.col("broker_date") >= utc_date(earliest))
+            messages = messages.where(_not_before("broker_date", utc_date(earliest)))
         if self.table.has_progress():
             # A repeated batch must meet its copies again, even those that have since lost to one with a higher offset.
             return messages
         # Unlike times in Spark's default encoding, offsets have min/max statistics in Parquet.
-        return messages.where((F.col("msg_offset") >= offset) | F.col("msg_offset").isNull())
+        return messages.where(_not_before("msg_offset", F.lit(offset)))
 
     def _follow(self, copies: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         firsts = first_arrivals(copies, READING_KEY, "ts", BROKER_ORDER, RESEND_DELAY)

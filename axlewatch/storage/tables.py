@@ -148,8 +148,8 @@ class Table:
         return note.read_text() if note.exists() else None
 
     def has_progress(self) -> bool:
-        """Whether a stream has begun to fill the table."""
-        return self._progress().exists()
+        """Whether a stream has begun to fill the table. One that has never found any input has not."""
+        return bool((self._progress() / "offsets").names())
 
     def switch_draft(self, draft: str | None) -> None:
         """Work on the versions of a ``draft``, under a catalog name of its own, or go back to the accepted ones."""

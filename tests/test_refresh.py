@@ -238,6 +238,20 @@ def test_a_rebuild_keeps_only_the_last_ten_minutes_in_its_state(spark, settings,
     assert_rows(warehouse.clean.read().where("speed = 1").select("ts"), [(at(500),)])
 
 
+def test_a_refresh_before_the_first_message_leaves_history_out_of_the_state(spark, settings, broker, state_updates):
+    assert len(_counts(refresh(spark, settings).warehouse)) == 8
+    broker.send(*[reading("a", at(minute)) for minute in range(500)] * 2, reading("a", None), reading(None, at(1)))
+    broker.send(reading("b", at(495)), broker_ts=None)
+    warehouse = refresh(spark, settings).warehouse
+    assert sum(state.numRowsUpdated for table, state in state_updates() if "silver" in table) == 11
+    assert (warehouse.clean.read().count(), warehouse.quarantine.read().count()) == (501, 2)
+    assert_rows(warehouse.rule_totals().where("rule = 'valid_record'").select("passed", "failed"), [(501, 2)])
+
+    broker.send(*[reading("a", at(minute), speed=1.0) for minute in (3, 489, 490, 499, 500)])
+    refresh(spark, settings)
+    assert_rows(warehouse.clean.read().where("speed = 1").select("ts"), [(at(500),)])
+
+
 def test_the_old_tables_stay_readable_during_a_rebuild_and_after_it_fails(spark, settings, broker, monkeypatch):
     broker.send(reading("a", at(0), engine_temp=150.0), reading("a", at(40)))
     warehouse, seen = refresh(spark, settings).warehouse, []
